@@ -1,0 +1,238 @@
+"""Run the parcel tracking jobs against a lake. A command that finds a failure exits with status 1.
+
+The environment and its secrets come from WAYBILL_ENV, WAYBILL_SALT and WAYBILL_MASKING_TAG.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame
+
+from waybill.analytics import semantic
+from waybill.analytics.report import for_display, report_sections
+from waybill.governance import masking
+from waybill.governance.erasure import RecipientDirectory
+from waybill.governance.export import export_scorecard
+from waybill.governance.retention import expire_raw
+from waybill.ingest import quarantine
+from waybill.ingest.loader import Feeds, load_feeds
+from waybill.ingest.product_events import land_product_events
+from waybill.models.star import Star
+from waybill.models.warehouse import Warehouse
+from waybill.plans import build
+from waybill.plans.catch_up import catch_up
+from waybill.plans.scheduled_run import run_once, source_status
+from waybill.quality.gate import run_all_checks
+from waybill.session import create_session
+from waybill.settings import Settings, UnsafeSettingsError
+from waybill.sources.folder import Folder
+from waybill.sources.inputs import InputTables
+from waybill.sources.lake import Lake, LandedTables
+from waybill.sources.step_list import read_step_list
+from waybill.streaming.lanes import LANES, FolderStreams
+from waybill.streaming.runner import StreamRunner
+
+# A command returns None on success, or why it failed.
+Command = Callable[[Warehouse, argparse.Namespace], str | None]
+
+_BUILDS = {"routine": build.routine_build, "catch-up": catch_up}
+
+
+def _inputs(warehouse: Warehouse, args: argparse.Namespace) -> InputTables:
+    return InputTables(warehouse.lake.spark, args.source)
+
+
+def _source_star(warehouse: Warehouse) -> Star:
+    return Star(LandedTables(warehouse.lake), warehouse.lake.settings)
+
+
+def _show(rows: DataFrame, args: argparse.Namespace) -> None:
+    rows.show(args.rows, truncate=False)
+
+
+def _run(warehouse: Warehouse, args: argparse.Namespace) -> str | None:
+    """Load, gate on freshness, build, check, and publish if every check passes."""
+    inputs = _inputs(warehouse, args)
+    steps = read_step_list(inputs.spark, args.steps) if args.steps else inputs.biz_steps
+    return run_once(warehouse, Feeds.of(inputs), steps, _BUILDS[args.mode], not args.allow_stale).failure
+
+
+def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Start an empty lake from landing tables and a step list that were loaded elsewhere."""
+    inputs = _inputs(warehouse, args)
+    warehouse.lake.adopt(inputs)
+    warehouse.lake.biz_steps.overwrite(inputs.biz_steps)
+
+
+def _seed(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the step list from its CSV file."""
+    warehouse.lake.biz_steps.overwrite(read_step_list(warehouse.lake.spark, args.steps))
+
+
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Land the unread scans and the master data."""
+    load_feeds(warehouse.lake, Feeds.of(_inputs(warehouse, args)), warehouse.run_at)
+
+
+def _load_product_events(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Land product and application events."""
+    lake = warehouse.lake
+    print(land_product_events(lake, _inputs(warehouse, args).product_feed, lake.begin_load(warehouse.run_at)))
+
+
+def _freshness(warehouse: Warehouse, _: argparse.Namespace) -> str | None:
+    """Fail if the source has accepted no scan for a day."""
+    return "the source is stale" if source_status(warehouse.lake, warehouse.run_at) == "error" else None
+
+
+def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring the models up to date with the landing tables."""
+    _BUILDS[args.mode](warehouse, _source_star(warehouse))
+
+
+def _full_refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rebuild every model from raw, as a new salt requires."""
+    build.full_refresh(warehouse, _source_star(warehouse), args.allow_shorter_history)
+
+
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rebuild a range of event days and everything downstream."""
+    build.backfill(warehouse, _source_star(warehouse), args.start, args.end)
+
+
+def _check(warehouse: Warehouse, args: argparse.Namespace) -> str | None:
+    """Run all schema and business checks on the stored tables."""
+    verdict = run_all_checks(warehouse)
+    if not verdict.may_publish:
+        return f"failed checks: {', '.join(verdict.failed_checks)}; see {verdict.evidence.path}"
+    if args.publish:
+        print("published version", export_scorecard(warehouse.lake, warehouse.read("service_performance_daily")))
+    return None
+
+
+def _replay_quarantine(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Land the quarantined records that pass today's contract."""
+    lake = warehouse.lake
+    outcomes = quarantine.replay(lake, lake.scan_quarantine.read(), lake.begin_load(warehouse.run_at))
+    _show(outcomes.groupBy("outcome").count().orderBy("outcome"), args)
+
+
+def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Purge superseded rows from the landing tables."""
+    print("days rewritten:", warehouse.lake.compact())
+
+
+def _expire(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Take raw data past retention out of all reads, and list its folders for deletion."""
+    for path in expire_raw(warehouse.lake, warehouse.run_at.date()):
+        print(path)
+
+
+def _erase(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Erase the recipients that a text file lists, one id per line."""
+    requests = warehouse.lake.spark.read.text(args.requests).toDF("recipient_id")
+    print("entries erased:", RecipientDirectory(warehouse.lake).erase(requests, warehouse.run_at))
+
+
+def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the operator's report."""
+    for title, rows in report_sections(warehouse.star()).items():
+        print(title)
+        _show(for_display(rows), args)
+
+
+def _explore(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the shared measures by any dimensions."""
+    journeys = masking.serve(warehouse, "fct_parcel_journey", args.audience)
+    rows = semantic.explore(journeys, args.by, args.measures, dict(args.where))
+    _show(for_display(rows.orderBy(*args.by) if args.by else rows), args)
+
+
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a SQL query over the core and mart models."""
+    masking.publish_views(warehouse, args.audience)
+    _show(warehouse.lake.spark.sql(args.query), args)
+
+
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run one lane of the streaming path over the files that appear in the source's tables."""
+    streams = FolderStreams(_inputs(warehouse, args), args.files_per_batch)
+    LANES[args.lane](StreamRunner(warehouse.lake, args.every), streams).awaitTermination()
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def _value_filter(text: str) -> tuple[str, list[str]]:
+    dimension, values = text.split("=", 1)
+    return dimension, values.split(",")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
+    parser.add_argument("--lake", required=True, help="root folder of the lake, on storage that executors share")
+    parser.add_argument("--at", type=_instant, default=datetime.now(UTC), help="time of the run (default: now)")
+    parser.add_argument("--rows", type=int, default=200, help="rows to print of each table")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command, reads_source: bool = False) -> argparse.ArgumentParser:
+        added = commands.add_parser(command.__name__.strip("_").replace("_", "-"), help=command.__doc__)
+        added.set_defaults(command=command)
+        if reads_source:
+            added.add_argument("source", help="folder with one <table>.parquet per input table")
+        return added
+
+    for command in (_adopt, _load, _load_product_events):
+        add(command, reads_source=True)
+    for command in (_freshness, _replay_quarantine, _compact, _expire, _report):
+        add(command)
+    add(_seed).add_argument("steps", help="CSV file of the step list")
+    add(_full_refresh).add_argument("--allow-shorter-history", action="store_true", help="even if raw has expired")
+    add(_check).add_argument("--publish", action="store_true", help="export the scorecard if all checks pass")
+    add(_erase).add_argument("requests")
+
+    run = add(_run, reads_source=True)
+    run.add_argument("--steps", help="CSV file of the step list (default: the source's biz_steps table)")
+    run.add_argument("--allow-stale", action="store_true", help="build even if the feed is more than a day old")
+    for builder in (run, add(_build)):
+        builder.add_argument("--mode", choices=_BUILDS, default="routine")
+
+    backfill = add(_backfill)
+    backfill.add_argument("start", type=date.fromisoformat, help="first event day")
+    backfill.add_argument("end", type=date.fromisoformat, help="the day after the last")
+
+    explore, sql = add(_explore), add(_sql)
+    explore.add_argument("--by", nargs="*", choices=semantic.DIMENSIONS, default=[])
+    explore.add_argument("--measures", nargs="+", choices=semantic.MEASURES, default=list(semantic.MEASURES))
+    explore.add_argument("--where", nargs="*", type=_value_filter, default=[], metavar="DIMENSION=A,B")
+    sql.add_argument("query")
+    for reader in (explore, sql):
+        reader.add_argument("--audience", choices=masking.AUDIENCES, default=masking.ANALYST)
+
+    stream = add(_stream, reads_source=True)
+    stream.add_argument("lane", choices=LANES)
+    stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the process's exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("waybill").setLevel(logging.INFO)
+    try:
+        lake = Lake(Folder(create_session(), args.lake), Settings.from_environment())
+        failure = args.command(Warehouse(lake, args.at), args)
+    except (UnsafeSettingsError, build.BuildRefusedError, FileExistsError, FileNotFoundError) as refusal:
+        failure = str(refusal)
+    if failure:
+        print(f"waybill: {failure}", file=sys.stderr)
+    return 1 if failure else 0
