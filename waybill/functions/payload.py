@@ -6,6 +6,8 @@ before a syntax error and turns numbers into strings. A data contract has to not
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,80 +18,84 @@ _STRICT = {
 }
 
 
-def parse_enveloped(payload: Column, body_type: str) -> Column:
-    """Parse a payload into ``struct<body, closed, fault>``.
+def parse_enveloped(payload: Column | str, body_type: str) -> Column:
+    """Parse a payload inside an envelope, which turns any text after it into a syntax error.
 
-    The payload is wrapped in an outer object, which turns trailing text into a syntax error.
-    ``fault`` is set after any syntax error or type mismatch.
+    The result holds the payload as the first of its ``bodies``, as far as it could be read.
     """
-    envelope = F.concat(F.lit('{"body":'), payload, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"body {body_type}, closed boolean, fault string", _STRICT)
+    envelope = F.concat(F.lit('{"bodies":['), payload, F.lit('],"closed":true}'))
+    return F.from_json(envelope, f"bodies array<{body_type}>, closed boolean, fault string", _STRICT)
 
 
 def is_faultless(parsed: Column) -> Column:
-    """Tell whether :func:`parse_enveloped` read the whole payload without complaint."""
-    return parsed["closed"] & parsed["fault"].isNull()
+    """Tell whether the payload was exactly one value, without a syntax error or a type mismatch."""
+    return parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["bodies"]) == 1)
+
+
+def json_string(value: Column) -> Column:
+    """Return a variant's text if it is a JSON string, else null."""
+    # Any value can be cast to a string, but only a string can be cast to bytes.
+    return value.try_cast("binary").cast("string")
+
+
+def json_type(value: Column) -> Column:
+    """Name a variant's JSON type: string, number, boolean, null, array or object."""
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+    by_kind = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(by_kind[kind], F.lit("number")))
 
 
-def _body(payload: Column, body_type: str) -> Column:
-    """Return the parsed payload or null. The lambda binds the parse, so that it runs once."""
-    parsed = F.array(parse_enveloped(payload, body_type))
-    return F.transform(parsed, lambda one: F.when(is_faultless(one), one["body"]))[0]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a costly value to a name, so that ``use`` can refer to it repeatedly."""
+    return F.transform(F.array(value), use)[0]
 
 
-def text_fields(payload: Column) -> Column:
-    """Return the top-level ``(key, value)`` pairs in payload order; null unless it is an object.
+def _fields(payload: Column | str, value_type: str, left_out: Collection[str]) -> Column:
+    def wanted(parsed: Column) -> Column:
+        fields = F.when(is_faultless(parsed), F.map_entries(parsed["bodies"][0]))
+        return F.filter(fields, lambda field: ~field["key"].isin(*left_out)) if left_out else fields
+
+    return _once(parse_enveloped(payload, f"map<string, {value_type}>"), wanted)
+
+
+def text_fields(payload: Column | str, left_out: Collection[str] = ()) -> Column:
+    """Return the top-level ``(key, value)`` pairs in payload order; null unless it is one whole object.
 
     Strings are unescaped and all other values are compact JSON text. Repeated keys are kept.
     """
-    return F.map_entries(_body(payload, "map<string, string>"))
+    return _fields(payload, "string", left_out)
 
 
-def typed_fields(payload: Column) -> Column:
+def typed_fields(payload: Column | str, left_out: Collection[str] = ()) -> Column:
     """Return what :func:`text_fields` does, with variant values that remember their JSON type.
 
     A variant cannot hold a nested object that repeats a key. In such a payload each value's type
     is told from its text instead, and the offending object is kept as a string.
     """
-    from_text = F.transform_values(
-        _body(payload, "map<string, string>"),
-        lambda _, text: F.coalesce(F.try_parse_json(text), text.cast("variant")),
-    )
-    return F.map_entries(F.coalesce(_body(payload, "map<string, variant>"), from_text))
 
+    def retyped(field: Column) -> Column:
+        text = field["value"]
+        return field.withField("value", F.coalesce(F.try_parse_json(text), text.cast("variant")))
 
-def last_per_key(fields: Column) -> Column:
-    """Keep the last of the ``(key, value)`` pairs that share a key."""
+    return F.coalesce(_fields(payload, "variant", left_out), F.transform(text_fields(payload, left_out), retyped))
 
-    def settle(pairs: Column) -> Column:
-        keys = pairs["key"]
-        distinct = F.array_distinct(keys)
-        last = F.transform(distinct, lambda key: F.get(pairs, F.size(keys) - F.array_position(F.reverse(keys), key)))
-        return F.when(F.size(distinct) == F.size(keys), pairs).otherwise(last)
 
-    return F.transform(F.array(fields), settle)[0]
+def last_values(keys: Column, values: Column) -> Column:
+    """Return the last of the values of each key, in the order of ``array_distinct(keys)``."""
 
+    def last_of(key: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
 
-def json_string(value: Column) -> Column:
-    """Return a variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def json_type(value: Column) -> Column:
-    """Name a variant's JSON type: string, number, boolean, null, array or object."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(kind.isin("string", "boolean", "array", "object"), kind)
-        .when(value.isNull() | (kind == "void"), "null")
-        .otherwise("number")
-    )
+    distinct = F.array_distinct(keys)
+    return F.when(F.size(distinct) == F.size(keys), values).otherwise(F.transform(distinct, last_of))
 
 
 def urn_tail(urn: Column) -> Column:
-    """Return the text after a URN's last colon, or all of it if there is none."""
-    return F.substring_index(urn, ":", -1)
+    """Return the text after a URN's last colon, or all of it if there is none; null if that is empty."""
+    return F.nullif(F.substring_index(urn, ":", -1), F.lit(""))
 
 
 def snake_case(name: Column) -> Column:
     """Turn a camelCase key into a column name: ``signatureOK`` becomes ``signature_ok``."""
-    return F.lower(F.regexp_replace(name, "(?<=[a-z0-9])(?=[A-Z])", "_"))
+    return F.lower(F.regexp_replace(name, "[A-Z](?<=[a-z0-9].)", "_$0"))

@@ -7,13 +7,13 @@ valid and quarantined records merge by key, so repeats and retries converge.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.payload import last_per_key, snake_case, typed_fields
+from waybill.functions.payload import last_values, snake_case, typed_fields
 from waybill.operators.latest import latest_per_key
 from waybill.session import checkpointed, concurrently
 from waybill.sources.landing import LandingTable
@@ -21,6 +21,8 @@ from waybill.sources.loads import Load
 
 FOREIGN_PREFIX = "source_"
 
+FieldReader = Callable[[str, Sequence[str]], Column]
+
 
 @dataclass(frozen=True)
 class Contract:
@@ -46,21 +48,29 @@ class Contract:
         missing = (F.isnull(values.get(name, name)) for name in self.required)
         return F.coalesce(*map(F.when, missing, self.violations))
 
-    def unknown_fields(self, fields: Column) -> Column:
-        """Keep the unmapped ``(key, value)`` pairs, under snake_case names that no owned column has."""
+    def landed_name(self, key: Column) -> Column:
+        """Return the snake_case name under which an unmapped key lands; no owned column has it."""
         reserved = [name.replace("_", "") for name in self.owned_columns]
-
-        def renamed(field: Column) -> Column:
-            imitates_owned = F.lower(F.replace(field["key"], F.lit("_"))).isin(reserved)
-            name = F.concat(F.when(imitates_owned, FOREIGN_PREFIX).otherwise(""), snake_case(field["key"]))
-            return F.struct(name.alias("key"), field["value"].alias("value"))
-
-        unmapped = F.filter(fields, lambda field: ~field["key"].isin(*self.mapped_keys))
-        return last_per_key(F.transform(unmapped, renamed))
-
-    def extras(self, payload: Column) -> Column:
-        """Return a payload's unknown fields as one JSON object, so new ones need no schema change."""
-        return F.to_json(F.map_from_entries(self.unknown_fields(typed_fields(payload))))
+        imitates_owned = F.lower(F.replace(key, F.lit("_"))).isin(reserved)
+        return F.when(imitates_owned, F.concat(F.lit(FOREIGN_PREFIX), snake_case(key))).otherwise(snake_case(key))
+
+    def with_unknown_fields(self, rows: DataFrame, payload: str, read: FieldReader = typed_fields) -> DataFrame:
+        """Add a payload column's unmapped fields as the parallel arrays ``field_name`` and ``field_value``.
+
+        Where several keys land under one name, the last in the payload wins.
+        """
+        values = last_values(F.col("_names"), F.col("_fields.value"))
+        return (
+            rows.withColumn("_fields", read(payload, self.mapped_keys))
+            .withColumn("_names", F.transform("_fields.key", self.landed_name))
+            .withColumns({"field_name": F.array_distinct("_names"), "field_value": values})
+            .drop("_fields", "_names")
+        )
+
+    def with_extras(self, rows: DataFrame, payload: str) -> DataFrame:
+        """Add the unmapped fields as one JSON object, ``extras``, so that new ones need no schema change."""
+        extras = F.to_json(F.map_from_arrays("field_name", "field_value"))
+        return self.with_unknown_fields(rows, payload).withColumn("extras", extras).drop("field_name", "field_value")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
-from waybill.functions.payload import json_type, last_per_key, text_fields, typed_fields
+from waybill.functions.payload import json_type, last_values, text_fields, typed_fields
 from waybill.ingest.scans import SCAN_CONTRACT
 from waybill.operators.frames import labels, union_all
 from waybill.operators.ordered import with_sequence
@@ -21,7 +21,7 @@ def unread(feed: DataFrame, cursor: int) -> DataFrame:
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
-    """Drop the copies that retried pages leave; rows with one offset are identical."""
+    """Drop the copies that retried pages leave, which costs far less than parsing them would."""
     return feed.select("feed_offset", "payload").distinct()
 
 
@@ -55,7 +55,17 @@ def page_index(feed: DataFrame, cursor: int, page_size: int = PAGE_SIZE) -> Data
 def paged_records(feed: DataFrame, cursor: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """Return each unread record once, with the ``page_no`` that serves it."""
     pages = _paged_offsets(feed, cursor, page_size)
-    return pages.join(distinct_records(unread(feed, cursor)), "feed_offset").select("page_no", "feed_offset", "payload")
+    records = distinct_records(unread(feed, cursor))
+    return pages.join(records, "feed_offset").select("page_no", "feed_offset", "payload")
+
+
+def read_page(feed: DataFrame, cursor: int, page_no: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Return one page's records in feed order, reading only its range of offsets; none past the last page."""
+    page = page_index(feed, cursor, page_size).where(F.col("page_no") == page_no).first()
+    if page is None or not page.records:
+        return feed.limit(0)
+    on_page = feed.where(F.col("feed_offset").between(page.first_offset, page.last_offset))
+    return distinct_records(on_page).orderBy("feed_offset")
 
 
 def acceptance_sequence(scan_events: DataFrame, scan_quarantine: DataFrame) -> DataFrame:
@@ -72,15 +82,19 @@ def acceptance_sequence(scan_events: DataFrame, scan_quarantine: DataFrame) -> D
 
 def extra_fields(feed: DataFrame) -> DataFrame:
     """List each record's unmapped fields by their landed names. Nested values stay JSON text."""
-    fields = SCAN_CONTRACT.unknown_fields(text_fields(F.col("payload")))
-    return distinct_records(feed).select("feed_offset", F.inline(fields).alias("field_name", "field_value"))
+    unknown = SCAN_CONTRACT.with_unknown_fields(distinct_records(feed), "payload", read=text_fields)
+    return unknown.select("feed_offset", F.inline(F.arrays_zip("field_name", "field_value")))
 
 
 def schema_drift(feed: DataFrame) -> DataFrame:
     """Count each top-level key by JSON type, with the offsets between which it was sent."""
-    fields = distinct_records(feed).select("feed_offset", F.inline(last_per_key(typed_fields(F.col("payload")))))
+    keys, values = F.col("fields.key"), F.col("fields.value")
+    last_per_key = F.inline(F.arrays_zip(F.array_distinct(keys), last_values(keys, values)))
     return (
-        fields.groupBy(F.col("key").alias("json_key"), json_type(F.col("value")).alias("json_type"))
+        distinct_records(feed)
+        .withColumn("fields", typed_fields("payload"))
+        .select("feed_offset", last_per_key.alias("json_key", "value"))
+        .groupBy("json_key", json_type(F.col("value")).alias("json_type"))
         .agg(*named(records="count(*)", first_offset="min(feed_offset)", last_offset="max(feed_offset)"))
         .withColumn("is_mapped", F.col("json_key").isin(*SCAN_CONTRACT.mapped_keys))
     )

@@ -31,13 +31,13 @@ def parse_product_events(feed: DataFrame) -> DataFrame:
     served, so that a quarantined event can be repaired.
     """
     unreadable_props = F.when(F.isnotnull("props"), F.to_json(F.struct("props")))
-    typed = feed.select(
+    typed = PRODUCT_CONTRACT.with_extras(feed, "props").select(
         F.col("event_id").cast("string"),
         F.col("ts").alias("event_time"),
         "user_id",
         non_empty(F.col("event_type")).alias("event_type"),
         "value",
-        F.coalesce(PRODUCT_CONTRACT.extras(F.col("props")), unreadable_props).alias("extras"),
+        F.coalesce("extras", unreadable_props).alias("extras"),
         F.struct(*feed.columns).alias("payload"),
     )
     judged = typed.withColumn("violation", PRODUCT_CONTRACT.first_violation())

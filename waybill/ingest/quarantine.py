@@ -48,7 +48,7 @@ def replay(lake: Lake, scan_quarantine: DataFrame, load: Load) -> DataFrame:
     records = checkpointed(parse_scans(scan_quarantine.select("quarantine_key", "feed_offset", "payload")))
     highest_offset_first = F.bitwise_not("feed_offset")
     best = first_per_key(records.where("violation IS NULL"), ["event_id"], [highest_offset_first, "quarantine_key"])
-    best = checkpointed(best.withColumn("extras", SCAN_CONTRACT.extras(F.col("payload"))))
+    best = checkpointed(SCAN_CONTRACT.with_extras(best, "payload"))
     lake.scan_events.merge(best, load)
 
     recovered = best.join(lake.scan_events.landed_by([load]), "event_id", "left_semi")

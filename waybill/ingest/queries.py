@@ -74,7 +74,7 @@ def ingest_scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after one load."""
     inputs = InputTables(spark, data_dir)
-    lake = Lake.scratch_copy(inputs, ["scan_events", "scan_quarantine"])
+    lake = Lake.scratch_copy(inputs, ["scan_quarantine"])
     load = load_feeds(lake, Feeds(scans=inputs.scan_feed)).load
     return _after_load(lake.scan_quarantine, load, "from_this_load")
 

@@ -9,6 +9,7 @@ from waybill.functions.clock import iso_instant
 from waybill.functions.columns import non_empty
 from waybill.functions.payload import is_faultless, json_string, parse_enveloped, text_fields, urn_tail
 from waybill.ingest.contract import Contract, Landed, land_or_quarantine
+from waybill.operators.frames import computed_once
 from waybill.operators.sizing import spread_if_small
 from waybill.sources.lake import Lake
 from waybill.sources.loads import Load
@@ -50,27 +51,35 @@ SCAN_CONTRACT = Contract(
     ),
 )
 
-# The leaves are variants because a string column would also accept a number or an object.
+# The declared schema of a record. Its leaves are variants because a string would also accept a number.
 _RECORD_TYPE = """struct<
     eventID variant, eventTime variant, recordTime variant, epcList array<variant>, bizStep variant,
     disposition variant, bizLocation struct<id variant>, readPoint struct<id variant>
 >"""
+# How a leaf's text becomes its column's value. All leaves that are not named here are URNs.
+_CONVERSIONS = {"event_id": non_empty, "event_time": iso_instant, "record_time": iso_instant}
 
 
-def _flattened(record: Column) -> Column:
-    def tail(urn: Column) -> Column:
-        return non_empty(urn_tail(json_string(urn)))
+def _leaves(record: Column) -> dict[str, Column]:
+    return {
+        "event_id": record["eventID"],
+        "parcel_id": F.get(record["epcList"], 0),
+        "event_time": record["eventTime"],
+        "record_time": record["recordTime"],
+        "biz_step": record["bizStep"],
+        "disposition": record["disposition"],
+        "location_gln": record["bizLocation"]["id"],
+        "read_point": record["readPoint"]["id"],
+    }
 
-    return F.struct(
-        non_empty(json_string(record["eventID"])).alias("event_id"),
-        tail(F.get(record["epcList"], 0)).alias("parcel_id"),
-        iso_instant(json_string(record["eventTime"])).alias("event_time"),
-        iso_instant(json_string(record["recordTime"])).alias("record_time"),
-        tail(record["bizStep"]).alias("biz_step"),
-        tail(record["disposition"]).alias("disposition"),
-        tail(record["bizLocation"]["id"]).alias("location_gln"),
-        tail(record["readPoint"]["id"]).alias("read_point"),
-    )
+
+def _with_record(feed: DataFrame, record_type: str) -> DataFrame:
+    """Add the payload as ``_record``, which is null unless it is one complete JSON object."""
+    parsed = F.col("_parsed")
+    # A fault may be just a field of the wrong type, which leaves the others good.
+    is_object = is_faultless(parsed) | text_fields("payload").isNotNull()
+    read = feed.withColumn("_parsed", parse_enveloped("payload", record_type))
+    return read.withColumn("_record", F.when(is_object, F.get(parsed["bodies"], 0))).drop("_parsed")
 
 
 def parse_scans(feed: DataFrame) -> DataFrame:
@@ -79,14 +88,21 @@ def parse_scans(feed: DataFrame) -> DataFrame:
     A value that is absent, no JSON string, empty or unreadable becomes null, and so does every
     value of a payload that is no complete JSON object. No record can fail the job.
     """
-    # Each one-element generator keeps Spark from copying the work before it into later filters.
-    payload, parsed = F.col("payload"), F.col("_parsed")
-    read = feed.withColumn("_parsed", F.explode(F.array(parse_enveloped(payload, _RECORD_TYPE))))
-    # A fault may be just a field of the wrong type, which leaves the others good.
-    is_object = is_faultless(parsed) | text_fields(payload).isNotNull()
-    checked = read.withColumn("_record", F.when(is_object, parsed["body"]))
-    flat = checked.select(*feed.columns, F.inline(F.array(_flattened(F.col("_record")))))
-    return flat.withColumn("violation", SCAN_CONTRACT.first_violation(feed_offset=F.expr("nullif(feed_offset, 0)")))
+    leaves = _leaves(F.col("_record"))
+    typed = (
+        _with_record(feed, _RECORD_TYPE)
+        .withColumns({name: json_string(leaf) for name, leaf in leaves.items()})
+        .withColumns({name: _CONVERSIONS.get(name, urn_tail)(F.col(name)) for name in leaves})
+        .drop("_record")
+    )
+    violation = SCAN_CONTRACT.first_violation(feed_offset=F.expr("nullif(feed_offset, 0)"))
+    return computed_once(typed, list(leaves)).withColumn("violation", violation)
+
+
+def served_event_ids(feed: DataFrame) -> DataFrame:
+    """Return just the ``event_id`` of each feed row, as :func:`parse_scans` reads it."""
+    event_id = non_empty(json_string(F.col("_record.eventID"))).alias("event_id")
+    return _with_record(feed, "struct<eventID variant>").select(event_id)
 
 
 def land_scans(lake: Lake, feed: DataFrame, load: Load) -> Landed:
@@ -94,8 +110,5 @@ def land_scans(lake: Lake, feed: DataFrame, load: Load) -> Landed:
 
     Neither lateness nor the order of calls matters, and the cursor is left alone.
     """
-    records = parse_scans(spread_if_small(feed))
-    extras = F.when(F.isnull("violation"), SCAN_CONTRACT.extras(F.col("payload")))
-    return land_or_quarantine(
-        records.withColumn("extras", extras), ["feed_offset"], lake.scan_events, lake.scan_quarantine, load
-    )
+    records = parse_scans(SCAN_CONTRACT.with_extras(spread_if_small(feed), "payload"))
+    return land_or_quarantine(records, ["feed_offset"], lake.scan_events, lake.scan_quarantine, load)

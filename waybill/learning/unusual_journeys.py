@@ -7,13 +7,12 @@ common bin. A journey's score is the sum over its traits, so it comes with its o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.models.journeys import DURATIONS
 from waybill.operators.percentiles import percentile, ranked_histogram
-from waybill.operators.sizing import broadcast_if_small
 from waybill.session import checkpointed
 
 UNUSUAL_SHARE = 0.01
@@ -45,16 +44,19 @@ def learn_profile(binned: DataFrame) -> DataFrame:
 
 def score_journeys(binned: DataFrame, profile: DataFrame) -> DataFrame:
     """Return each journey's ``anomaly_score``, the trait that adds most to it, and the top share's flag."""
-    for name in TRAITS:
-        of_trait = profile.where(F.col("trait") == name)
-        known = broadcast_if_small(of_trait.selectExpr(f"bin AS {name}", "surprise"))
-        unseen = of_trait.agg(F.max("surprise")).scalar()
-        surprise = F.when(F.isnotnull(name), F.coalesce("surprise", unseen, F.lit(0.0))).otherwise(0.0)
-        binned = binned.join(known, name, "left").withColumn(name, surprise).drop("surprise")
+    # The number of bins bounds the profile, whatever the number of journeys.
+    learned = profile.collect()
 
+    def surprise_of(trait: str) -> Column:
+        by_bin = {row.bin: row.surprise for row in learned if row.trait == trait}
+        unseen = by_bin.pop(None, 0.0)
+        known = F.map_from_arrays(F.lit(list(by_bin)).cast("array<int>"), F.lit(list(by_bin.values())))
+        return F.when(F.isnull(trait), 0.0).otherwise(F.coalesce(known[F.col(trait)], F.lit(unseen)))
+
+    surprises = binned.withColumns({name: surprise_of(name) for name in TRAITS})
     contributions = ", ".join(f"named_struct('surprise', {name}, 'trait', '{name}')" for name in TRAITS)
     scored = checkpointed(
-        binned.selectExpr(
+        surprises.selectExpr(
             "parcel_id",
             "service_level",
             f"round({' + '.join(TRAITS)}, 6) AS anomaly_score",

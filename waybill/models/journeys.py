@@ -73,8 +73,12 @@ def milestones(classified: DataFrame) -> DataFrame:
 
 def journey_fact(dim_parcel: DataFrame, parcel_milestones: DataFrame, salt: str) -> DataFrame:
     """Return one journey per listed parcel that has milestones."""
-    joined = dim_parcel.join(parcel_milestones, "parcel_id").withColumn("delivered_date", utc_date("delivered_ts"))
-    return joined.select(
+    return journey_rows(dim_parcel.join(parcel_milestones, "parcel_id"), salt)
+
+
+def journey_rows(parcels_with_milestones: DataFrame, salt: str) -> DataFrame:
+    """Derive the journey's durations and outcome from a parcel's dimension row and its milestones."""
+    return parcels_with_milestones.withColumn("delivered_date", utc_date("delivered_ts")).select(
         *named(journey__sk="parcel__sk", parcel__fk="parcel__sk"),
         "merchant__fk",
         "origin_location__fk",

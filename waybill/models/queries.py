@@ -46,7 +46,7 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_biz_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan steps, loaded by way of the CSV file in which they are kept."""
     inputs = InputTables(spark, data_dir)
-    csv_path = Folder.scratch(spark).path
+    csv_path = (Folder.scratch(spark) / "biz_steps.csv").path
     write_step_list(inputs.biz_steps, csv_path)
     inputs.biz_steps = read_step_list(spark, csv_path)
     return _stored(Star(inputs), "dim_biz_step")

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from waybill.functions.clock import hours_between
 from waybill.functions.keys import surrogate_key
 
 
+def own_column_keys(salt: str) -> dict[str, Column]:
+    """Return the keys that follow from columns which the fact itself keeps."""
+    sources = {"scan__sk": "event_id", "parcel__fk": "parcel_id", "date__fk": "event_date"}
+    return {key: surrogate_key(salt, source) for key, source in sources.items()}
+
+
 def scan_fact(scans: DataFrame, salt: str) -> DataFrame:
     """Key staged scans for the star.
 
     Every value comes from the scan's own row, so any event day can be rebuilt without the others.
     """
-    return scans.select(
-        surrogate_key(salt, "event_id").alias("scan__sk"),
-        surrogate_key(salt, "parcel_id").alias("parcel__fk"),
+    return scans.withColumns(own_column_keys(salt)).select(
+        "scan__sk",
+        "parcel__fk",
         surrogate_key(salt, "location_gln").alias("location__fk"),
         surrogate_key(salt, "biz_step", "disposition").alias("biz_step__fk"),
-        surrogate_key(salt, "event_date").alias("date__fk"),
+        "date__fk",
         "event_id",
         "parcel_id",
         "event_ts",

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import utc_date
 from waybill.models.documentation import documented
 from waybill.models.journeys import classify_stored
+from waybill.models.scan_fact import own_column_keys
 from waybill.models.star import Landing, Star
 from waybill.sources.lake import Lake, LandedTables
 from waybill.sources.table import SchemaChange, Table
@@ -24,11 +25,12 @@ PROMISED_WEEK = "promised_week"
 
 @dataclass(frozen=True)
 class Layout:
-    """A stored model's layer, partition column and sort order within files."""
+    """A stored model's layer, partition column, sort order within files, and keys generated from the salt."""
 
     layer: str
     day: str | None = None
     cluster_by: tuple[str, ...] = ()
+    generated: Callable[[str], Mapping[str, Column]] | None = None
 
 
 # Journeys are stored by promise, so the parcels that a load touches lie in few partitions.
@@ -39,8 +41,8 @@ LAYOUTS = {
     "dim_merchant": Layout("core"),
     "merchant_history": Layout("core"),
     "dim_parcel": Layout("core"),
-    "fct_parcel_scan": Layout("core", day="event_date", cluster_by=("parcel_id", "biz_step__fk")),
-    "fct_parcel_journey": Layout("core", day=PROMISED_WEEK, cluster_by=("delivered_date",)),
+    "fct_parcel_scan": Layout("core", "event_date", ("parcel_id", "biz_step__fk"), own_column_keys),
+    "fct_parcel_journey": Layout("core", PROMISED_WEEK, ("delivered_date",)),
     "service_performance_daily": Layout("marts"),
 }
 DIMENSIONS = ("dim_date", "dim_location", "dim_biz_step", "dim_merchant", "dim_parcel")
@@ -59,7 +61,8 @@ class Warehouse:
     def table(self, model: str) -> Table:
         """Return a model's table."""
         layout = LAYOUTS[model]
-        return Table(self.lake.folder / layout.layer / model, layout.day, layout.cluster_by)
+        generated = layout.generated(self.lake.settings.salt) if layout.generated else {}
+        return Table(self.lake.folder / layout.layer / model, layout.day, layout.cluster_by, generated)
 
     def read(self, model: str) -> DataFrame:
         """Return a stored model's own columns, without those that storing it added."""
@@ -86,6 +89,10 @@ class Warehouse:
         """Replace some days of a model, and report how its columns changed."""
         return self.table(model).replace_days(self.prepared(model, rows), days)
 
+    def merge(self, model: str, rows: DataFrame, stale_keys: DataFrame, days: Collection[date] | None = None) -> None:
+        """Swap the rows of ``stale_keys`` for ``rows``; see :meth:`Table.replace_keys`."""
+        self.table(model).replace_keys(self.prepared(model, rows), stale_keys, days)
+
 
 def with_promised_week(journeys: DataFrame) -> DataFrame:
     """Add the column that journeys are partitioned by."""

@@ -17,6 +17,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Return the same rows, but keep Spark from moving later filters and joins ahead of these columns.
+
+    Moving them would copy the columns' expressions, and so their work. Nothing is moved across a
+    generator, and this one yields exactly one row for each that it is given.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """Return a few given rows. They travel as Arrow, so reading them starts no Python worker."""
     columns = StructType.fromDDL(schema)

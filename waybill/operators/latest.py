@@ -6,8 +6,9 @@ sends at most one row per task through the shuffle, however often it was repeate
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, keys, order, F.min_by)
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each batch that a task reads, without a shuffle.
+
+    In a stream, ``dropDuplicates`` sends all copies of a row to one task; this thins them out first.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            thinned = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from thinned.to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -1,0 +1,33 @@
+"""Finding the few rows that one large table has and another lacks, without shuffling either."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from waybill.functions.columns import named
+from waybill.operators.selective_join import selective_join
+from waybill.session import checkpointed
+
+
+def missing_rows(expected: DataFrame, actual: DataFrame, key: str, buckets: Sequence[str]) -> DataFrame:
+    """Return the rows of ``expected`` whose ``key`` is nowhere in ``actual``.
+
+    Both sides are reduced to a row count and a checksum of their keys per value of the ``buckets``
+    columns, which are never null. Only the rows of buckets that disagree are looked up, so the best
+    buckets are those in which the missing rows gather.
+    """
+    hashed = [*buckets, f"xxhash64(`{key}`) AS hash"]
+    signed = expected.selectExpr(*hashed, "1 AS sign").union(actual.selectExpr(*hashed, "-1"))
+    # The checksum is kept in two halves, which a bucket of billions of rows cannot overflow.
+    balance = named(rows="sum(sign)", high="sum(sign * shiftright(hash, 32))", low="sum(sign * (hash % 2147483648))")
+    balances = signed.groupBy(*buckets).agg(*balance)
+    disagreeing = checkpointed(balances.where("rows != 0 OR high != 0 OR low != 0").select(*buckets))
+    disagreements = disagreeing.count()
+    if not disagreements:
+        return expected.limit(0)
+
+    suspects = checkpointed(selective_join(expected, disagreeing, buckets, "left_semi", disagreements))
+    present = selective_join(actual.select(key), suspects.select(key), [key], "left_semi")
+    return suspects.join(present, key, "left_anti").select(*expected.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators import sizing
+from waybill.operators.frames import computed_once
 from waybill.session import checkpointed
 
 _SLICE = "_slice"
@@ -44,7 +45,8 @@ def _slice(rows: DataFrame, sort_columns: Sequence[str]) -> tuple[DataFrame, Dat
         further = F.col(_SLICE) + 2**bit
         is_past_cut = F.try_element_at(cut_list, further) < position
         sliced = sliced.withColumn(_SLICE, F.when(is_past_cut, further).otherwise(F.col(_SLICE)))
-    return sliced, cuts.select(F.posexplode("cuts")).selectExpr("col.*", f"pos + 1 AS {_SLICE}")
+    numbered_cuts = cuts.select(F.posexplode("cuts")).selectExpr("col.*", f"pos + 1 AS {_SLICE}")
+    return computed_once(sliced, [_SLICE]), numbered_cuts
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

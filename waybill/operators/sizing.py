@@ -21,9 +21,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Tell, without running a job, whether the files behind some rows are small enough to broadcast."""
+    return estimated_bytes(rows) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its files are small; a larger one is shuffled as usual."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:

@@ -65,7 +65,8 @@ def write_dimensions(warehouse: Warehouse, source: Star, *alongside: Callable[[]
 def write_journeys(warehouse: Warehouse) -> None:
     """Replace all journeys from each parcel's whole stored history."""
     stored = warehouse.star()
-    warehouse.write("fct_parcel_journey", journey_fact(stored.dim_parcel, stored.parcel_milestones, stored.settings.salt))
+    journeys = journey_fact(stored.dim_parcel, stored.parcel_milestones, stored.settings.salt)
+    warehouse.write("fct_parcel_journey", journeys)
 
 
 def write_scorecard(warehouse: Warehouse) -> None:
@@ -149,8 +150,16 @@ def routine_build(warehouse: Warehouse, source: Star) -> None:
 
 
 def backfill(warehouse: Warehouse, source: Star, start: date, end: date) -> None:
-    """Replace the event days from ``start`` up to but excluding ``end``, and everything downstream."""
+    """Replace the event days from ``start`` up to but excluding ``end``, and everything downstream.
+
+    A range that reaches into expired raw data is refused, since its published scans would be lost.
+    """
     if start >= end:
         raise ValueError(f"the range from {start} up to {end} holds no day")
     require_extendable(warehouse)
-    _build_around(warehouse, source, lambda: write_fact_days(warehouse, source, day_range(start, end)))
+    retained_from = warehouse.lake.scan_events.retained_from()
+    if retained_from and max(start, source.settings.history_floor) < retained_from:
+        raise BuildRefusedError(f"raw scans from before {retained_from} have expired and cannot be rebuilt")
+    write_fact_days(warehouse, source, day_range(start, end))
+    write_journeys(warehouse)
+    write_scorecard(warehouse)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from waybill.functions.clock import utc_date
 from waybill.functions.columns import named
+from waybill.functions.keys import surrogate_key
 from waybill.ingest.masters import parcel_changes
 from waybill.models.journeys import journey_fact, milestones
+from waybill.models.staging import stage_scans
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
 from waybill.operators.frames import union_all
-from waybill.operators.salted_join import salted_join
+from waybill.operators.selective_join import likely_matches, selective_join
 from waybill.plans import build
 from waybill.session import checkpointed
 from waybill.sources.lake import Lake, LandedTables
@@ -45,15 +47,19 @@ def day_moves(lake: Lake, loads: Sequence[Load]) -> DataFrame:
 
 
 def rebuild_touched_days(warehouse: Warehouse, loads: Sequence[Load]) -> list[date]:
-    """Rebuild the fact's days that gained a scan from these loads or lost one to a correction."""
-    lake = warehouse.lake
-    versions = union_all(
-        rows.select(utc_date("event_time").alias("event_date"))
-        for rows in (lake.scan_events.landed_by(loads), lake.scan_events.superseded_by(loads))
-    )
-    days = distinct_days(versions.where(F.col("event_date") >= lake.settings.history_floor), "event_date")
-    if days or not warehouse.table("fct_parcel_scan").exists():
-        build.write_fact_days(warehouse, Star(LandedTables(lake), lake.settings), days)
+    """Rewrite the fact's days that gained a scan from these loads or lost one to a correction.
+
+    A day is made from its stored rows and the changes rather than from raw, so a very late scan
+    can still join a day whose other raw scans have expired.
+    """
+    landing, settings = warehouse.lake.scan_events, warehouse.lake.settings
+    new = landing.landed_by(loads)
+    changed = union_all(rows.select("event_id", "event_time") for rows in (new, landing.superseded_by(loads)))
+    touched = changed.select(utc_date("event_time").alias("event_date"))
+    days = distinct_days(touched.where(F.col("event_date") >= settings.history_floor), "event_date")
+
+    rows = Star(LandedTables(warehouse.lake), settings, staging_scans=stage_scans(new)).fct_parcel_scan
+    warehouse.merge("fct_parcel_scan", rows, stale_keys=changed.select("event_id"), days=days)
     return days
 
 
@@ -74,13 +80,12 @@ def merge_journeys(warehouse: Warehouse, source: Star, parcels: DataFrame) -> No
 
     A parcel that no longer has a journey loses its row.
     """
-    salt = source.settings.salt
-    history = salted_join(source.classified_scans, parcels, "parcel_id", spread_by="event_id")
-    listed = checkpointed(source.dim_parcel.join(parcels, "parcel_id", "left_semi"))
+    salt, touched = source.settings.salt, parcels.count()
+    history = likely_matches(source.classified_scans, parcels, ["parcel_id"], touched)
+    listed = selective_join(source.dim_parcel, parcels, ["parcel_id"], "left_semi", touched)
     journeys = checkpointed(journey_fact(listed, milestones(history), salt))
-    warehouse.table("fct_parcel_journey").replace_keys(
-        warehouse.prepared("fct_parcel_journey", journeys), stale_keys=listed.selectExpr("parcel__sk AS journey__sk")
-    )
+    stale_keys = parcels.select(surrogate_key(salt, "parcel_id").alias("journey__sk"))
+    warehouse.merge("fct_parcel_journey", journeys, stale_keys)
 
 
 def _classification_changed(stored: Star, source: Star) -> bool:

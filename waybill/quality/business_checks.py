@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import later_by, utc_date, utc_midnight
+from waybill.functions.clock import later_by, utc_date, utc_hour, utc_midnight
 from waybill.functions.columns import named
 from waybill.models.scorecard import SERVICE_RATES, with_destination_gln
 from waybill.models.star import Star
+from waybill.operators.missing_rows import missing_rows
 from waybill.session import checkpointed
 
 QUARANTINE_COUNTS = {
@@ -103,9 +104,13 @@ def raw_coverage(scan_events: DataFrame, fact: DataFrame, history_floor: date) -
 def unmodelled_scans(scan_events: DataFrame, fact: DataFrame, history_floor: date) -> DataFrame:
     """Find landed scans since the history floor that the fact lacks: those too late for the lookback."""
     due = scan_events.where(F.col("event_time") >= utc_midnight(history_floor)).select(
-        "event_id", utc_date("event_time").alias("event_date"), utc_date("landed_at").alias("landing_date")
+        "event_id",
+        utc_date("event_time").alias("event_date"),
+        utc_date("landed_at").alias("landing_date"),
+        utc_hour("record_time").alias("record_hour"),
     )
-    return due.join(fact, "event_id", "left_anti")
+    modelled = fact.withColumn("record_hour", utc_hour("record_ts"))
+    return missing_rows(due, modelled, "event_id", buckets=["event_date", "record_hour"]).drop("record_hour")
 
 
 def impossible_scorecard_rows(scorecard: DataFrame) -> DataFrame:

@@ -7,21 +7,23 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
-from waybill.operators.frames import literal_rows
+from waybill.operators.frames import literal_rows, union_all
 from waybill.quality.business_checks import BUSINESS_CHECKS
-from waybill.quality.schema_checks import schema_check_names, schema_tallies
-from waybill.session import checkpointed, concurrently
+from waybill.quality.schema_checks import SCHEMA_CHECK_KINDS, offending_values, schema_check_names
+from waybill.session import concurrently
 from waybill.sources.folder import Folder
 from waybill.sources.table import Table
 
+# How to compute each evidence table: a business check's rows, or the tally of one kind of schema check.
+Findings = Mapping[str, Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class Verdict:
-    """How many rows offended each check. The rows of the failed ones are tables under ``evidence``."""
+    """How many rows offended each check. What they found lies in tables under ``evidence``."""
 
     failures: Mapping[str, int]
     evidence: Folder
@@ -48,48 +50,40 @@ def evidence_folder(warehouse: Warehouse) -> Folder:
     return warehouse.lake.folder / "audit" / warehouse.invocation_id
 
 
-def _judge_rows(evidence: Folder, name: str, find: Callable[[], DataFrame]) -> dict[str, int]:
-    offending = checkpointed(find())
-    failures = offending.count()
-    if failures:
-        Table(evidence / name).overwrite(offending)
-    return {name: failures}
+def _judge(evidence: Folder, checks: Iterable[str], findings: Findings) -> Verdict:
+    """Store all findings side by side, then count them from storage in one job."""
+
+    def store(name: str) -> DataFrame:
+        table = Table(evidence / name)
+        table.overwrite(findings[name]())
+        is_tally = name not in BUSINESS_CHECKS
+        return table.read().selectExpr(*(["check_name", "row_count"] if is_tally else [f"'{name}'", "1L"]))
+
+    stored = concurrently(evidence.spark, *[partial(store, name) for name in findings])
+    counted = union_all(rows.toDF("check_name", "row_count") for rows in stored).groupBy("check_name").sum("row_count")
+    return Verdict(dict.fromkeys(checks, 0) | dict(counted.collect()), evidence)
 
 
-def _judge_tally(evidence: Folder, kind: str, tally: DataFrame) -> dict[str, int]:
-    tally = checkpointed(tally)
-    failures = dict(tally.groupBy("check_name").agg(F.sum("row_count")).collect())
-    if failures:
-        Table(evidence / kind).overwrite(tally)
-    return failures
+def _business_findings(star: Star, **other_stars: Star) -> Findings:
+    return {name: partial(check, other_stars.get(name, star)) for name, check in BUSINESS_CHECKS.items()}
 
 
-def _verdict(evidence: Folder, names: Iterable[str], jobs: Iterable[Callable[[], dict[str, int]]]) -> Verdict:
-    failures = dict.fromkeys(names, 0)
-    for found in concurrently(evidence.spark, *jobs):
-        failures |= found
-    return Verdict(failures, evidence)
+def _schema_findings(star: Star) -> Findings:
+    return {kind: partial(offending_values, star, kind) for kind in SCHEMA_CHECK_KINDS}
 
 
 def run_business_checks(star: Star, evidence: Folder, **other_stars: Star) -> Verdict:
     """Run every business check, even after one has failed. ``other_stars`` point single checks elsewhere."""
-    jobs = [
-        partial(_judge_rows, evidence, name, partial(check, other_stars.get(name, star)))
-        for name, check in BUSINESS_CHECKS.items()
-    ]
-    return _verdict(evidence, BUSINESS_CHECKS, jobs)
+    return _judge(evidence, BUSINESS_CHECKS, _business_findings(star, **other_stars))
 
 
 def run_schema_checks(star: Star, evidence: Folder) -> Verdict:
     """Run every declared key, presence, domain and relationship check."""
-    jobs = [partial(_judge_tally, evidence, kind, tally) for kind, tally in schema_tallies(star).items()]
-    return _verdict(evidence, schema_check_names(), jobs)
+    return _judge(evidence, schema_check_names(), _schema_findings(star))
 
 
 def run_all_checks(warehouse: Warehouse) -> Verdict:
     """Check a lake's committed tables, so that the verdict is the same after a retry or a restart."""
-    star, evidence = warehouse.star(), evidence_folder(warehouse)
-    schema, business = concurrently(
-        star.spark, partial(run_schema_checks, star, evidence), partial(run_business_checks, star, evidence)
-    )
-    return Verdict({**schema.failures, **business.failures}, evidence)
+    star = warehouse.star()
+    findings = {**_schema_findings(star), **_business_findings(star)}
+    return _judge(evidence_folder(warehouse), [*schema_check_names(), *BUSINESS_CHECKS], findings)

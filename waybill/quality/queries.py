@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.governance.retention import retained
-from waybill.ingest.scans import SCAN_CONTRACT, parse_scans
+from waybill.ingest.scans import SCAN_CONTRACT, served_event_ids
 from waybill.models.scorecard import daily_scorecard
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
@@ -73,17 +73,18 @@ def _input_columns(inputs: InputTables, paths: Iterable[str]) -> dict[str, Table
 
 def _summarised(tally: DataFrame, check_names: Iterable[str], **figures: str) -> DataFrame:
     """Write a tally's offending values, and return one row of ``figures`` per check."""
-    spark, tally = tally.sparkSession, checkpointed(tally)
-    Table(Folder.scratch(spark) / "offending_values").overwrite(tally.where("offending_value IS NOT NULL"))
-    every_check = union_all([tally, labels(spark, "check_name", check_names)])
+    spark = tally.sparkSession
+    evidence = Table(Folder.scratch(spark) / "offending_values")
+    evidence.overwrite(tally)
+    every_check = union_all([evidence.read(), labels(spark, "check_name", check_names)])
     return every_check.groupBy("check_name").agg(*named(**figures, passed="count(offending_value) = 0"))
 
 
 def _with_stored_routine_fact(star: Star) -> Star:
-    """Store the scan fact as daily routine runs would have left it, and return a star that reads it."""
-    warehouse = Warehouse(Lake.scratch(star.spark))
-    warehouse.write("fct_parcel_scan", after_routine_runs(star).fct_parcel_scan)
-    return warehouse.star(star.landing)
+    """Store which scans the fact holds after daily routine runs, and return a star that reads that."""
+    fact = Table(Folder.scratch(star.spark) / "fct_parcel_scan")
+    fact.overwrite(after_routine_runs(star).fct_parcel_scan.select("event_id", "event_date", "record_ts"))
+    return Star(star.landing, star.settings, fct_parcel_scan=fact.read())
 
 
 def source_freshness(
@@ -96,8 +97,8 @@ def source_freshness(
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated business keys, in the feeds before merging and in the landing tables after it."""
     inputs = InputTables(spark, data_dir)
-    served = TableColumn(parse_scans(spread_if_small(inputs.scan_feed)), "event_id")
-    columns = {"scan_feed.event_id": served, **_input_columns(inputs, _INPUT_KEYS)}
+    served = checkpointed(served_event_ids(spread_if_small(inputs.scan_feed)))
+    columns = {"scan_feed.event_id": TableColumn(served, "event_id"), **_input_columns(inputs, _INPUT_KEYS)}
     return _summarised(
         tallies.repeated_values(columns),
         columns,

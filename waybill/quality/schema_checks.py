@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -78,10 +79,6 @@ def _column(star: Star, path: str) -> TableColumn:
     return TableColumn(getattr(star, model), name)
 
 
-def _columns(star: Star, kind: str, paths: Iterable[str]) -> dict[str, TableColumn]:
-    return {f"{kind}.{path}": _column(star, path) for path in paths}
-
-
 def relationship_tally(star: Star, prefix: str = "") -> DataFrame:
     """Tally the orphans of all :data:`RELATIONSHIPS`."""
     children = {prefix + name: _column(star, child) for name, (child, _) in RELATIONSHIPS.items()}
@@ -89,19 +86,30 @@ def relationship_tally(star: Star, prefix: str = "") -> DataFrame:
     return tallies.orphaned_values(children, parents)
 
 
+# Each kind of check, and the columns or relationships that it is applied to.
+SCHEMA_CHECK_KINDS = {
+    "unique": _paths(KEYS),
+    "not_null": _paths(KEYS, REQUIRED),
+    "accepted": list(DOMAINS),
+    "related": list(RELATIONSHIPS),
+}
+
+
 def schema_check_names() -> list[str]:
-    """Name every declared check, as :func:`schema_tallies` does."""
-    kinds = {"unique": _paths(KEYS), "not_null": _paths(KEYS, REQUIRED), "accepted": DOMAINS, "related": RELATIONSHIPS}
-    return [f"{kind}.{subject}" for kind, subjects in kinds.items() for subject in subjects]
-
-
-def schema_tallies(star: Star) -> dict[str, DataFrame]:
-    """Return the offending values of all declared checks, as one tally per kind of check."""
-    domains = {f"accepted.{path}": values for path, values in DOMAINS.items()}
-    found = {
-        "unique": tallies.repeated_values(_columns(star, "unique", _paths(KEYS))),
-        "not_null": tallies.missing_values(_columns(star, "not_null", _paths(KEYS, REQUIRED))),
-        "accepted": tallies.unaccepted_values(_columns(star, "accepted", DOMAINS), domains),
-        "related": relationship_tally(star, prefix="related."),
-    }
-    return {kind: tally.where("offending_value IS NOT NULL") for kind, tally in found.items()}
+    """Name every declared check, as :func:`offending_values` does."""
+    return [f"{kind}.{subject}" for kind, subjects in SCHEMA_CHECK_KINDS.items() for subject in subjects]
+
+
+def offending_values(star: Star, kind: str) -> DataFrame:
+    """Tally what offends the declared checks of one kind."""
+    if kind == "related":
+        tally = relationship_tally(star, prefix="related.")
+    else:
+        domains = {f"accepted.{path}": values for path, values in DOMAINS.items()}
+        count = {
+            "unique": tallies.repeated_values,
+            "not_null": tallies.missing_values,
+            "accepted": partial(tallies.unaccepted_values, accepted=domains),
+        }[kind]
+        tally = count({f"{kind}.{path}": _column(star, path) for path in SCHEMA_CHECK_KINDS[kind]})
+    return tally.where("offending_value IS NOT NULL")

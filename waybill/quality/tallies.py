@@ -1,14 +1,16 @@
 """Column checks that work on any table: uniqueness, presence, accepted values and relationships.
 
-Each function takes many named checks at once, reads every table a single time and returns a tally
-of ``check_name, offending_value, row_count``. Rows are counted per value before anything else is
-done with them, so a value that fills a third of a table is one row like any other.
+Each function takes many named checks at once and returns a tally of ``check_name, offending_value,
+row_count``. Rows are counted per value before anything else is done with them, so a value that
+fills a third of a table is one row like any other.
 """
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.operators.frames import union_all
+from waybill.operators.selective_join import likely_matches
+from waybill.session import checkpointed
 
 
 class TableColumn(NamedTuple):
@@ -25,58 +29,80 @@ class TableColumn(NamedTuple):
     name: str
 
 
-def _as_text(_check: str, column: str) -> Column:
-    return F.expr(f"cast(`{column}` AS string)")
+def _values(
+    columns: Mapping[str, TableColumn], only: Collection[str] = (), offends: Callable[[str, Column], Column] | None = None
+) -> DataFrame:
+    """Stack what the checks see, or ``only`` some of them, as ``check_no, value``; each table is read once.
 
+    With ``offends``, the values are those that meet it; the test reaches the files, which lets
+    their statistics clear most row groups unread. Without it, they are all that are not null.
+    """
+    by_table: dict[DataFrame, list[tuple[int, str, Column]]] = defaultdict(list)
+    for check_no, (check, column) in enumerate(columns.items()):
+        if check in (only or columns):
+            by_table[column.rows].append((check_no, check, F.col(column.name)))
 
-def _values(columns: Mapping[str, TableColumn], value_of: Callable[[str, str], Column] = _as_text) -> DataFrame:
-    """Stack the non-null values that the checks see as ``check_name, value``."""
-    by_table: dict[DataFrame, list[Column]] = defaultdict(list)
-    for check, column in columns.items():
-        by_table[column.rows] += [F.lit(check), value_of(check, column.name)]
-    stacks = (
-        rows.select(F.stack(F.lit(len(cells) // 2), *cells).alias("check_name", "value"))
-        for rows, cells in by_table.items()
-    )
-    return union_all(stacks).where("value IS NOT NULL")
-
+    def stacked(rows: DataFrame, checks: list[tuple[int, str, Column]]) -> DataFrame:
+        wanted = [offends(check, column) if offends else column.isNotNull() for _, check, column in checks]
+        numbers = F.array(*[F.when(is_wanted, check[0]) for check, is_wanted in zip(checks, wanted, strict=True)])
+        texts = [column.cast("string") for _, _, column in checks]
+        per_check = rows.where(reduce(operator.or_, wanted)).select("*", F.posexplode(numbers).alias("pos", "check_no"))
+        value = F.elt(F.col("pos") + 1, *texts).alias("value")
+        return per_check.where("check_no IS NOT NULL").select("check_no", value)
 
-def _tally(per_value: DataFrame, offends: str) -> DataFrame:
-    """Keep a row per offending value, and fold all others into one whose ``offending_value`` is null."""
-    groups = per_value.groupBy("check_name", *named(offending_value=f"if({offends}, value, NULL)"))
-    return groups.agg(*named(row_count="sum(occurrences)"))
+    return union_all(stacked(rows, checks) for rows, checks in by_table.items())
 
 
-def _counted(offending: DataFrame) -> DataFrame:
-    return offending.groupBy("check_name", *named(offending_value="value")).agg(*named(row_count="count(*)"))
+def _tally(counted: DataFrame, checks: Collection[str], offending_value: str) -> DataFrame:
+    """Sum ``occurrences`` per check and offending value."""
+    check_name = F.lit(list(checks))[F.col("check_no")].alias("check_name")
+    totals = counted.groupBy("check_no", *named(offending_value=offending_value)).agg(*named(row_count="sum(occurrences)"))
+    return totals.select(check_name, "offending_value", "row_count")
 
 
 def repeated_values(columns: Mapping[str, TableColumn]) -> DataFrame:
-    """Tally the values that occur more than once, and under a null value the rows that pass."""
-    return _tally(_values(columns).groupBy("check_name", "value").agg(*named(occurrences="count(*)")), "occurrences > 1")
+    """Tally the values that occur more than once, and under a null value the rows that pass.
+
+    Only hashes are shuffled at first. A column is read again, for the values themselves, only if
+    one of its hashes repeats.
+    """
+    hashes = _values(columns).groupBy("check_no", *named(hash="xxhash64(value)")).count()
+    suspects = hashes.groupBy("check_no", *named(hash="if(count > 1, hash, NULL)")).agg(*named(occurrences="sum(count)"))
+    suspects = checkpointed(suspects)
+    per_check = dict(suspects.dropna().groupBy("check_no").count().collect())
+    everything = suspects.selectExpr("check_no", "string(NULL) AS value", "occurrences")
+    if not per_check:
+        return _tally(everything, columns, "value")
+
+    doubted = _values(columns, only=[check for check_no, check in enumerate(columns) if check_no in per_check])
+    on = ["check_no", "hash"]
+    candidates = likely_matches(doubted.withColumn("hash", F.xxhash64("value")), suspects, on, sum(per_check.values()))
+    repeated = candidates.groupBy("check_no", "value").count().where("count > 1")
+    # Each repeated value's rows move from under the null value to under its own.
+    moved = repeated.selectExpr("check_no", "stack(2, value, count, NULL, -count) AS (value, occurrences)")
+    return _tally(everything.union(moved), columns, "value")
 
 
 def orphaned_values(children: Mapping[str, TableColumn], parents: Mapping[str, TableColumn]) -> DataFrame:
     """Tally the foreign keys that the parent column lacks, and under a null value the rows that pass."""
-    both = union_all([_values(children), _values(parents).withColumn("is_parent", F.lit(True))])
-    per_value = both.groupBy("check_name", "value").agg(
-        *named(occurrences="count_if(is_parent IS NULL)", members="count(is_parent)")
+    members = _values({check: parents[check] for check in children})
+    both = _values(children).withColumn("is_parent", F.lit(False)).union(members.withColumn("is_parent", F.lit(True)))
+    per_value = both.groupBy("check_no", "value").agg(
+        *named(occurrences="count_if(NOT is_parent)", is_listed="bool_or(is_parent)")
     )
-    return _tally(per_value, "members = 0")
+    return _tally(per_value, children, "if(is_listed, NULL, value)")
 
 
 def unaccepted_values(columns: Mapping[str, TableColumn], accepted: Mapping[str, Collection[str]]) -> DataFrame:
     """Tally the values outside each check's accepted ones. Nulls pass."""
-
-    def if_unaccepted(check: str, column: str) -> Column:
-        return F.when(~F.col(column).isin(*accepted[check]), F.col(column))
-
-    return _counted(_values(columns, if_unaccepted))
+    offending = _values(columns, offends=lambda check, column: ~column.isin(*accepted[check]))
+    return _tally(offending.withColumn("occurrences", F.lit(1)), columns, "value")
 
 
 def missing_values(columns: Mapping[str, TableColumn]) -> DataFrame:
     """Tally the nulls, under the value 'NULL'."""
-    return _counted(_values(columns, lambda _, column: F.expr(f"if(`{column}` IS NULL, 'NULL', NULL)")))
+    offending = _values(columns, offends=lambda _, column: column.isNull())
+    return _tally(offending.withColumn("occurrences", F.lit(1)), columns, "coalesce(value, 'NULL')")
 
 
 def null_profile(table_name: str, rows: DataFrame, required: Collection[str]) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # For the sessions that this library starts. No result depends on them.
 SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -29,6 +33,10 @@ _STORAGE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"
 # On one machine, listing a few hundred day folders directly is faster than starting a job for it.
 _LOCAL_STORAGE_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
+# How many blocks rely on each temporary default of each session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def create_session(app_name: str = "waybill") -> SparkSession:
     """Return the active session or start one; master and sizing come from ``spark-submit``."""
@@ -49,7 +57,9 @@ def shared_scratch_dir(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="waybill-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    spark.sparkContext.setCheckpointDir(own_folder.name)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -63,15 +73,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply options for the length of a block, except those that the session sets itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    """Apply options for the length of a block, except those that the session sets itself.
+
+    Blocks may overlap in different threads; an option is unset again when the last of them ends.
+    """
+    with _defaults_lock:
+        held = [name for name in defaults if _default_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            spark.conf.set(name, defaults[name])
+            _default_users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in held:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def storage_defaults(spark: SparkSession) -> dict[str, str]:
@@ -84,6 +103,6 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     All jobs have ended by the time the first failure is raised, so a retry never races a write.
     """
-    with session_defaults(spark, storage_defaults(spark)), ThreadPoolExecutor(len(jobs) or 1) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 from waybill.session import shared_scratch_dir
 
 
+@cache
+def _hadoop_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on shared storage.
@@ -26,18 +31,18 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folder:
-        """Return a new, empty folder under ``spark.checkpoint.dir``."""
-        return cls(spark, f"{shared_scratch_dir(spark).rstrip('/')}/waybill-{uuid4().hex}", is_scratch=True)
+        """Return a new, empty folder under ``spark.checkpoint.dir`` that lasts as long as this process."""
+        folder = cls(spark, f"{shared_scratch_dir(spark).rstrip('/')}/waybill-{uuid4().hex}", is_scratch=True)
+        folder._file_system.mkdirs(folder._location)
+        folder._file_system.deleteOnExit(folder._location)
+        return folder
 
     def __truediv__(self, name: str) -> Folder:
         return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
-    def _java_class(self, name: str) -> Any:
-        return getattr(self.spark._jvm, name)
-
     @cached_property
     def _location(self) -> Any:
-        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
+        return _hadoop_class(self.spark, "Path")(self.path)
 
     @cached_property
     def _file_system(self) -> Any:
@@ -53,6 +58,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 
+    def any_entry(self) -> Folder | None:
+        """Return one of the paths directly inside, or None if there is none."""
+        entries = self._file_system.listStatusIterator(self._location)
+        return self / entries.next().getPath().getName() if entries.hasNext() else None
+
     def read_json(self, name: str, default: Any = None) -> Any:
         """Return a document in this folder, or ``default`` if there is none."""
         document = self / name
@@ -72,10 +82,10 @@ class Folder:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        rename = self._java_class("org.apache.hadoop.fs.Options$Rename")
+        rename = _hadoop_class(self.spark, "Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._java_class("org.apache.hadoop.fs.FileContext")
+        context = _hadoop_class(self.spark, "FileContext")
         files = context.getFileContext(self._file_system.getUri(), self._file_system.getConf())
         files.rename(draft, (self / name)._location, options)
 

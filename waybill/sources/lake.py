@@ -106,8 +106,9 @@ class Lake:
 
     def adopt(self, inputs: InputTables, names: Sequence[str] = TRACKING_TABLES) -> None:
         """Copy in landing tables that were loaded elsewhere; the feed then resumes where they end."""
-        concurrently(self.spark, *[partial(getattr(self, name).adopt, getattr(inputs, name)) for name in names])
-        if "scan_events" in names:
+        copies = [partial(getattr(self, name).adopt, getattr(inputs, name)) for name in names]
+        concurrently(self.spark, *copies)
+        if "scan_events" in names or "scan_quarantine" in names:
             self.commit_cursor(highest_offset(inputs.scan_events, inputs.scan_quarantine))
 
     def compact(self) -> dict[str, int]:

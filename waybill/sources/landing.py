@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.clock import utc_date
-from waybill.operators.sizing import broadcast_if_few, broadcast_if_small
+from waybill.operators.selective_join import selective_join
+from waybill.operators.sizing import is_small
 from waybill.session import checkpointed
 from waybill.sources.folder import Folder
 from waybill.sources.loads import Load
@@ -81,8 +82,11 @@ class LandingTable:
             rows = rows.where(F.col(LANDING_DATE) >= retained_from)
         if not self.notes.exists():
             return rows
-        superseded = broadcast_if_small(self.notes.read().select(self.key, "load_id"))
-        return rows.join(superseded, superseded.columns, "left_anti").select(*rows.columns)
+        notes = self.notes.read()
+        superseded = notes.select(self.key, "load_id")
+        if is_small(notes):
+            return rows.join(F.broadcast(superseded), superseded.columns, "left_anti").select(*rows.columns)
+        return selective_join(rows, superseded, superseded.columns, "left_anti").select(*rows.columns)
 
     def adopt(self, rows: DataFrame) -> None:
         """Start the table from rows that landed elsewhere, keeping their landing times and load ids."""
@@ -104,8 +108,8 @@ class LandingTable:
                 stamp = {"superseded_by": F.lit(load.load_id), LANDING_DATE: F.lit(load.landed_at.date())}
                 self.notes.append(rivals.where("is_beaten").drop("is_beaten").withColumns(stamp))
             if standing := outcomes.get(False):
-                unbeaten = broadcast_if_few(rivals.where("NOT is_beaten").select(self.key), standing)
-                batch, winners = batch.join(unbeaten, self.key, "left_anti"), winners - standing
+                unbeaten = rivals.where("NOT is_beaten").select(self.key)
+                batch, winners = selective_join(batch, unbeaten, [self.key], "left_anti", standing), winners - standing
         if winners:
             stamp = {"landed_at": F.lit(load.landed_at), "load_id": F.lit(load.load_id)}
             write = self.versions.append if self.versions.exists() else self.versions.overwrite
@@ -142,7 +146,7 @@ class LandingTable:
             # Inside a struct, a null version compares as the lowest.
             offered = batch.select(self.key, F.struct(self.version).alias("offered"))
             is_beaten &= F.col("offered") > F.struct(self.version)
-        rivals = self.read().join(broadcast_if_few(offered, batch_rows), self.key)
+        rivals = selective_join(self.read(), offered, [self.key], picked_rows=batch_rows)
         stored_on = F.col(LANDING_DATE).alias("stored_on")
         return rivals.select(self.key, "load_id", *self.remembered, stored_on, is_beaten.alias("is_beaten"))
 

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.frames import union_all
-from waybill.operators.sizing import broadcast_if_few
+from waybill.operators.selective_join import selective_join
 from waybill.session import is_local, session_defaults, storage_defaults
 from waybill.sources.folder import Folder
 
 _SCHEMA_DOCUMENT = "_schema.json"
-# On one machine a small table's cost is opening its day folders, which all cores should share.
-_LOCAL_WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# One machine's tables are small enough that Spark's usual file sizes would leave most cores idle.
+_LOCAL_WRITE_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class SchemaChange:
     @classmethod
     def between(cls, stored: StructType, wanted: StructType) -> SchemaChange:
         """Compare two schemas by column name and type."""
-        old, new = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, wanted))
+        old, new = ({column.name: column.dataType.simpleString() for column in schema} for schema in (stored, wanted))
         return cls(
             added=tuple(name for name in new if name not in old),
             removed=tuple(name for name in old if name not in new),
@@ -54,11 +56,14 @@ class Table:
         folder: Where the files lie.
         day: Date column, never null, that the files are partitioned by.
         cluster_by: Sort order inside each file, which lets filters skip row groups.
+        generated: Bulky columns that follow from a row's other ones. A write computes them last,
+            so that they are neither shuffled nor sorted.
     """
 
     folder: Folder
     day: str | None = None
     cluster_by: Sequence[str] = ()
+    generated: Mapping[str, Column] = field(default_factory=dict, compare=False)
 
     def exists(self) -> bool:
         """Tell whether a write has completed here."""
@@ -73,17 +78,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the rows stored now. A column that older files lack is null in their rows."""
-        spark, schema = self.folder.spark, self.schema()
-        with session_defaults(spark, storage_defaults(spark)):
-            return spark.read.schema(schema).parquet(self.folder.path).to(schema)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """Return the stored rows or, before the first write, no rows with the columns of ``like``."""
-        return self.read() if self.exists() else like.limit(0)
+        return self._read([self.folder])
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        """Return the rows of some days, without opening the files of any other."""
-        return self._within(self.read(), days)
+        """Return the rows of some days, without listing the files of any other."""
+        return self._read([self.day_folder(day) for day in self.days() if day in days])
 
     def days(self) -> list[date]:
         """List the days that have a folder."""
@@ -117,54 +116,53 @@ class Table:
         change = SchemaChange.between(self.schema(), rows.schema) if self.exists() else SchemaChange()
         if change.retyped:
             raise ValueError(f"the type of {', '.join(change.retyped)} changed, which needs a full refresh")
-        files_before = {day: self.day_folder(day).names() for day in set(days) & set(self.days())}
-        self._write(self._within(rows, days), "overwrite", partitionOverwriteMode="dynamic")
+        old_files = {day: self.day_folder(day).any_entry() for day in self.days() if day in days}
+        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+        on_those_days = rows.where(f"`{self.day}` IN ({listed})" if days else F.lit(False))
+        self._write(on_those_days, "overwrite", partitionOverwriteMode="dynamic")
 
         # A dynamic overwrite skips the days for which it was given no rows.
-        for day, files in files_before.items():
-            if self.day_folder(day).names() == files:
+        for day, old_file in old_files.items():
+            if old_file and old_file.exists():
                 rows.drop(self.day).limit(0).write.mode("overwrite").parquet(self.day_folder(day).path)
         return change
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows whose key never changes its day, reading and rewriting only their days.
-
-        ``rows`` is read several times and should be checkpointed. Keys must not be null.
-        """
-        per_day = dict(rows.groupBy(self.day).count().collect())
-        self._swap(rows, broadcast_if_few(rows.select(*keys), sum(per_day.values())), list(per_day))
-
-    def replace_keys(self, rows: DataFrame, stale_keys: DataFrame) -> None:
-        """Take out the rows of ``stale_keys``, on whichever day they are, and put ``rows`` in.
+    def replace_keys(self, rows: DataFrame, stale_keys: DataFrame, days: Collection[date] | None = None) -> None:
+        """Take out the rows of ``stale_keys`` and put ``rows`` in; both are stored or checkpointed.
 
-        Only days that lose or gain a row are rewritten. Both inputs should be checkpointed.
+        Only the days that lose or gain a row are rewritten. A caller that knows these ``days``
+        spares the search for them.
         """
-        stale_keys = broadcast_if_few(stale_keys, stale_keys.count())
-        leaving = self.read_or_empty(rows).join(stale_keys, stale_keys.columns, "left_semi")
-        days = distinct_days(union_all([rows.select(self.day), leaving.select(self.day)]), self.day)
-        self._swap(rows, stale_keys, days)
-
-    def _swap(self, rows: DataFrame, stale_keys: DataFrame, days: Collection[date]) -> None:
         if not self.exists():
             self.overwrite(rows)
-        elif days:
-            kept = self.read_days(days).join(stale_keys, stale_keys.columns, "left_anti")
-            self.replace_days(rows.unionByName(kept), days)
-
-    def _within(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
-        listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-        return rows.where(f"`{self.day}` IN ({listed})" if days else F.lit(False))
+            return
+        keys, stale_count = stale_keys.columns, stale_keys.count()
+        if days is None:
+            leaving = selective_join(self.read(), stale_keys, keys, "left_semi", stale_count)
+            days = distinct_days(rows.select(self.day).union(leaving.select(self.day)), self.day)
+        if days:
+            kept = selective_join(self.read_days(days), stale_keys, keys, "left_anti", stale_count)
+            self.replace_days(rows.unionByName(kept, allowMissingColumns=True).select(*rows.columns), days)
+
+    def _read(self, folders: Sequence[Folder]) -> DataFrame:
+        spark, schema = self.folder.spark, self.schema()
+        reader = spark.read.schema(schema).option("basePath", self.folder.path)
+        with session_defaults(spark, storage_defaults(spark)):
+            return reader.parquet(*[folder.path for folder in folders]).to(schema)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        """Write files of even size: the rebalance joins small days and splits heavy ones."""
-        spark = rows.sparkSession
-        schema = rows.schema.toNullable().jsonValue()
-        partitioning = [self.day] if self.day else []
-        defaults = storage_defaults(spark) | (_LOCAL_WRITE_DEFAULTS if self.day and is_local(spark) else {})
-        rows = rows.hint("rebalance", *partitioning)
+        spark, schema = rows.sparkSession, rows.schema.toNullable()
+        defaults, partitioning = storage_defaults(spark), [self.day] if self.day else []
+        rows = rows.drop(*self.generated)
+        if self.day:
+            # Gives files of even size: small days share a task, and a heavy one is split over several.
+            rows = rows.hint("rebalance", self.day)
+            defaults |= _LOCAL_WRITE_DEFAULTS if is_local(spark) else {}
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.cluster_by)
+        if self.generated:
+            rows = rows.withColumns({name: self.generated[name] for name in schema.names if name in self.generated})
         with session_defaults(spark, defaults):
-            rows.write.mode(mode).options(**options).partitionBy(*partitioning).parquet(self.folder.path)
-        if self.folder.read_json(_SCHEMA_DOCUMENT) != schema:
-            self.folder.write_json(_SCHEMA_DOCUMENT, schema)
+            rows.to(schema).write.mode(mode).options(**options).partitionBy(*partitioning).parquet(self.folder.path)
+        if self.folder.read_json(_SCHEMA_DOCUMENT) != schema.jsonValue():
+            self.folder.write_json(_SCHEMA_DOCUMENT, schema.jsonValue())

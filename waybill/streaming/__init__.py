@@ -1,5 +1,5 @@
 """The streaming lane: the batch rules, applied as data arrives.
 
 No stream here has a watermark, because a late scan must still count. Every sink writes absolute
-values by key or replaces whole days, so a batch that is replayed after a failure changes nothing.
+values by key, so a batch that is replayed after a failure changes nothing.
 """

@@ -12,17 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.functions.clock import utc_midnight
+from waybill.functions.columns import named
 from waybill.models.documentation import documented
-from waybill.models.journeys import journey_fact
-from waybill.models.scorecard import daily_scorecard
-from waybill.models.staging import stage_scans
+from waybill.models.journeys import classify_staged, journey_rows, milestones
+from waybill.models.scorecard import CELL, SERVICE_COUNTS, SERVICE_RATES, summed_service_counts, with_destination_gln
 from waybill.models.star import Star
 from waybill.models.warehouse import PROMISED_WEEK, with_promised_week
-from waybill.operators.sizing import broadcast_if_few
-from waybill.session import checkpointed
-from waybill.sources.table import Table, distinct_days
+from waybill.operators.selective_join import selective_join
+from waybill.session import checkpointed, concurrently
+from waybill.streaming.live_table import LiveTable
 from waybill.streaming.runner import StreamRunner
 
+# The columns of a landed scan that its journey depends on.
+JOURNEY_INPUTS = ("parcel_id", "event_time", "biz_step", "disposition", "location_gln")
+
+
+def _running_milestones(scan_events: DataFrame, star: Star) -> DataFrame:
+    scans = scan_events.withColumnRenamed("event_time", "event_ts")
+    modelled = scans.where(F.col("event_ts") >= utc_midnight(star.settings.history_floor))
+    return milestones(classify_staged(modelled, star.dim_biz_step, star.dim_location))
+
+
+def _journeys_of(changed_milestones: DataFrame, star: Star) -> DataFrame:
+    listed = selective_join(star.dim_parcel, changed_milestones, ["parcel_id"])
+    return with_promised_week(journey_rows(listed, star.settings.salt))
+
 
 @dataclass(frozen=True)
 class LiveJourneys:
@@ -30,48 +45,62 @@ class LiveJourneys:
 
     runner: StreamRunner
     star: Star
-    name: str = "journeys"
 
     @property
-    def journeys(self) -> Table:
-        """The stored journeys."""
-        return self.runner.table(self.name, PROMISED_WEEK, "delivered_date")
+    def _journeys(self) -> LiveTable:
+        return self.runner.live_table("journeys", ["journey__sk"], PROMISED_WEEK)
 
     def start(self, scan_events: DataFrame) -> StreamingQuery:
         """Start or resume the stream."""
-        static = {"dim_biz_step": self.star.dim_biz_step, "dim_location": self.star.dim_location}
-        live = Star(self.star.landing, self.star.settings, staging_scans=stage_scans(scan_events), **static)
-        return self.runner.start(self.name, live.parcel_milestones, self.apply, "update")
+        return self.runner.start("journeys", _running_milestones(scan_events, self.star), self._store, "update")
 
-    def apply(self, milestones: DataFrame) -> None:
-        """Take in the current milestones of some parcels."""
-        settings = self.star.settings
-        changed = journey_fact(self.star.dim_parcel, broadcast_if_few(milestones, milestones.count()), settings.salt)
-        self._store(documented(checkpointed(with_promised_week(changed)), settings.masking_tag))
+    def read(self) -> DataFrame:
+        """Return the journeys as of the last batch."""
+        return documented(self._journeys.read().drop(PROMISED_WEEK), self.star.settings.masking_tag)
 
-    def _store(self, changed: DataFrame) -> None:
-        self.journeys.upsert(changed, ["journey__sk"])
+    def _store(self, changed_milestones: DataFrame, batch_id: int) -> None:
+        self._journeys.upsert(_journeys_of(changed_milestones, self.star), batch_id)
 
 
 @dataclass(frozen=True)
-class LiveScorecard(LiveJourneys):
-    """Also keeps the scorecard current, recomputing the days that a changed journey joins or leaves."""
+class LiveScorecard:
+    """Keeps the scorecard's counts and rates current.
 
-    name: str = "scorecard_journeys"
+    What each delivery adds to its cell is remembered. When a late scan changes the delivery, that
+    is taken off again and the new contribution is added, so no day is ever recounted.
+    """
+
+    runner: StreamRunner
+    star: Star
+
+    @property
+    def _deliveries(self) -> LiveTable:
+        return self.runner.live_table("scorecard_deliveries", ["journey__sk"], PROMISED_WEEK)
 
     @property
-    def scorecard(self) -> Table:
-        """The stored scorecard."""
-        return self.runner.table("scorecard", "delivered_date")
-
-    def _store(self, changed: DataFrame) -> None:
-        # The scorecard goes first: only the journeys as still stored say which days a parcel leaves.
-        stored = self.journeys.read_or_empty(changed)
-        keys = broadcast_if_few(changed.select("journey__sk"), changed.count())
-        versions = changed.unionByName(stored.join(keys, "journey__sk", "left_semi"))
-        days = distinct_days(versions.where("is_delivered"), "delivered_date")
-
-        current = changed.unionByName(stored.join(keys, "journey__sk", "left_anti"))
-        on_those_days = current.where(F.col("delivered_date").isin(days))
-        self.scorecard.replace_days(daily_scorecard(on_those_days, self.star.dim_location, self.star.settings.salt), days)
-        super()._store(changed)
+    def _cells(self) -> LiveTable:
+        return self.runner.live_table("scorecard", CELL, "delivered_date")
+
+    def start(self, scan_events: DataFrame) -> StreamingQuery:
+        """Start or resume the stream."""
+        return self.runner.start("scorecard", _running_milestones(scan_events, self.star), self._store, "update")
+
+    def read(self) -> DataFrame:
+        """Return the cells that have deliveries and a listed destination, as of the last batch."""
+        cells = self._cells.read().where("parcels_delivered > 0")
+        return with_destination_gln(cells, self.star.dim_location).select("*", *named(**SERVICE_RATES))
+
+    def _store(self, changed_milestones: DataFrame, batch_id: int) -> None:
+        outcome = ["is_delivered", "is_on_time", "is_first_attempt_success", "has_exception"]
+        # No later scan can undo a delivery, so parcels without one have never been counted.
+        delivered = _journeys_of(changed_milestones.where("delivered_ts IS NOT NULL"), self.star)
+        now = checkpointed(delivered.select("journey__sk", PROMISED_WEEK, *CELL, *outcome))
+        before = self._deliveries.before(batch_id, now, ["journey__sk"])
+
+        taken_off = {name: f"-{count}" for name, count in SERVICE_COUNTS.items()}
+        added = now.groupBy(*CELL).agg(*named(**SERVICE_COUNTS))
+        changes = checkpointed(added.union(before.groupBy(*CELL).agg(*named(**taken_off))))
+        cells = changes.union(self._cells.before(batch_id, changes, CELL)).groupBy(*CELL).agg(*summed_service_counts())
+        concurrently(
+            self.star.spark, lambda: self._deliveries.upsert(now, batch_id), lambda: self._cells.upsert(cells, batch_id)
+        )

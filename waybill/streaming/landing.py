@@ -36,9 +36,9 @@ def land_and_model_batch(lake: Lake, records: DataFrame) -> None:
 
 def start_ingest(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
     """Keep the scan and quarantine tables current."""
-    return runner.start("ingest", feed, lambda records: land_batch(runner.lake, records))
+    return runner.start("ingest", feed, lambda records, _: land_batch(runner.lake, records))
 
 
 def start_scan_fact(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
     """Do what :func:`start_ingest` does, and keep the scan fact current as well."""
-    return runner.start("scan_fact", feed, lambda records: land_and_model_batch(runner.lake, records))
+    return runner.start("scan_fact", feed, lambda records, _: land_and_model_batch(runner.lake, records))

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from waybill.functions.clock import exact_hours_between, utc_date, utc_hour
 from waybill.functions.columns import named
 from waybill.ingest.scans import parse_scans
+from waybill.operators.latest import without_nearby_copies
 from waybill.operators.sizing import broadcast_if_small
 from waybill.quality.business_checks import QUARANTINE_COUNTS, breaches_quarantine_bound, marked_by_table
 from waybill.quality.freshness import freshness_status
 from waybill.sources.table import Table
+from waybill.streaming.live_table import LiveTable
 from waybill.streaming.runner import StreamRunner
 
 ALERT_WINDOW, ALERT_SLIDE = "6 hours", "1 hour"
@@ -33,8 +35,8 @@ class HourlyVolume:
     runner: StreamRunner
 
     @property
-    def _table(self) -> Table:
-        return self.runner.table("hourly_volume", _WEEK)
+    def _table(self) -> LiveTable:
+        return self.runner.live_table("hourly_volume", ["location_gln", "hour_start"], _WEEK)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume the stream."""
@@ -50,7 +52,8 @@ class HourlyVolume:
             )
         )
         hours = (
-            sightings.dropDuplicates()
+            without_nearby_copies(sightings)
+            .dropDuplicates()
             .groupBy("location_gln", "hour_start")
             .agg(*named(scans="count_if(NOT as_delivery)", deliveries="count_if(as_delivery)"))
         )
@@ -60,8 +63,8 @@ class HourlyVolume:
         """Return the hours stored so far."""
         return self._table.read().drop(_WEEK)
 
-    def _store(self, hours: DataFrame) -> None:
-        self._table.upsert(_with_week(hours, "hour_start"), ["location_gln", "hour_start"])
+    def _store(self, hours: DataFrame, batch_id: int) -> None:
+        self._table.upsert(_with_week(hours, "hour_start"), batch_id)
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,8 @@ class QuarantineAlerts:
     runner: StreamRunner
 
     @property
-    def _table(self) -> Table:
-        return self.runner.table("quarantine_alerts", _WEEK)
+    def _table(self) -> LiveTable:
+        return self.runner.live_table("quarantine_alerts", ["window_start"], _WEEK)
 
     def start(self, scan_events: DataFrame, scan_quarantine: DataFrame) -> StreamingQuery:
         """Start or resume the stream."""
@@ -89,8 +92,8 @@ class QuarantineAlerts:
         """Return the windows stored so far."""
         return self._table.read().drop(_WEEK)
 
-    def _store(self, windows: DataFrame) -> None:
-        self._table.upsert(_with_week(windows, "window_start"), ["window_start"])
+    def _store(self, windows: DataFrame, batch_id: int) -> None:
+        self._table.upsert(_with_week(windows, "window_start"), batch_id)
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,7 @@ class SiteFreshness:
 
     @property
     def _table(self) -> Table:
-        return self.runner.table("site_freshness")
+        return self.runner.snapshot_table("site_freshness")
 
     def start(self, scan_events: DataFrame) -> StreamingQuery:
         """Start or resume the stream. Unlisted sites share one null key, so the sites bound the state."""
@@ -118,7 +121,7 @@ class SiteFreshness:
         """Return the status as of the last batch."""
         return self._table.read()
 
-    def _store(self, heard: DataFrame) -> None:
+    def _store(self, heard: DataFrame, _batch_id: int) -> None:
         age = exact_hours_between("newest_record_time", heard.agg(F.max("newest_record_time")).scalar())
         sites = self.dim_location.select("location_gln").join(heard, "location_gln", "left").fillna({"scans": 0})
         self._table.overwrite(sites.withColumn("status", freshness_status(age, self.runner.lake.settings)))

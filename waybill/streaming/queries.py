@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.ingest.scans import parse_scans
 from waybill.models.journeys import MILESTONES
-from waybill.models.scorecard import with_destination_gln
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake
-from waybill.streaming.journeys import LiveJourneys, LiveScorecard
+from waybill.streaming.journeys import JOURNEY_INPUTS, LiveJourneys, LiveScorecard
 from waybill.streaming.landing import start_ingest, start_scan_fact
 from waybill.streaming.monitors import HourlyVolume, QuarantineAlerts, SiteFreshness
 from waybill.streaming.runner import StreamRunner, replayed
-from waybill.streaming.silence import SilentParcels
+from waybill.streaming.silence import SILENCE_INPUTS, SilentParcels
 
 
 def _scratch(spark: SparkSession, data_dir: str) -> tuple[InputTables, StreamRunner]:
@@ -46,8 +45,8 @@ def stream_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live journeys after streaming all landed scans."""
     inputs, runner = _scratch(spark, data_dir)
     live = LiveJourneys(runner, Star(inputs))
-    live.start(replayed(inputs, "scan_events")).awaitTermination()
-    return live.journeys.read().select(
+    live.start(replayed(inputs, "scan_events", JOURNEY_INPUTS)).awaitTermination()
+    return live.read().select(
         "parcel_id",
         *MILESTONES,
         "last_scan_ts",
@@ -63,8 +62,8 @@ def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live scorecard after streaming all landed scans."""
     inputs, runner = _scratch(spark, data_dir)
     live = LiveScorecard(runner, Star(inputs))
-    live.start(replayed(inputs, "scan_events")).awaitTermination()
-    return with_destination_gln(live.scorecard.read(), live.star.dim_location).select(
+    live.start(replayed(inputs, "scan_events", JOURNEY_INPUTS)).awaitTermination()
+    return live.read().select(
         "delivered_date",
         "destination_gln",
         "service_level",
@@ -87,7 +86,8 @@ def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine rate in every sliding window after streaming both landing tables."""
     inputs, runner = _scratch(spark, data_dir)
     monitor = QuarantineAlerts(runner)
-    monitor.start(replayed(inputs, "scan_events"), replayed(inputs, "scan_quarantine")).awaitTermination()
+    streams = [replayed(inputs, table, ["landed_at"]) for table in ("scan_events", "scan_quarantine")]
+    monitor.start(*streams).awaitTermination()
     return monitor.read()
 
 
@@ -95,7 +95,7 @@ def stream_silent_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of unfinished parcels after streaming all landed scans."""
     inputs, runner = _scratch(spark, data_dir)
     monitor = SilentParcels(runner, Star(inputs).dim_biz_step)
-    monitor.start(replayed(inputs, "scan_events")).awaitTermination()
+    monitor.start(replayed(inputs, "scan_events", SILENCE_INPUTS)).awaitTermination()
     return monitor.read()
 
 
@@ -103,5 +103,5 @@ def stream_site_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's freshness after streaming all landed scans."""
     inputs, runner = _scratch(spark, data_dir)
     monitor = SiteFreshness(runner, Star(inputs).dim_location)
-    monitor.start(replayed(inputs, "scan_events")).awaitTermination()
+    monitor.start(replayed(inputs, "scan_events", ["location_gln", "record_time"])).awaitTermination()
     return monitor.read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -16,6 +16,7 @@ from waybill.sources.folder import Folder
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake
 from waybill.sources.table import Table
+from waybill.streaming.live_table import LiveTable
 
 REPLAY_BATCHES = 3
 REPLAY_ROWS_PER_FILE = 100_000
@@ -26,6 +27,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,47 +36,56 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replayed(inputs: InputTables, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a whole stored table in about ``batches`` parts.
+def replayed(inputs: InputTables, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Stream all rows of a stored table in ``REPLAY_BATCHES`` parts.
 
     Files are the unit of a batch, so a table with too few of them is first split into a scratch copy.
     """
-    spark, rows, path = inputs.spark, getattr(inputs, name), inputs.path(name)
-    if len(rows.inputFiles()) < batches:
-        path = Folder.scratch(spark).path
-        rows_per_file = min(max(math.ceil(rows.count() / batches), 1), REPLAY_ROWS_PER_FILE)
+    spark, rows, path = inputs.spark, getattr(inputs, name).select(*columns), inputs.path(name)
+    enough_files = 2 * REPLAY_BATCHES
+    if len(rows.inputFiles()) < enough_files:
+        path = (Folder.scratch(spark) / name).path
+        rows_per_file = min(max(rows.count() // enough_files, 1), REPLAY_ROWS_PER_FILE)
         with session_defaults(spark, storage_defaults(spark)):
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return file_stream(spark, path, rows.schema, math.ceil(files / batches))
+    return file_stream(spark, path, rows.schema, math.ceil(files / REPLAY_BATCHES))
 
 
 @dataclass(frozen=True)
 class StreamRunner:
     """Starts named streams whose progress is kept in a lake, so that each resumes where it stopped.
 
-    With ``every``, such as ``"1 minute"``, a stream runs until it is stopped. Without it, a stream
-    works through what is there and ends.
+    Attributes:
+        lake: Holds the streams' checkpoints and tables.
+        every: With an interval such as ``"1 minute"``, a stream runs until it is stopped. Without
+            one, it works through what is there and ends.
+        fold_every: See :class:`LiveTable`.
     """
 
     lake: Lake
     every: str | None = None
+    fold_every: int = 12
 
-    def table(self, name: str, day: str | None = None, *cluster_by: str) -> Table:
-        """Return a table that a stream keeps current."""
-        return Table(self.lake.folder / "live" / name, day, cluster_by)
+    def snapshot_table(self, name: str) -> Table:
+        """Return a small table that a stream replaces whole."""
+        return Table(self.lake.folder / "live" / name)
+
+    def live_table(self, name: str, keys: Sequence[str], day: str) -> LiveTable:
+        """Return a large table that a stream updates by key."""
+        return LiveTable(self.lake.folder / "live" / name, keys, day, self.fold_every)
 
     def start(
-        self, name: str, stream: DataFrame, on_batch: Callable[[DataFrame], object], output_mode: str = "append"
+        self, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``on_batch`` with each batch. That of an aggregating stream is checkpointed first.
+        """Call ``on_batch`` with each batch and its number. That of an aggregating stream is checkpointed first.
 
         Reading such a batch is what updates the stream's state, which must happen exactly once.
         """
         spark = self.lake.spark
 
-        def handle(batch: DataFrame, _batch_id: int) -> None:
-            on_batch(_in_session(spark, batch if output_mode == "append" else checkpointed(batch)))
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            on_batch(_in_session(spark, batch if output_mode == "append" else checkpointed(batch)), batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)

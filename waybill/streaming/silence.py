@@ -16,12 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.clock import later_by, utc_date
 from waybill.functions.columns import named
-from waybill.operators.sizing import broadcast_if_few, broadcast_if_small
+from waybill.operators.sizing import broadcast_if_small
 from waybill.session import checkpointed
-from waybill.sources.table import Table, distinct_days
+from waybill.sources.table import Table
+from waybill.streaming.live_table import LiveTable
 from waybill.streaming.runner import StreamRunner
 
+# The columns of a landed scan that its parcel's silences depend on.
+SILENCE_INPUTS = ("parcel_id", "event_id", "record_time", "biz_step", "disposition")
+
 _SPAN = "span_start"
+_CLOCK = "silent_parcels_clock.json"
 
 
 def _combined(activity: DataFrame) -> DataFrame:
@@ -31,6 +36,15 @@ def _combined(activity: DataFrame) -> DataFrame:
     )
 
 
+def _with_pauses(activity: DataFrame) -> DataFrame:
+    """Add when the parcel was next heard of after each span, and whether it had finished by then."""
+    # One row per span, so the calendar bounds each parcel's window.
+    by_span = Window.partitionBy("parcel_id").orderBy(_SPAN)
+    return activity.withColumns(
+        {"resumed_at": F.lead("first_heard").over(by_span), "has_finished": F.bool_or("finishes").over(by_span)}
+    )
+
+
 @dataclass(frozen=True)
 class SilentParcels:
     """Keeps an alert per silence, closes it when the parcel turns up, and withdraws it if disproved."""
@@ -39,41 +53,42 @@ class SilentParcels:
     dim_biz_step: DataFrame
 
     @property
-    def _activity(self) -> Table:
-        return self.runner.table("parcel_activity", _SPAN)
-
-    @property
-    def _pauses(self) -> Table:
-        """Ended silences and every unfinished parcel's current pause, which the clock may turn into one."""
-        return self.runner.table("parcel_pauses", _SPAN)
+    def _spans(self) -> LiveTable:
+        """Each parcel's activity per span, with the pause that follows it."""
+        return self.runner.live_table("parcel_activity", ["parcel_id", _SPAN], _SPAN)
 
     @property
     def _alerts(self) -> Table:
-        return self.runner.table("silent_parcels")
+        return self.runner.snapshot_table("silent_parcels")
 
     def start(self, scan_events: DataFrame) -> StreamingQuery:
         """Start or resume the stream."""
-        return self.runner.start("silent_parcels", scan_events, self.apply)
+        return self.runner.start("silent_parcels", scan_events, self._store)
 
     def read(self) -> DataFrame:
         """Return the alerts as of the last batch."""
         return self._alerts.read()
 
-    def apply(self, scan_events: DataFrame) -> None:
-        """Take in a batch of landed scans."""
+    def _store(self, scan_events: DataFrame, batch_id: int) -> None:
         heard = checkpointed(self._activity_in(scan_events))
-        spans = distinct_days(heard, _SPAN)
-        self._activity.replace_days(_combined(heard.unionByName(self._activity.read_or_empty(heard))), spans)
-
-        activity, parcels = self._activity.read(), heard.select("parcel_id")
-        touched = activity.join(broadcast_if_few(parcels, heard.count()), "parcel_id", "left_semi")
-        self._pauses.replace_keys(checkpointed(self._pauses_in(touched)), stale_keys=parcels)
-
-        clock = self._activity.read_days(self._activity.days()[-1:]).agg(F.max("last_heard.record_time")).scalar()
-        self._alerts.overwrite(self._pauses.read().where(self._is_too_long(F.coalesce("resumed_at", clock))).drop(_SPAN))
+        activity = _combined(heard.union(self._spans.before(batch_id, heard, ["parcel_id"])))
+        self._spans.upsert(_with_pauses(activity), batch_id)
+
+        # The clock turns pauses into silences even for parcels that the batch did not touch.
+        until = F.coalesce("resumed_at", self._advance_clock(heard))
+        tolerated = later_by("last_heard.record_time", timedelta(days=self.runner.lake.settings.silence_days))
+        silences = self._spans.read().where(~F.col("has_finished") & (until > tolerated))
+        self._alerts.overwrite(
+            silences.selectExpr("parcel_id", "last_heard.event_id", "last_heard.record_time AS silent_since", "resumed_at")
+        )
 
-    def _is_too_long(self, until: Column) -> Column:
-        return until > later_by("silent_since", timedelta(days=self.runner.lake.settings.silence_days))
+    def _advance_clock(self, heard: DataFrame) -> Column:
+        """Store and return the newest acceptance time seen so far."""
+        state = self.runner.lake.state
+        seen = (state.read_json(_CLOCK), heard.agg(F.unix_micros(F.max("last_heard.record_time"))).first()[0])
+        newest = max((micros for micros in seen if micros is not None), default=None)
+        state.write_json(_CLOCK, newest)
+        return F.timestamp_micros(F.lit(newest).cast("bigint"))
 
     def _activity_in(self, scan_events: DataFrame) -> DataFrame:
         day = utc_date("record_time")
@@ -84,16 +99,3 @@ class SilentParcels:
             *named(first_heard="record_time", last_heard="struct(record_time, event_id)", finishes="is_terminal IS TRUE"),
         )
         return _combined(scans)
-
-    def _pauses_in(self, activity: DataFrame) -> DataFrame:
-        # One row per span, so the calendar bounds each parcel's window.
-        by_span = Window.partitionBy("parcel_id").orderBy(_SPAN)
-        pauses = activity.select(
-            "parcel_id",
-            *named(event_id="last_heard.event_id", silent_since="last_heard.record_time"),
-            F.lead("first_heard").over(by_span).alias("resumed_at"),
-            F.bool_or("finishes").over(by_span).alias("has_finished"),
-            _SPAN,
-        )
-        matters = F.isnull("resumed_at") | self._is_too_long(F.col("resumed_at"))
-        return pauses.where(~F.col("has_finished") & matters).drop("has_finished")
