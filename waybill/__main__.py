@@ -2,6 +2,6 @@
 
 import sys
 
-from waybill.cli import main
+from waybill.cli.main import main
 
 sys.exit(main())

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.models.scorecard import SERVICE_COUNTS, SERVICE_RATES
+from waybill.operators.salted_join import salted_join
+from waybill.session import checkpointed
 
 # The first day of each period that holds the delivery. Weeks start on Monday.
 TIMEFRAMES = {
@@ -95,3 +97,9 @@ def explore_timeframes(
         .agg(*named(**{name: f"sum({name})" for name in _TOTALS}))
         .select("timeframe", "period", *dimensions, *derived)
     )
+
+
+def drill(journeys: DataFrame, scan_fact: DataFrame, filters: Filters) -> DataFrame:
+    """Return the scans from which the measures under these filters are computed."""
+    parcels = checkpointed(matching(journeys, filters).select("parcel__fk"))
+    return salted_join(scan_fact, parcels, "parcel__fk", spread_by="scan__sk").select(*scan_fact.columns)

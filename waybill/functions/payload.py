@@ -51,6 +51,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def parse_whole(payload: Column | str, body_type: str) -> Column:
+    """Return the payload as ``body_type``, or null unless all of it is of that type."""
+    return _once(parse_enveloped(payload, body_type), lambda parsed: F.when(is_faultless(parsed), parsed["bodies"][0]))
+
+
 def _fields(payload: Column | str, value_type: str, left_out: Collection[str]) -> Column:
     def wanted(parsed: Column) -> Column:
         fields = F.when(is_faultless(parsed), F.map_entries(parsed["bodies"][0]))

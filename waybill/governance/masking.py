@@ -6,13 +6,13 @@ could be reversed by trying them all; the salted keys remain for joining and gro
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.models.documentation import PERSONAL_COLUMNS, tagged_columns
-from waybill.models.warehouse import LAYOUTS, STAR_MODELS, Warehouse
+from waybill.models.warehouse import LAYOUTS, Warehouse
 
 ANALYST, PRIVILEGED = "analyst", "privileged"
 AUDIENCES = (ANALYST, PRIVILEGED)
@@ -23,20 +23,29 @@ def serve(warehouse: Warehouse, model: str, audience: str) -> DataFrame:
 
     Raw tables are never served, and neither is a model whose personal columns have lost their tag.
     """
-    if audience not in AUDIENCES:
-        raise ValueError(f"unknown audience {audience!r}; choose from {', '.join(AUDIENCES)}")
     if model not in LAYOUTS:
         raise PermissionError(f"{model} is no core or mart model and is not served")
     rows = warehouse.read(model)
     tagged = tagged_columns(rows)
     if untagged := [name for name in PERSONAL_COLUMNS if name in rows.columns and name not in tagged]:
         raise PermissionError(f"{model} is not served while {', '.join(untagged)} lacks its masking tag")
-    if audience == PRIVILEGED:
-        return rows
-    return rows.withColumns({name: F.lit(None).cast(rows.schema[name].dataType) for name in tagged})
+    return _for_audience(rows, tagged, audience)
+
+
+def masked_result(rows: DataFrame, audience: str) -> DataFrame:
+    """Mask a computed result. Joins and aggregates can drop tags, so personal columns also go by name."""
+    return _for_audience(rows, {*tagged_columns(rows), *PERSONAL_COLUMNS} & set(rows.columns), audience)
 
 
-def publish_views(warehouse: Warehouse, audience: str, models: Iterable[str] = STAR_MODELS) -> None:
-    """Register the models in the session under their own names, as the audience may see them."""
-    for model in models:
+def publish_views(warehouse: Warehouse, audience: str) -> None:
+    """Register the stored models in the session under their own names, as the audience may see them."""
+    for model in warehouse.stored_models():
         serve(warehouse, model, audience).createOrReplaceTempView(model)
+
+
+def _for_audience(rows: DataFrame, personal: Collection[str], audience: str) -> DataFrame:
+    if audience not in AUDIENCES:
+        raise ValueError(f"unknown audience {audience!r}; choose from {', '.join(AUDIENCES)}")
+    if audience == PRIVILEGED:
+        return rows
+    return rows.withColumns({name: F.lit(None).cast(rows.schema[name].dataType) for name in personal})

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.governance.catalogue import column_catalogue
 from waybill.governance.export import export_scorecard, read_manifests
 from waybill.governance.masking import AUDIENCES, serve
 from waybill.governance.retention import expire_raw, first_retained_day
@@ -14,6 +15,7 @@ from waybill.ingest.loader import Feeds, load_feeds
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
 from waybill.operators.frames import union_all
+from waybill.plans.build import build_all
 from waybill.session import checkpointed, concurrently
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake
@@ -31,7 +33,7 @@ _MASKED_MODELS = {
 
 def _rows_on_storage(lake: Lake, count_name: str, *grain: str) -> DataFrame:
     """Count the rows that lie in the landing tables' files, whether or not reads still show them."""
-    stored = (table.versions.read().select(F.lit(table.name).alias("table_name"), *grain) for table in lake.landing_tables())
+    stored = (table.versions.read().withColumn("table_name", F.lit(table.name)) for table in lake.landing_tables())
     return union_all(stored).groupBy("table_name", *grain).agg(F.count("*").alias(count_name))
 
 
@@ -81,3 +83,10 @@ def scorecard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export_scorecard(lake, scorecard)
     export_scorecard(lake, scorecard)
     return read_manifests(lake)
+
+
+def warehouse_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of a freshly built warehouse, with each column's row and null counts."""
+    warehouse = Warehouse(Lake.scratch(spark))
+    build_all(warehouse, Star.over(spark, data_dir))
+    return column_catalogue(warehouse)

@@ -15,12 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.columns import named
 from waybill.ingest.contract import Landed
-from waybill.ingest.feed import unread
 from waybill.ingest.masters import land_master, validate_locations, validate_parcels
 from waybill.ingest.scans import land_scans
 from waybill.session import concurrently
 from waybill.sources.inputs import InputTables
+from waybill.sources.json_feeds import JsonFeeds
 from waybill.sources.lake import Lake
 from waybill.sources.loads import Load
 
@@ -36,7 +37,7 @@ class Feeds:
     locations: DataFrame | None = None
 
     @classmethod
-    def of(cls, inputs: InputTables) -> Feeds:
+    def of(cls, inputs: InputTables | JsonFeeds) -> Feeds:
         """Return all three feeds of an input folder."""
         return cls(inputs.scan_feed, inputs.parcel_feed, inputs.location_feed)
 
@@ -56,11 +57,16 @@ def land_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> L
     """Store the scan records above the cursor and the master data, without moving the cursor."""
     load = lake.begin_load(landed_at)
     cursor = lake.cursor()
-    records_read, highest_read = 0, None
+    records_read, highest_read = 0, cursor
     merges = {}
     if feeds.scans is not None:
-        records = unread(feeds.scans, cursor)
-        records_read, highest_read = records.agg(F.count_distinct("feed_offset"), F.max("feed_offset")).first()
+        # No cursor can pass a record without an offset. It is read every time, and quarantined once.
+        records = feeds.scans.where((F.col("feed_offset") > cursor) | F.isnull("feed_offset"))
+        read = named(
+            records="count(DISTINCT feed_offset) + count_if(feed_offset IS NULL)",
+            highest=f"coalesce(max(feed_offset), {cursor})",
+        )
+        records_read, highest_read = records.agg(*read).first()
         if records_read:
             merges["scans"] = partial(land_scans, lake, records, load)
     if feeds.parcels is not None:
@@ -68,7 +74,7 @@ def land_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> L
     if feeds.locations is not None:
         merges["locations"] = partial(land_master, lake.locations, validate_locations(feeds.locations), load)
     landed = dict(zip(merges, concurrently(lake.spark, *merges.values()), strict=True))
-    return LoadReport(load, cursor, highest_read if records_read else cursor, records_read, landed)
+    return LoadReport(load, cursor, highest_read, records_read, landed)
 
 
 def load_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> LoadReport:

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -30,17 +32,13 @@ from waybill.sources.folder import Folder
 log = logging.getLogger(__name__)
 
 QUALITY_REPORT = "held_out_quality.json"
+_TRAINING_RECORD = "training.json"
 
 MAX_TRAITS = 2_000
 MIN_TRAINING_ROWS = 10
 # Regularisation is worth this many journeys, so it fades as the history grows.
 PRIOR_JOURNEYS = 10
 
-# Predictions where there is too little history to learn from, and the range of predicted hours.
-UNINFORMED_PROBABILITY = 0.5
-UNINFORMED_HOURS = 48.0
-SHORTEST_HOURS, LONGEST_HOURS = 0.1, 24.0 * 365
-
 _TRAITS = {
     "service": "service_level",
     "weight": "weight_band",
@@ -56,107 +54,141 @@ _TRAITS = {
 }
 
 
-def _split_journeys(star: Star, start: str, split: datetime) -> tuple[DataFrame, DataFrame]:
-    """Return the journeys that were over before the split and those that start from it, with their traits.
-
-    ``start`` is the milestone at which the prediction is made. No later scan enters the traits.
-    """
-    journeys = star.fct_parcel_journey.where(F.isnotnull(start))
-    for end in ("origin", "destination"):
-        countries = star.dim_location.selectExpr(f"location__sk AS {end}_location__fk", f"country AS {end}_country")
-        journeys = journeys.join(broadcast_if_small(countries), f"{end}_location__fk", "left")
-    timing = {
-        "start_weekday": F.weekday(utc_date(start)),
-        "start_hour": F.pmod(F.floor(F.unix_seconds(start) / SECONDS_PER_HOUR), 24),
-        "hours_to_promise": hours_between(start, "promised_delivery_ts"),
-    }
-    traits = ", ".join(f"concat('{name}=', string(struct({parts})))" for name, parts in _TRAITS.items())
-    described = checkpointed(
-        journeys.withColumns(timing).select(
-            "parcel_id",
-            (F.col(start) >= split).alias("is_new"),
-            (F.col("delivered_ts") < split).alias("was_over"),
-            *named(
-                traits=f"array({traits})",
-                was_late="if(is_delivered, NOT is_on_time, NULL)",
-                actual_hours="total_transit_hours",
-            ),
+@dataclass(frozen=True)
+class Predictor(ABC):
+    """A model that is trained into a new ``folder`` and always predicts from the copy saved there."""
+
+    folder: Folder
+
+    # The milestone at which the prediction is made. No later scan enters the traits.
+    moment: ClassVar[str]
+    # Names of the predicted column and of the column with what really happened, and SQL for the latter.
+    predicted: ClassVar[str]
+    outcome: ClassVar[str]
+    outcome_sql: ClassVar[str]
+    # SQL for the number to learn; null for a journey that teaches nothing.
+    label_sql: ClassVar[str]
+    # The prediction where there is too little history to learn from.
+    uninformed: ClassVar[float]
+
+    @abstractmethod
+    def _estimator(self, regularisation: float) -> Estimator:
+        """Return what learns ``label`` from ``features``."""
+
+    @abstractmethod
+    def _prediction(self) -> Column:
+        """Return the predicted value from the columns that the fitted model adds."""
+
+    @abstractmethod
+    def _quality(self, held_out: DataFrame, past: DataFrame) -> dict[str, float | None]:
+        """Judge the predictions for journeys that have a ``label`` by now."""
+
+    def train(self, star: Star, split: datetime) -> DataFrame:
+        """Learn from the journeys delivered before ``split`` and return predictions for those from it on.
+
+        How good these are is logged and stored beside the model.
+        """
+        journeys = checkpointed(self._described(star))
+        past = journeys.where((F.greatest("moment", "delivered_ts") < split) & F.isnotnull("label"))
+        learned_from = past.count()
+        if learned_from >= MIN_TRAINING_ROWS:
+            encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True)
+            stages = [encoder, self._estimator(PRIOR_JOURNEYS / learned_from)]
+            Pipeline(stages=stages).fit(past.select("traits", "label")).save((self.folder / "model").path)
+        self.folder.write_json(_TRAINING_RECORD, {"split": split.isoformat(), "journeys": learned_from})
+
+        new = checkpointed(self._scored(journeys, split))
+        quality = self._quality(new.where("label IS NOT NULL"), past)
+        log.info("%s on held-out journeys: %s", self.predicted, quality)
+        self.folder.write_json(QUALITY_REPORT, quality)
+        return new.drop("label")
+
+    def predict(self, star: Star, since: datetime) -> DataFrame:
+        """Return predictions for the journeys whose moment came at or after ``since``."""
+        return self._scored(self._described(star), since).drop("label")
+
+    def _described(self, star: Star) -> DataFrame:
+        journeys = star.fct_parcel_journey.withColumn("moment", F.col(self.moment)).where("moment IS NOT NULL")
+        for end in ("origin", "destination"):
+            countries = star.dim_location.selectExpr(f"location__sk AS {end}_location__fk", f"country AS {end}_country")
+            journeys = journeys.join(broadcast_if_small(countries), f"{end}_location__fk", "left")
+        derived = {
+            "start_weekday": F.weekday(utc_date("moment")),
+            "start_hour": F.pmod(F.floor(F.unix_seconds("moment") / SECONDS_PER_HOUR), 24),
+            "hours_to_promise": hours_between("moment", "promised_delivery_ts"),
+            self.outcome: F.expr(self.outcome_sql),
+        }
+        traits = ", ".join(f"concat('{name}=', string(struct({parts})))" for name, parts in _TRAITS.items())
+        return journeys.withColumns(derived).select(
+            "parcel_id", "moment", "delivered_ts", self.outcome, *named(traits=f"array({traits})", label=self.label_sql)
         )
-    )
-    return described.where("was_over AND NOT is_new"), described.where("is_new")
-
-
-def _fit_and_predict(
-    training: DataFrame,
-    new: DataFrame,
-    estimator: Callable[[float], Estimator],
-    folder: Folder,
-    prediction: Column,
-    uninformed: float,
-) -> DataFrame:
-    """Fit on ``label``, save the model, and add the saved copy's ``predicted`` value to ``new``."""
-    rows = training.count()
-    if rows < MIN_TRAINING_ROWS:
-        log.warning("only %d journeys to learn from; predicting %s for all", rows, uninformed)
-        return new.withColumn("predicted", F.lit(uninformed))
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True)
-    path = (folder / "model").path
-    Pipeline(stages=[encoder, estimator(PRIOR_JOURNEYS / rows)]).fit(training).save(path)
-    return PipelineModel.load(path).transform(new).withColumn("predicted", prediction)
-
-
-def _report(folder: Folder, **figures: float | None) -> None:
-    log.info("quality on held-out journeys: %s", figures)
-    folder.write_json(QUALITY_REPORT, figures)
-
-
-def predict_lateness(star: Star, split: datetime, folder: Folder) -> DataFrame:
-    """Score the parcels labelled from ``split`` on, by a model of those delivered before it.
-
-    The model and its area under the ROC curve on the scored parcels are stored in a new ``folder``.
-    """
-    past, new = _split_journeys(star, "label_created_ts", split)
-    scored = _fit_and_predict(
-        past.selectExpr("traits", "double(was_late) AS label"),
-        new,
-        lambda strength: LogisticRegression(family="binomial", regParam=strength, standardization=False, tol=1e-4),
-        folder,
-        prediction=vector_to_array(F.col("probability"))[1],
-        uninformed=UNINFORMED_PROBABILITY,
-    )
-    scored = checkpointed(scored.selectExpr("parcel_id", "predicted AS late_probability", "was_late"))
-
-    held_out = scored.dropna().selectExpr("late_probability AS rawPrediction", "double(was_late) AS label")
-    outcomes, late = held_out.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    area = BinaryClassificationEvaluator().evaluate(held_out) if 0 < late < outcomes else None
-    _report(folder, outcomes=outcomes, late=late, area_under_roc=area)
-    return scored
-
-
-def predict_transit_time(star: Star, split: datetime, folder: Folder) -> DataFrame:
-    """Predict the hours to delivery of parcels collected from ``split`` on, from those delivered before it.
+
+    def _scored(self, journeys: DataFrame, since: datetime) -> DataFrame:
+        training = self.folder.read_json(_TRAINING_RECORD)
+        if training is None:
+            raise FileNotFoundError(f"no model has been trained into {self.folder.path}")
+        new = journeys.where(F.col("moment") >= since)
+        if training["journeys"] >= MIN_TRAINING_ROWS:
+            new, value = PipelineModel.load((self.folder / "model").path).transform(new), self._prediction()
+        else:
+            log.warning("only %d journeys to learn from; predicting %s for all", training["journeys"], self.uninformed)
+            value = F.lit(self.uninformed)
+        return new.select("parcel_id", value.alias(self.predicted), self.outcome, "label")
+
+
+class LatenessPredictor(Predictor):
+    """The probability, when its label is created, that a parcel will miss its promise."""
+
+    moment = "label_created_ts"
+    predicted = "late_probability"
+    outcome = "was_late"
+    outcome_sql = "if(is_delivered, NOT is_on_time, NULL)"
+    label_sql = "double(was_late)"
+    uninformed = 0.5
+
+    def _estimator(self, regularisation: float) -> Estimator:
+        return LogisticRegression(family="binomial", regParam=regularisation, standardization=False, tol=1e-3)
+
+    def _prediction(self) -> Column:
+        return vector_to_array(F.col("probability"))[1]
+
+    def _quality(self, held_out: DataFrame, past: DataFrame) -> dict[str, float | None]:
+        outcomes, late = held_out.agg(F.count("*"), F.count_if("was_late")).first()
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=self.predicted)
+        area = evaluator.evaluate(held_out) if 0 < late < outcomes else None
+        return {"outcomes": outcomes, "late": late, "area_under_roc": area}
+
+
+class TransitTimePredictor(Predictor):
+    """The hours that a parcel will take to be delivered, predicted when it is collected.
 
     The logarithm of the time is fitted, which keeps predictions positive and near the median of a
-    long-tailed distribution. The model and its error on the predicted parcels are stored in a new
-    ``folder``, beside the error of always predicting the training median.
+    long-tailed distribution.
     """
-    past, new = _split_journeys(star, "collected_ts", split)
-    past = past.where("actual_hours > 0")
-    predicted = _fit_and_predict(
-        past.selectExpr("traits", "ln(actual_hours) AS label"),
-        new,
-        lambda strength: LinearRegression(solver="normal", regParam=strength, standardization=False),
-        folder,
-        prediction=F.expr(f"exp(least(greatest(prediction, {math.log(SHORTEST_HOURS)}), {math.log(LONGEST_HOURS)}))"),
-        uninformed=UNINFORMED_HOURS,
-    )
-    predicted = checkpointed(predicted.selectExpr("parcel_id", "predicted AS predicted_hours", "actual_hours"))
-
-    usual = past.agg(F.percentile_approx("actual_hours", 0.5)).scalar()
-    errors = named(
-        outcomes="count(*)",
-        mean_absolute_error="avg(abs(predicted_hours - actual_hours))",
-        error_of_training_median="avg(abs(usual_hours - actual_hours))",
-    )
-    _report(folder, **predicted.where("actual_hours > 0").withColumn("usual_hours", usual).agg(*errors).first().asDict())
-    return predicted
+
+    moment = "collected_ts"
+    predicted = "predicted_hours"
+    outcome = "actual_hours"
+    outcome_sql = "total_transit_hours"
+    label_sql = "if(actual_hours > 0, ln(actual_hours), NULL)"
+    uninformed = 48.0
+    shortest_hours, longest_hours = 0.1, 24.0 * 365
+
+    def _estimator(self, regularisation: float) -> Estimator:
+        return LinearRegression(solver="normal", regParam=regularisation, standardization=False)
+
+    def _prediction(self) -> Column:
+        lowest, highest = F.lit(math.log(self.shortest_hours)), F.lit(math.log(self.longest_hours))
+        return F.exp(F.least(F.greatest("prediction", lowest), highest))
+
+    def _quality(self, held_out: DataFrame, past: DataFrame) -> dict[str, float | None]:
+        usual = past.agg(F.percentile_approx("actual_hours", 0.5)).scalar()
+        errors = named(
+            outcomes="count(*)",
+            mean_absolute_error="avg(abs(predicted_hours - actual_hours))",
+            error_of_training_median="avg(abs(usual_hours - actual_hours))",
+        )
+        return held_out.withColumn("usual_hours", usual).agg(*errors).first().asDict()
+
+
+PREDICTORS: dict[str, type[Predictor]] = {"lateness": LatenessPredictor, "transit-time": TransitTimePredictor}

@@ -6,12 +6,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.learning import predictors, unusual_journeys
 from waybill.learning.point_in_time import features_after_labelling
+from waybill.learning.predictors import LatenessPredictor, TransitTimePredictor
+from waybill.learning.unusual_journeys import score_against_themselves
 from waybill.models.star import Star
-from waybill.session import checkpointed
 from waybill.sources.folder import Folder
-from waybill.sources.table import Table
 
 TRAINING_SPLIT = datetime(2026, 8, 10, tzinfo=UTC)
 
@@ -23,17 +22,14 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, data_dir: str, split: datetime = TRAINING_SPLIT) -> DataFrame:
     """The probability, at labelling, that each parcel since the split misses its promise."""
-    return predictors.predict_lateness(Star.over(spark, data_dir), split, Folder.scratch(spark))
+    return LatenessPredictor(Folder.scratch(spark)).train(Star.over(spark, data_dir), split)
 
 
 def transit_time_model(spark: SparkSession, data_dir: str, split: datetime = TRAINING_SPLIT) -> DataFrame:
     """The hours to delivery, predicted at collection, of each parcel since the split."""
-    return predictors.predict_transit_time(Star.over(spark, data_dir), split, Folder.scratch(spark))
+    return TransitTimePredictor(Folder.scratch(spark)).train(Star.over(spark, data_dir), split)
 
 
 def journey_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each journey is by a stored profile of all of them, and why."""
-    binned = checkpointed(unusual_journeys.binned_traits(Star.over(spark, data_dir).fct_parcel_journey))
-    profile = Table(Folder.scratch(spark) / "journey_profile")
-    profile.overwrite(unusual_journeys.learn_profile(binned))
-    return unusual_journeys.score_journeys(binned, profile.read())
+    """How unusual each journey is among all of them, and why."""
+    return score_against_themselves(Star.over(spark, data_dir).fct_parcel_journey)

@@ -65,3 +65,9 @@ def score_journeys(binned: DataFrame, profile: DataFrame) -> DataFrame:
     )
     threshold = ranked_histogram(scored, [], "anomaly_score").agg(percentile("anomaly_score", 1 - UNUSUAL_SHARE))
     return scored.withColumn("is_unusual", F.col("anomaly_score") > threshold.scalar())
+
+
+def score_against_themselves(journeys: DataFrame) -> DataFrame:
+    """Learn the profile from all journeys and score each of them by it."""
+    binned = checkpointed(binned_traits(journeys))
+    return score_journeys(binned, learn_profile(binned))

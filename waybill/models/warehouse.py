@@ -68,6 +68,14 @@ class Warehouse:
         """Return a stored model's own columns, without those that storing it added."""
         return self.table(model).read().drop(PROMISED_WEEK, *AUDIT_COLUMNS)
 
+    def stored_models(self) -> list[str]:
+        """List the models that have been written."""
+        return [model for model in LAYOUTS if self.table(model).exists()]
+
+    def source(self) -> Star:
+        """Return the star computed from the lake's landing tables, which is what builds store."""
+        return Star(LandedTables(self.lake), self.lake.settings)
+
     def star(self, landing: Landing | None = None, **given: DataFrame) -> Star:
         """Return the star as it is stored now, beside the lake's or the given landing tables."""
         return _StoredStar(self, landing or LandedTables(self.lake), **given)

@@ -155,7 +155,7 @@ def backfill(warehouse: Warehouse, source: Star, start: date, end: date) -> None
     A range that reaches into expired raw data is refused, since its published scans would be lost.
     """
     if start >= end:
-        raise ValueError(f"the range from {start} up to {end} holds no day")
+        raise BuildRefusedError(f"the range from {start} up to {end} holds no day")
     require_extendable(warehouse)
     retained_from = warehouse.lake.scan_events.retained_from()
     if retained_from and max(start, source.settings.history_floor) < retained_from:

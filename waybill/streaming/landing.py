@@ -2,43 +2,67 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.ingest.scans import land_scans
+from waybill.ingest.scans import land_scans, parse_scans
 from waybill.models.warehouse import Warehouse
 from waybill.plans.catch_up import rebuild_touched_days
-from waybill.sources.lake import Lake
 from waybill.sources.loads import LoadQueue
 from waybill.streaming.runner import StreamRunner
 
 
-def land_batch(lake: Lake, records: DataFrame) -> None:
-    """Merge a batch of feed records. Only a higher offset replaces a row, so order and repeats do not matter."""
-    land_scans(lake, records, lake.begin_load())
+@dataclass(frozen=True)
+class LiveLanding:
+    """Keeps the scan and quarantine tables current.
+
+    Only a higher offset replaces a row, so the order of batches and their repeats do not matter.
+    """
 
+    runner: StreamRunner
 
-def land_and_model_batch(lake: Lake, records: DataFrame) -> None:
-    """Merge a batch, then rebuild the days of the scan fact that it touched.
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume the stream."""
+        return self.runner.start("ingest", feed, self._store)
 
-    After a stop between the two, the replayed batch finds nothing left to merge. Its first
-    attempt is still on the queue, though, so those days are rebuilt all the same.
-    """
-    unmodelled = LoadQueue(lake.state, "loads_awaiting_scan_fact.json")
-    load = lake.begin_load()
-    unmodelled.add(load)
-    land_scans(lake, records, load)
+    def read(self) -> DataFrame:
+        """Return an overview of both tables, with one row per ``target`` and key."""
+        lake, shown = self.runner.lake, ["feed_offset", "parcel_id", "event_time"]
+        landed = lake.scan_events.read().selectExpr(
+            "'landed' AS target", "event_id AS row_key", *shown, "string(NULL) AS violation"
+        )
+        rejected = parse_scans(lake.scan_quarantine.read().select("quarantine_key", "feed_offset", "payload"))
+        return landed.union(rejected.selectExpr("'quarantined'", "quarantine_key", *shown, "violation"))
+
+    def _store(self, records: DataFrame, _batch_id: int) -> None:
+        land_scans(self.runner.lake, records, self.runner.lake.begin_load())
+
+
+@dataclass(frozen=True)
+class LiveScanFact:
+    """Lands each batch as :class:`LiveLanding` does, then rewrites the fact's days that it touched."""
 
-    loads = unmodelled.loads()
-    rebuild_touched_days(Warehouse(lake), loads)
-    unmodelled.settle(loads)
+    runner: StreamRunner
 
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume the stream."""
+        return self.runner.start("scan_fact", feed, self._store)
 
-def start_ingest(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
-    """Keep the scan and quarantine tables current."""
-    return runner.start("ingest", feed, lambda records, _: land_batch(runner.lake, records))
+    def read(self) -> DataFrame:
+        """Return the scan fact as of the last batch."""
+        return Warehouse(self.runner.lake).read("fct_parcel_scan")
 
+    def _store(self, records: DataFrame, _batch_id: int) -> None:
+        # After a stop between landing and modelling, the replayed batch finds nothing left to merge.
+        # Its first attempt is still on the queue, though, so those days are rewritten all the same.
+        lake = self.runner.lake
+        unmodelled = LoadQueue(lake.state, "loads_awaiting_scan_fact.json")
+        load = lake.begin_load()
+        unmodelled.add(load)
+        land_scans(lake, records, load)
 
-def start_scan_fact(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
-    """Do what :func:`start_ingest` does, and keep the scan fact current as well."""
-    return runner.start("scan_fact", feed, lambda records, _: land_and_model_batch(runner.lake, records))
+        loads = unmodelled.loads()
+        rebuild_touched_days(Warehouse(lake), loads)
+        unmodelled.settle(loads)

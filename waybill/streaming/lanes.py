@@ -1,9 +1,10 @@
-"""The streams by name, each wired to the input tables that it reads."""
+"""The streams by name, each with the input tables that it reads."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,42 +12,49 @@ from pyspark.sql.streaming import StreamingQuery
 from waybill.models.star import Star
 from waybill.sources.inputs import InputTables
 from waybill.streaming.journeys import LiveJourneys, LiveScorecard
-from waybill.streaming.landing import start_ingest, start_scan_fact
+from waybill.streaming.landing import LiveLanding, LiveScanFact
 from waybill.streaming.monitors import HourlyVolume, QuarantineAlerts, SiteFreshness
 from waybill.streaming.runner import StreamRunner, file_stream
 from waybill.streaming.silence import SilentParcels
 
 
+class StreamJob(Protocol):
+    """A stream and the stored table that it keeps current."""
+
+    def start(self, *streams: DataFrame) -> StreamingQuery:
+        """Start or resume the stream."""
+
+    def read(self) -> DataFrame:
+        """Return the table as of the last batch."""
+
+
 @dataclass(frozen=True)
-class FolderStreams:
-    """Input tables that are directories to which a producer keeps adding files."""
-
-    inputs: InputTables
-    files_per_batch: int
-
-    def of(self, table: str) -> DataFrame:
-        """Stream one table."""
-        schema = getattr(self.inputs, table).schema
-        return file_stream(self.inputs.spark, self.inputs.path(table), schema, self.files_per_batch)
-
-
-def _star(runner: StreamRunner, streams: FolderStreams) -> Star:
-    return Star(streams.inputs, runner.lake.settings)
-
-
-LANES: dict[str, Callable[[StreamRunner, FolderStreams], StreamingQuery]] = {
-    "ingest": lambda runner, streams: start_ingest(runner, streams.of("scan_feed")),
-    "scan-fact": lambda runner, streams: start_scan_fact(runner, streams.of("scan_feed")),
-    "hourly-volume": lambda runner, streams: HourlyVolume(runner).start(streams.of("scan_feed")),
-    "journeys": lambda runner, streams: LiveJourneys(runner, _star(runner, streams)).start(streams.of("scan_events")),
-    "scorecard": lambda runner, streams: LiveScorecard(runner, _star(runner, streams)).start(streams.of("scan_events")),
-    "quarantine-alerts": lambda runner, streams: QuarantineAlerts(runner).start(
-        streams.of("scan_events"), streams.of("scan_quarantine")
-    ),
-    "silent-parcels": lambda runner, streams: SilentParcels(runner, _star(runner, streams).dim_biz_step).start(
-        streams.of("scan_events")
-    ),
-    "site-freshness": lambda runner, streams: SiteFreshness(runner, _star(runner, streams).dim_location).start(
-        streams.of("scan_events")
-    ),
+class Lane:
+    """The tables that a job streams, and how it is made from a runner and the static models."""
+
+    tables: tuple[str, ...]
+    make: Callable[[StreamRunner, Star], StreamJob]
+
+    def job(self, runner: StreamRunner, inputs: InputTables) -> StreamJob:
+        """Return the job, with its static tables taken from ``inputs``."""
+        return self.make(runner, Star(inputs, runner.lake.settings))
+
+    def start(self, runner: StreamRunner, inputs: InputTables, files_per_batch: int) -> StreamingQuery:
+        """Run the job over input tables that are directories to which a producer keeps adding files."""
+        streams = (
+            file_stream(inputs.spark, inputs.path(table), getattr(inputs, table).schema, files_per_batch)
+            for table in self.tables
+        )
+        return self.job(runner, inputs).start(*streams)
+
+
+LANES = {
+    "ingest": Lane(("scan_feed",), lambda runner, _: LiveLanding(runner)),
+    "scan-fact": Lane(("scan_feed",), lambda runner, _: LiveScanFact(runner)),
+    "hourly-volume": Lane(("scan_feed",), lambda runner, _: HourlyVolume(runner)),
+    "journeys": Lane(("scan_events",), LiveJourneys),
+    "scorecard": Lane(("scan_events",), LiveScorecard),
+    "quarantine-alerts": Lane(("scan_events", "scan_quarantine"), lambda runner, _: QuarantineAlerts(runner)),
+    "silent-parcels": Lane(("scan_events",), lambda runner, star: SilentParcels(runner, star.dim_biz_step)),
+    "site-freshness": Lane(("scan_events",), lambda runner, star: SiteFreshness(runner, star.dim_location)),
 }

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.ingest.scans import parse_scans
 from waybill.models.journeys import MILESTONES
 from waybill.models.star import Star
-from waybill.models.warehouse import Warehouse
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake
 from waybill.streaming.journeys import JOURNEY_INPUTS, LiveJourneys, LiveScorecard
-from waybill.streaming.landing import start_ingest, start_scan_fact
+from waybill.streaming.landing import LiveLanding, LiveScanFact
 from waybill.streaming.monitors import HourlyVolume, QuarantineAlerts, SiteFreshness
 from waybill.streaming.runner import StreamRunner, replayed
 from waybill.streaming.silence import SILENCE_INPUTS, SilentParcels
@@ -24,21 +22,19 @@ def _scratch(spark: SparkSession, data_dir: str) -> tuple[InputTables, StreamRun
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing and quarantine tables after streaming the whole feed, one row per ``target`` and key."""
     inputs, runner = _scratch(spark, data_dir)
-    start_ingest(runner, replayed(inputs, "scan_feed")).awaitTermination()
-    shown = ["feed_offset", "parcel_id", "event_time"]
-    landed = runner.lake.scan_events.read().selectExpr(
-        "'landed' AS target", "event_id AS row_key", *shown, "string(NULL) AS violation"
-    )
-    rejected = parse_scans(runner.lake.scan_quarantine.read().select("quarantine_key", "feed_offset", "payload"))
-    return landed.union(rejected.selectExpr("'quarantined'", "quarantine_key", *shown, "violation"))
+    live = LiveLanding(runner)
+    live.start(replayed(inputs, "scan_feed")).awaitTermination()
+    return live.read()
 
 
 def stream_scan_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan fact after streaming the whole feed."""
     inputs, runner = _scratch(spark, data_dir)
-    start_scan_fact(runner, replayed(inputs, "scan_feed")).awaitTermination()
-    fact = Warehouse(runner.lake).read("fct_parcel_scan")
-    return fact.select("scan__sk", "parcel__fk", "event_id", "event_ts", "event_date", "record_ts", "capture_lag_hours")
+    live = LiveScanFact(runner)
+    live.start(replayed(inputs, "scan_feed")).awaitTermination()
+    return live.read().select(
+        "scan__sk", "parcel__fk", "event_id", "event_ts", "event_date", "record_ts", "capture_lag_hours"
+    )
 
 
 def stream_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
