@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB statement over the same tables."""
+"""Comparing Spark results with each other, and with a DuckDB statement over the same tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 Record = tuple[object, ...]
 
@@ -48,3 +49,13 @@ def assert_same_rows(actual: pa.Table, connection: duckdb.DuckDBPyConnection, st
     for got, expected in zip(actual_rows, expected_rows, strict=False):
         assert all(map(_same_value, got, expected)), f"\n     got {got}\nexpected {expected}"
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, expected {len(expected_rows)}"
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[Record]:
+    """Return a DataFrame's rows, or some of their columns, in a fixed order."""
+    return sorted(records(frame.select(*columns or "*").toArrow()), key=repr)
+
+
+def files_under(path: str) -> set[str]:
+    """Return the Parquet files below a folder. Every write gives its files new names."""
+    return {str(file) for file in Path(path).rglob("*.parquet")}
