@@ -220,7 +220,12 @@ _BROKEN_FIELDS = (
     {"bizStep": "urn:"},
     {"bizLocation": "mobile"},
 )
-_NEW_FIELDS = ({"tempC": 4.5}, {"tempC": "n/a"}, {"parcelID": "a", "parcel_id": "b"}, {"route2Stop": {"b": [1], "a": 2}})
+_NEW_FIELDS = (
+    {"tempC": 4.5},
+    {"tempC": "n/a"},
+    {"parcelID": "a", "parcel_id": "b"},
+    {"route2Stop": {"b": [1], "a": 2}},
+)
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[Record]]:

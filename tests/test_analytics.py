@@ -37,7 +37,8 @@ def test_rates_are_ratios_of_counts_over_delivered_parcels(star):
 
 def test_a_drill_returns_the_scans_of_the_filtered_journeys(star):
     filters = {"is_on_time": ["false"], "delivered_month": ["2026-06-01"]}
-    assert rows_of(semantic.drill(star.fct_parcel_journey, star.fct_parcel_scan, filters), "parcel_id") == [("late",)] * 8
+    scans = semantic.drill(star.fct_parcel_journey, star.fct_parcel_scan, filters)
+    assert rows_of(scans, "parcel_id") == [("late",)] * 8
 
 
 @pytest.mark.parametrize(
@@ -93,7 +94,8 @@ def test_capture_lag_estimates_keep_their_rank_error(spark, large_sample_dir):
 def test_journey_estimates_keep_their_rank_error(spark, large_sample_dir):
     hours = defaultdict(list)
     for measure in ("total_transit_hours", "hub_dwell_hours"):
-        for month, service, value in selected(large_sample_dir, f"delivered_month, service_level, {measure}", "deliveries"):
+        columns = f"delivered_month, service_level, {measure}"
+        for month, service, value in selected(large_sample_dir, columns, "deliveries"):
             if value is not None:
                 hours[month, service, measure].append(value)
     for *group, count, median, tail in queries.approx_journey_percentiles(spark, large_sample_dir).collect():
@@ -107,7 +109,8 @@ def test_journey_estimates_keep_their_rank_error(spark, large_sample_dir):
 def test_merged_sketches_count_each_parcel_once(spark, large_sample_dir):
     columns = "event_date, date_trunc('week', event_date)::DATE, date_trunc('month', event_date)::DATE"
     seen = defaultdict(list)
-    for *starts, location, parcel in selected(large_sample_dir, f"{columns}, location_gln, parcel_id", "modelled_scans"):
+    sightings = selected(large_sample_dir, f"{columns}, location_gln, parcel_id", "modelled_scans")
+    for *starts, location, parcel in sightings:
         for timeframe, start in zip(("date", "week", "month"), starts, strict=True):
             seen[timeframe, start, location].append(parcel)
             seen[timeframe, start, "all"].append(parcel)

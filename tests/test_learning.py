@@ -83,7 +83,9 @@ def test_planted_oddities_get_the_highest_scores_and_are_explained(spark, sample
 
     is_planted = F.col("parcel_id") == typical.parcel_id
     oddities = {"scan_count": 100_000, "hub_dwell_hours": 5_000.0, "first_mile_hours": -5_000.0}
-    planted = journeys.withColumns({name: F.when(is_planted, odd).otherwise(F.col(name)) for name, odd in oddities.items()})
+    planted = journeys.withColumns(
+        {name: F.when(is_planted, odd).otherwise(F.col(name)) for name, odd in oddities.items()}
+    )
     scored = score_journeys(binned_traits(planted), learn_profile(binned_traits(journeys)))
     assert rows_of(scored.where(is_planted), "is_unusual", "main_reason") == [(True, "scan_count")]
     assert scored.count() == journeys.count()

@@ -11,6 +11,7 @@ from tests.made_up import HUB, ORIGIN, at, frame
 from waybill.ingest import quarantine
 from waybill.ingest.contract import Landed
 from waybill.ingest.loader import Feeds, land_feeds, load_feeds
+from waybill.ingest.masters import rejected_records
 from waybill.ingest.product_events import land_product_events
 from waybill.sources.json_feeds import JsonFeeds
 from waybill.sources.table import Table
@@ -83,6 +84,7 @@ def test_master_records_replace_whole_rows_and_compaction_purges_the_old_ones(la
     carrier.parcel("P1", at(1), weight_kg=None)
     carrier.parcel("P1", at(1), weight_kg=5.0, service_level="")
     assert load_feeds(lake, Feeds(parcels=carrier.feeds.parcels), at(1)).landed == {"parcels": Landed(1, 1)}
+    assert rows_of(rejected_records(lake, lake.parcels).read(), "parcel_id", "weight_kg") == [("P1", 5.0)]
 
     expected = [("P1", None), ("no longer served", 1.0)]
     assert rows_of(lake.parcels.read(), "parcel_id", "weight_kg") == expected

@@ -44,7 +44,8 @@ def largest_share_of_a_task(rows):
 
 
 def test_one_row_per_key_is_kept_whole(spark):
-    rows = literal_rows(spark, [("a", 1, "old"), ("a", 2, None), ("a", None, "undated")], "key string, at int, v string")
+    versions = [("a", 1, "old"), ("a", 2, None), ("a", None, "undated")]
+    rows = literal_rows(spark, versions, "key string, at int, value string")
     assert rows_of(latest_per_key(rows, ["key"], ["at"])) == [("a", 2, None)]
     assert rows_of(first_per_key(rows, ["key"], ["at"])) == [("a", None, "undated")]
 

@@ -75,7 +75,8 @@ def test_stored_models_are_audited_described_and_clustered(spark, lake, carrier)
         assert all(column.metadata.get("comment") for column in warehouse.table(model).schema()), model
 
     scorecard = warehouse.table("service_performance_daily").read()
-    audit = (at(1, 12).replace(tzinfo=None), "@data-eng", "dwh:marts:service_performance_daily", warehouse.invocation_id)
+    loaded_at = warehouse.run_at.replace(tzinfo=None)
+    audit = (loaded_at, "@data-eng", "dwh:marts:service_performance_daily", warehouse.invocation_id)
     assert rows_of(scorecard, *AUDIT_COLUMNS) == [audit]
     assert set(rows_of(spark.table("dev_staging_scans"), "invocation_id")) == {(warehouse.invocation_id,)}
     (file,) = day_files(warehouse, 0)

@@ -40,8 +40,8 @@ def test_replacing_days_clears_those_without_rows_and_leaves_the_others(spark, t
 
 
 def test_old_and_new_days_are_read_under_the_newest_schema(spark, table):
-    change = table.replace_days(literal_rows(spark, [("a", FIRST, "new")], "key string, day date, note string"), [FIRST])
-    assert change == SchemaChange(added=("note",), removed=("value",))
+    reshaped = literal_rows(spark, [("a", FIRST, "new")], "key string, day date, note string")
+    assert table.replace_days(reshaped, [FIRST]) == SchemaChange(added=("note",), removed=("value",))
     assert rows_of(table.read()) == [("a", FIRST, "new"), ("b", SECOND, None), ("c", THIRD, None)]
 
 

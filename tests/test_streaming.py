@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, connect, files_under, rows_of
+from tests.made_up import HUB, SCHEMAS, arrow, at
 from waybill import plain_sql
 from waybill.operators.frames import literal_rows
 from waybill.sources.inputs import InputTables
-from waybill.streaming import landing
 from waybill.streaming.lanes import LANES
 from waybill.streaming.runner import StreamRunner, file_stream, replayed
+from waybill.streaming.scan_fact import LiveScanFact
 
 BATCHES = 3
 
@@ -68,18 +69,29 @@ def test_a_lane_survives_disorder_restarts_and_a_replayed_batch(spark, lake, odd
     assert_same_rows(result.select(*connection.sql(statement).columns).toArrow(), connection, statement)
 
 
-def test_the_fact_catches_up_after_a_stop_between_landing_and_modelling(spark, lake, odd_dir, monkeypatch):
-    feed = replayed(InputTables(spark, odd_dir), "scan_feed")
-    job = landing.LiveScanFact(StreamRunner(lake))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        patch.setattr(landing, "rebuild_touched_days", lambda *_: 1 / 0)
-        job.start(feed).awaitTermination()
-    resumed = job.start(feed)
-    resumed.awaitTermination()
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, lake, odd_dir):
+    inputs, sizes = InputTables(spark, odd_dir), []
+    stream = replayed(inputs, "scan_feed")
+    StreamRunner(lake).start("sizes", stream, lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert (len(sizes), sum(sizes)) == (3, inputs.scan_feed.count())
 
-    assert resumed.lastProgress["batchId"] == 2
-    expected = connect(odd_dir).sql(f"SELECT event_id FROM ({plain_sql.statement('stream_scan_fact')})").fetchall()
-    assert rows_of(job.read(), "event_id") == sorted(expected)
+
+def test_a_correction_moves_a_scan_and_rewrites_no_other_day(spark, lake, carrier, tmp_path):
+    job = LiveScanFact(StreamRunner(lake))
+    (tmp_path / "feed").mkdir()
+
+    def stream(**days_of_events):
+        for event_id, day in days_of_events.items():
+            carrier.scan("P1", "arrived", HUB, at(day), event_id=event_id)
+        batch = arrow("scan_feed", carrier.scan_feed[-len(days_of_events) :])
+        pq.write_table(batch, tmp_path / "feed" / f"{len(carrier.scan_feed)}.parquet")
+        job.start(file_stream(spark, str(tmp_path / "feed"), SCHEMAS["scan_feed"], 1)).awaitTermination()
+
+    stream(moves=1, leaves_history=2, stays=3)
+    untouched = files_under(job.table.day_folder(at(3).date()).path)
+    stream(moves=50, leaves_history=-1)
+    assert rows_of(job.read(), "event_id", "event_date") == [("moves", at(50).date()), ("stays", at(3).date())]
+    assert files_under(job.table.day_folder(at(3).date()).path) == untouched
 
 
 def test_a_live_table_holds_each_keys_newest_row_through_folds_and_empty_batches(spark, lake):

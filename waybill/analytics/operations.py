@@ -25,7 +25,9 @@ def step_volume(scans: DataFrame, dim_biz_step: DataFrame) -> DataFrame:
     """Count each day's scans, parcels and sites per step; an unlisted step counts without a label."""
     step = ["biz_step", "disposition"]
     volumes = scans.groupBy("event_date", *step).agg(
-        *named(scans="count(*)", parcel_count="count(DISTINCT parcel_id)", location_count="count(DISTINCT location_gln)")
+        F.count("*").alias("scans"),
+        F.count_distinct("parcel_id").alias("parcel_count"),
+        F.count_distinct("location_gln").alias("location_count"),
     )
     listed = broadcast_if_small(dim_biz_step.select(*step, "step_label", "step_category"))
     return volumes.join(listed, step, "left").select(
@@ -94,7 +96,8 @@ def daily_backlog(star: Star) -> DataFrame:
     """
     ends_journey = F.expr(f"{MILESTONES['delivered_ts']} OR {MILESTONES['returned_ts']}")
     spans = star.classified_scans.groupBy("parcel_id").agg(
-        utc_date(F.min("event_ts")).alias("opened"), utc_date(F.min(F.when(ends_journey, F.col("event_ts")))).alias("closed")
+        utc_date(F.min("event_ts")).alias("opened"),
+        utc_date(F.min(F.when(ends_journey, F.col("event_ts")))).alias("closed"),
     )
     # A parcel that closes in time falls overdue on its closing day, where the two changes cancel.
     overdue = F.least(F.greatest("opened", utc_date("promised_delivery_ts")), "closed")

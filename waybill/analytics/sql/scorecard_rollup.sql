@@ -6,7 +6,8 @@ SELECT delivered_month, grain, member, count(*) AS parcels_delivered,
     avg(is_on_time::INT) AS on_time_rate, avg(is_first_attempt_success::INT) AS first_attempt_rate,
     avg(has_exception::INT) AS exception_rate
 FROM (
-    SELECT *, unnest(['depot', 'country', 'network']) AS grain, unnest([gln, coalesce(country, 'unknown'), 'all']) AS member
+    SELECT *, unnest(['depot', 'country', 'network']) AS grain,
+        unnest([gln, coalesce(country, 'unknown'), 'all']) AS member
     FROM deliveries
     JOIN locations ON gln = destination_gln
 )

@@ -16,6 +16,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# What from_json leaves in a string column when it meets a list, an object, a boolean or a number.
+_LIKE_ANOTHER_TYPE = r'\A(?:[\[{"]|(?:true|false|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[Ee][-+]?\d+)?)\z)'
 
 
 def parse_enveloped(payload: Column | str, body_type: str) -> Column:
@@ -32,10 +34,15 @@ def is_faultless(parsed: Column) -> Column:
     return parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["bodies"]) == 1)
 
 
-def json_string(value: Column) -> Column:
-    """Return a variant's text if it is a JSON string, else null."""
-    # Any value can be cast to a string, but only a string can be cast to bytes.
-    return value.try_cast("binary").cast("string")
+def json_string(text: Column, typed: Column) -> Column:
+    """Return a value that was parsed as ``text`` if it was a JSON string, else null.
+
+    ``typed`` is the same value as a variant. It is costly, and is computed only where the text
+    leaves the type in doubt.
+    """
+    # Any variant can be cast to a string, but only a string can be cast to bytes.
+    confirmed = typed.try_cast("binary").cast("string")
+    return F.when(text.rlike(_LIKE_ANOTHER_TYPE), confirmed).otherwise(text)
 
 
 def json_type(value: Column) -> Column:

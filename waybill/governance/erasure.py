@@ -60,7 +60,8 @@ class RecipientDirectory:
         entries = self.entries.read().drop("registered_on")
         details = [name for name in entries.columns if name != "parcel_id"]
         has_recipient = F.isnotnull("recipient_id").alias("has_recipient")
-        return dim_parcel.join(entries, "parcel_id", "left").select("parcel__sk", "service_level", has_recipient, *details)
+        addressed = dim_parcel.join(entries, "parcel_id", "left")
+        return addressed.select("parcel__sk", "service_level", has_recipient, *details)
 
     def _not_erased(self, rows: DataFrame) -> DataFrame:
         if not self.erasures.exists():

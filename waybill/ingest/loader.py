@@ -70,9 +70,9 @@ def land_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> L
         if records_read:
             merges["scans"] = partial(land_scans, lake, records, load)
     if feeds.parcels is not None:
-        merges["parcels"] = partial(land_master, lake.parcels, validate_parcels(feeds.parcels), load)
+        merges["parcels"] = partial(land_master, lake, lake.parcels, validate_parcels(feeds.parcels), load)
     if feeds.locations is not None:
-        merges["locations"] = partial(land_master, lake.locations, validate_locations(feeds.locations), load)
+        merges["locations"] = partial(land_master, lake, lake.locations, validate_locations(feeds.locations), load)
     landed = dict(zip(merges, concurrently(lake.spark, *merges.values()), strict=True))
     return LoadReport(load, cursor, highest_read, records_read, landed)
 

@@ -9,9 +9,10 @@ from waybill.functions.clock import iso_instant
 from waybill.ingest.contract import Landed
 from waybill.operators.latest import latest_per_key
 from waybill.session import checkpointed, concurrently
-from waybill.sources.lake import PARCEL_ATTRIBUTES
+from waybill.sources.lake import PARCEL_ATTRIBUTES, Lake
 from waybill.sources.landing import LandingTable
 from waybill.sources.loads import Load
+from waybill.sources.table import Table
 
 
 def validate_parcels(feed: DataFrame) -> DataFrame:
@@ -31,17 +32,26 @@ def current_records(validated: DataFrame, key: str) -> DataFrame:
     return latest_per_key(validated.where("is_valid").drop("is_valid"), [key], ["record_no"])
 
 
-def land_master(table: LandingTable, validated: DataFrame, load: Load) -> Landed:
-    """Replace each served key's stored row with its newest valid record; invalid records are only counted.
+def rejected_records(lake: Lake, table: LandingTable) -> Table:
+    """Return the table of the invalid records that a master feed held when it was last loaded."""
+    return Table(lake.folder / "audit" / f"rejected_{table.name}")
+
+
+def land_master(lake: Lake, table: LandingTable, validated: DataFrame, load: Load) -> Landed:
+    """Replace each served key's stored row with its newest valid record, and set the invalid ones aside.
 
     Unchanged rows are stamped anew as well, so a record does not expire while it is still served.
     """
-    loaded, rejected = concurrently(
-        validated.sparkSession,
-        lambda: table.merge(checkpointed(current_records(validated, table.key)), load),
-        validated.where("NOT is_valid").count,
-    )
-    return Landed(loaded, rejected)
+
+    def merge_valid() -> int:
+        return table.merge(checkpointed(current_records(validated, table.key)), load)
+
+    def report_invalid() -> int:
+        rejected = rejected_records(lake, table)
+        rejected.overwrite(validated.where("NOT is_valid").drop("is_valid").withColumn("load_id", F.lit(load.load_id)))
+        return rejected.read().count()
+
+    return Landed(*concurrently(lake.spark, merge_valid, report_invalid))
 
 
 def parcel_changes(served: DataFrame, stored: DataFrame) -> DataFrame:

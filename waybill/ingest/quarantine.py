@@ -10,6 +10,8 @@ from waybill.functions.columns import named
 from waybill.ingest.scans import SCAN_CONTRACT, parse_scans
 from waybill.operators.frames import union_all
 from waybill.operators.latest import first_per_key
+from waybill.operators.selective_join import selective_join
+from waybill.operators.sizing import spread_if_small
 from waybill.session import checkpointed
 from waybill.sources.lake import Lake
 from waybill.sources.loads import Load
@@ -22,7 +24,7 @@ def triage(scan_quarantine: DataFrame, scan_events: DataFrame) -> DataFrame:
     )
     # An inner join and a union, because an outer join would send all rows without an id to one task.
     repaired = (
-        rejected.join(scan_events.selectExpr("event_id", "feed_offset AS landed_offset"), "event_id")
+        selective_join(scan_events.selectExpr("event_id", "feed_offset AS landed_offset"), rejected, ["event_id"])
         .where("landed_offset > feed_offset")
         .selectExpr("landing_date", "violation", "true AS is_repair")
     )
@@ -45,7 +47,8 @@ def replay(lake: Lake, scan_quarantine: DataFrame, load: Load) -> DataFrame:
     stored scan or another payload has the event at the same or a higher offset. The cursor stays
     where it is, and replaying again changes nothing.
     """
-    records = checkpointed(parse_scans(scan_quarantine.select("quarantine_key", "feed_offset", "payload")))
+    payloads = spread_if_small(scan_quarantine.select("quarantine_key", "feed_offset", "payload"))
+    records = checkpointed(parse_scans(payloads))
     highest_offset_first = F.bitwise_not("feed_offset")
     best = first_per_key(records.where("violation IS NULL"), ["event_id"], [highest_offset_first, "quarantine_key"])
     best = checkpointed(SCAN_CONTRACT.with_extras(best, "payload"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,58 +53,51 @@ SCAN_CONTRACT = Contract(
     ),
 )
 
-# The declared schema of a record. Its leaves are variants because a string would also accept a number.
+# The declared schema of a record, with the type that its leaves are read as left open.
 _RECORD_TYPE = """struct<
-    eventID variant, eventTime variant, recordTime variant, epcList array<variant>, bizStep variant,
-    disposition variant, bizLocation struct<id variant>, readPoint struct<id variant>
+    eventID {leaf}, eventTime {leaf}, recordTime {leaf}, epcList array<{leaf}>, bizStep {leaf},
+    disposition {leaf}, bizLocation struct<id {leaf}>, readPoint struct<id {leaf}>
 >"""
-# How a leaf's text becomes its column's value. All leaves that are not named here are URNs.
-_CONVERSIONS = {"event_id": non_empty, "event_time": iso_instant, "record_time": iso_instant}
-
-
-def _leaves(record: Column) -> dict[str, Column]:
-    return {
-        "event_id": record["eventID"],
-        "parcel_id": F.get(record["epcList"], 0),
-        "event_time": record["eventTime"],
-        "record_time": record["recordTime"],
-        "biz_step": record["bizStep"],
-        "disposition": record["disposition"],
-        "location_gln": record["bizLocation"]["id"],
-        "read_point": record["readPoint"]["id"],
-    }
-
-
-def _with_record(feed: DataFrame, record_type: str) -> DataFrame:
-    """Add the payload as ``_record``, which is null unless it is one complete JSON object."""
-    parsed = F.col("_parsed")
-    # A fault may be just a field of the wrong type, which leaves the others good.
-    is_object = is_faultless(parsed) | text_fields("payload").isNotNull()
-    read = feed.withColumn("_parsed", parse_enveloped("payload", record_type))
-    return read.withColumn("_record", F.when(is_object, F.get(parsed["bodies"], 0))).drop("_parsed")
-
-
-def parse_scans(feed: DataFrame) -> DataFrame:
-    """Add the typed scan columns and ``violation`` to batch or streaming rows of ``feed_offset, payload``.
+# For each column: where its leaf lies in a record, and how the leaf's text becomes its value.
+_COLUMNS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+    "event_id": ("{record}.eventID", non_empty),
+    "parcel_id": ("get({record}.epcList, 0)", urn_tail),
+    "event_time": ("{record}.eventTime", iso_instant),
+    "record_time": ("{record}.recordTime", iso_instant),
+    "biz_step": ("{record}.bizStep", urn_tail),
+    "disposition": ("{record}.disposition", urn_tail),
+    "location_gln": ("{record}.bizLocation.id", urn_tail),
+    "read_point": ("{record}.readPoint.id", urn_tail),
+}
+
+
+def with_scan_columns(feed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named scan columns from each row's ``payload``.
 
     A value that is absent, no JSON string, empty or unreadable becomes null, and so does every
     value of a payload that is no complete JSON object. No record can fail the job.
     """
-    leaves = _leaves(F.col("_record"))
-    typed = (
-        _with_record(feed, _RECORD_TYPE)
-        .withColumns({name: json_string(leaf) for name, leaf in leaves.items()})
-        .withColumns({name: _CONVERSIONS.get(name, urn_tail)(F.col(name)) for name in leaves})
-        .drop("_record")
+    parsed, typed_record = F.col("_parsed"), f"from_json(payload, '{_RECORD_TYPE.format(leaf='variant')}')"
+    # A fault may be just a field of the wrong type, which leaves the others good.
+    is_object = is_faultless(parsed) | text_fields("payload").isNotNull()
+
+    def text_at(path: str) -> Column:
+        return json_string(F.expr(path.format(record="_record")), F.expr(path.format(record=typed_record)))
+
+    columns = {name: _COLUMNS[name] for name in names}
+    flat = (
+        feed.withColumn("_parsed", parse_enveloped("payload", _RECORD_TYPE.format(leaf="string")))
+        .withColumn("_record", F.when(is_object, F.get(parsed["bodies"], 0)))
+        .withColumns({name: text_at(path) for name, (path, _) in columns.items()})
+        .withColumns({name: convert(F.col(name)) for name, (_, convert) in columns.items()})
     )
-    violation = SCAN_CONTRACT.first_violation(feed_offset=F.expr("nullif(feed_offset, 0)"))
-    return computed_once(typed, list(leaves)).withColumn("violation", violation)
+    return computed_once(flat.drop("_parsed", "_record"), names)
 
 
-def served_event_ids(feed: DataFrame) -> DataFrame:
-    """Return just the ``event_id`` of each feed row, as :func:`parse_scans` reads it."""
-    event_id = non_empty(json_string(F.col("_record.eventID"))).alias("event_id")
-    return _with_record(feed, "struct<eventID variant>").select(event_id)
+def parse_scans(feed: DataFrame) -> DataFrame:
+    """Add all scan columns and ``violation`` to batch or streaming rows of ``feed_offset, payload``."""
+    violation = SCAN_CONTRACT.first_violation(feed_offset=F.expr("nullif(feed_offset, 0)"))
+    return with_scan_columns(feed, list(_COLUMNS)).withColumn("violation", violation)
 
 
 def land_scans(lake: Lake, feed: DataFrame, load: Load) -> Landed:

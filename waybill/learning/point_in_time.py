@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from waybill.functions.clock import later_by
 from waybill.functions.columns import named
@@ -71,7 +70,7 @@ def features_after_labelling(star: Star) -> DataFrame:
         salted_join(star.scans, observations, "parcel_id", spread_by="event_id")
         .where("record_ts <= as_of_ts")
         .groupBy("parcel_id")
-        .agg(F.count("*").alias("scans_known"), F.max_by("biz_step", F.struct("event_ts", "event_id")).alias("last_step"))
+        .agg(*named(scans_known="count(*)", last_step="max_by(biz_step, struct(event_ts, event_id))"))
     )
     return known.join(_recent_deliveries(timeline), "parcel_id").select(
         surrogate_key(star.settings.salt, "parcel_id").alias("parcel__fk"),

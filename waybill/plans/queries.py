@@ -229,3 +229,20 @@ def journey_changed_key_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("invocation_id") == merge.invocation_id).alias("touched"),
         )
     )
+
+
+def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard after a built warehouse has taken in a load of scans and one of parcels incrementally."""
+    inputs, lake = InputTables(spark, data_dir), Lake.scratch(spark)
+    concurrently(
+        spark,
+        lambda: lake.adopt(inputs),
+        lambda: lake.biz_steps.overwrite(inputs.biz_steps),
+        lambda: build.build_all(Warehouse(lake), Star(inputs)),
+    )
+    load_feeds(lake, Feeds(scans=inputs.scan_feed))
+    load_feeds(lake, Feeds(parcels=inputs.parcel_feed))
+
+    warehouse = Warehouse(lake)
+    catch_up.catch_up(warehouse, warehouse.source())
+    return warehouse.read("service_performance_daily")

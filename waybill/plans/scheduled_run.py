@@ -17,7 +17,7 @@ from waybill.plans.build import routine_build
 from waybill.quality.freshness import freshness
 from waybill.quality.gate import Verdict, evidence_folder, run_all_checks
 from waybill.session import concurrently
-from waybill.sources.lake import Lake, LandedTables
+from waybill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +95,7 @@ def _run_stages(
     if require_fresh and source_status(lake, warehouse.run_at) == "error":
         return RunOutcome(loaded)
 
-    build(warehouse, Star(LandedTables(lake), lake.settings))
+    build(warehouse, warehouse.source())
     verdict = run_all_checks(warehouse)
     if not verdict.may_publish:
         return RunOutcome(loaded, verdict)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
@@ -17,8 +18,8 @@ from waybill.session import concurrently
 from waybill.sources.folder import Folder
 from waybill.sources.table import Table
 
-# How to compute each evidence table: a business check's rows, or the tally of one kind of schema check.
-Findings = Mapping[str, Callable[[], DataFrame]]
+# Stores what some checks find, and returns the stored findings as ``check_name, row_count``.
+Inspection = Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -50,40 +51,44 @@ def evidence_folder(warehouse: Warehouse) -> Folder:
     return warehouse.lake.folder / "audit" / warehouse.invocation_id
 
 
-def _judge(evidence: Folder, checks: Iterable[str], findings: Findings) -> Verdict:
-    """Store all findings side by side, then count them from storage in one job."""
+def _inspect_business_rule(star: Star, evidence: Folder, check: str) -> DataFrame:
+    found = Table(evidence / check)
+    found.overwrite(BUSINESS_CHECKS[check](star))
+    return found.read().select(F.lit(check).alias("check_name"), F.lit(1).alias("row_count"))
 
-    def store(name: str) -> DataFrame:
-        table = Table(evidence / name)
-        table.overwrite(findings[name]())
-        is_tally = name not in BUSINESS_CHECKS
-        return table.read().selectExpr(*(["check_name", "row_count"] if is_tally else [f"'{name}'", "1L"]))
 
-    stored = concurrently(evidence.spark, *[partial(store, name) for name in findings])
-    counted = union_all(rows.toDF("check_name", "row_count") for rows in stored).groupBy("check_name").sum("row_count")
-    return Verdict(dict.fromkeys(checks, 0) | dict(counted.collect()), evidence)
+def _inspect_schema(star: Star, evidence: Folder, kind: str) -> DataFrame:
+    found = Table(evidence / kind)
+    found.overwrite(offending_values(star, kind))
+    return found.read().select("check_name", "row_count")
+
 
+def _business_inspections(star: Star, evidence: Folder, **other_stars: Star) -> list[Inspection]:
+    return [partial(_inspect_business_rule, other_stars.get(check, star), evidence, check) for check in BUSINESS_CHECKS]
 
-def _business_findings(star: Star, **other_stars: Star) -> Findings:
-    return {name: partial(check, other_stars.get(name, star)) for name, check in BUSINESS_CHECKS.items()}
 
+def _schema_inspections(star: Star, evidence: Folder) -> list[Inspection]:
+    return [partial(_inspect_schema, star, evidence, kind) for kind in SCHEMA_CHECK_KINDS]
 
-def _schema_findings(star: Star) -> Findings:
-    return {kind: partial(offending_values, star, kind) for kind in SCHEMA_CHECK_KINDS}
+
+def _judge(evidence: Folder, checks: Iterable[str], inspections: Iterable[Inspection]) -> Verdict:
+    """Run the inspections side by side, then count all their findings in one job."""
+    counted = union_all(concurrently(evidence.spark, *inspections)).groupBy("check_name").sum("row_count")
+    return Verdict(dict.fromkeys(checks, 0) | dict(counted.collect()), evidence)
 
 
 def run_business_checks(star: Star, evidence: Folder, **other_stars: Star) -> Verdict:
     """Run every business check, even after one has failed. ``other_stars`` point single checks elsewhere."""
-    return _judge(evidence, BUSINESS_CHECKS, _business_findings(star, **other_stars))
+    return _judge(evidence, BUSINESS_CHECKS, _business_inspections(star, evidence, **other_stars))
 
 
 def run_schema_checks(star: Star, evidence: Folder) -> Verdict:
     """Run every declared key, presence, domain and relationship check."""
-    return _judge(evidence, schema_check_names(), _schema_findings(star))
+    return _judge(evidence, schema_check_names(), _schema_inspections(star, evidence))
 
 
 def run_all_checks(warehouse: Warehouse) -> Verdict:
     """Check a lake's committed tables, so that the verdict is the same after a retry or a restart."""
-    star = warehouse.star()
-    findings = {**_schema_findings(star), **_business_findings(star)}
-    return _judge(evidence_folder(warehouse), [*schema_check_names(), *BUSINESS_CHECKS], findings)
+    star, evidence = warehouse.star(), evidence_folder(warehouse)
+    inspections = _schema_inspections(star, evidence) + _business_inspections(star, evidence)
+    return _judge(evidence, [*schema_check_names(), *BUSINESS_CHECKS], inspections)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.governance.retention import retained
-from waybill.ingest.scans import SCAN_CONTRACT, served_event_ids
+from waybill.ingest.scans import SCAN_CONTRACT, with_scan_columns
 from waybill.models.scorecard import daily_scorecard
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
@@ -97,7 +97,7 @@ def source_freshness(
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated business keys, in the feeds before merging and in the landing tables after it."""
     inputs = InputTables(spark, data_dir)
-    served = checkpointed(served_event_ids(spread_if_small(inputs.scan_feed)))
+    served = checkpointed(with_scan_columns(spread_if_small(inputs.scan_feed), ["event_id"]).select("event_id"))
     columns = {"scan_feed.event_id": TableColumn(served, "event_id"), **_input_columns(inputs, _INPUT_KEYS)}
     return _summarised(
         tallies.repeated_values(columns),

@@ -1,6 +1,7 @@
 -- uses: parsed_records
 WITH columns_checked AS (
-    SELECT 'scan_feed.event_id' AS check_name, list(event_id) AS keys FROM scan_feed JOIN parsed_records USING (feed_offset)
+    SELECT 'scan_feed.event_id' AS check_name, list(event_id) AS keys
+    FROM scan_feed JOIN parsed_records USING (feed_offset)
     UNION ALL SELECT 'parcel_feed.parcel_id', list(parcel_id) FROM parcel_feed
     UNION ALL SELECT 'location_feed.gln', list(gln) FROM location_feed
     UNION ALL SELECT 'scan_events.event_id', list(event_id) FROM scan_events

@@ -29,35 +29,35 @@ class TableColumn(NamedTuple):
     name: str
 
 
-def _values(
-    columns: Mapping[str, TableColumn], only: Collection[str] = (), offends: Callable[[str, Column], Column] | None = None
-) -> DataFrame:
-    """Stack what the checks see, or ``only`` some of them, as ``check_no, value``; each table is read once.
+def _is_present(_check: str, column: Column) -> Column:
+    return column.isNotNull()
 
-    With ``offends``, the values are those that meet it; the test reaches the files, which lets
-    their statistics clear most row groups unread. Without it, they are all that are not null.
+
+def _values(columns: Mapping[str, TableColumn], wanted: Callable[[str, Column], Column] = _is_present) -> DataFrame:
+    """Stack the ``wanted`` values of each check as ``check_no, value``, reading every table once.
+
+    The condition reaches the files, so where few values are wanted, most row groups stay unread.
     """
-    by_table: dict[DataFrame, list[tuple[int, str, Column]]] = defaultdict(list)
-    for check_no, (check, column) in enumerate(columns.items()):
-        if check in (only or columns):
-            by_table[column.rows].append((check_no, check, F.col(column.name)))
+    checks = list(columns)
+    by_table: dict[DataFrame, dict[int, Column]] = defaultdict(dict)
+    for check_no, column in enumerate(columns.values()):
+        by_table[column.rows][check_no] = F.col(column.name)
 
-    def stacked(rows: DataFrame, checks: list[tuple[int, str, Column]]) -> DataFrame:
-        wanted = [offends(check, column) if offends else column.isNotNull() for _, check, column in checks]
-        numbers = F.array(*[F.when(is_wanted, check[0]) for check, is_wanted in zip(checks, wanted, strict=True)])
-        texts = [column.cast("string") for _, _, column in checks]
-        per_check = rows.where(reduce(operator.or_, wanted)).select("*", F.posexplode(numbers).alias("pos", "check_no"))
-        value = F.elt(F.col("pos") + 1, *texts).alias("value")
-        return per_check.where("check_no IS NOT NULL").select("check_no", value)
+    def stacked(rows: DataFrame, numbered: Mapping[int, Column]) -> DataFrame:
+        conditions = [wanted(checks[check_no], column) for check_no, column in numbered.items()]
+        each_check = F.posexplode(F.array(*map(F.when, conditions, numbered))).alias("place", "check_no")
+        value = F.elt(F.col("place") + 1, *[column.cast("string") for column in numbered.values()])
+        per_check = rows.where(reduce(operator.or_, conditions)).select("*", each_check)
+        return per_check.where("check_no IS NOT NULL").select("check_no", value.alias("value"))
 
-    return union_all(stacked(rows, checks) for rows, checks in by_table.items())
+    return union_all(stacked(rows, numbered) for rows, numbered in by_table.items())
 
 
-def _tally(counted: DataFrame, checks: Collection[str], offending_value: str) -> DataFrame:
+def _tally(counted: DataFrame, checks: Collection[str], offending_value: str = "value") -> DataFrame:
     """Sum ``occurrences`` per check and offending value."""
+    groups = counted.groupBy("check_no", *named(offending_value=offending_value))
     check_name = F.lit(list(checks))[F.col("check_no")].alias("check_name")
-    totals = counted.groupBy("check_no", *named(offending_value=offending_value)).agg(*named(row_count="sum(occurrences)"))
-    return totals.select(check_name, "offending_value", "row_count")
+    return groups.agg(*named(row_count="sum(occurrences)")).select(check_name, "offending_value", "row_count")
 
 
 def repeated_values(columns: Mapping[str, TableColumn]) -> DataFrame:
@@ -66,21 +66,23 @@ def repeated_values(columns: Mapping[str, TableColumn]) -> DataFrame:
     Only hashes are shuffled at first. A column is read again, for the values themselves, only if
     one of its hashes repeats.
     """
-    hashes = _values(columns).groupBy("check_no", *named(hash="xxhash64(value)")).count()
-    suspects = hashes.groupBy("check_no", *named(hash="if(count > 1, hash, NULL)")).agg(*named(occurrences="sum(count)"))
-    suspects = checkpointed(suspects)
-    per_check = dict(suspects.dropna().groupBy("check_no").count().collect())
-    everything = suspects.selectExpr("check_no", "string(NULL) AS value", "occurrences")
-    if not per_check:
-        return _tally(everything, columns, "value")
-
-    doubted = _values(columns, only=[check for check_no, check in enumerate(columns) if check_no in per_check])
-    on = ["check_no", "hash"]
-    candidates = likely_matches(doubted.withColumn("hash", F.xxhash64("value")), suspects, on, sum(per_check.values()))
+    per_hash = _values(columns).groupBy("check_no", *named(hash="xxhash64(value)")).count()
+    singles_together = per_hash.groupBy("check_no", *named(hash="if(count > 1, hash, NULL)"))
+    suspects = checkpointed(singles_together.agg(*named(occurrences="sum(count)")))
+    suspects_per_check = dict(suspects.dropna().groupBy("check_no").count().collect())
+    all_rows = suspects.selectExpr("check_no", "string(NULL) AS value", "occurrences")
+    if not suspects_per_check:
+        return _tally(all_rows, columns)
+
+    in_doubt = {check for check_no, check in enumerate(columns) if check_no in suspects_per_check}
+    reread = _values(columns, lambda check, column: column.isNotNull() & F.lit(check in in_doubt))
+    candidates = likely_matches(
+        reread.withColumn("hash", F.xxhash64("value")), suspects, ["check_no", "hash"], sum(suspects_per_check.values())
+    )
     repeated = candidates.groupBy("check_no", "value").count().where("count > 1")
     # Each repeated value's rows move from under the null value to under its own.
     moved = repeated.selectExpr("check_no", "stack(2, value, count, NULL, -count) AS (value, occurrences)")
-    return _tally(everything.union(moved), columns, "value")
+    return _tally(all_rows.union(moved), columns)
 
 
 def orphaned_values(children: Mapping[str, TableColumn], parents: Mapping[str, TableColumn]) -> DataFrame:
@@ -95,13 +97,13 @@ def orphaned_values(children: Mapping[str, TableColumn], parents: Mapping[str, T
 
 def unaccepted_values(columns: Mapping[str, TableColumn], accepted: Mapping[str, Collection[str]]) -> DataFrame:
     """Tally the values outside each check's accepted ones. Nulls pass."""
-    offending = _values(columns, offends=lambda check, column: ~column.isin(*accepted[check]))
-    return _tally(offending.withColumn("occurrences", F.lit(1)), columns, "value")
+    offending = _values(columns, wanted=lambda check, column: ~column.isin(*accepted[check]))
+    return _tally(offending.withColumn("occurrences", F.lit(1)), columns)
 
 
 def missing_values(columns: Mapping[str, TableColumn]) -> DataFrame:
     """Tally the nulls, under the value 'NULL'."""
-    offending = _values(columns, offends=lambda _, column: column.isNull())
+    offending = _values(columns, wanted=lambda _, column: column.isNull())
     return _tally(offending.withColumn("occurrences", F.lit(1)), columns, "coalesce(value, 'NULL')")
 
 

@@ -8,7 +8,7 @@ Under ``<root>/<environment>``::
     marts/       the scorecard and other aggregates
     live/        tables that streams keep current
     restricted/  recipients' personal data
-    audit/       run records and the offending rows of failed checks
+    audit/       run records, what the checks found, and rejected master records
     exports/     published scorecard versions
     state/       feed cursor, pending loads and stream checkpoints
 

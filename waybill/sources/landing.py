@@ -135,7 +135,7 @@ class LandingTable:
         notes = self.notes.read()
         days = set(distinct_days(notes, "stored_on")) & set(self.versions.days())
         self.versions.replace_days(self.read(), days)
-        self.notes.replace_days(notes.where(_written_by(pending, "superseded_by")), self.notes.days())
+        self.notes.replace_days(notes.where(_written_by(pending, "superseded_by")), distinct_days(notes, LANDING_DATE))
         return len(days)
 
     def _stored_rivals(self, batch: DataFrame, batch_rows: int, load: Load) -> DataFrame:

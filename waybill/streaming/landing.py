@@ -1,4 +1,4 @@
-"""The scan feed as a stream, into the same landing tables and scan fact that batch runs keep."""
+"""The scan feed as a stream, into the same landing tables that batch runs keep."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.ingest.scans import land_scans, parse_scans
-from waybill.models.warehouse import Warehouse
-from waybill.plans.catch_up import rebuild_touched_days
-from waybill.sources.loads import LoadQueue
 from waybill.streaming.runner import StreamRunner
 
 
@@ -38,31 +35,3 @@ class LiveLanding:
 
     def _store(self, records: DataFrame, _batch_id: int) -> None:
         land_scans(self.runner.lake, records, self.runner.lake.begin_load())
-
-
-@dataclass(frozen=True)
-class LiveScanFact:
-    """Lands each batch as :class:`LiveLanding` does, then rewrites the fact's days that it touched."""
-
-    runner: StreamRunner
-
-    def start(self, feed: DataFrame) -> StreamingQuery:
-        """Start or resume the stream."""
-        return self.runner.start("scan_fact", feed, self._store)
-
-    def read(self) -> DataFrame:
-        """Return the scan fact as of the last batch."""
-        return Warehouse(self.runner.lake).read("fct_parcel_scan")
-
-    def _store(self, records: DataFrame, _batch_id: int) -> None:
-        # After a stop between landing and modelling, the replayed batch finds nothing left to merge.
-        # Its first attempt is still on the queue, though, so those days are rewritten all the same.
-        lake = self.runner.lake
-        unmodelled = LoadQueue(lake.state, "loads_awaiting_scan_fact.json")
-        load = lake.begin_load()
-        unmodelled.add(load)
-        land_scans(lake, records, load)
-
-        loads = unmodelled.loads()
-        rebuild_touched_days(Warehouse(lake), loads)
-        unmodelled.settle(loads)

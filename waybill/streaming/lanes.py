@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from waybill.models.star import Star
 from waybill.sources.inputs import InputTables
 from waybill.streaming.journeys import LiveJourneys, LiveScorecard
-from waybill.streaming.landing import LiveLanding, LiveScanFact
+from waybill.streaming.landing import LiveLanding
 from waybill.streaming.monitors import HourlyVolume, QuarantineAlerts, SiteFreshness
 from waybill.streaming.runner import StreamRunner, file_stream
+from waybill.streaming.scan_fact import LiveScanFact
 from waybill.streaming.silence import SilentParcels
 
 

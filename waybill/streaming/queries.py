@@ -9,9 +9,10 @@ from waybill.models.star import Star
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake
 from waybill.streaming.journeys import JOURNEY_INPUTS, LiveJourneys, LiveScorecard
-from waybill.streaming.landing import LiveLanding, LiveScanFact
+from waybill.streaming.landing import LiveLanding
 from waybill.streaming.monitors import HourlyVolume, QuarantineAlerts, SiteFreshness
 from waybill.streaming.runner import StreamRunner, replayed
+from waybill.streaming.scan_fact import LiveScanFact
 from waybill.streaming.silence import SILENCE_INPUTS, SilentParcels
 
 

@@ -67,13 +67,18 @@ class StreamRunner:
     every: str | None = None
     fold_every: int = 12
 
+    @property
+    def folder(self) -> Folder:
+        """Where the streams' tables lie."""
+        return self.lake.folder / "live"
+
     def snapshot_table(self, name: str) -> Table:
         """Return a small table that a stream replaces whole."""
-        return Table(self.lake.folder / "live" / name)
+        return Table(self.folder / name)
 
     def live_table(self, name: str, keys: Sequence[str], day: str) -> LiveTable:
         """Return a large table that a stream updates by key."""
-        return LiveTable(self.lake.folder / "live" / name, keys, day, self.fold_every)
+        return LiveTable(self.folder / name, keys, day, self.fold_every)
 
     def start(
         self, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"

@@ -76,11 +76,13 @@ class SilentParcels:
 
         # The clock turns pauses into silences even for parcels that the batch did not touch.
         until = F.coalesce("resumed_at", self._advance_clock(heard))
-        tolerated = later_by("last_heard.record_time", timedelta(days=self.runner.lake.settings.silence_days))
-        silences = self._spans.read().where(~F.col("has_finished") & (until > tolerated))
-        self._alerts.overwrite(
-            silences.selectExpr("parcel_id", "last_heard.event_id", "last_heard.record_time AS silent_since", "resumed_at")
+        tolerated = later_by("silent_since", timedelta(days=self.runner.lake.settings.silence_days))
+        pauses = (
+            self._spans.read()
+            .where("NOT has_finished")
+            .selectExpr("parcel_id", "last_heard.event_id", "last_heard.record_time AS silent_since", "resumed_at")
         )
+        self._alerts.overwrite(pauses.where(until > tolerated))
 
     def _advance_clock(self, heard: DataFrame) -> Column:
         """Store and return the newest acceptance time seen so far."""
@@ -96,6 +98,8 @@ class SilentParcels:
         scans = scan_events.join(steps, ["biz_step", "disposition"], "left").select(
             "parcel_id",
             (day - F.pmod(F.unix_date(day), self.runner.lake.settings.silence_days)).alias(_SPAN),
-            *named(first_heard="record_time", last_heard="struct(record_time, event_id)", finishes="is_terminal IS TRUE"),
+            F.col("record_time").alias("first_heard"),
+            F.struct("record_time", "event_id").alias("last_heard"),
+            F.coalesce("is_terminal", F.lit(False)).alias("finishes"),
         )
         return _combined(scans)
