@@ -87,7 +87,7 @@ def test_percentiles_are_exact(skewed):
     for key, value in rows_of(skewed.where("value IS NOT NULL"), "key", "value"):
         values[key].append(value)
     figures = [lower_median("value"), *(percentile("value", share) for share in (0.0, 0.5, 0.95, 1.0))]
-    found = ranked_histogram(skewed, ["key"], "value").groupBy("key").agg(*figures).collect()
+    found = ranked_histogram(skewed, ["key"], "value", band_width=7).groupBy("key").agg(*figures).collect()
     assert len(found) == len(values)
     for key, middle, *percentiles in found:
         assert middle == sorted(values[key])[(len(values[key]) - 1) // 2]

@@ -17,6 +17,7 @@ from waybill.sources.inputs import InputTables
 from waybill.streaming.lanes import LANES
 from waybill.streaming.runner import StreamRunner, file_stream, replayed
 from waybill.streaming.scan_fact import LiveScanFact
+from waybill.streaming.silence import SilentParcels
 
 BATCHES = 3
 
@@ -94,6 +95,23 @@ def test_a_correction_moves_a_scan_and_rewrites_no_other_day(spark, lake, carrie
     assert files_under(job.table.day_folder(at(3).date()).path) == untouched
 
 
+def test_the_clock_alone_raises_an_alert_and_late_scans_close_or_withdraw_it(spark, lake, carrier, tmp_path):
+    job = SilentParcels(StreamRunner(lake), carrier.steps)
+    (tmp_path / "scans").mkdir()
+
+    def alerts_after(**days_of_parcels):
+        for parcel_id, day in days_of_parcels.items():
+            carrier.scan(parcel_id, "arrived", HUB, at(day))
+        batch = arrow("scan_events", carrier.scans[-len(days_of_parcels) :])
+        pq.write_table(batch, tmp_path / "scans" / f"{len(carrier.scans)}.parquet")
+        job.start(file_stream(spark, str(tmp_path / "scans"), SCHEMAS["scan_events"], 1)).awaitTermination()
+        return rows_of(job.read().selectExpr("parcel_id", "resumed_at IS NOT NULL"))
+
+    assert alerts_after(found=0, disproved=0, on_the_limit=14) == []
+    assert alerts_after(past_the_limit=14.5) == [("disproved", False), ("found", False)]
+    assert alerts_after(found=15, disproved=7) == [("found", True)]
+
+
 def test_a_live_table_holds_each_keys_newest_row_through_folds_and_empty_batches(spark, lake):
     table = StreamRunner(lake, fold_every=2).live_table("values", ["key"], "day")
 

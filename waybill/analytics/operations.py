@@ -39,7 +39,7 @@ def capture_lag(scans: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Return each site's exact distribution of the time from a scan to its acceptance."""
     lags = scans.select("location_gln", seconds_between("event_ts", "record_ts").alias("lag"))
     figures = (
-        ranked_histogram(lags, ["location_gln"], "lag")
+        ranked_histogram(lags, ["location_gln"], "lag", band_width=SECONDS_PER_HOUR)
         .groupBy("location_gln")
         .agg(
             *named(
@@ -75,7 +75,7 @@ def daily_hub_dwell(visits: DataFrame) -> DataFrame:
     """Summarise :func:`hub_visits` per hub and arrival day."""
     day = ["hub_gln", "arrival_date"]
     return (
-        ranked_histogram(visits, day, "dwell_seconds")
+        ranked_histogram(visits, day, "dwell_seconds", band_width=SECONDS_PER_HOUR)
         .groupBy(*day)
         .agg(
             *named(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import seconds_between
+from waybill.functions.clock import SECONDS_PER_HOUR, seconds_between
 from waybill.functions.columns import named
 from waybill.operators.ordered import with_previous
 from waybill.operators.percentiles import lower_median, ranked_histogram
@@ -36,7 +36,8 @@ def observed_legs(scans: DataFrame, dim_location: DataFrame) -> DataFrame:
 def typical_links(legs: DataFrame) -> DataFrame:
     """Return the regularly travelled site pairs, each with its median leg as its ``cost``."""
     pair = ["origin", "destination"]
-    travelled = ranked_histogram(legs, pair, "seconds").where(F.col("occurrences_total") >= MIN_LEGS_PER_LINK)
+    lengths = ranked_histogram(legs, pair, "seconds", band_width=SECONDS_PER_HOUR)
+    travelled = lengths.where(F.col("occurrences_total") >= MIN_LEGS_PER_LINK)
     return travelled.groupBy(*pair).agg(lower_median("seconds").alias("cost"))
 
 

@@ -35,7 +35,8 @@ def _delivered_month() -> Column:
 
 def network_figures(journeys: DataFrame) -> DataFrame:
     """Return one row with the network's rates and its exact median hub dwell, over delivered journeys."""
-    by_dwell = ranked_histogram(journeys.where("is_delivered"), [], "hub_dwell_hours", *named(**SERVICE_COUNTS))
+    delivered = journeys.where("is_delivered")
+    by_dwell = ranked_histogram(delivered, [], "hub_dwell_hours", *named(**SERVICE_COUNTS), band_width=1)
     totals = by_dwell.agg(*summed_service_counts(), percentile("hub_dwell_hours", 0.5).alias("median_hub_dwell_hours"))
     return _with_rates(totals).select("parcels_delivered", *SERVICE_RATES, "median_hub_dwell_hours")
 

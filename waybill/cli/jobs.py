@@ -5,6 +5,8 @@ from __future__ import annotations
 from argparse import Namespace
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from waybill.cli.common import Commands, hand_over, instant
 from waybill.governance.erasure import RecipientDirectory
 from waybill.governance.export import export_scorecard
@@ -37,10 +39,17 @@ def _feeds(warehouse: Warehouse, args: Namespace) -> Feeds:
     return Feeds.of(_FEED_FORMATS[args.format](warehouse.lake.spark, args.source))
 
 
+def _steps(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
+    inputs = _inputs(warehouse, args)
+    if args.steps:
+        return read_step_list(inputs.spark, args.steps)
+    return inputs.biz_steps if Folder(inputs.spark, inputs.path("biz_steps")).exists() else None
+
+
 def _run(warehouse: Warehouse, args: Namespace) -> str | None:
     """Load, gate on freshness, build, check, and publish if every check passes."""
-    steps = read_step_list(warehouse.lake.spark, args.steps) if args.steps else _inputs(warehouse, args).biz_steps
-    return run_once(warehouse, _feeds(warehouse, args), steps, _BUILDS[args.mode], not args.allow_stale).failure
+    feeds, steps = _feeds(warehouse, args), _steps(warehouse, args)
+    return run_once(warehouse, feeds, steps, _BUILDS[args.mode], require_fresh=not args.allow_stale).failure
 
 
 def _adopt(warehouse: Warehouse, args: Namespace) -> None:
@@ -144,7 +153,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 def register(commands: Commands) -> None:
     """Declare these commands and their arguments."""
     run, load = commands.add(_run, reads_source=True), commands.add(_load, reads_source=True)
-    run.add_argument("--steps", help="CSV file of the step list (default: the source's biz_steps table)")
+    run.add_argument("--steps", help="CSV file of the step list (default: the source's table, else the lake's)")
     run.add_argument("--allow-stale", action="store_true", help="build even if the feed is more than a day old")
     for loader in (run, load):
         loader.add_argument("--format", choices=_FEED_FORMATS, default="parquet", help="how the feeds are stored")

@@ -25,11 +25,20 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.select("feed_offset", "payload").distinct()
 
 
+def _numbered_offsets(feed: DataFrame, cursor: int) -> DataFrame:
+    return with_sequence(checkpointed(unread(feed, cursor).select("feed_offset").distinct()), ["feed_offset"])
+
+
+def middle_offset(feed: DataFrame, cursor: int) -> int:
+    """Return the offset that ends the first half of the unread feed, or the cursor if all has been read."""
+    middle = _numbered_offsets(feed, cursor).where("sequence_no = (sequence_length + 1) DIV 2").first()
+    return middle.feed_offset if middle else cursor
+
+
 def _paged_offsets(feed: DataFrame, cursor: int, page_size: int) -> DataFrame:
     if page_size < 1:
         raise ValueError("a page holds at least one record")
-    offsets = checkpointed(unread(feed, cursor).select("feed_offset").distinct())
-    return with_sequence(offsets, ["feed_offset"]).selectExpr(
+    return _numbered_offsets(feed, cursor).selectExpr(
         "feed_offset", f"(sequence_no - 1) DIV {page_size} + 1 AS page_no", "sequence_length"
     )
 

@@ -11,7 +11,6 @@ from waybill.ingest.masters import current_records, parcel_changes, validate_par
 from waybill.ingest.product_events import land_product_events
 from waybill.ingest.scans import parse_scans
 from waybill.operators.frames import literal_rows, union_all
-from waybill.operators.percentiles import lower_median, ranked_histogram
 from waybill.sources.folder import Folder
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake, highest_offset
@@ -100,9 +99,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Run 3 repeats it from stored state, and run 4 finds nothing to do.
     """
     whole = InputTables(spark, data_dir).scan_feed
-    offsets = feed.unread(whole, 0).select("feed_offset").distinct()
-    halfway = ranked_histogram(offsets, [], "feed_offset").agg(lower_median("feed_offset")).first()[0] or 0
-    first_half = whole.where(F.col("feed_offset") <= halfway)
+    first_half = whole.where(F.col("feed_offset") <= feed.middle_offset(whole, cursor=0))
     runs = [(load_feeds, first_half), (land_feeds, whole), (load_feeds, whole), (load_feeds, whole)]
 
     root = Folder.scratch(spark)

@@ -63,7 +63,8 @@ def score_journeys(binned: DataFrame, profile: DataFrame) -> DataFrame:
             f"if(anomaly_score > 0, greatest({contributions}).trait, NULL) AS main_reason",
         )
     )
-    threshold = ranked_histogram(scored, [], "anomaly_score").agg(percentile("anomaly_score", 1 - UNUSUAL_SHARE))
+    by_score = ranked_histogram(scored, [], "anomaly_score", band_width=0.01)
+    threshold = by_score.agg(percentile("anomaly_score", 1 - UNUSUAL_SHARE))
     return scored.withColumn("is_unusual", F.col("anomaly_score") > threshold.scalar())
 
 

@@ -40,13 +40,13 @@ def _slice(rows: DataFrame, sort_columns: Sequence[str]) -> tuple[DataFrame, Dat
     cuts = checkpointed(drawn.agg(F.slice(thinned, 1, pieces - 1).alias("cuts")))
 
     # Binary search for the number of cuts that lie before each row.
-    cut_list = cuts.scalar()
+    sliced, cut_list = sliced.withColumn("_position", position), cuts.scalar()
     for bit in reversed(range((pieces - 1).bit_length())):
         further = F.col(_SLICE) + 2**bit
-        is_past_cut = F.try_element_at(cut_list, further) < position
+        is_past_cut = F.try_element_at(cut_list, further) < F.col("_position")
         sliced = sliced.withColumn(_SLICE, F.when(is_past_cut, further).otherwise(F.col(_SLICE)))
     numbered_cuts = cuts.select(F.posexplode("cuts")).selectExpr("col.*", f"pos + 1 AS {_SLICE}")
-    return computed_once(sliced, [_SLICE]), numbered_cuts
+    return computed_once(sliced.drop("_position"), [_SLICE]), numbered_cuts
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -60,7 +60,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if cuts is not None:
         # A copy of each cut row leads the next slice, where it is the first row's predecessor.
         sliced = sliced.unionByName(cuts.withColumn("_is_copy", F.lit(True)))
-    within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     paired = sliced.withColumn("previous", F.lag(F.struct(*carried)).over(within_slice))
     return paired.where("NOT _is_copy").drop(_SLICE, "_is_copy")
 

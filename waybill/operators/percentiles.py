@@ -8,20 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.ordered import with_running_totals
 from waybill.session import checkpointed
 
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
-    """Return one row per group and distinct value, with its ``occurrences`` and their running total.
+def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, *also: Column, band_width: float) -> DataFrame:
+    """Return one row per group and distinct value, with ``occurrences`` and their running and whole totals.
+
+    Totals are run within bands of values first and over the bands second. ``band_width`` should
+    keep both short: for whole seconds, an hour gives at most 3,600 values in a band and 8,760 bands
+    for each year that the values span, however many rows there are.
 
     Null values occupy no rank. ``also`` names further aggregates to compute in the same pass.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("occurrences"), *also)
-    return with_running_totals(checkpointed(histogram), keys, [value], ["occurrences"])
+    histogram = checkpointed(rows.groupBy(*keys, value).agg(F.count(value).alias("occurrences"), *also))
+    banded = histogram.withColumn("_band", F.struct(*keys, F.floor(F.col(value) / band_width).alias("_number")))
+
+    group = Window.partitionBy(*[f"_band.{key}" for key in keys])
+    bands = banded.groupBy("_band").agg(F.sum("occurrences").alias("in_band"))
+    offsets = bands.select(
+        "_band",
+        (F.sum("in_band").over(group.orderBy("_band._number")) - F.col("in_band")).alias("_below_band"),
+        F.sum("in_band").over(group).alias("occurrences_total"),
+    )
+    running = F.col("_below_band") + F.sum("occurrences").over(Window.partitionBy("_band").orderBy(value))
+    return banded.join(offsets.hint("shuffle_hash"), "_band").select(
+        *histogram.columns, running.alias("occurrences_running"), "occurrences_total"
+    )
 
 
 def _value_at(value: str, rank: str) -> Column:

@@ -16,7 +16,6 @@ from waybill.models.warehouse import Warehouse
 from waybill.plans.build import routine_build
 from waybill.quality.freshness import freshness
 from waybill.quality.gate import Verdict, evidence_folder, run_all_checks
-from waybill.session import concurrently
 from waybill.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -53,14 +52,15 @@ def source_status(lake: Lake, at: datetime) -> str:
 def run_once(
     warehouse: Warehouse,
     feeds: Feeds,
-    steps: DataFrame,
+    steps: DataFrame | None,
     build: Callable[[Warehouse, Star], None] = routine_build,
     require_fresh: bool = True,
 ) -> RunOutcome:
     """Run all stages once, and leave a record of the result in the lake's audit folder.
 
     Each stage starts from what the one before stored, so after a stop anywhere the whole run is
-    simply started again. ``require_fresh=False`` is for loading a feed that is known to be old.
+    simply started again. Without ``steps``, the lake keeps its step list. ``require_fresh=False`` is
+    for loading a feed that is known to be old.
     """
 
     def record(status: str, **details: object) -> None:
@@ -84,14 +84,16 @@ def run_once(
 def _run_stages(
     warehouse: Warehouse,
     feeds: Feeds,
-    steps: DataFrame,
+    steps: DataFrame | None,
     build: Callable[[Warehouse, Star], None],
     require_fresh: bool,
 ) -> RunOutcome:
     lake = warehouse.lake
-    loaded, _ = concurrently(
-        lake.spark, lambda: load_feeds(lake, feeds, warehouse.run_at), lambda: lake.biz_steps.overwrite(steps)
-    )
+    if steps is not None:
+        lake.biz_steps.overwrite(steps)
+    elif not lake.biz_steps.exists():
+        raise FileNotFoundError("the lake has no step list yet, and none was given")
+    loaded = load_feeds(lake, feeds, warehouse.run_at)
     if require_fresh and source_status(lake, warehouse.run_at) == "error":
         return RunOutcome(loaded)
 

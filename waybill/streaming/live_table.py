@@ -63,13 +63,16 @@ class LiveTable:
 
         The answer is the same however often the batch is attempted, so changes can be added to it.
         """
-        versions = self._recent(without=batch_id)
+        versions = self.versions_before(batch_id)
         if versions is None:
             return like.limit(0)
-        if self._main.exists():
-            versions = versions.unionByName(self._main.read())
         return self._newest(selective_join(versions, like.select(*on), on, "left_semi")).select(*like.columns)
 
+    def versions_before(self, batch_id: int) -> DataFrame | None:
+        """Return the rows stored before a batch, outdated ones among them; None if there was no batch before."""
+        recent = self._recent(without=batch_id)
+        return recent.unionByName(self._main.read()) if recent is not None and self._main.exists() else recent
+
     @property
     def _main(self) -> Table:
         return Table(self.folder / "main", self.day)

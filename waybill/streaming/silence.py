@@ -2,7 +2,8 @@
 
 Acceptance time is cut into spans as long as the tolerated silence. Two scans in one span cannot
 have a silence between them, so a parcel's first and last scan in each span is all that needs
-keeping, however many scans it has and in whatever order they come.
+keeping, however many scans it has and in whatever order they come. A batch revisits only the
+parcels that it names and those whose pause it lets run out.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from waybill.functions.clock import later_by, utc_date
 from waybill.functions.columns import named
 from waybill.operators.sizing import broadcast_if_small
-from waybill.session import checkpointed
-from waybill.sources.table import Table
+from waybill.session import checkpointed, concurrently
 from waybill.streaming.live_table import LiveTable
 from waybill.streaming.runner import StreamRunner
 
@@ -26,22 +26,21 @@ from waybill.streaming.runner import StreamRunner
 SILENCE_INPUTS = ("parcel_id", "event_id", "record_time", "biz_step", "disposition")
 
 _SPAN = "span_start"
-_CLOCK = "silent_parcels_clock.json"
+_KEYS = ("parcel_id", _SPAN)
+_ALERT = ("event_id", "silent_since", "resumed_at")
+_CLOCKS = "silent_parcels_clocks.json"
 
 
 def _combined(activity: DataFrame) -> DataFrame:
-    """Reduce to one row per parcel and span. Taking in the same rows twice changes nothing."""
-    return activity.groupBy("parcel_id", _SPAN).agg(
-        *named(first_heard="min(first_heard)", last_heard="max(last_heard)", finishes="bool_or(finishes)")
-    )
-
-
-def _with_pauses(activity: DataFrame) -> DataFrame:
-    """Add when the parcel was next heard of after each span, and whether it had finished by then."""
-    # One row per span, so the calendar bounds each parcel's window.
-    by_span = Window.partitionBy("parcel_id").orderBy(_SPAN)
-    return activity.withColumns(
-        {"resumed_at": F.lead("first_heard").over(by_span), "has_finished": F.bool_or("finishes").over(by_span)}
+    """Reduce to one row per parcel and span; ``event_id`` and ``silent_since`` are those of its last scan."""
+    return activity.groupBy(*_KEYS).agg(
+        *named(
+            first_heard="min(first_heard)",
+            event_id="max_by(event_id, struct(silent_since, event_id))",
+            silent_since="max(silent_since)",
+            finishes="bool_or(finishes)",
+            is_silence="bool_or(is_silence)",
+        )
     )
 
 
@@ -54,52 +53,73 @@ class SilentParcels:
 
     @property
     def _spans(self) -> LiveTable:
-        """Each parcel's activity per span, with the pause that follows it."""
-        return self.runner.live_table("parcel_activity", ["parcel_id", _SPAN], _SPAN)
+        return self.runner.live_table("parcel_activity", _KEYS, _SPAN)
+
+    @property
+    def _alerts(self) -> LiveTable:
+        return self.runner.live_table("silent_parcels", _KEYS, _SPAN)
 
     @property
-    def _alerts(self) -> Table:
-        return self.runner.snapshot_table("silent_parcels")
+    def _tolerated(self) -> timedelta:
+        return timedelta(days=self.runner.lake.settings.silence_days)
 
     def start(self, scan_events: DataFrame) -> StreamingQuery:
         """Start or resume the stream."""
         return self.runner.start("silent_parcels", scan_events, self._store)
 
     def read(self) -> DataFrame:
-        """Return the alerts as of the last batch."""
-        return self._alerts.read()
+        """Return the alerts that stand after the last batch."""
+        return self._alerts.read().where("is_silence").select("parcel_id", *_ALERT)
 
     def _store(self, scan_events: DataFrame, batch_id: int) -> None:
-        heard = checkpointed(self._activity_in(scan_events))
-        activity = _combined(heard.union(self._spans.before(batch_id, heard, ["parcel_id"])))
-        self._spans.upsert(_with_pauses(activity), batch_id)
-
-        # The clock turns pauses into silences even for parcels that the batch did not touch.
-        until = F.coalesce("resumed_at", self._advance_clock(heard))
-        tolerated = later_by("silent_since", timedelta(days=self.runner.lake.settings.silence_days))
-        pauses = (
-            self._spans.read()
-            .where("NOT has_finished")
-            .selectExpr("parcel_id", "last_heard.event_id", "last_heard.record_time AS silent_since", "resumed_at")
+        revisited = heard = checkpointed(self._activity_in(scan_events))
+        earlier_clock, clock = self._advance_clock(heard, batch_id)
+        stored = self._spans.versions_before(batch_id)
+        if stored is not None:
+            runs_out = F.col("silent_since").between(*(later_by(at, -self._tolerated) for at in (earlier_clock, clock)))
+            timed_out = stored.where(runs_out & F.isnull("resumed_at") & ~F.col("has_finished"))
+            revisited = heard.union(checkpointed(timed_out.select(*heard.columns)))
+
+        history = revisited.union(self._spans.before(batch_id, revisited, ["parcel_id"]))
+        judged = checkpointed(self._judged(_combined(history), clock))
+        alerts = judged.where("is_silence OR was_silence").select(*_KEYS, *_ALERT, "is_silence")
+        concurrently(
+            heard.sparkSession,
+            lambda: self._spans.upsert(judged.drop("was_silence"), batch_id),
+            lambda: self._alerts.upsert(alerts, batch_id),
         )
-        self._alerts.overwrite(pauses.where(until > tolerated))
-
-    def _advance_clock(self, heard: DataFrame) -> Column:
-        """Store and return the newest acceptance time seen so far."""
-        state = self.runner.lake.state
-        seen = (state.read_json(_CLOCK), heard.agg(F.unix_micros(F.max("last_heard.record_time"))).first()[0])
-        newest = max((micros for micros in seen if micros is not None), default=None)
-        state.write_json(_CLOCK, newest)
-        return F.timestamp_micros(F.lit(newest).cast("bigint"))
 
     def _activity_in(self, scan_events: DataFrame) -> DataFrame:
         day = utc_date("record_time")
         steps = broadcast_if_small(self.dim_biz_step.select("biz_step", "disposition", "is_terminal"))
-        scans = scan_events.join(steps, ["biz_step", "disposition"], "left").select(
-            "parcel_id",
-            (day - F.pmod(F.unix_date(day), self.runner.lake.settings.silence_days)).alias(_SPAN),
-            F.col("record_time").alias("first_heard"),
-            F.struct("record_time", "event_id").alias("last_heard"),
-            F.coalesce("is_terminal", F.lit(False)).alias("finishes"),
+        scans = scan_events.join(steps, ["biz_step", "disposition"], "left").withColumns(
+            {
+                _SPAN: day - F.pmod(F.unix_date(day), self._tolerated.days),
+                "first_heard": F.col("record_time"),
+                "silent_since": F.col("record_time"),
+                "finishes": F.coalesce("is_terminal", F.lit(False)),
+                "is_silence": F.lit(False),
+            }
         )
         return _combined(scans)
+
+    def _advance_clock(self, heard: DataFrame, batch_id: int) -> tuple[Column, Column]:
+        """Return the newest acceptance time before and after a batch. Both are stored, for a replay to find."""
+        state = self.runner.lake.state
+        before = state.read_json(_CLOCKS, {}).get(str(batch_id - 1))
+        newest = F.greatest(F.unix_micros(F.max("silent_since")), F.lit(before))
+        after = heard.agg(newest).first()[0]
+        state.write_json(_CLOCKS, {batch_id - 1: before, batch_id: after})
+        return F.timestamp_micros(F.lit(before).cast("bigint")), F.timestamp_micros(F.lit(after).cast("bigint"))
+
+    def _judged(self, spans: DataFrame, clock: Column) -> DataFrame:
+        """Decide for each span of some parcels' whole histories whether a silence follows it."""
+        # One row per span, so the calendar bounds each parcel's window.
+        by_span = Window.partitionBy("parcel_id").orderBy(_SPAN)
+        is_too_long = F.coalesce("resumed_at", clock) > later_by("silent_since", self._tolerated)
+        return (
+            spans.withColumnRenamed("is_silence", "was_silence")
+            .withColumn("resumed_at", F.lead("first_heard").over(by_span))
+            .withColumn("has_finished", F.bool_or("finishes").over(by_span))
+            .withColumn("is_silence", ~F.col("has_finished") & is_too_long)
+        )
