@@ -34,6 +34,7 @@ def star(spark, tmp_path_factory):
         {"WAYBILL_ENV": "prod", "WAYBILL_SALT": "made-up"},
         {"WAYBILL_ENV": "prod", "WAYBILL_MASKING_TAG": "tag"},
         {"WAYBILL_ENV": "prod", "WAYBILL_MASKING_TAG": "tag", "WAYBILL_SALT": PUBLIC_SALT},
+        {"WAYBILL_ENV": "../elsewhere", "WAYBILL_MASKING_TAG": "tag", "WAYBILL_SALT": "made-up"},
         {"WAYBILL_SALT": ""},
     ],
 )
@@ -49,6 +50,11 @@ def test_environments_are_kept_apart_and_the_salt_is_never_shown(spark, tmp_path
     assert "made-up" not in repr(lake.settings)
 
 
+def test_thresholds_are_read_with_their_types():
+    variables = {"WAYBILL_LOOKBACK_DAYS": "3", "WAYBILL_HISTORY_FLOOR": "2026-06-02"}
+    assert Settings.from_environment(variables) == Settings(lookback_days=3, history_floor=at(1).date())
+
+
 def test_the_stored_tag_decides_what_analysts_see(lake, star):
     warehouse = Warehouse(lake)
     tagged = warehouse.prepared("dim_parcel", star.dim_parcel).withMetadata("weight_kg", {"masking_tag": "other"})

@@ -101,7 +101,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("limits", [{}, {"MAX_FILTER_WORDS": 2}, {"MAX_FILTER_KEYS": 2}], ids=str)
+@pytest.mark.parametrize("limits", [{}, {"WORDS_PER_BLOCK": 1, "MAX_FILTER_BLOCKS": 2}, {"MAX_FILTER_KEYS": 2}])
 def test_a_selective_join_is_exact_however_full_its_filter_is(skewed, monkeypatch, how, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(selective, name, limit)

@@ -11,6 +11,7 @@ from waybill.ingest import queries as ingest
 from waybill.ingest.scans import parse_scans
 from waybill.learning import queries as learning
 from waybill.models.star import Star
+from waybill.operators.selective_join import selective_join
 from waybill.quality import queries as quality
 from waybill.session import session_defaults
 from waybill.sources.inputs import InputTables
@@ -47,6 +48,16 @@ def test_filtering_parsed_records_does_not_parse_them_again(spark, sample_dir, p
     assert plan_of(parsed.where("violation IS NULL")).count("from_json") == plan_of(parsed).count("from_json")
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_large_table_is_screened_before_it_is_shuffled(spark, sample_dir, plan_of, how):
+    inputs = InputTables(spark, sample_dir)
+    plan = plan_of(selective_join(inputs.scan_events, inputs.scan_quarantine.select("event_id"), ["event_id"], how))
+    steps = plan[plan.index("(1) Scan") :]
+    assert steps.index("BroadcastHashJoin") < steps.index("hashpartitioning(event_id")
+    assert "NestedLoopJoin" not in plan
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "query",

@@ -15,7 +15,7 @@ from waybill.ingest.loader import load_feeds
 from waybill.models.warehouse import AUDIT_COLUMNS, STAR_MODELS, Warehouse
 from waybill.plans import build
 from waybill.plans.catch_up import catch_up
-from waybill.plans.scheduled_run import RUN_RECORD, run_once
+from waybill.plans.scheduled_run import RUN_RECORD, run_history, run_once
 from waybill.quality.business_checks import BUSINESS_CHECKS
 from waybill.quality.gate import evidence_folder
 from waybill.sources.lake import Lake
@@ -48,7 +48,6 @@ def test_a_clean_run_publishes_and_a_faulty_one_does_not(lake, carrier):
     outcome = run_once(clean, carrier.feeds, carrier.steps)
     assert (outcome.failure, len(outcome.verdict.failures), outcome.published_version) == (None, 81, 1)
     assert rows_of(export_files(lake, 1).read(), "parcels_delivered", "on_time_rate") == [(1, 1.0)] * 3
-    assert evidence_folder(clean).read_json(RUN_RECORD)["status"] == "published"
 
     carrier.scan("P1", "arrived", "unlisted site", at(3, 13))
     faulty = Warehouse(lake, at(3, 14))
@@ -57,6 +56,8 @@ def test_a_clean_run_publishes_and_a_faulty_one_does_not(lake, carrier):
     assert rows_of(Table(verdict.evidence / "check_journey_scan_counts").read()) == [("P1", 9, 8)]
     assert "check_journey_scan_counts" in evidence_folder(faulty).read_json(RUN_RECORD)["failure"]
     assert published_versions(lake) == [1]
+    history = rows_of(run_history(lake), "invocation_id", "status", "scans_loaded", "version")
+    assert set(history) == {(clean.invocation_id, "published", 24, 1), (faulty.invocation_id, "failed", 1, None)}
 
 
 def test_a_stale_source_fails_the_run_before_modelling(lake, carrier):

@@ -19,6 +19,7 @@ from waybill.learning.unusual_journeys import score_against_themselves
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
 from waybill.plans import lateness
+from waybill.plans.scheduled_run import run_history
 from waybill.quality.lifecycle import lifecycle_transitions
 from waybill.quality.reconciliation import reconcile_scorecard
 from waybill.quality.volume import volume_anomalies
@@ -59,6 +60,11 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
         hand_over(for_display(rows), args)
 
 
+def _runs(warehouse: Warehouse, args: Namespace) -> None:
+    """List the runs and how they ended, newest first."""
+    hand_over(run_history(warehouse.lake).orderBy("run_at", ascending=False), args)
+
+
 def _analyse(warehouse: Warehouse, args: Namespace) -> None:
     """Run one of the standing analyses."""
     hand_over(masking.masked_result(ANALYSES[args.analysis](warehouse.star()), args.audience), args)
@@ -125,6 +131,7 @@ def _value_filter(text: str) -> tuple[str, list[str]]:
 def register(commands: Commands) -> None:
     """Declare these commands and their arguments."""
     commands.add(_report)
+    commands.add(_runs, yields_table=True)
     commands.add(_describe, yields_table=True)
     commands.add(_drift, reads_source=True, yields_table=True)
 

@@ -31,7 +31,7 @@ def _slice(rows: DataFrame, sort_columns: Sequence[str]) -> tuple[DataFrame, Dat
     pieces, drawn = sizing.draw_for_pieces(rows.select(*sort_columns))
     sliced = rows.withColumn(_SLICE, F.lit(0))
     if pieces == 1:
-        return sliced, None
+        return computed_once(sliced, [_SLICE]), None
 
     position = F.struct(*sort_columns)
     in_order = F.sort_array(F.collect_set(position))

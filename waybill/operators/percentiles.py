@@ -23,14 +23,15 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, *also: Co
 
     Null values occupy no rank. ``also`` names further aggregates to compute in the same pass.
     """
-    histogram = checkpointed(rows.groupBy(*keys, value).agg(F.count(value).alias("occurrences"), *also))
-    banded = histogram.withColumn("_band", F.struct(*keys, F.floor(F.col(value) / band_width).alias("_number")))
+    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("occurrences"), *also)
+    band = F.struct(F.struct(*keys or [F.lit(0)]).alias("group"), F.floor(F.col(value) / band_width).alias("number"))
+    banded = checkpointed(histogram.withColumn("_band", band))
 
-    group = Window.partitionBy(*[f"_band.{key}" for key in keys])
+    group = Window.partitionBy("_band.group")
     bands = banded.groupBy("_band").agg(F.sum("occurrences").alias("in_band"))
     offsets = bands.select(
         "_band",
-        (F.sum("in_band").over(group.orderBy("_band._number")) - F.col("in_band")).alias("_below_band"),
+        (F.sum("in_band").over(group.orderBy("_band.number")) - F.col("in_band")).alias("_below_band"),
         F.sum("in_band").over(group).alias("occurrences_total"),
     )
     running = F.col("_below_band") + F.sum("occurrences").over(Window.partitionBy("_band").orderBy(value))

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.operators import sizing
-from waybill.operators.frames import computed_once
 
-# The filter is a table of 64-bit words. At 4 keys a word, about one row in 200 passes by mistake;
-# at 16, about one in six does.
-MAX_FILTER_WORDS = 2**21
+# The filter is made of 64-bit words, in rows of one block each, and never exceeds 512 MiB. At 4 keys
+# a word, about one row in 200 passes by mistake; at 16, which is a billion keys, about one in six.
+WORDS_PER_BLOCK = 256
+MAX_FILTER_BLOCKS = 2**18
 KEYS_PER_WORD = 4
-MAX_FILTER_KEYS = 16 * MAX_FILTER_WORDS
+MAX_FILTER_KEYS = 16 * WORDS_PER_BLOCK * MAX_FILTER_BLOCKS
 
 
 def _with_filter_bits(rows: DataFrame, on: Sequence[str], words: int) -> DataFrame:
@@ -33,17 +33,28 @@ def _with_filter_bits(rows: DataFrame, on: Sequence[str], words: int) -> DataFra
     return hashed.select(*rows.columns, *named(_word=f"shiftrightunsigned(_hash, 24) % {words}", _bits=bits))
 
 
+def _bloom_filter(picked: DataFrame, on: Sequence[str], words: int) -> DataFrame:
+    """Return each ``_block`` of the filter with the array of its ``_words``."""
+    blank = picked.sparkSession.range(words).selectExpr("id", "0L")
+    marks = _with_filter_bits(picked, on, words).select("_word", "_bits").union(blank)
+    return (
+        marks.groupBy("_word")
+        .agg(*named(_bits="bit_or(_bits)"))
+        .groupBy(*named(_block=f"_word DIV {WORDS_PER_BLOCK}"))
+        .agg(*named(_words="sort_array(collect_list(struct(_word, _bits)))._bits"))
+    )
+
+
 def _screen(table: DataFrame, picked: DataFrame, on: Sequence[str], picked_rows: int) -> tuple[DataFrame, DataFrame]:
     """Split a table into the rows that may have a partner in ``picked`` and those that cannot."""
+    # Equal values of different types would hash differently.
     if picked_rows > MAX_FILTER_KEYS or table.select(*on).dtypes != picked.select(*on).dtypes:
         return table, table.limit(0)
-    words = min(picked_rows // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    bloom = _with_filter_bits(picked, on, words).groupBy("_word").agg(*named(_set_bits="bit_or(_bits)"))
-    probed = _with_filter_bits(table, on, words).join(F.broadcast(bloom), "_word", "left")
-    may_match = F.expr("(_set_bits & _bits) <=> _bits")
-    # Otherwise Spark would move a semi or anti join ahead of the screening that is meant to spare it.
-    passed = computed_once(probed.where(may_match).select(*table.columns), on)
-    return passed, probed.where(~may_match).select(*table.columns)
+    words = WORDS_PER_BLOCK * min(picked_rows // (KEYS_PER_WORD * WORDS_PER_BLOCK) + 1, MAX_FILTER_BLOCKS)
+    probing, bloom = _with_filter_bits(table, on, words), F.broadcast(_bloom_filter(picked, on, words))
+    is_marked = F.expr(f"_block = _word DIV {WORDS_PER_BLOCK} AND (_words[_word % {WORDS_PER_BLOCK}] & _bits) = _bits")
+    passed, stopped = (probing.join(bloom, is_marked, how).select(*table.columns) for how in ("left_semi", "left_anti"))
+    return passed, stopped
 
 
 def selective_join(

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from waybill.governance.export import export_scorecard
+from waybill.ingest.contract import Landed
 from waybill.ingest.loader import Feeds, LoadReport, load_feeds
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
@@ -21,6 +22,10 @@ from waybill.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 RUN_RECORD = "run.json"
+_RUN_RECORD_SCHEMA = (
+    "invocation_id string, run_at timestamp, status string, scans_loaded bigint, scans_quarantined bigint, "
+    "version int, failure string"
+)
 
 
 @dataclass(frozen=True)
@@ -64,8 +69,8 @@ def run_once(
     """
 
     def record(status: str, **details: object) -> None:
-        entry = {"run_at": warehouse.run_at.isoformat(), "status": status, **details}
-        evidence_folder(warehouse).write_json(RUN_RECORD, entry)
+        run = {"invocation_id": warehouse.invocation_id, "run_at": warehouse.run_at.isoformat()}
+        evidence_folder(warehouse).write_json(RUN_RECORD, {**run, "status": status, **details})
 
     record("running")
     try:
@@ -75,12 +80,23 @@ def run_once(
         raise
     if outcome.failure:
         log.error("run %s published nothing; %s", warehouse.invocation_id, outcome.failure)
-        record("failed", failure=outcome.failure)
-    else:
-        record("published", version=outcome.published_version)
+    scans = outcome.loaded.landed.get("scans", Landed())
+    record(
+        "failed" if outcome.failure else "published",
+        scans_loaded=scans.loaded,
+        scans_quarantined=scans.rejected,
+        version=outcome.published_version,
+        failure=outcome.failure,
+    )
     return outcome
 
 
+def run_history(lake: Lake) -> DataFrame:
+    """Return the record of every run. One that is 'running' long after its ``run_at`` was killed."""
+    records = f"{(lake.folder / 'audit').path}/*/{RUN_RECORD}"
+    return lake.spark.read.schema(_RUN_RECORD_SCHEMA).json(records, multiLine=True)
+
+
 def _run_stages(
     warehouse: Warehouse,
     feeds: Feeds,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 
 # Makes local builds reproducible. Anyone can read it here, so it protects nothing.
@@ -12,9 +13,11 @@ PUBLIC_SALT = "salt-a"
 LOCAL_MASKING_TAG = "personal_data"
 UNPROTECTED_ENVIRONMENTS = ("dev", "test")
 
+_READERS = {"str": str, "int": int, "float": float, "date": date.fromisoformat}
+
 
 class UnsafeSettingsError(ValueError):
-    """The settings would expose tracking numbers, or keys that anyone can recompute."""
+    """The settings would expose tracking numbers, let anyone recompute keys, or lead outside the lake."""
 
 
 @dataclass(frozen=True)
@@ -49,19 +52,21 @@ class Settings:
 
     @classmethod
     def from_environment(cls, variables: Mapping[str, str] = os.environ) -> Settings:
-        """Read the ``WAYBILL_*`` variables. Only unprotected environments have fallback secrets."""
+        """Read ``WAYBILL_ENV`` and, for each other field, ``WAYBILL_<FIELD>``.
+
+        Only unprotected environments fall back on the built-in salt and tag.
+        """
         environment = variables.get("WAYBILL_ENV", cls.environment)
-        unprotected = environment in UNPROTECTED_ENVIRONMENTS
-        floor = variables.get("WAYBILL_HISTORY_FLOOR")
-        return cls(
-            environment=environment,
-            salt=variables.get("WAYBILL_SALT", PUBLIC_SALT if unprotected else ""),
-            masking_tag=variables.get("WAYBILL_MASKING_TAG", LOCAL_MASKING_TAG if unprotected else ""),
-            history_floor=date.fromisoformat(floor) if floor else cls.history_floor,
-        )
+        values = {} if environment in UNPROTECTED_ENVIRONMENTS else {"salt": "", "masking_tag": ""}
+        for setting in fields(cls):
+            if (text := variables.get(f"WAYBILL_{setting.name.upper()}")) is not None:
+                values[setting.name] = _READERS[setting.type](text)
+        return cls(**values | {"environment": environment})
 
     def require_safe(self) -> None:
         """Raise unless tables may be written and served under these settings."""
+        if not re.fullmatch(r"\w+", self.environment, re.ASCII):
+            raise UnsafeSettingsError(f"environment {self.environment!r} is no plain name for a folder of the lake")
         if not self.masking_tag:
             raise UnsafeSettingsError("no masking tag is set, so tracking numbers would stay readable")
         if not self.salt:
