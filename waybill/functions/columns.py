@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,10 @@ def named(**expressions: str) -> list[Column]:
 def non_empty(text: Column) -> Column:
     """Return the text, or null where it is empty."""
     return F.nullif(text, F.lit(""))
+
+
+def is_one_of(text: Column, words: Collection[str]) -> Column:
+    """Do what ``isin`` does, in a way that is faster inside a lambda, where Spark generates no code."""
+    if not words or any("," in word for word in words):
+        return text.isin(list(words))
+    return F.find_in_set(text, F.lit(",".join(words))) > 0

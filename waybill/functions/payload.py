@@ -11,6 +11,8 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waybill.functions.columns import is_one_of
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -66,7 +68,7 @@ def parse_whole(payload: Column | str, body_type: str) -> Column:
 def _fields(payload: Column | str, value_type: str, left_out: Collection[str]) -> Column:
     def wanted(parsed: Column) -> Column:
         fields = F.when(is_faultless(parsed), F.map_entries(parsed["bodies"][0]))
-        return F.filter(fields, lambda field: ~field["key"].isin(*left_out)) if left_out else fields
+        return F.filter(fields, lambda field: ~is_one_of(field["key"], left_out)) if left_out else fields
 
     return _once(parse_enveloped(payload, f"map<string, {value_type}>"), wanted)
 

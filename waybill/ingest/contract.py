@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.columns import is_one_of
 from waybill.functions.payload import last_values, snake_case, typed_fields
 from waybill.operators.latest import latest_per_key
 from waybill.session import checkpointed, concurrently
@@ -51,7 +52,7 @@ class Contract:
     def landed_name(self, key: Column) -> Column:
         """Return the snake_case name under which an unmapped key lands; no owned column has it."""
         reserved = [name.replace("_", "") for name in self.owned_columns]
-        imitates_owned = F.lower(F.replace(key, F.lit("_"))).isin(reserved)
+        imitates_owned = is_one_of(F.lower(F.replace(key, F.lit("_"))), reserved)
         return F.when(imitates_owned, F.concat(F.lit(FOREIGN_PREFIX), snake_case(key))).otherwise(snake_case(key))
 
     def with_unknown_fields(self, rows: DataFrame, payload: str, read: FieldReader = typed_fields) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bringing the warehouse up to date with exactly what loads changed.
 
 A routine build replaces a fixed window of days and all journeys. Catching up instead rebuilds the
-event days and parcels that pending loads touched, however old, and ends where a full build would.
+event days and parcels that pending loads touched, however old, so it leaves no scan behind.
 What was touched is read from the landing tables, so an interrupted catch-up can be run again.
 """
 

@@ -12,7 +12,7 @@ Under ``<root>/<environment>``::
     exports/     published scorecard versions
     state/       feed cursor, pending loads and stream checkpoints
 
-A lake expects one writer per table at a time.
+A lake takes one writing job at a time. Only streams that keep to ``live/`` may run beside it.
 """
 
 from __future__ import annotations

@@ -15,10 +15,13 @@ from waybill.session import is_local, session_defaults, storage_defaults
 from waybill.sources.folder import Folder
 
 _SCHEMA_DOCUMENT = "_schema.json"
+# Enough shuffle partitions for most days to get their own, so that splitting a heavy day splits no other.
+_DAY_PARTITIONS = 512
 # One machine's tables are small enough that Spark's usual file sizes would leave most cores idle.
 _LOCAL_WRITE_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
 
@@ -156,7 +159,7 @@ class Table:
         rows = rows.drop(*self.generated)
         if self.day:
             # Gives files of even size: small days share a task, and a heavy one is split over several.
-            rows = rows.hint("rebalance", self.day)
+            rows = rows.hint("rebalance", _DAY_PARTITIONS, self.day)
             defaults |= _LOCAL_WRITE_DEFAULTS if is_local(spark) else {}
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.cluster_by)

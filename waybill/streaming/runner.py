@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from waybill.session import checkpointed, session_defaults, storage_defaults
+from waybill.session import checkpointed, is_local, session_defaults, storage_defaults
 from waybill.sources.folder import Folder
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake
@@ -31,6 +31,12 @@ _STATE_DEFAULTS = {
 }
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition has a state store of its own, and one machine needs no more than it has cores."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_DEFAULTS | (one_per_core if is_local(spark) else {})
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that lie or appear in a folder, under a declared schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
@@ -94,7 +100,7 @@ class StreamRunner:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-        with session_defaults(spark, _STATE_DEFAULTS):
+        with session_defaults(spark, _state_defaults(spark)):
             return writer.start(checkpointLocation=(self.lake.state / "streams" / name).path)
 
 
