@@ -1,9 +1,10 @@
-"""Comparing Spark results with each other, and with a DuckDB statement over the same tables."""
+"""Comparing Spark results with each other, with brute force, and with a DuckDB statement over the same tables."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -59,3 +60,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[Record]:
 def files_under(path: str) -> set[str]:
     """Return the Parquet files below a folder. Every write gives its files new names."""
     return {str(file) for file in Path(path).rglob("*.parquet")}
+
+
+def all_pairs_by_brute_force(links: Sequence[tuple[object, object, int]]) -> list[Record]:
+    """Return the least cost and hops between all nodes, by the Floyd-Warshall algorithm."""
+    best = {(origin, destination): (cost, 1) for origin, destination, cost in links if origin != destination}
+    nodes = {node for pair in best for node in pair}
+    for via, origin, destination in product(nodes, repeat=3):
+        if origin != destination and (origin, via) in best and (via, destination) in best:
+            joined = tuple(map(sum, zip(best[origin, via], best[via, destination], strict=True)))
+            best[origin, destination] = min(best.get((origin, destination), joined), joined)
+    return sorted(((*pair, *route) for pair, route in best.items()), key=repr)

@@ -7,9 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from tests.comparison import connect, rows_of
+from tests.comparison import all_pairs_by_brute_force, connect, rows_of
 from tests.made_up import DESTINATION, Carrier, at, write_tables
-from tests.test_operators import all_pairs_by_brute_force
 from waybill import plain_sql
 from waybill.analytics import queries, report, semantic
 from waybill.models.star import Star

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import all_pairs_by_brute_force, rows_of
 from waybill.operators import selective_join as selective
 from waybill.operators import sizing
 from waybill.operators.frames import literal_rows
@@ -125,17 +124,6 @@ def test_missing_rows_are_found_even_where_the_counts_agree(spark):
     assert missing_rows(expected, expected, "key", ["bucket"]).isEmpty()
 
 
-def all_pairs_by_brute_force(links):
-    """Return the least cost and hops between all nodes, by the Floyd-Warshall algorithm."""
-    best = {(origin, destination): (cost, 1) for origin, destination, cost in links if origin != destination}
-    nodes = {node for pair in best for node in pair}
-    for via, origin, destination in product(nodes, repeat=3):
-        if origin != destination and (origin, via) in best and (via, destination) in best:
-            joined = tuple(map(sum, zip(best[origin, via], best[via, destination], strict=True)))
-            best[origin, destination] = min(best.get((origin, destination), joined), joined)
-    return sorted(((*pair, *route) for pair, route in best.items()), key=repr)
-
-
 def test_cheapest_routes_survive_free_cycles_ties_and_long_chains(spark):
     chain = [(node, node + 1, 1) for node in range(8)]
     links = [*chain, (0, 8, 9), (0, 2, 2), (3, 3, 1), (20, 21, 0), (21, 20, 0), (21, 0, 5)]

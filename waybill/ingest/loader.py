@@ -19,6 +19,7 @@ from waybill.functions.columns import named
 from waybill.ingest.contract import Landed
 from waybill.ingest.masters import land_master, validate_locations, validate_parcels
 from waybill.ingest.scans import land_scans
+from waybill.operators.sizing import spread_if_few
 from waybill.session import concurrently
 from waybill.sources.inputs import InputTables
 from waybill.sources.json_feeds import JsonFeeds
@@ -68,7 +69,7 @@ def land_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> L
         )
         records_read, highest_read = records.agg(*read).first()
         if records_read:
-            merges["scans"] = partial(land_scans, lake, records, load)
+            merges["scans"] = partial(land_scans, lake, spread_if_few(records, records_read), load)
     if feeds.parcels is not None:
         merges["parcels"] = partial(land_master, lake, lake.parcels, validate_parcels(feeds.parcels), load)
     if feeds.locations is not None:

@@ -12,7 +12,6 @@ from waybill.functions.columns import non_empty
 from waybill.functions.payload import is_faultless, json_string, parse_enveloped, text_fields, urn_tail
 from waybill.ingest.contract import Contract, Landed, land_or_quarantine
 from waybill.operators.frames import computed_once
-from waybill.operators.sizing import spread_if_small
 from waybill.sources.lake import Lake
 from waybill.sources.loads import Load
 
@@ -105,5 +104,5 @@ def land_scans(lake: Lake, feed: DataFrame, load: Load) -> Landed:
 
     Neither lateness nor the order of calls matters, and the cursor is left alone.
     """
-    records = parse_scans(SCAN_CONTRACT.with_extras(spread_if_small(feed), "payload"))
+    records = parse_scans(SCAN_CONTRACT.with_extras(feed, "payload"))
     return land_or_quarantine(records, ["feed_offset"], lake.scan_events, lake.scan_quarantine, load)

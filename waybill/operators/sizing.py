@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 * 2**20
 BROADCAST_ROWS = 250_000
-SPREAD_BYTES = 128 * 2**20
+# With less than this for each core, an input's own files and row groups may keep few of them busy.
+SPREAD_BYTES_PER_CORE = 16 * 2**20
+SPREAD_ROWS_PER_CORE = 500_000
 
 # A hot group is cut into pieces of about this many rows, and an input into at most this many pieces.
 PIECE_ROWS = 25_000
@@ -38,9 +40,14 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work; a large one has splits enough."""
-    if estimated_bytes(rows) > SPREAD_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) <= cores * SPREAD_BYTES_PER_CORE else rows
+
+
+def spread_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Do what :func:`spread_if_small` does for counted rows, which may be a small part of large files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if row_count <= cores * SPREAD_ROWS_PER_CORE else rows
 
 
 def draw_for_pieces(rows: DataFrame) -> tuple[int, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.ingest.scans import land_scans, parse_scans
+from waybill.operators.sizing import spread_if_small
 from waybill.streaming.runner import StreamRunner
 
 
@@ -34,4 +35,4 @@ class LiveLanding:
         return landed.union(rejected.selectExpr("'quarantined'", "quarantine_key", *shown, "violation"))
 
     def _store(self, records: DataFrame, _batch_id: int) -> None:
-        land_scans(self.runner.lake, records, self.runner.lake.begin_load())
+        land_scans(self.runner.lake, spread_if_small(records), self.runner.lake.begin_load())
