@@ -1,4 +1,7 @@
-"""Incremental loading: merges, quarantine, the cursor, compaction and the other sources."""
+"""Incremental loading: merges, quarantine, the cursor, compaction and the other sources.
+
+The broken records and files here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -68,6 +68,20 @@ def test_a_stale_source_fails_the_run_before_modelling(lake, carrier):
     assert evidence_folder(warehouse).read_json(RUN_RECORD)["status"] == "failed"
 
 
+def test_a_run_that_broke_off_halfway_is_recorded_and_its_retry_publishes(lake, carrier, monkeypatch):
+    carrier.ship("P1", day=0)
+    with pytest.raises(FileNotFoundError, match="step list"):
+        run_once(Warehouse(lake, at(1, 11)), carrier.feeds, steps=None)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(build, "write_journeys", lambda _: 1 / 0)
+        run_once(Warehouse(lake, at(1, 12)), carrier.feeds, carrier.steps)
+
+    retry = Warehouse(lake, at(1, 13))
+    assert run_once(retry, carrier.feeds, steps=None).published_version == 1
+    assert_equals_a_full_build(retry)
+    assert [status for _, status in rows_of(run_history(lake), "run_at", "status")] == ["failed", "failed", "published"]
+
+
 def test_stored_models_are_audited_described_and_clustered(spark, lake, carrier):
     for parcel_id in ("P3", "P1", "P2"):
         carrier.ship(parcel_id, day=0)

@@ -8,7 +8,7 @@ changed, and :meth:`LandingTable.compact` folds them in now and then.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,9 +27,12 @@ from waybill.sources.table import Table, distinct_days
 LANDING_DATE = "landing_date"
 
 
+def _days_of(loads: Sequence[Load]) -> set[date]:
+    return {load.landed_at.date() for load in loads}
+
+
 def _written_by(loads: Sequence[Load], id_column: str) -> Column:
-    on_their_days = F.col(LANDING_DATE).isin({load.landed_at.date() for load in loads})
-    return on_their_days & F.col(id_column).isin([load.load_id for load in loads])
+    return F.col(LANDING_DATE).isin(_days_of(loads)) & F.col(id_column).isin([load.load_id for load in loads])
 
 
 @dataclass(frozen=True)
@@ -73,11 +76,11 @@ class LandingTable:
         """Take all earlier landing days out of every read. What has expired never comes back."""
         self.layer.write_json(f"{self.name}_retained_from.json", max(day, self.retained_from() or day).isoformat())
 
-    def read(self) -> DataFrame:
-        """Return the live rows and their ``landing_date``; none if nothing has landed yet."""
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """Return the live rows of all or some landing days, with their ``landing_date``; none before the first load."""
         if not self.versions.exists():
             return self._no_rows()
-        rows = self.versions.read()
+        rows = self.versions.read() if days is None else self.versions.read_days(days)
         if retained_from := self.retained_from():
             rows = rows.where(F.col(LANDING_DATE) >= retained_from)
         if not self.notes.exists():
@@ -118,7 +121,7 @@ class LandingTable:
 
     def landed_by(self, loads: Sequence[Load]) -> DataFrame:
         """Return the live rows that these loads stored."""
-        return self.read().where(_written_by(loads, "load_id"))
+        return self.read(_days_of(loads)).where(_written_by(loads, "load_id"))
 
     def superseded_by(self, loads: Sequence[Load]) -> DataFrame:
         """Return the key, load id and remembered columns of the rows that these loads replaced."""
@@ -134,7 +137,7 @@ class LandingTable:
             return 0
         notes = self.notes.read()
         days = set(distinct_days(notes, "stored_on")) & set(self.versions.days())
-        self.versions.replace_days(self.read(), days)
+        self.versions.replace_days(self.read(days), days)
         self.notes.replace_days(notes.where(_written_by(pending, "superseded_by")), distinct_days(notes, LANDING_DATE))
         return len(days)
 
