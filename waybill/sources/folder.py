@@ -75,11 +75,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Store a document in this folder. It is renamed into place, so no reader sees half of it."""
+        """Store a document in this folder."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small file in this folder. It is renamed into place, so no reader sees half of it."""
         draft = (self / f".{name}.{uuid4().hex}")._location
         stream = self._file_system.create(draft)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         rename = _hadoop_class(self.spark, "Options$Rename")
