@@ -98,7 +98,9 @@ def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame
         return let(difference(old, new), lambda change: described(new, change))
 
     own = F.struct(old["fingerprint"].alias("fingerprint"), paragraphs.alias("paragraphs"))
-    return computed_once(versions.withColumns({text: own} | {name: compared(F.col(name)) for name in others}), others)
+    results = F.struct(own.alias(text), *[compared(F.col(name)).alias(name) for name in others])
+    rest = [name for name in rows.columns if name not in (text, *others)]
+    return versions.select(*rest, F.inline(F.array(results))).select(*rows.columns)
 
 
 def _cell(place: Column, count: Column, digest: Column, check: Column) -> Column:
