@@ -58,13 +58,30 @@ def test_outcomes_after_the_split_change_no_score_and_the_saved_model_gives_the_
 
 
 def test_every_new_parcel_gets_a_prediction_however_little_there_is_to_learn(spark, carrier, tmp_path):
-    carrier.ship_daily(range(12))
+    carrier.ship_daily(range(9))
     carrier.ship("unheard of", day=80, steps=2, service_level="drone", weight_kg=None, destination_gln=None)
     star = Star.over(spark, write_tables(tmp_path, **carrier.landed()))
     for split, probability, hours in ((at(0), 0.5, 48), (TRAINING_SPLIT, 0, 26)):
         for predictor, expected in ((LatenessPredictor, probability), (TransitTimePredictor, hours)):
-            predicted = predictor(Folder.scratch(spark)).train(star, split).where("parcel_id = 'unheard of'")
+            folder = Folder.scratch(spark)
+            predicted = predictor(folder).train(star, split).where("parcel_id = 'unheard of'")
             assert rows_of(predicted) == [("unheard of", pytest.approx(expected), None)]
+            assert (folder / "model").exists() == (split == TRAINING_SPLIT)
+
+
+def test_a_rare_depot_is_learned_among_thousands_of_commoner_ones(spark, carrier, tmp_path):
+    carrier.ship("past", day=0)
+    carrier.ship("new", day=84)
+    source = Star.over(spark, write_tables(tmp_path, **carrier.landed()))
+    # 2,500 depots with three journeys each, and a slow one with only two.
+    depots = "concat(flatten(array_repeat(sequence(1, 2500), 3)), array(0, 0))"
+    journeys = source.fct_parcel_journey.withColumn("depot", F.expr(f"explode({depots})")).withColumns(
+        {"origin_location__fk": F.expr("string(depot)"), "total_transit_hours": F.expr("if(depot = 0, 500.0D, 26)")}
+    )
+    star = Star(source.landing, fct_parcel_journey=journeys)
+    predicted = TransitTimePredictor(Folder.scratch(spark)).train(star, TRAINING_SPLIT)
+    by_outcome = dict(predicted.groupBy("actual_hours").agg(F.median("predicted_hours")).collect())
+    assert by_outcome[500] > 1.01 * by_outcome[26]
 
 
 def test_scans_accepted_later_change_no_feature(spark, carrier, tmp_path):

@@ -1,7 +1,7 @@
 """Two predictions made at the start of a journey: whether it will be late, and how long it will take.
 
 Both are regularised linear models over traits such as ``service=express`` that are known at that
-moment. A trait that training never saw, or saw too rarely, simply adds nothing to a prediction.
+moment. Traits are hashed, so a network of any size needs no list of them and none is left out.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from typing import ClassVar
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -34,8 +34,6 @@ log = logging.getLogger(__name__)
 QUALITY_REPORT = "held_out_quality.json"
 _TRAINING_RECORD = "training.json"
 
-MAX_TRAITS = 2_000
-MIN_TRAINING_ROWS = 10
 # Regularisation is worth this many journeys, so it fades as the history grows.
 PRIOR_JOURNEYS = 10
 
@@ -68,7 +66,7 @@ class Predictor(ABC):
     outcome_sql: ClassVar[str]
     # SQL for the number to learn; null for a journey that teaches nothing.
     label_sql: ClassVar[str]
-    # The prediction where there is too little history to learn from.
+    # The prediction where there is no history at all to learn from.
     uninformed: ClassVar[float]
 
     @abstractmethod
@@ -91,8 +89,8 @@ class Predictor(ABC):
         journeys = checkpointed(self._described(star))
         past = journeys.where((F.greatest("moment", "delivered_ts") < split) & F.isnotnull("label"))
         learned_from = past.count()
-        if learned_from >= MIN_TRAINING_ROWS:
-            encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True)
+        if learned_from:
+            encoder = HashingTF(inputCol="traits", outputCol="features", binary=True)
             stages = [encoder, self._estimator(PRIOR_JOURNEYS / learned_from)]
             Pipeline(stages=stages).fit(past.select("traits", "label")).save((self.folder / "model").path)
         self.folder.write_json(_TRAINING_RECORD, {"split": split.isoformat(), "journeys": learned_from})
@@ -128,10 +126,10 @@ class Predictor(ABC):
         if training is None:
             raise FileNotFoundError(f"no model has been trained into {self.folder.path}")
         new = journeys.where(F.col("moment") >= since)
-        if training["journeys"] >= MIN_TRAINING_ROWS:
+        if training["journeys"]:
             new, value = PipelineModel.load((self.folder / "model").path).transform(new), self._prediction()
         else:
-            log.warning("only %d journeys to learn from; predicting %s for all", training["journeys"], self.uninformed)
+            log.warning("there was no journey to learn from; predicting %s for all", self.uninformed)
             value = F.lit(self.uninformed)
         return new.select("parcel_id", value.alias(self.predicted), self.outcome, "label")
 
@@ -175,7 +173,7 @@ class TransitTimePredictor(Predictor):
     shortest_hours, longest_hours = 0.1, 24.0 * 365
 
     def _estimator(self, regularisation: float) -> Estimator:
-        return LinearRegression(solver="normal", regParam=regularisation, standardization=False)
+        return LinearRegression(solver="l-bfgs", regParam=regularisation, standardization=False, tol=1e-3)
 
     def _prediction(self) -> Column:
         lowest, highest = F.lit(math.log(self.shortest_hours)), F.lit(math.log(self.longest_hours))
