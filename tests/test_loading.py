@@ -6,18 +6,25 @@ The broken records and files here are made up for the tests.
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 
 import pytest
 
 from tests.comparison import files_under, rows_of
-from tests.made_up import HUB, ORIGIN, at, frame
+from tests.made_up import HUB, ORIGIN, SCHEMAS, at, frame, write_tables
 from waybill.ingest import quarantine
 from waybill.ingest.contract import Landed
 from waybill.ingest.loader import Feeds, land_feeds, load_feeds
 from waybill.ingest.masters import rejected_records
 from waybill.ingest.product_events import land_product_events
+from waybill.ingest.queries import landed_row_lineage
+from waybill.quality.business_checks import quarantine_rates
 from waybill.sources.json_feeds import JsonFeeds
+from waybill.sources.lake import Lake
+from waybill.sources.loads import Load, Loads
 from waybill.sources.table import Table
+from waybill.streaming.landing import LiveLanding
+from waybill.streaming.runner import StreamRunner, file_stream
 
 
 def load_scans(lake, carrier, day):
@@ -55,34 +62,126 @@ def test_late_and_corrected_scans_land_but_broken_corrections_do_not(lake, carri
     assert rejected == [("kept", "missing_biz_step", carrier.scan_feed[3]["payload"])]
 
 
+@contextmanager
+def failing_append(monkeypatch, broken, after_writing=False):
+    """Expect a block to stop where it appends to one table, before or after the files are written."""
+    append = Table.append
+
+    def append_or_stop(table, rows):
+        if table != broken or after_writing:
+            append(table, rows)
+        if table == broken:
+            raise ConnectionError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage went away"):
+        patch.setattr(Table, "append", append_or_stop)
+        yield
+
+
 def test_a_load_that_stopped_at_any_point_converges_when_repeated(lake, carrier, monkeypatch):
     carrier.scan("P1", "arrived", HUB, at(0), event_id="a")
     load_scans(lake, carrier, day=0)
     carrier.scan("P2", "arrived", HUB, at(0), event_id="a")
     carrier.scan("P2", "departed", HUB, at(0), event_id="b")
 
-    append = Table.append
-
-    def stop_after_the_notes(table, rows):
-        if table == lake.scan_events.versions:
-            raise ConnectionError("storage went away")
-        append(table, rows)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", stop_after_the_notes)
+    with failing_append(monkeypatch, lake.scan_events.versions):
         load_scans(lake, carrier, day=1)
+    assert rows_of(lake.scan_events.read(), "event_id", "parcel_id") == [("a", "P1")]
     land_feeds(lake, Feeds(scans=carrier.feeds.scans), at(2))
     assert lake.cursor() == 1
 
+    carrier.scan("P3", "arrived", HUB, at(0), event_id="left for the next load")
     assert load_scans(lake, carrier, day=3).landed == {"scans": Landed(0, 0)}
     assert rows_of(lake.scan_events.read(), "event_id", "parcel_id") == [("a", "P2"), ("b", "P2")]
     assert lake.cursor() == 3
+    assert load_scans(lake, carrier, day=3).landed == {"scans": Landed(1, 0)}
+
+
+@pytest.mark.parametrize(("part", "after_writing"), [("versions", False), ("notes", False), ("versions", True)])
+def test_a_stopped_merge_loses_no_row_even_if_it_is_never_served_again(lake, carrier, monkeypatch, part, after_writing):
+    for parcel_id in ("P1", "P2"):
+        carrier.parcel(parcel_id, at(1))
+    load_feeds(lake, Feeds(parcels=carrier.feeds.parcels), at(0))
+    before = rows_of(lake.parcels.read())
+    with failing_append(monkeypatch, getattr(lake.parcels, part), after_writing):
+        load_feeds(lake, Feeds(parcels=carrier.feeds.parcels), at(1))
+    assert rows_of(lake.parcels.read()) == before
+    lake.compact()
+    assert rows_of(lake.parcels.read()) == before
+
+    carrier.parcel_feed.pop()
+    load_feeds(lake, Feeds(parcels=carrier.feeds.parcels), at(2))
+    assert rows_of(lake.parcels.read(), "parcel_id", "landing_date") == [("P1", at(2).date()), ("P2", at(0).date())]
+
+
+@pytest.mark.parametrize("lane", ["batch", "stream"])
+@pytest.mark.parametrize("stopped", ["scan_events", "scan_quarantine"])
+@pytest.mark.parametrize(("parcels", "broken", "fails"), [(3, 10, True), (20, 1, False)])
+def test_a_retried_load_is_judged_as_one(spark, lake, carrier, monkeypatch, lane, stopped, parcels, broken, fails):
+    carrier.ship_daily(range(parcels))
+    for number in range(broken):
+        carrier.serve(f"made-up broken record {number}")
+    feed = (lake.root / "feed").path
+    carrier.feeds.scans.coalesce(1).write.parquet(feed)
+
+    def load(hour):
+        if lane == "batch":
+            load_feeds(Lake(lake.root), Feeds(scans=carrier.feeds.scans), at(30, hour))
+        else:
+            stream = file_stream(spark, feed, SCHEMAS["scan_feed"], 1)
+            LiveLanding(StreamRunner(Lake(lake.root))).start(stream).awaitTermination()
+
+    with failing_append(monkeypatch, getattr(lake, stopped).versions):
+        load(hour=1)
+    load(hour=2)
+    judged = quarantine_rates(lake.scan_events.read(), lake.scan_quarantine.read(), max_percent=1)
+    assert rows_of(judged, "rows_landed", "rows_quarantined", "fails_build") == [(8 * parcels + broken, broken, fails)]
+
+
+def test_unchanged_master_data_is_stamped_anew_without_piling_up(lake, carrier):
+    for number in range(5):
+        carrier.parcel(f"P{number}", at(1))
+    loads = [load_feeds(lake, Feeds(parcels=carrier.feeds.parcels), at(0, hour)).load for hour in (22, 23, 24, 25)]
+    assert rows_of(lake.parcels.versions.read(), "load_id") == [(loads[-1].load_id,)] * 5
+    assert lake.parcels.notes.read().isEmpty()
+    assert lake.parcels.changed_by(Loads.of(loads[-1])).isEmpty()
+    assert lake.parcels.changed_by(lake.pending.loads()).count() == 5
+
+
+def test_load_ids_keep_rising_and_any_number_of_them_wait_as_one_range(lake):
+    ids = [lake.begin_load(at(0, hour)).load_id for hour in (5, 5, 1, 5, 6)]
+    assert ids == sorted(set(ids))
+    assert lake.pending.loads() == Loads(ids[0], ids[-1], frozenset([at(0).date()]))
+    assert Load.after("zzz", at(0)).load_id > "zzz"
+
+
+def test_every_row_is_traced_to_its_load_through_a_stop_and_a_retry(spark, carrier, tmp_path):
+    kept, corrected = carrier.ship("P1", day=0, steps=2)
+    carrier.parcel("no longer served", at(1))
+    landed = carrier.landed()
+    carrier.parcel_feed.pop()
+    carrier.scan("P1", "arrived", HUB, at(1), event_id=corrected, row_id="forged", load_id="forged")
+    added, broken = (carrier.scan("P1", "departed", HUB, at(1), **fault) for fault in ({}, {"bizStep": None}))
+    feeds = {"scan_feed": carrier.scan_feed, "parcel_feed": carrier.parcel_feed}
+    traced = landed_row_lineage(spark, write_tables(tmp_path, **landed, **feeds)).checkpoint()
+
+    moving = traced.where("table_name != 'locations'")
+    assert rows_of(moving, "row_key", "load_no", "from_this_load", "is_new") == [
+        ("P1", 3, True, False),
+        (kept, 2, False, False),
+        (corrected, 3, True, False),
+        (added, 3, True, True),
+        (broken, 3, True, True),
+        ("no longer served", 1, False, False),
+    ]
+    assert traced.where("row_id = 'forged' OR (row_id <=> previous_row_id) = from_this_load").isEmpty()
+    assert traced.select("row_id").dropna().distinct().count() == traced.count() == 9
 
 
 def test_master_records_replace_whole_rows_and_compaction_purges_the_old_ones(lake, carrier):
     carrier.parcel("P1", at(1))
     carrier.parcel("no longer served", at(1))
-    load_feeds(lake, Feeds(parcels=carrier.feeds.parcels), at(0))
+    lake.parcels.adopt(frame(lake.spark, "parcels", carrier.landed()["parcels"]))
     carrier.parcel_feed.pop()
     carrier.parcel("P1", at(1), weight_kg=None)
     carrier.parcel("P1", at(1), weight_kg=5.0, service_level="")
@@ -93,7 +192,7 @@ def test_master_records_replace_whole_rows_and_compaction_purges_the_old_ones(la
     assert rows_of(lake.parcels.read(), "parcel_id", "weight_kg") == expected
     assert lake.compact() == {"parcels": 1}
     assert rows_of(lake.parcels.versions.read(), "parcel_id", "weight_kg") == expected
-    assert rows_of(lake.parcels.superseded_by(lake.pending.loads()), "parcel_id", "weight_kg") == [("P1", 1.0)]
+    assert rows_of(lake.parcels.changed_by(lake.pending.loads()), "parcel_id", "weight_kg") == [("P1", None)]
 
 
 def test_replay_recovers_sound_payloads_once_and_leaves_the_cursor(spark, lake, carrier):

@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.made_up import HUB, at
 from waybill.ingest import feed
-from waybill.ingest.scans import SCAN_CONTRACT, parse_scans
+from waybill.ingest.scans import SCAN_CONTRACT, land_scans, parse_scans
 
 
 @pytest.fixture
@@ -104,6 +104,57 @@ def test_the_last_value_of_a_repeated_key_counts(carrier, good):
     assert rows_of(feed.schema_drift(scans).where("json_key = 'flags'"), "json_type", "records") == [("number", 1)]
 
 
+def test_a_payload_cannot_close_the_envelope_that_it_is_parsed_in(carrier, good):
+    carrier.scan_feed.clear()
+    for ending in ('],"closed":true} junk', '],"seal":true} junk', '],"seal":""}'):
+        carrier.serve(good + ending)
+    scans = carrier.feeds.scans
+    parsed = SCAN_CONTRACT.with_extras(parse_scans(scans), "payload")
+    assert rows_of(parsed, "event_id", "violation", "extras") == [(None, "missing_event_id", None)] * 3
+    assert feed.schema_drift(scans).isEmpty()
+
+
+def test_unknown_values_keep_their_own_type_and_digits_all_the_way(lake, carrier, good):
+    # Each key's JSON text as sent, its type, and its text in the list of extra fields.
+    sent = {
+        "quoted": ('"42"', "string", "42"),
+        "word": ('"true"', "string", "true"),
+        "colons": ('":1:"', "string", ":1:"),
+        "escaped": (r'"[a\"b\\]"', "string", '[a"b\\]'),
+        "flag": ("false", "boolean", "false"),
+        "nothing": ("null", "null", None),
+        "twins": ('{"k":1,"k":"2:"}', "object", '{"k":1,"k":"2:"}'),
+        "precise": ("0.12345678901234567891", "number", "0.12345678901234567891"),
+        "huge": ("1e400", "number", "1e400"),
+        "large": ("12345678.5", "number", "12345678.5"),
+        "nested": ('[-0.10,1E+2,"",{"":7}]', "array", '[-0.10,1E+2,"",{"":7}]'),
+    }
+    members = ",".join(f'"{key}":{text}' for key, (text, _, _) in sent.items())
+    carrier.scan_feed[0]["payload"] = f"{good[:-1]},{members}}}"
+    scans = carrier.feeds.scans
+    types = dict(rows_of(feed.schema_drift(scans), "json_key", "json_type"))
+    values = dict(rows_of(feed.extra_fields(scans), "field_name", "field_value"))
+    assert {key: (types[key], values[key]) for key in sent} == {key: expected[1:] for key, expected in sent.items()}
+    land_scans(lake, scans, lake.begin_load())
+    assert rows_of(lake.scan_events.read(), "extras") == [(f'{{"flags":["x",{{"y":1}}],{members}}}',)]
+
+
+def test_damaged_payloads_have_extras_exactly_when_a_strict_parser_reads_them(carrier):
+    draw, whole = random.Random(4), r'{"a": [1.5e3, -0, "x\"1\\"], "b": {"c": 12, "d": null}, "e": "7:", "f": true}'
+    for _ in range(3000):
+        start = draw.randrange(len(whole))
+        carrier.serve(whole[:start] + draw.choice(["", *'{}[]",:\\10.-e ']) + whole[start + draw.choice([0, 1, 3]) :])
+
+    def strictly(payload):
+        try:
+            return json.loads(payload)
+        except ValueError:
+            return None
+
+    found = in_feed_order(SCAN_CONTRACT.with_extras(carrier.feeds.scans, "payload"), "extras")
+    assert [extras and json.loads(extras) for (extras,) in found] == [strictly(r["payload"]) for r in carrier.scan_feed]
+
+
 def test_a_page_is_a_stable_slice_of_the_unread_feed(carrier):
     for number in range(8):
         carrier.serve(f"record {number}")

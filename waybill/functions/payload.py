@@ -1,12 +1,17 @@
 """Strict reading of JSON payloads.
 
 On its own ``from_json`` is lenient: it ignores text after the first value, returns what it read
-before a syntax error and turns numbers into strings. A data contract has to notice all three.
+before a syntax error, turns numbers into strings and respells them on the way. A data contract has to
+notice the first three and prevent the last.
+
+To keep types and digits, tokens are tagged before parsing: the string ``"a"`` becomes ``":a"`` and the
+number ``1.50`` becomes ``"1.50:"``. The first character of a value, read as text, then tells its type.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +25,15 @@ _STRICT = {
 }
 # What from_json leaves in a string column when it meets a list, an object, a boolean or a number.
 _LIKE_ANOTHER_TYPE = r'\A(?:[\[{"]|(?:true|false|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[Ee][-+]?\d+)?)\z)'
+# Closes the envelope. It is drawn anew by every process, so no payload can close the envelope itself.
+_SEAL = token_hex(16)
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[Ee][-+]?+\d++)?+"
+# A string that is cut off swallows the rest, and a number in place of a key stays bare, so both stay errors.
+_TOKEN = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|({_NUMBER})(?!\s*+:)'
+_TAGGED_TOKEN = rf'("):({_STRING_BODY}")|"([^":]++):"'
+_TYPES_BY_INITIAL = {":": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def parse_enveloped(payload: Column | str, body_type: str) -> Column:
@@ -27,13 +41,13 @@ def parse_enveloped(payload: Column | str, body_type: str) -> Column:
 
     The result holds the payload as the first of its ``bodies``, as far as it could be read.
     """
-    envelope = F.concat(F.lit('{"bodies":['), payload, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"bodies array<{body_type}>, closed boolean, fault string", _STRICT)
+    envelope = F.concat(F.lit('{"bodies":['), payload, F.lit(f'],"seal":"{_SEAL}"}}'))
+    return F.from_json(envelope, f"bodies array<{body_type}>, seal string, fault string", _STRICT)
 
 
 def is_faultless(parsed: Column) -> Column:
     """Tell whether the payload was exactly one value, without a syntax error or a type mismatch."""
-    return parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["bodies"]) == 1)
+    return (parsed["seal"] == _SEAL) & parsed["fault"].isNull() & (F.size(parsed["bodies"]) == 1)
 
 
 def json_string(text: Column, typed: Column) -> Column:
@@ -47,12 +61,38 @@ def json_string(text: Column, typed: Column) -> Column:
     return F.when(text.rlike(_LIKE_ANOTHER_TYPE), confirmed).otherwise(text)
 
 
+def tagged(payload: Column | str) -> Column:
+    """Tag the keys, strings and numbers of a JSON text. The result is valid JSON exactly if the text was."""
+    return F.regexp_replace(payload, _TOKEN, '"$2:$1"')
+
+
 def json_type(value: Column) -> Column:
-    """Name a variant's JSON type: string, number, boolean, null, array or object."""
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
-    by_kind = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNull(), "null").otherwise(F.coalesce(by_kind[kind], F.lit("number")))
+    """Name a tagged value's JSON type: string, number, boolean, null, array or object."""
+    by_initial = F.map_from_arrays(F.lit(list(_TYPES_BY_INITIAL)), F.lit(list(_TYPES_BY_INITIAL.values())))
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(by_initial[value.substr(1, 1)], F.lit("number")))
+
+
+def plain_text(value: Column) -> Column:
+    """Return a tagged string unescaped, null as null, and all else as compact JSON with numbers as they were sent."""
+    is_nested = value.startswith("[") | value.startswith("{")
+    return (
+        F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+        .when(is_nested, F.regexp_replace(value, _TAGGED_TOKEN, "$1$2$3"))
+        .otherwise(F.rtrim(value, F.lit(":")))
+    )
+
+
+def json_object(names: Column, values: Column) -> Column:
+    """Write parallel arrays of names and tagged values as one JSON object."""
+
+    def quoted(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+    def member(name: Column, value: Column) -> Column:
+        text = F.when(value.startswith(":"), quoted(F.substr(value, F.lit(2)))).otherwise(plain_text(value))
+        return F.concat(quoted(name), F.lit(":"), F.coalesce(text, F.lit("null")))
+
+    return F.concat(F.lit("{"), F.array_join(F.zip_with(names, values, member), ","), F.lit("}"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,34 +105,15 @@ def parse_whole(payload: Column | str, body_type: str) -> Column:
     return _once(parse_enveloped(payload, body_type), lambda parsed: F.when(is_faultless(parsed), parsed["bodies"][0]))
 
 
-def _fields(payload: Column | str, value_type: str, left_out: Collection[str]) -> Column:
-    def wanted(parsed: Column) -> Column:
-        fields = F.when(is_faultless(parsed), F.map_entries(parsed["bodies"][0]))
-        return F.filter(fields, lambda field: ~is_one_of(field["key"], left_out)) if left_out else fields
-
-    return _once(parse_enveloped(payload, f"map<string, {value_type}>"), wanted)
-
-
-def text_fields(payload: Column | str, left_out: Collection[str] = ()) -> Column:
+def tagged_fields(payload: Column | str, left_out: Collection[str] = ()) -> Column:
     """Return the top-level ``(key, value)`` pairs in payload order; null unless it is one whole object.
 
-    Strings are unescaped and all other values are compact JSON text. Repeated keys are kept.
-    """
-    return _fields(payload, "string", left_out)
-
-
-def typed_fields(payload: Column | str, left_out: Collection[str] = ()) -> Column:
-    """Return what :func:`text_fields` does, with variant values that remember their JSON type.
-
-    A variant cannot hold a nested object that repeats a key. In such a payload each value's type
-    is told from its text instead, and the offending object is kept as a string.
+    The values are tagged, and repeated keys are kept.
     """
-
-    def retyped(field: Column) -> Column:
-        text = field["value"]
-        return field.withField("value", F.coalesce(F.try_parse_json(text), text.cast("variant")))
-
-    return F.coalesce(_fields(payload, "variant", left_out), F.transform(text_fields(payload, left_out), retyped))
+    fields = F.map_entries(parse_whole(tagged(payload), "map<string, string>"))
+    if left_out:
+        fields = F.filter(fields, lambda field: ~is_one_of(field["key"], [f":{key}" for key in left_out]))
+    return F.transform(fields, lambda field: field.withField("key", F.substr(field["key"], F.lit(2))))
 
 
 def last_values(keys: Column, values: Column) -> Column:

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.columns import is_one_of
-from waybill.functions.payload import last_values, snake_case, typed_fields
+from waybill.functions.columns import is_one_of, named
+from waybill.functions.payload import json_object, last_values, snake_case, tagged_fields
 from waybill.operators.latest import latest_per_key
 from waybill.session import checkpointed, concurrently
 from waybill.sources.landing import LandingTable
@@ -22,8 +22,6 @@ from waybill.sources.loads import Load
 
 FOREIGN_PREFIX = "source_"
 
-FieldReader = Callable[[str, Sequence[str]], Column]
-
 
 @dataclass(frozen=True)
 class Contract:
@@ -55,22 +53,22 @@ class Contract:
         imitates_owned = is_one_of(F.lower(F.replace(key, F.lit("_"))), reserved)
         return F.when(imitates_owned, F.concat(F.lit(FOREIGN_PREFIX), snake_case(key))).otherwise(snake_case(key))
 
-    def with_unknown_fields(self, rows: DataFrame, payload: str, read: FieldReader = typed_fields) -> DataFrame:
+    def with_unknown_fields(self, rows: DataFrame, payload: Column | str) -> DataFrame:
         """Add a payload column's unmapped fields as the parallel arrays ``field_name`` and ``field_value``.
 
-        Where several keys land under one name, the last in the payload wins.
+        The values are tagged. Where several keys land under one name, the last in the payload wins.
         """
         values = last_values(F.col("_names"), F.col("_fields.value"))
         return (
-            rows.withColumn("_fields", read(payload, self.mapped_keys))
+            rows.withColumn("_fields", tagged_fields(payload, self.mapped_keys))
             .withColumn("_names", F.transform("_fields.key", self.landed_name))
             .withColumns({"field_name": F.array_distinct("_names"), "field_value": values})
             .drop("_fields", "_names")
         )
 
-    def with_extras(self, rows: DataFrame, payload: str) -> DataFrame:
+    def with_extras(self, rows: DataFrame, payload: Column | str) -> DataFrame:
         """Add the unmapped fields as one JSON object, ``extras``, so that new ones need no schema change."""
-        extras = F.to_json(F.map_from_arrays("field_name", "field_value"))
+        extras = json_object(F.col("field_name"), F.col("field_value"))
         return self.with_unknown_fields(rows, payload).withColumn("extras", extras).drop("field_name", "field_value")
 
 
@@ -82,25 +80,20 @@ class Landed:
     rejected: int = 0
 
 
-def land_or_quarantine(
-    records: DataFrame, order: Sequence[str], landing: LandingTable, quarantine: LandingTable, load: Load
-) -> Landed:
-    """Merge records without a ``violation`` into ``landing`` and the others into ``quarantine``.
+def latest_records(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Keep each key's last valid and last invalid record in ``order``, in one shuffle for both kinds.
 
-    A record's key is its ``event_id`` or, lacking one, the SHA-1 of its ``payload``. On each side,
-    a key's last record in ``order`` is the one offered to the table. The records are parsed and
-    shuffled once for both sides.
+    A record's key is its ``event_id`` or, lacking one, the SHA-1 of its ``payload``.
     """
-    keyed = records.withColumns(
-        {
-            "is_valid": F.expr("violation IS NULL"),
-            "quarantine_key": F.expr("coalesce(event_id, sha1(coalesce(payload, '')))"),
-            "payload": F.expr("if(violation IS NULL, NULL, payload)"),
-        }
-    )
-    latest = checkpointed(latest_per_key(keyed, ["quarantine_key", "is_valid"], order))
+    keys = named(quarantine_key="coalesce(event_id, sha1(coalesce(payload, '')))", is_valid="violation IS NULL")
+    return latest_per_key(records.select("*", *keys), ["quarantine_key", "is_valid"], order)
+
+
+def land_or_quarantine(latest: DataFrame, landing: LandingTable, quarantine: LandingTable, load: Load) -> Landed:
+    """Merge the valid ones of :func:`latest_records` into ``landing`` and the others into ``quarantine``."""
+    latest = checkpointed(latest)
     loaded, rejected = concurrently(
-        records.sparkSession,
+        latest.sparkSession,
         lambda: landing.merge(latest.where("is_valid"), load),
         lambda: quarantine.merge(latest.where("NOT is_valid"), load),
     )

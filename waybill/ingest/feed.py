@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
-from waybill.functions.payload import json_type, last_values, text_fields, typed_fields
+from waybill.functions.payload import json_type, last_values, plain_text, tagged_fields
 from waybill.ingest.scans import SCAN_CONTRACT
 from waybill.operators.frames import labels, union_all
 from waybill.operators.ordered import with_sequence
@@ -85,14 +85,15 @@ def acceptance_sequence(scan_events: DataFrame, scan_quarantine: DataFrame) -> D
     order = ["record_time", "event_id", "origin", "row_key"]
     landed = scan_events.selectExpr("record_time", "event_id", "'landed'", "event_id")
     quarantined = scan_quarantine.selectExpr("record_time", "event_id", "'quarantined'", "quarantine_key")
-    retained = landed.toDF(*order).union(quarantined.toDF(*order))
+    retained = checkpointed(landed.toDF(*order).union(quarantined.toDF(*order)))
     return with_sequence(retained, order).select("origin", "row_key", "sequence_no")
 
 
 def extra_fields(feed: DataFrame) -> DataFrame:
     """List each record's unmapped fields by their landed names. Nested values stay JSON text."""
-    unknown = SCAN_CONTRACT.with_unknown_fields(distinct_records(feed), "payload", read=text_fields)
-    return unknown.select("feed_offset", F.inline(F.arrays_zip("field_name", "field_value")))
+    unknown = SCAN_CONTRACT.with_unknown_fields(distinct_records(feed), "payload")
+    fields = unknown.select("feed_offset", F.inline(F.arrays_zip("field_name", "field_value")))
+    return fields.withColumn("field_value", plain_text(F.col("field_value")))
 
 
 def schema_drift(feed: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def schema_drift(feed: DataFrame) -> DataFrame:
     last_per_key = F.inline(F.arrays_zip(F.array_distinct(keys), last_values(keys, values)))
     return (
         distinct_records(feed)
-        .withColumn("fields", typed_fields("payload"))
+        .withColumn("fields", tagged_fields("payload"))
         .select("feed_offset", last_per_key.alias("json_key", "value"))
         .groupBy("json_key", json_type(F.col("value")).alias("json_type"))
         .agg(*named(records="count(*)", first_offset="min(feed_offset)", last_offset="max(feed_offset)"))

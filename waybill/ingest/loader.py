@@ -1,8 +1,8 @@
 """The incremental load: rows first, cursor last.
 
 The cursor runs on the feed's own sequence number. A cursor on event time would skip the scans that
-an offline handheld hands in days later. A load that stops before the cursor has moved is simply
-repeated, and its merges converge.
+an offline handheld hands in days later. A load that stops before the cursor has moved is repeated
+under the same id and over the same offsets, so that the checks judge it as if it had never stopped.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.ingest.contract import Landed
@@ -28,6 +27,8 @@ from waybill.sources.loads import Load
 
 log = logging.getLogger(__name__)
 
+_LAST_OFFSET = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -56,18 +57,22 @@ class LoadReport:
 
 def land_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> LoadReport:
     """Store the scan records above the cursor and the master data, without moving the cursor."""
-    load = lake.begin_load(landed_at)
+    stopped = None if feeds.scans is None else lake.open_load()
+    resumed, through = stopped or (None, _LAST_OFFSET)
+    load = lake.begin_load(landed_at, resumed)
     cursor = lake.cursor()
     records_read, highest_read = 0, cursor
     merges = {}
     if feeds.scans is not None:
         # No cursor can pass a record without an offset. It is read every time, and quarantined once.
-        records = feeds.scans.where((F.col("feed_offset") > cursor) | F.isnull("feed_offset"))
+        records = feeds.scans.where(f"feed_offset > {cursor} AND feed_offset <= {through} OR feed_offset IS NULL")
         read = named(
             records="count(DISTINCT feed_offset) + count_if(feed_offset IS NULL)",
             highest=f"coalesce(max(feed_offset), {cursor})",
         )
         records_read, highest_read = records.agg(*read).first()
+        if not resumed:
+            lake.hold_open(load, highest_read)
         if records_read:
             merges["scans"] = partial(land_scans, lake, spread_if_few(records, records_read), load)
     if feeds.parcels is not None:
@@ -81,7 +86,8 @@ def land_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> L
 def load_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> LoadReport:
     """Land the feeds, then move the cursor past every record read, quarantined ones included."""
     report = land_feeds(lake, feeds, landed_at)
-    lake.commit_cursor(report.read_through)
+    if feeds.scans is not None:
+        lake.commit_cursor(report.read_through)
     for feed, landed in report.landed.items():
         log.info("%s: %s loaded %d, rejected %d", report.load.load_id, feed, landed.loaded, landed.rejected)
     return report

@@ -9,11 +9,23 @@ from waybill.functions.clock import iso_instant
 from waybill.ingest.contract import Landed
 from waybill.operators.latest import latest_per_key
 from waybill.session import checkpointed, concurrently
-from waybill.sources.lake import PARCEL_ATTRIBUTES, Lake
+from waybill.sources.lake import Lake
 from waybill.sources.landing import LandingTable
 from waybill.sources.loads import Load
 from waybill.sources.table import Table
 
+PARCEL_ATTRIBUTES = (
+    "merchant_id",
+    "merchant_name",
+    "merchant_segment",
+    "merchant_tier",
+    "service_level",
+    "weight_kg",
+    "origin_gln",
+    "destination_gln",
+    "promised_delivery_at",
+)
+
 
 def validate_parcels(feed: DataFrame) -> DataFrame:
     """Read the promise as an instant, and mark the records that have all required values ``is_valid``."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import non_empty
-from waybill.ingest.contract import Contract, Landed, land_or_quarantine
+from waybill.ingest.contract import Contract, Landed, land_or_quarantine, latest_records
 from waybill.operators.sizing import spread_if_small
 from waybill.sources.lake import Lake
 from waybill.sources.loads import Load
@@ -52,4 +52,4 @@ def land_product_events(lake: Lake, feed: DataFrame, load: Load) -> Landed:
     """
     order = ["event_time", "user_id", "event_type", "value", "extras", "payload"]
     records = parse_product_events(spread_if_small(feed))
-    return land_or_quarantine(records, order, lake.product_events, lake.product_quarantine, load)
+    return land_or_quarantine(latest_records(records, order), lake.product_events, lake.product_quarantine, load)

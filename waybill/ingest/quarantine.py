@@ -14,7 +14,7 @@ from waybill.operators.selective_join import selective_join
 from waybill.operators.sizing import spread_if_small
 from waybill.session import checkpointed
 from waybill.sources.lake import Lake
-from waybill.sources.loads import Load
+from waybill.sources.loads import Load, Loads
 
 
 def triage(scan_quarantine: DataFrame, scan_events: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def replay(lake: Lake, scan_quarantine: DataFrame, load: Load) -> DataFrame:
     best = checkpointed(SCAN_CONTRACT.with_extras(best, "payload"))
     lake.scan_events.merge(best, load)
 
-    recovered = best.join(lake.scan_events.landed_by([load]), "event_id", "left_semi")
+    recovered = best.join(lake.scan_events.landed_by(Loads.of(load)), "event_id", "left_semi")
     outcome = (
         F.when(F.isnotnull("violation"), "still_invalid").when(F.col("has_won"), "recovered").otherwise("superseded")
     )

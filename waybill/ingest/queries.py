@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.ingest import feed, quarantine
+from waybill.ingest import feed, lineage, quarantine
 from waybill.ingest.loader import Feeds, land_feeds, load_feeds
 from waybill.ingest.masters import current_records, parcel_changes, validate_parcels
 from waybill.ingest.product_events import land_product_events
 from waybill.ingest.scans import parse_scans
 from waybill.operators.frames import literal_rows, union_all
+from waybill.session import checkpointed
 from waybill.sources.folder import Folder
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake, highest_offset
 from waybill.sources.landing import LANDING_DATE, LandingTable
-from waybill.sources.loads import Load
+from waybill.sources.loads import Load, Loads
 
 
 def _after_load(table: LandingTable, load: Load, flag: str) -> DataFrame:
     """Return a landing table with its load stamp reduced to ``flag``: did this load store the row?"""
-    return table.read().withColumn(flag, F.col("load_id") == load.load_id).drop("landed_at", "load_id", LANDING_DATE)
+    flagged = table.read().withColumn(flag, F.col("load_id") == load.load_id)
+    return flagged.drop("landed_at", "load_id", "row_id", LANDING_DATE)
 
 
 def parse_scan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def ingest_scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     lake = Lake.scratch_copy(inputs, ["scan_events", "scan_quarantine"])
     load = load_feeds(lake, Feeds(scans=inputs.scan_feed)).load
-    replaced = lake.scan_events.superseded_by([load]).selectExpr("event_id", "'updated' AS change")
+    replaced = lake.scan_events.superseded_by(Loads.of(load)).selectExpr("event_id", "'updated' AS change")
     return (
         _after_load(lake.scan_events, load, "is_fresh")
         .join(replaced, "event_id", "left")
@@ -117,6 +119,24 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+class _UnreachableTable(LandingTable):
+    def merge(self, batch: DataFrame, load: Load) -> int:
+        raise InterruptedError(f"the load stopped before {self.name} was merged")
+
+
+def landed_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row's id and load, after a load that stopped between its two scan merges and was retried."""
+    inputs = InputTables(spark, data_dir)
+    faulty = Lake.scratch_copy(inputs)
+    before = checkpointed(lineage.row_ids(faulty))
+    faulty.scan_quarantine = _UnreachableTable(**vars(faulty.scan_quarantine))
+    try:
+        load = load_feeds(faulty, Feeds.of(inputs)).load
+    except InterruptedError:
+        load = load_feeds(Lake(faulty.root), Feeds.of(inputs)).load
+    return lineage.traced(checkpointed(lineage.row_ids(Lake(faulty.root))), before, load)
+
+
 def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected and since repaired records per landing day and reason."""
     inputs = InputTables(spark, data_dir)

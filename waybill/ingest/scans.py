@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from waybill.functions.clock import iso_instant
 from waybill.functions.columns import non_empty
-from waybill.functions.payload import is_faultless, json_string, parse_enveloped, text_fields, urn_tail
-from waybill.ingest.contract import Contract, Landed, land_or_quarantine
+from waybill.functions.payload import is_faultless, json_string, parse_enveloped, parse_whole, urn_tail
+from waybill.ingest.contract import Contract, Landed, land_or_quarantine, latest_records
 from waybill.operators.frames import computed_once
 from waybill.sources.lake import Lake
 from waybill.sources.loads import Load
@@ -78,7 +78,7 @@ def with_scan_columns(feed: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     parsed, typed_record = F.col("_parsed"), f"from_json(payload, '{_RECORD_TYPE.format(leaf='variant')}')"
     # A fault may be just a field of the wrong type, which leaves the others good.
-    is_object = is_faultless(parsed) | text_fields("payload").isNotNull()
+    is_object = is_faultless(parsed) | parse_whole("payload", "map<string, string>").isNotNull()
 
     def text_at(path: str) -> Column:
         return json_string(F.expr(path.format(record="_record")), F.expr(path.format(record=typed_record)))
@@ -104,5 +104,7 @@ def land_scans(lake: Lake, feed: DataFrame, load: Load) -> Landed:
 
     Neither lateness nor the order of calls matters, and the cursor is left alone.
     """
-    records = parse_scans(SCAN_CONTRACT.with_extras(feed, "payload"))
-    return land_or_quarantine(records, ["feed_offset"], lake.scan_events, lake.scan_quarantine, load)
+    latest = latest_records(parse_scans(feed), ["feed_offset"])
+    # Only now, so that no copy and no rejected record is parsed a second time.
+    latest = SCAN_CONTRACT.with_extras(latest, F.when(F.col("is_valid"), F.col("payload")))
+    return land_or_quarantine(latest, lake.scan_events, lake.scan_quarantine, load)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.functions.payload import parse_whole
+from waybill.functions.payload import parse_whole, plain_text, tagged
 from waybill.sources import schemas
 from waybill.sources.folder import Folder
 
@@ -48,8 +48,9 @@ class JsonFeeds:
             records = self.spark.read.text(lines.path).where("trim(value) != ''").withColumn("payload", F.col("value"))
         else:
             documents = self.spark.read.text((self.folder / f"{feed}.json").path, wholetext=True)
-            page = parse_whole("value", f"struct<{page_key} array<string>>")
-            listed = F.coalesce(parse_whole("value", "array<string>"), page[page_key], F.array("value"))
+            page = parse_whole(tagged("value"), f"struct<`:{page_key}` array<string>>")
+            listed = F.coalesce(parse_whole(tagged("value"), "array<string>"), page[f":{page_key}"])
+            listed = F.coalesce(F.transform(listed, plain_text), F.array("value"))
             records = documents.withColumn("payload", F.explode(listed))
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         return records.select("payload", place.alias("place"))

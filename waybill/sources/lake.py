@@ -3,6 +3,7 @@
 Under ``<root>/<environment>``::
 
     raw/         landing tables, by landing day
+    archive/     raw days that have expired, where they are kept
     seeds/       the step list
     core/        dimensions and facts
     marts/       the scorecard and other aggregates
@@ -24,6 +25,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.frames import union_all
 from waybill.session import concurrently
 from waybill.settings import DEFAULT_SETTINGS, Settings
 from waybill.sources import schemas
@@ -34,19 +36,9 @@ from waybill.sources.loads import Load, LoadQueue
 from waybill.sources.table import Table
 
 TRACKING_TABLES = ("scan_events", "scan_quarantine", "parcels", "locations")
-PARCEL_ATTRIBUTES = (
-    "merchant_id",
-    "merchant_name",
-    "merchant_segment",
-    "merchant_tier",
-    "service_level",
-    "weight_kg",
-    "origin_gln",
-    "destination_gln",
-    "promised_delivery_at",
-)
 
 _CURSOR = "scan_feed_cursor.json"
+_NEWEST_LOAD = "newest_load.json"
 
 
 def highest_offset(scan_events: DataFrame, scan_quarantine: DataFrame) -> int:
@@ -80,8 +72,8 @@ class Lake:
         self.scan_quarantine = landing(
             "scan_quarantine", schemas.SCAN_QUARANTINE, key="quarantine_key", version="feed_offset"
         )
-        self.parcels = landing("parcels", schemas.PARCELS, key="parcel_id", remembered=PARCEL_ATTRIBUTES)
-        self.locations = landing("locations", schemas.LOCATIONS, key="gln", remembered=("location_type",))
+        self.parcels = landing("parcels", schemas.PARCELS, key="parcel_id")
+        self.locations = landing("locations", schemas.LOCATIONS, key="gln")
         self.product_events = landing("product_events", schemas.PRODUCT_EVENTS, key="event_id", version="event_time")
         self.product_quarantine = landing(
             "product_quarantine", schemas.PRODUCT_QUARANTINE, key="quarantine_key", version="event_time"
@@ -107,9 +99,14 @@ class Lake:
     def adopt(self, inputs: InputTables, names: Sequence[str] = TRACKING_TABLES) -> None:
         """Copy in landing tables that were loaded elsewhere; the feed then resumes where they end."""
         copies = [partial(getattr(self, name).adopt, getattr(inputs, name)) for name in names]
-        concurrently(self.spark, *copies)
-        if "scan_events" in names or "scan_quarantine" in names:
-            self.commit_cursor(highest_offset(inputs.scan_events, inputs.scan_quarantine))
+        load_ids = union_all(getattr(inputs, name).select("load_id") for name in names)
+
+        def resume_feed() -> None:
+            self.state.write_json(_NEWEST_LOAD, load_ids.agg(F.max("load_id")).first()[0] or "")
+            if "scan_events" in names or "scan_quarantine" in names:
+                self.commit_cursor(highest_offset(inputs.scan_events, inputs.scan_quarantine))
+
+        concurrently(self.spark, *copies, resume_feed)
 
     def compact(self) -> dict[str, int]:
         """Purge superseded rows from all landing tables, and return the days rewritten in each."""
@@ -119,15 +116,26 @@ class Lake:
 
     def cursor(self) -> int:
         """Return the offset up to which the scan feed has been landed."""
-        return self.state.read_json(_CURSOR, 0)
+        return self.state.read_json(_CURSOR, {"offset": 0})["offset"]
 
     def commit_cursor(self, offset: int) -> None:
-        """Move the cursor. Call it only after the rows up to ``offset`` are stored."""
-        self.state.write_json(_CURSOR, offset)
-
-    def begin_load(self, landed_at: datetime | None = None) -> Load:
-        """Return a new load, recorded as ``pending`` for the next build before it writes anything."""
-        load = Load.at(landed_at or datetime.now(UTC))
+        """Move the cursor and close the open load. Call it only after the rows up to ``offset`` are stored."""
+        self.state.write_json(_CURSOR, {"offset": offset})
+
+    def open_load(self) -> tuple[Load, int] | None:
+        """Return the load of the scan feed that began and has not moved the cursor, and its last offset."""
+        stored = self.state.read_json(_CURSOR, {})
+        return (Load.from_json(stored), stored["through"]) if "through" in stored else None
+
+    def hold_open(self, load: Load, through: int) -> None:
+        """Assign the offsets from the cursor up to ``through`` to a load, for a retry to find."""
+        self.state.write_json(_CURSOR, {"offset": self.cursor(), "through": through, **load.to_json()})
+
+    def begin_load(self, landed_at: datetime | None = None, resumed: Load | None = None) -> Load:
+        """Return a new or ``resumed`` load, recorded as ``pending`` for the next build before it writes anything."""
+        load = resumed or Load.after(self.state.read_json(_NEWEST_LOAD, ""), landed_at or datetime.now(UTC))
+        if not resumed:
+            self.state.write_json(_NEWEST_LOAD, load.load_id)
         self.pending.add(load)
         return load
 

@@ -1,9 +1,9 @@
 """Landing tables: raw rows merged by key and stored by landing day.
 
 Corrections reach back to almost every stored day, so rewriting the days they touch would rewrite
-the table on each load. A merge therefore only appends: the new rows, and a note for each stored row
-that they supersede. Reads leave out the noted rows, incremental builds learn from the notes what
-changed, and :meth:`LandingTable.compact` folds them in now and then.
+the table on each load. A merge therefore appends the new rows, and a note for each stored row that
+they supersede. Neither counts until both are stored. Reads leave out the noted rows, incremental
+builds learn from the notes what changed, and :meth:`LandingTable.compact` folds them in now and then.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,33 +20,29 @@ from pyspark.sql.types import StructType
 
 from waybill.functions.clock import utc_date
 from waybill.operators.selective_join import selective_join
-from waybill.operators.sizing import is_small
-from waybill.session import checkpointed
+from waybill.operators.sizing import broadcast_if_small
+from waybill.session import checkpointed, concurrently
 from waybill.sources.folder import Folder
-from waybill.sources.loads import Load
+from waybill.sources.loads import Load, Loads
 from waybill.sources.table import Table, distinct_days
 
 LANDING_DATE = "landing_date"
 
-
-def _days_of(loads: Sequence[Load]) -> set[date]:
-    return {load.landed_at.date() for load in loads}
-
-
-def _written_by(loads: Sequence[Load], id_column: str) -> Column:
-    return F.col(LANDING_DATE).isin(_days_of(loads)) & F.col(id_column).isin([load.load_id for load in loads])
+# Besides its own id, a stored row names the merge that wrote it and the load that last changed its content.
+_BOOKKEEPING = "row_id string, merge_id string, changed_by string"
 
 
 @dataclass(frozen=True)
 class LandingTable:
-    """A raw table with one live row per key.
+    """A raw table with one live row per key, each with a ``row_id`` of its own.
 
     Attributes:
         layer: Folder that holds the table and its notes.
         name: The table's name.
         schema: Its columns, as DDL.
         key: Merge key.
-        version: Column whose greater value wins a merge. Without one, the later load wins.
+        version: Column whose greater value wins a merge. A table without one holds master data,
+            which is served again and again, and the later merge wins.
         remembered: Columns of a superseded row that its note keeps for incremental builds.
         cluster_by: Sort order inside each file.
     """
@@ -60,102 +58,173 @@ class LandingTable:
     @property
     def versions(self) -> Table:
         """Every stored row, superseded or not."""
-        return Table(self.layer / self.name, LANDING_DATE, self.cluster_by)
+        return Table(self.layer / self.name, LANDING_DATE, self.cluster_by, {"row_id": self._row_id()})
 
     @property
     def notes(self) -> Table:
-        """The key and load id of each superseded row, stored by the day on which it was superseded."""
+        """What identifies each superseded row, stored by the day on which it was superseded."""
         return Table(self.layer / f"{self.name}_superseded", LANDING_DATE)
 
     def retained_from(self) -> date | None:
         """Return the first landing day that has not expired, or None if expiry has never run."""
-        stored = self.layer.read_json(f"{self.name}_retained_from.json")
-        return date.fromisoformat(stored) if stored else None
+        return self._recorded_day("retained_from")
 
     def retain_from(self, day: date) -> None:
         """Take all earlier landing days out of every read. What has expired never comes back."""
-        self.layer.write_json(f"{self.name}_retained_from.json", max(day, self.retained_from() or day).isoformat())
+        self._record(retained_from=max(day, self.retained_from() or day).isoformat())
+
+    def newest_day(self) -> date | None:
+        """Return the last day on which a row landed, even if it has expired; None if none has."""
+        return self._recorded_day("newest_day")
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """Return the live rows of all or some landing days, with their ``landing_date``; none before the first load."""
-        if not self.versions.exists():
-            return self._no_rows()
-        rows = self.versions.read() if days is None else self.versions.read_days(days)
-        if retained_from := self.retained_from():
-            rows = rows.where(F.col(LANDING_DATE) >= retained_from)
-        if not self.notes.exists():
-            return rows
-        notes = self.notes.read()
-        superseded = notes.select(self.key, "load_id")
-        if is_small(notes):
-            return rows.join(F.broadcast(superseded), superseded.columns, "left_anti").select(*rows.columns)
-        return selective_join(rows, superseded, superseded.columns, "left_anti").select(*rows.columns)
+        return self._live(days).drop("merge_id", "changed_by")
 
     def adopt(self, rows: DataFrame) -> None:
         """Start the table from rows that landed elsewhere, keeping their landing times and load ids."""
         if self.versions.exists():
             raise FileExistsError(f"{self.name} already holds data")
-        self.versions.overwrite(self._shaped(rows))
+        self.versions.overwrite(self._shaped(rows.withColumn("changed_by", F.col("load_id")), "adopted"))
+        self._record(newest_day=max(map(str, self.versions.days()), default=None))
 
     def merge(self, batch: DataFrame, load: Load) -> int:
         """Land a checkpointed batch with one row per key, and return how many of its rows won.
 
-        Notes are written before rows. A stop in between hides the old rows only until the same
-        records are loaded again, and no key is ever live twice.
+        The merge is recorded as unfinished before it writes anything, and until that record is
+        withdrawn no read or compaction sees its rows or its notes. A stop therefore changes nothing.
         """
-        winners = batch.count()
-        if winners and self.versions.exists():
-            rivals = checkpointed(self._stored_rivals(batch, winners, load))
-            outcomes = dict(rivals.groupBy("is_beaten").count().collect())
-            if outcomes.get(True):
-                stamp = {"superseded_by": F.lit(load.load_id), LANDING_DATE: F.lit(load.landed_at.date())}
-                self.notes.append(rivals.where("is_beaten").drop("is_beaten").withColumns(stamp))
-            if standing := outcomes.get(False):
-                unbeaten = rivals.where("NOT is_beaten").select(self.key)
-                batch, winners = selective_join(batch, unbeaten, [self.key], "left_anti", standing), winners - standing
-        if winners:
-            stamp = {"landed_at": F.lit(load.landed_at), "load_id": F.lit(load.load_id)}
-            write = self.versions.append if self.versions.exists() else self.versions.overwrite
-            write(self._shaped(batch.withColumns(stamp)))
-        return winners
-
-    def landed_by(self, loads: Sequence[Load]) -> DataFrame:
+        winners, winner_count, beaten = self._contest(batch, load)
+        if not winner_count:
+            return 0
+        merge_id, day = uuid4().hex, load.landed_at.date()
+        stamped = winners.withColumns({"landed_at": F.lit(load.landed_at), "load_id": F.lit(load.load_id)})
+        writes = [partial(self.versions.append, self._shaped(stamped, merge_id))]
+        if beaten is not None:
+            stamp = {"superseded_by": F.lit(load.load_id), "noted_by": F.lit(merge_id), LANDING_DATE: F.lit(day)}
+            writes.append(partial(self.notes.append, beaten.withColumns(stamp)))
+
+        unfinished, previous_day = self._unfinished(), self._recorded_day("merged_on")
+        self._record(unfinished=unfinished | {merge_id: str(day)})
+        concurrently(self.layer.spark, *writes)
+        self._record(unfinished=unfinished, merged_on=str(day), newest_day=str(max(day, self.newest_day() or day)))
+
+        if not self.version and previous_day and beaten is not None:
+            # That day holds the copy of the master that was served last time, which would otherwise pile up.
+            self._purge({previous_day}, note_days={day}, kept_notes=F.col("stored_on") != previous_day)
+        return winner_count
+
+    def landed_by(self, loads: Loads) -> DataFrame:
         """Return the live rows that these loads stored."""
-        return self.read(_days_of(loads)).where(_written_by(loads, "load_id"))
+        return self.read(loads.days).where(loads.includes("load_id"))
+
+    def changed_by(self, loads: Loads) -> DataFrame:
+        """Return the live rows that these loads added or altered, leaving out those that they only served again."""
+        return self._live(loads.days).where(loads.includes("changed_by")).drop("merge_id", "changed_by")
 
-    def superseded_by(self, loads: Sequence[Load]) -> DataFrame:
-        """Return the key, load id and remembered columns of the rows that these loads replaced."""
-        notes = self.notes.read().where(_written_by(loads, "superseded_by")) if self.notes.exists() else self._no_rows()
-        return notes.select(self.key, "load_id", *self.remembered)
+    def superseded_by(self, loads: Loads) -> DataFrame:
+        """Return the key and remembered columns of the rows that these loads replaced."""
+        if not self.notes.exists():
+            return self._no_rows().select(self.key, *self.remembered)
+        notes = self._unexpired(self._finished_notes(loads.days))
+        return notes.where(loads.includes("superseded_by")).select(self.key, *self.remembered)
 
-    def compact(self, pending: Sequence[Load] = ()) -> int:
-        """Rewrite the days that hold superseded rows without them, and return how many there were.
+    def compact(self, pending: Loads = Loads()) -> int:
+        """Rewrite the days that hold superseded rows or those of stopped merges, and return how many there were.
 
         The notes of ``pending`` loads are kept, because a build has yet to read them.
         """
-        if not self.notes.exists():
-            return 0
-        notes = self.notes.read()
-        days = set(distinct_days(notes, "stored_on")) & set(self.versions.days())
-        self.versions.replace_days(self.read(days), days)
-        self.notes.replace_days(notes.where(_written_by(pending, "superseded_by")), distinct_days(notes, LANDING_DATE))
+        days = set(map(date.fromisoformat, self._unfinished().values()))
+        if self.notes.exists():
+            days.update(distinct_days(self._finished_notes(), "stored_on"))
+        days &= {day for day in self.versions.days() if day >= (self.retained_from() or day)}
+        kept_notes = pending.includes("superseded_by") & F.lit(bool(self.remembered))
+        self._purge(days, self.notes.days(), kept_notes)
+        # Notes whose very first write was cut short could not be rewritten, and have to stay hidden.
+        if self.notes.exists() or not self.notes.days():
+            self._record(unfinished={})
         return len(days)
 
-    def _stored_rivals(self, batch: DataFrame, batch_rows: int, load: Load) -> DataFrame:
-        """Return the live rows that share a key with the batch, and whether each ``is_beaten``."""
-        is_beaten = F.col("load_id") != load.load_id
-        offered = batch.select(self.key)
+    def _contest(self, batch: DataFrame, load: Load) -> tuple[DataFrame, int, DataFrame | None]:
+        """Return the rows of a batch that win, their number, and notes on the stored rows that they beat, if any."""
+        count, this_load = batch.count(), F.lit(load.load_id)
+        if not count or not self.versions.exists():
+            return batch.withColumn("changed_by", this_load), count, None
+        rivals = checkpointed(self._stored_rivals(batch, count))
+        outcomes = dict(rivals.groupBy("outcome").count().collect())
+        if standing := outcomes.pop("stands", 0):
+            unbeaten = rivals.where("outcome = 'stands'").select(self.key)
+            batch = selective_join(batch, unbeaten, [self.key], "left_anti", standing)
+        if unchanged := outcomes.get("served again"):
+            as_before = rivals.where("outcome = 'served again'").select(self.key, "changed_by")
+            batch = selective_join(batch, as_before, [self.key], "left", unchanged)
+        winners = batch.withColumn("changed_by", F.coalesce("changed_by", this_load) if unchanged else this_load)
+        beaten = rivals.where("outcome != 'stands'").drop("outcome", "changed_by")
+        return winners, count - standing, beaten if outcomes else None
+
+    def _stored_rivals(self, batch: DataFrame, batch_rows: int) -> DataFrame:
+        """Return the live rows that share a key with the batch, and the ``outcome`` for each."""
         if self.version:
             # Inside a struct, a null version compares as the lowest.
-            offered = batch.select(self.key, F.struct(self.version).alias("offered"))
-            is_beaten &= F.col("offered") > F.struct(self.version)
-        rivals = selective_join(self.read(), offered, [self.key], picked_rows=batch_rows)
+            compared = F.struct(self.version)
+            outcome = F.when(F.col("offered") > compared, "replaced").otherwise("stands")
+        else:
+            columns = StructType.fromDDL(self.schema).names
+            compared = F.struct(*[name for name in columns if name not in (self.key, "landed_at", "load_id")])
+            outcome = F.when(F.col("offered") == compared, "served again").otherwise("replaced")
+        offered = batch.select(self.key, compared.alias("offered"))
+        rivals = selective_join(self._live(), offered, [self.key], picked_rows=batch_rows)
         stored_on = F.col(LANDING_DATE).alias("stored_on")
-        return rivals.select(self.key, "load_id", *self.remembered, stored_on, is_beaten.alias("is_beaten"))
+        return rivals.select(self.key, "merge_id", "changed_by", *self.remembered, stored_on, outcome.alias("outcome"))
 
-    def _shaped(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema)).withColumn(LANDING_DATE, utc_date("landed_at"))
+    def _purge(self, days: Collection[date], note_days: Collection[date], kept_notes: Column) -> None:
+        """Rewrite some days with their live rows alone, and only then let go of the notes that hid the others."""
+        if days:
+            self.versions.replace_days(self._live(days), days)
+        if self.notes.exists():
+            self.notes.replace_days(self._finished_notes(note_days).where(kept_notes), note_days)
+
+    def _live(self, days: Collection[date] | None = None) -> DataFrame:
+        if not self.versions.exists():
+            return self._no_rows()
+        rows = self._unexpired(self.versions.read() if days is None else self.versions.read_days(days))
+        if unfinished := self._unfinished():
+            rows = rows.where(~F.col("merge_id").isin(*unfinished))
+        if not self.notes.exists():
+            return rows
+        superseded = broadcast_if_small(self._finished_notes().select(self.key, "merge_id"))
+        return rows.join(superseded, superseded.columns, "left_anti").select(*rows.columns)
+
+    def _finished_notes(self, days: Collection[date] | None = None) -> DataFrame:
+        notes = self.notes.read() if days is None else self.notes.read_days(days)
+        return notes.where(~F.col("noted_by").isin(list(self._unfinished())))
+
+    def _unexpired(self, rows: DataFrame) -> DataFrame:
+        retained_from = self.retained_from()
+        return rows.where(F.col(LANDING_DATE) >= retained_from) if retained_from else rows
+
+    def _row_id(self) -> Column:
+        return F.md5(F.concat_ws("|", "merge_id", "load_id", self.key))
+
+    def _shaped(self, rows: DataFrame, merge_id: str) -> DataFrame:
+        identified = rows.withColumn("merge_id", F.lit(merge_id)).withColumn("row_id", self._row_id())
+        declared = identified.to(StructType.fromDDL(f"{self.schema}, {_BOOKKEEPING}"))
+        return declared.withColumn(LANDING_DATE, utc_date("landed_at"))
 
     def _no_rows(self) -> DataFrame:
-        nothing = self.layer.spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{self.schema}>>))")
-        return self._shaped(nothing.limit(0))
+        columns = f"{self.schema}, {_BOOKKEEPING}, {LANDING_DATE} date"
+        return self.layer.spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{columns}>>))").limit(0)
+
+    def _state(self) -> dict:
+        return self.layer.read_json(f"{self.name}.json", {})
+
+    def _record(self, **changes: object) -> None:
+        self.layer.write_json(f"{self.name}.json", self._state() | changes)
+
+    def _recorded_day(self, name: str) -> date | None:
+        recorded = self._state().get(name)
+        return date.fromisoformat(recorded) if recorded else None
+
+    def _unfinished(self) -> dict[str, str]:
+        """Return the landing day of each merge that began and did not finish."""
+        return self._state().get("unfinished", {})

@@ -1,49 +1,90 @@
-"""Loads, and the stored lists that say which of them still have work waiting."""
+"""Loads, and the stored record of those that a build has yet to take in."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from uuid import uuid4
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from waybill.sources.folder import Folder
 
 
 @dataclass(frozen=True)
 class Load:
-    """One attempt to land data. Its id is unique and sorts by landing time."""
+    """One delivery of data, which keeps its id and landing time however often it is attempted."""
 
     load_id: str
     landed_at: datetime
 
     @classmethod
-    def at(cls, landed_at: datetime) -> Load:
-        """Return a new load that lands at the given instant."""
+    def after(cls, newest_id: str, landed_at: datetime) -> Load:
+        """Return a load whose id sorts after ``newest_id``: its landing time or, where that would not, a count."""
         landed_at = landed_at.astimezone(UTC)
-        return cls(f"L{landed_at:%Y%m%d%H%M%S%f}-{uuid4().hex[:8]}", landed_at)
+        load_id = f"L{landed_at:%Y%m%d%H%M%S%f}"
+        if load_id <= newest_id:
+            stem, count = re.fullmatch(r"(.*?)(?:\+(\d{12}))?", newest_id, re.DOTALL).groups("0")
+            load_id = f"{stem}+{int(count) + 1:012}"
+        return cls(load_id, landed_at)
+
+    @classmethod
+    def from_json(cls, document: dict) -> Load:
+        """Read what :meth:`to_json` gave."""
+        return cls(document["load_id"], datetime.fromisoformat(document["landed_at"]))
+
+    def to_json(self) -> dict:
+        """Return the load as a JSON object."""
+        return {"load_id": self.load_id, "landed_at": self.landed_at.isoformat()}
+
+
+@dataclass(frozen=True)
+class Loads:
+    """All loads from one id through another, and the days on which they landed. It is false if there are none."""
+
+    first_id: str = ""
+    last_id: str = ""
+    days: frozenset[date] = frozenset()
+
+    def __bool__(self) -> bool:
+        return bool(self.days)
+
+    @classmethod
+    def of(cls, load: Load) -> Loads:
+        """Return a single load."""
+        return cls().including(load)
+
+    def including(self, load: Load) -> Loads:
+        """Return the range widened to take in a load."""
+        first_id = min(self.first_id or load.load_id, load.load_id)
+        return Loads(first_id, max(self.last_id, load.load_id), self.days | {load.landed_at.date()})
+
+    def includes(self, id_column: str) -> Column:
+        """Tell whether a column names one of these loads."""
+        return F.col(id_column).between(self.first_id, self.last_id) & F.lit(bool(self))
 
 
 @dataclass(frozen=True)
 class LoadQueue:
-    """Loads that a later step has yet to take in. The list is stored, so a crash cannot lose one."""
+    """Loads that a later step has yet to take in. They are stored as one range, however many there are."""
 
     folder: Folder
     document: str
 
-    def loads(self) -> list[Load]:
-        """List the waiting loads, oldest first."""
-        stored = self.folder.read_json(self.document, {})
-        return [Load(load_id, datetime.fromisoformat(landed_at)) for load_id, landed_at in stored.items()]
+    def loads(self) -> Loads:
+        """Return the waiting loads."""
+        stored = self.folder.read_json(self.document)
+        if not stored:
+            return Loads()
+        return Loads(stored["first_id"], stored["last_id"], frozenset(map(date.fromisoformat, stored["days"])))
 
     def add(self, load: Load) -> None:
-        """Put a load on the list."""
-        self._store([*self.loads(), load])
-
-    def settle(self, done: Sequence[Load]) -> None:
-        """Take loads off the list."""
-        if done:
-            self._store([load for load in self.loads() if load not in done])
+        """Make a load wait."""
+        waiting = self.loads().including(load)
+        self.folder.write_json(self.document, vars(waiting) | {"days": sorted(map(str, waiting.days))})
 
-    def _store(self, loads: Sequence[Load]) -> None:
-        self.folder.write_json(self.document, {load.load_id: load.landed_at.isoformat() for load in loads})
+    def settle(self, done: Loads) -> None:
+        """Empty the queue, unless more loads have joined since ``done`` was read. Taking one in twice does no harm."""
+        if done and done == self.loads():
+            self.folder.write_json(self.document, None)
