@@ -8,10 +8,12 @@ from collections import defaultdict
 import pytest
 
 from tests.comparison import all_pairs_by_brute_force, connect, rows_of
-from tests.made_up import DESTINATION, Carrier, at, write_tables
+from tests.made_up import DESTINATION, Carrier, at, stamped, write_tables
 from waybill import plain_sql
 from waybill.analytics import queries, report, semantic
 from waybill.models.star import Star
+from waybill.models.warehouse import Warehouse
+from waybill.operators.frames import literal_rows
 
 
 @pytest.fixture(scope="module")
@@ -49,12 +51,40 @@ def test_unknown_names_are_rejected(star, request_):
         semantic.explore(star.fct_parcel_journey, *request_)
 
 
-def test_the_report_is_ordered_and_formatted(star):
-    tables = report.report_as_arrow(star)
-    assert tables["On time by service level"]["service_level"].to_pylist() == ["express", "standard"]
-    assert tables["On time by day"].num_rows == 0
-    shown = report.for_display(report.report_sections(star)["Network"])
-    assert rows_of(shown) == [(4, "75.0%", "100.0%", "0.0%", "3.0")]
+def test_the_report_is_ordered_and_formatted(spark, carrier, tmp_path):
+    for number in range(20):
+        carrier.ship(f"P{number}", day=0, steps=7, service_level="express" if number < 16 else "Standard")
+        carrier.scan(f"P{number}", "delivered", DESTINATION, at(1, 20 if number < 3 else 10))
+    rejected = [stamped({"quarantine_key": "q", "violation": "missing_event_id"}, at(1))]
+    lines = queries.operator_report(spark, write_tables(tmp_path, **carrier.landed(), scan_quarantine=rejected))
+    assert sorted(map(tuple, lines.collect())) == [
+        (1, "network_kpis", "all", "parcels_delivered", 20, "20"),
+        (2, "network_kpis", "all", "on_time_rate", 0.85, "85.0%"),
+        (3, "network_kpis", "all", "first_attempt_rate", 1, "100.0%"),
+        (4, "network_kpis", "all", "exception_rate", 0, "0.0%"),
+        (5, "network_kpis", "all", "median_hub_dwell_hours", 3, "3.0 h"),
+        (6, "on_time_by_service", "Standard", "on_time_rate", 1, "100.0%"),
+        (7, "on_time_by_service", "express", "on_time_rate", 13 / 16, "81.2%"),
+        (8, "daily_network_on_time", "2026-06-02", "on_time_rate", 0.85, "85.0%"),
+        (9, "express_dwell_effect", "false", "parcels_delivered", 16, "16"),
+        (10, "express_dwell_effect", "false", "on_time_rate", 13 / 16, "81.2%"),
+        (11, "quarantine_share", "all", "scans_modelled", 160, "160"),
+        (12, "quarantine_share", "all", "records_quarantined", 1, "1"),
+        (13, "quarantine_share", "all", "quarantined_share", 1 / 161, "0.621%"),
+    ]
+
+
+def test_exact_halves_round_to_even_even_where_a_double_cannot_hold_them(spark):
+    schema = "a_rate double, b_rate double, a_share double, a_hours double, b_hours double, scans_seen long, n long"
+    figures = literal_rows(spark, [(1 / 2000, 1151 / 2000, 1 / 8000, 2.45, None, 12345, 12345)], schema)
+    assert rows_of(report.for_display(figures)) == [("0.0%", "57.6%", "0.012%", "2.4 h", None, "12,345", 12345)]
+
+
+def test_a_report_on_nothing_keeps_its_figures_and_one_on_no_warehouse_says_so(spark, empty_dir, lake):
+    shown = dict(rows_of(queries.operator_report(spark, empty_dir), "metric", "display"))
+    assert (len(shown), shown["parcels_delivered"], shown["on_time_rate"]) == (8, "0", None)
+    with pytest.raises(FileNotFoundError, match="no warehouse has been built"):
+        report.report_as_arrow(Warehouse(lake))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

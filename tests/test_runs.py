@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import files_under, rows_of
 from tests.made_up import DESTINATION, HUB, at
+from waybill.cli.reading import ANALYSES
 from waybill.governance.export import export_files, published_versions
 from waybill.governance.retention import expire_raw
 from waybill.ingest.loader import load_feeds
@@ -124,7 +125,7 @@ def test_catching_up_equals_a_full_build_even_after_a_failed_attempt(lake, carri
     load_feeds(lake, carrier.feeds, at(42))
     carrier.ship("P42", day=42)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(build, "write_scorecard", lambda _: 1 / 0)
+        patch.setattr(build, "write_scorecard", lambda *_: 1 / 0)
         load_and_build(lake, carrier, day=43, how=catch_up)
 
     warehouse = Warehouse(lake)
@@ -133,7 +134,7 @@ def test_catching_up_equals_a_full_build_even_after_a_failed_attempt(lake, carri
     rewritten = warehouse.table("fct_parcel_journey").read().where(f"invocation_id = '{warehouse.invocation_id}'")
     assert rows_of(rewritten, "parcel_id") == [("P0",), ("P14",), ("P42",)]
     assert day_files(warehouse, 28) == untouched
-    assert lake.pending.loads() == []
+    assert not lake.pending.loads()
 
 
 def test_catching_up_revisits_all_journeys_when_a_hub_becomes_a_depot(lake, carrier):
@@ -168,3 +169,35 @@ def test_published_history_outlives_its_raw_data(lake, carrier):
         build.backfill(warehouse, warehouse.source(), at(0).date(), at(2).date())
     with pytest.raises(build.BuildRefusedError, match="shorten history"):
         build.full_refresh(warehouse, warehouse.source())
+
+
+def test_catching_up_finds_the_late_scan_that_a_routine_build_left_out(lake, carrier):
+    carrier.ship_daily([0, 20])
+    load_and_build(lake, carrier, day=21)
+    carrier.scan("P0", "on van", DESTINATION, at(1, 5), accepted=at(22))
+    warehouse = load_and_build(lake, carrier, day=22)
+    assert warehouse.read("fct_parcel_scan").count() == 16
+
+    other_week = warehouse.table("service_performance_daily").day_folder(at(21).date()).path
+    untouched = files_under(other_week)
+    catch_up(warehouse, warehouse.source())
+    assert_equals_a_full_build(warehouse, STAR_MODELS)
+    assert files_under(other_week) == untouched != set()
+
+
+def test_expiry_changes_no_model_and_no_analysis_although_nothing_is_served_any_more(lake, carrier):
+    carrier.ship("P0", day=0)
+    carrier.scan("P0", "weighed", "unlisted site", at(1))
+
+    def published(warehouse):
+        analyses = ("step-volume", "capture-lag", "hub-dwell", "parcel-status", "lifecycle", "backlog")
+        tables = [*map(warehouse.read, STAR_MODELS), *(ANALYSES[name](warehouse.star()) for name in analyses)]
+        return [rows_of(table) for table in tables]
+
+    before = published(load_and_build(lake, carrier, day=1))
+    assert all(before)
+    carrier.parcel_feed.clear()
+    carrier.location_feed.clear()
+    expire_raw(lake, at(100).date())
+    for how in (build.routine_build, catch_up):
+        assert published(load_and_build(lake, carrier, day=100, how=how)) == before

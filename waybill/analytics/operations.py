@@ -13,6 +13,7 @@ from waybill.models.star import Star
 from waybill.operators.ordered import with_previous
 from waybill.operators.percentiles import percentile, ranked_histogram
 from waybill.operators.sizing import broadcast_if_small
+from waybill.session import checkpointed
 
 OFFLINE_LAG_HOURS = 6
 
@@ -63,7 +64,7 @@ def hub_visits(scans: DataFrame, dim_location: DataFrame) -> DataFrame:
         .join(hubs, "location_gln", "left_semi")
         .selectExpr("parcel_id", "location_gln AS hub_gln", "event_ts", "biz_step = 'departing' AS departs", "event_id")
     )
-    paired = with_previous(movements, ["parcel_id", "hub_gln"], ["event_ts", "departs", "event_id"])
+    paired = with_previous(checkpointed(movements), ["parcel_id", "hub_gln"], ["event_ts", "departs", "event_id"])
     return paired.where("departs AND NOT previous.departs").select(
         "hub_gln",
         utc_date("previous.event_ts").alias("arrival_date"),

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.analytics import estimates, operations, routes, semantic, service
+from waybill.analytics import estimates, operations, report, routes, semantic, service
 from waybill.models.star import Star
+from waybill.models.warehouse import Warehouse
+from waybill.plans.build import build_all
 from waybill.sources.folder import Folder
+from waybill.sources.lake import Lake
 from waybill.sources.table import Table
 
 
@@ -36,6 +39,13 @@ def quarantine_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.quarantine_summary(star.scans, star.staging_quarantine)
 
 
+def operator_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the operator's report on a freshly built warehouse, in reading order and formatted."""
+    source, warehouse = Star.over(spark, data_dir), Warehouse(Lake.scratch(spark))
+    build_all(warehouse, source)
+    return report.report_lines(spark, report.report_as_arrow(warehouse, source.landing))
+
+
 def explore_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery measures by service level for every day, week, month, quarter and year."""
     measures = [name for name in semantic.MEASURES if name != "journeys"]

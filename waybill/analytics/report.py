@@ -2,37 +2,111 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.analytics import service
-from waybill.models.star import Star
+from waybill.models.star import Landing, Star
+from waybill.models.warehouse import Warehouse
+from waybill.operators.frames import union_all
+from waybill.plans.build import is_built
+from waybill.session import concurrently
+
+
+@dataclass(frozen=True)
+class Section:
+    """One table of the report, the column that orders its rows, and the figures that its readers come for."""
+
+    title: str
+    rows: Callable[[Star], DataFrame]
+    key: str | None
+    metrics: tuple[str, ...]
+
+
+SECTIONS = {
+    "network_kpis": Section(
+        "Network",
+        lambda star: service.network_figures(star.fct_parcel_journey),
+        None,
+        ("parcels_delivered", "on_time_rate", "first_attempt_rate", "exception_rate", "median_hub_dwell_hours"),
+    ),
+    "on_time_by_service": Section(
+        "On time by service level",
+        lambda star: service.punctuality_by_service(star.fct_parcel_journey),
+        "service_level",
+        ("on_time_rate",),
+    ),
+    "daily_network_on_time": Section(
+        "On time by day",
+        lambda star: service.daily_punctuality(star.service_performance_daily),
+        "delivered_date",
+        ("on_time_rate",),
+    ),
+    "express_dwell_effect": Section(
+        "Express parcels by hub dwell",
+        lambda star: service.dwell_effect(star.fct_parcel_journey),
+        "long_dwell",
+        ("parcels_delivered", "on_time_rate"),
+    ),
+    "quarantine_share": Section(
+        "Data quality",
+        lambda star: service.quarantine_summary(star.fct_parcel_scan, star.staging_quarantine),
+        None,
+        ("scans_modelled", "records_quarantined", "quarantined_share"),
+    ),
+}
+
+
+def report_sections(warehouse: Warehouse, landing: Landing | None = None) -> dict[str, DataFrame]:
+    """Return the tables of :data:`SECTIONS` from the stored models, each in the order of its key."""
+    if not is_built(warehouse):
+        raise FileNotFoundError(f"no table to report on: no warehouse has been built in {warehouse.lake.folder.path}")
+    star = warehouse.star(landing)
+    return {name: part.rows(star).orderBy(part.key) if part.key else part.rows(star) for name, part in SECTIONS.items()}
+
+
+def report_as_arrow(warehouse: Warehouse, landing: Landing | None = None) -> dict[str, pa.Table]:
+    """Collect the report for a notebook or charting library. A table has a row per day or service level at most."""
+    sections = report_sections(warehouse, landing)
+    tables = concurrently(warehouse.lake.spark, *[rows.toArrow for rows in sections.values()])
+    return dict(zip(sections, tables, strict=True))
 
 
-def report_sections(star: Star) -> dict[str, DataFrame]:
-    """Return the report's tables by title."""
-    journeys = star.fct_parcel_journey
-    return {
-        "Network": service.network_figures(journeys),
-        "On time by service level": service.punctuality_by_service(journeys).orderBy("service_level"),
-        "On time by day": service.daily_punctuality(star.service_performance_daily).orderBy("delivered_date"),
-        "Express parcels by hub dwell": service.dwell_effect(journeys).orderBy("long_dwell"),
-        "Data quality": service.quarantine_summary(star.fct_parcel_scan, star.staging_quarantine),
-    }
+def report_lines(spark: SparkSession, tables: Mapping[str, pa.Table]) -> DataFrame:
+    """Return a numbered line for each figure of a collected report, with its ``value`` and how to ``display`` it."""
 
+    def lines(section_no: int, name: str) -> DataFrame:
+        section = SECTIONS[name]
+        figures = [
+            F.struct(F.lit(number), F.lit(metric), F.col(metric).cast("double"), _shown(metric).cast("string"))
+            for number, metric in enumerate(section.metrics)
+        ]
+        return spark.createDataFrame(tables[name]).select(
+            F.lit(section_no).alias("section_no"),
+            F.lit(name).alias("section"),
+            (F.col(section.key).cast("string") if section.key else F.lit("all")).alias("item"),
+            F.inline(F.array(*figures)).alias("metric_no", "metric", "value", "display"),
+        )
 
-def report_as_arrow(star: Star) -> dict[str, pa.Table]:
-    """Collect the report for a notebook or charting library. No table has more than a row per day."""
-    return {title: rows.toArrow() for title, rows in report_sections(star).items()}
+    line_no = F.row_number().over(Window.orderBy("section_no", "item", "metric_no")).alias("line_no")
+    every_line = union_all(lines(*numbered) for numbered in enumerate(tables))
+    return every_line.select(line_no, "section", "item", "metric", "value", "display")
 
 
 def for_display(rows: DataFrame) -> DataFrame:
-    """Show rates and shares as percentages, and hours to one decimal."""
+    """Show rates and shares as percentages, hours to one decimal, and counts of parcels and scans with commas."""
+    return rows.select(*[_shown(name).alias(name) for name in rows.columns])
 
-    def shown(name: str) -> Column:
-        if name.endswith(("_rate", "_share")):
-            return F.concat(F.format_number(F.col(name) * 100, 1), F.lit("%"))
-        return F.format_number(name, 1) if name.endswith("_hours") else F.col(name)
 
-    return rows.select(*[shown(name).alias(name) for name in rows.columns])
+def _shown(name: str) -> Column:
+    # Halves go to the even digit. A double is first cut to the decimals that it really has, which makes ties exact.
+    if name.endswith(("_rate", "_share")):
+        percent = F.bround(F.col(name).cast("decimal(20, 15)") * 100, 1 if name.endswith("_rate") else 3)
+        return F.concat(percent.cast("string"), F.lit("%"))
+    if name.endswith("_hours"):
+        return F.concat(F.bround(F.col(name).cast("decimal(20, 7)"), 1).cast("string"), F.lit(" h"))
+    return F.format_number(name, 0) if name.startswith(("parcels_", "scans_")) else F.col(name)

@@ -11,6 +11,7 @@ from waybill.operators.ordered import with_previous
 from waybill.operators.percentiles import lower_median, ranked_histogram
 from waybill.operators.shortest_paths import cheapest_routes
 from waybill.operators.sizing import broadcast_if_small
+from waybill.session import checkpointed
 
 # Fewer legs than this are more likely missed scans than a real connection.
 MIN_LEGS_PER_LINK = 3
@@ -24,7 +25,7 @@ def observed_legs(scans: DataFrame, dim_location: DataFrame) -> DataFrame:
         .selectExpr("parcel_id", "event_ts", "event_id", "location_gln", "biz_step = 'departing' AS departs")
     )
     return (
-        with_previous(movements, ["parcel_id"], ["event_ts", "event_id"])
+        with_previous(checkpointed(movements), ["parcel_id"], ["event_ts", "event_id"])
         .where("previous.departs AND NOT departs AND previous.location_gln != location_gln")
         .select(
             *named(origin="previous.location_gln", destination="location_gln"),

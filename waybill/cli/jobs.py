@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from waybill.cli.common import Commands, hand_over, instant
+from waybill.governance import archive
 from waybill.governance.erasure import RecipientDirectory
 from waybill.governance.export import export_scorecard
 from waybill.governance.retention import expire_raw
@@ -18,6 +20,7 @@ from waybill.learning.predictors import PREDICTORS
 from waybill.models.warehouse import Warehouse
 from waybill.plans import build
 from waybill.plans.catch_up import catch_up
+from waybill.plans.release import try_release
 from waybill.plans.scheduled_run import run_once, source_status
 from waybill.quality.gate import run_all_checks
 from waybill.sources.folder import Folder
@@ -122,12 +125,24 @@ def _compact(warehouse: Warehouse, _: Namespace) -> None:
     print("days rewritten:", warehouse.lake.compact())
 
 
-def _expire(warehouse: Warehouse, _: Namespace) -> None:
+def _expire(warehouse: Warehouse, args: Namespace) -> None:
     """Take raw data past retention out of all reads, and list its folders for deletion."""
-    for path in expire_raw(warehouse.lake, warehouse.run_at.date()):
+    expire = archive.archive_and_expire if args.archive else expire_raw
+    for path in expire(warehouse.lake, warehouse.run_at.date()):
         print(path)
 
 
+def _rebuild_from_archive(warehouse: Warehouse, _: Namespace) -> None:
+    """Build every model anew from archived and retained raw data together."""
+    print(archive.rebuild(warehouse, archive.WholeHistory(warehouse.lake)))
+
+
+def _try_release(warehouse: Warehouse, args: Namespace) -> None:
+    """Build a new history floor in another environment and list the rows that it would change."""
+    candidate = replace(warehouse.lake.settings, environment=args.environment, history_floor=args.history_floor)
+    hand_over(try_release(warehouse, warehouse.source().landing, candidate), args)
+
+
 def _register_recipients(warehouse: Warehouse, args: Namespace) -> None:
     """Store who receives each parcel, in the restricted part of the lake."""
     RecipientDirectory(warehouse.lake).register(warehouse.lake.spark.read.parquet(args.recipients))
@@ -162,8 +177,9 @@ def register(commands: Commands) -> None:
 
     for command in (_adopt, _load_product_events):
         commands.add(command, reads_source=True)
-    for command in (_freshness, _build_merchant_history, _replay_quarantine, _compact, _expire):
+    for command in (_freshness, _build_merchant_history, _replay_quarantine, _compact, _rebuild_from_archive):
         commands.add(command)
+    commands.add(_expire).add_argument("--archive", action="store_true", help="copy expiring days to the archive first")
     commands.add(_seed).add_argument("steps", help="CSV file of the step list")
     commands.add(_check).add_argument("--publish", action="store_true", help="export the scorecard if all checks pass")
     commands.add(_full_refresh).add_argument("--allow-shorter-history", action="store_true", help="even if raw expired")
@@ -174,6 +190,10 @@ def register(commands: Commands) -> None:
     backfill.add_argument("start", type=date.fromisoformat, help="first event day")
     backfill.add_argument("end", type=date.fromisoformat, help="the day after the last")
 
+    release = commands.add(_try_release, yields_table=True)
+    release.add_argument("environment", help="where the candidate is built; it must hold no warehouse of its own")
+    release.add_argument("--history-floor", type=date.fromisoformat, required=True, help="the candidate's first day")
+
     train = commands.add(_train)
     train.add_argument("predictor", choices=PREDICTORS)
     train.add_argument("model", help="new folder to save the model in")

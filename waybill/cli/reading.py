@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from waybill.analytics import estimates, operations, routes, semantic, service
-from waybill.analytics.report import for_display, report_sections
+from waybill.analytics.report import SECTIONS, for_display, report_sections
 from waybill.cli.common import Commands, hand_over, instant
 from waybill.governance import masking
 from waybill.governance.catalogue import column_catalogue
@@ -55,8 +55,8 @@ ANALYSES: dict[str, Callable[[Star], DataFrame]] = {
 
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Print the operator's report."""
-    for title, rows in report_sections(warehouse.star()).items():
-        print(title)
+    for name, rows in report_sections(warehouse).items():
+        print(SECTIONS[name].title)
         hand_over(for_display(rows), args)
 
 

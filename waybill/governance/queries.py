@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.clock import utc_midnight
+from waybill.governance import archive
 from waybill.governance.catalogue import column_catalogue
 from waybill.governance.export import export_scorecard, read_manifests
 from waybill.governance.masking import AUDIENCES, serve
 from waybill.governance.retention import expire_raw, first_retained_day
 from waybill.ingest.loader import Feeds, load_feeds
+from waybill.models.staging import stage_scans
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
 from waybill.operators.frames import union_all
@@ -22,6 +25,7 @@ from waybill.sources.lake import Lake
 from waybill.sources.landing import LANDING_DATE
 
 RETENTION_DAY = date(2026, 9, 8)
+ARCHIVE_DAY = date(2026, 10, 1)
 
 # The models that hold tracking numbers, each with its own key and its key of the parcel.
 _MASKED_MODELS = {
@@ -66,6 +70,35 @@ def raw_retention_expiry(spark: SparkSession, data_dir: str, as_of: date = RETEN
     )
 
 
+def raw_archive_rebuild(spark: SparkSession, data_dir: str, as_of: date = ARCHIVE_DAY) -> DataFrame:
+    """The journeys of a warehouse built after archiving and one more load, with what each owes to the archive."""
+    inputs = InputTables(spark, data_dir)
+    lake = Lake.scratch_copy(inputs)
+    lake.biz_steps.overwrite(inputs.biz_steps)
+    archive.archive_and_expire(lake, as_of)
+    load_feeds(lake, Feeds.of(inputs), utc_midnight(as_of))
+    warehouse, history = Warehouse(lake), archive.WholeHistory(lake)
+    archive.rebuild(warehouse, history)
+
+    archived = Star(history, staging_scans=stage_scans(history.scan_events.where("from_archive")))
+    return (
+        warehouse.read("fct_parcel_journey")
+        .join(archived.parcel_milestones.selectExpr("parcel_id", "scan_count AS archived"), "parcel_id", "left")
+        .join(history.parcels.select("parcel_id", "from_archive"), "parcel_id")
+        .selectExpr(
+            "parcel_id",
+            "journey__sk",
+            "promised_delivery_ts",
+            "delivered_ts",
+            "hub_dwell_hours",
+            "scan_count",
+            "is_on_time",
+            "coalesce(archived, 0) AS archived_scans",
+            "from_archive AS parcel_from_archive",
+        )
+    )
+
+
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows on storage per landing table after a load, and after compaction purges the superseded ones."""
     inputs = InputTables(spark, data_dir)

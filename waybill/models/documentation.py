@@ -103,6 +103,8 @@ COLUMN_DESCRIPTIONS = {
     "avg_transit_hours": "Mean time from collection to delivery.",
     "avg_hub_dwell_hours": "Mean hub dwell.",
     "avg_last_mile_hours": "Mean time from the first attempt's start to delivery.",
+    "delivered_week": "Monday of the week of delivery, by which the rows are stored.",
+    "refreshed_month": "Month in which the row was last made from raw data, by which the rows are stored.",
     "loaded_at": "Time of the run that stored the row.",
     "updated_by": "Team that owns the model.",
     "model_path": "Layer and name of the model.",

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from waybill.functions.clock import hours_between
 from waybill.functions.keys import surrogate_key
 
+# Stored beside the fact's own columns, because a key cannot be traced back to a step or site that is not listed.
+NATURAL_KEYS = ("biz_step", "disposition", "location_gln")
+
 
 def own_column_keys(salt: str) -> dict[str, Column]:
     """Return the keys that follow from columns which the fact itself keeps."""
@@ -15,7 +18,7 @@ def own_column_keys(salt: str) -> dict[str, Column]:
 
 
 def scan_fact(scans: DataFrame, salt: str) -> DataFrame:
-    """Key staged scans for the star.
+    """Key staged scans for the star, keeping their :data:`NATURAL_KEYS` at the end.
 
     Every value comes from the scan's own row, so any event day can be rebuilt without the others.
     """
@@ -32,4 +35,5 @@ def scan_fact(scans: DataFrame, salt: str) -> DataFrame:
         "record_ts",
         "read_point",
         hours_between("event_ts", "record_ts").alias("capture_lag_hours"),
+        *NATURAL_KEYS,
     )

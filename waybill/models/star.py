@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.clock import utc_date, utc_midnight
 from waybill.models import dimensions, journeys, staging
-from waybill.models.scan_fact import scan_fact
+from waybill.models.scan_fact import NATURAL_KEYS, scan_fact
 from waybill.models.scorecard import daily_scorecard
 from waybill.settings import DEFAULT_SETTINGS, Settings
 from waybill.sources.inputs import InputTables
@@ -107,10 +107,15 @@ class Star:
         """One row per parcel."""
         return dimensions.parcel_dimension(self.staging_parcels, self.settings.salt)
 
+    @cached_property
+    def keyed_scans(self) -> DataFrame:
+        """The scan fact as it is stored, with the names of its steps and sites beside their keys."""
+        return scan_fact(self.scans, self.settings.salt)
+
     @cached_property
     def fct_parcel_scan(self) -> DataFrame:
         """One row per modelled scan."""
-        return scan_fact(self.scans, self.settings.salt)
+        return self.keyed_scans.drop(*NATURAL_KEYS)
 
     @cached_property
     def classified_scans(self) -> DataFrame:

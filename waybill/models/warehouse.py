@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from waybill.functions.clock import utc_date
 from waybill.models.documentation import documented
 from waybill.models.journeys import classify_stored
-from waybill.models.scan_fact import own_column_keys
+from waybill.models.scan_fact import NATURAL_KEYS, own_column_keys
 from waybill.models.star import Landing, Star
 from waybill.sources.lake import Lake, LandedTables
 from waybill.sources.table import SchemaChange, Table
 
 AUDIT_COLUMNS = ("loaded_at", "updated_by", "model_path", "invocation_id")
-PROMISED_WEEK = "promised_week"
+PROMISED_WEEK, DELIVERED_WEEK, REFRESHED_MONTH = "promised_week", "delivered_week", "refreshed_month"
 
 
 @dataclass(frozen=True)
@@ -33,17 +33,18 @@ class Layout:
     generated: Callable[[str], Mapping[str, Column]] | None = None
 
 
-# Journeys are stored by promise, so the parcels that a load touches lie in few partitions.
+# Parcels and journeys are stored by promise, so those that a load touches lie in few partitions.
+# A site or merchant whose raw rows have expired stays in the month in which it was last refreshed.
 LAYOUTS = {
     "dim_date": Layout("core"),
-    "dim_location": Layout("core"),
+    "dim_location": Layout("core", REFRESHED_MONTH),
     "dim_biz_step": Layout("core"),
-    "dim_merchant": Layout("core"),
+    "dim_merchant": Layout("core", REFRESHED_MONTH),
     "merchant_history": Layout("core"),
-    "dim_parcel": Layout("core"),
+    "dim_parcel": Layout("core", PROMISED_WEEK),
     "fct_parcel_scan": Layout("core", "event_date", ("parcel_id", "biz_step__fk"), own_column_keys),
     "fct_parcel_journey": Layout("core", PROMISED_WEEK, ("delivered_date",)),
-    "service_performance_daily": Layout("marts"),
+    "service_performance_daily": Layout("marts", DELIVERED_WEEK),
 }
 DIMENSIONS = ("dim_date", "dim_location", "dim_biz_step", "dim_merchant", "dim_parcel")
 STAR_MODELS = (*DIMENSIONS, "fct_parcel_scan", "fct_parcel_journey", "service_performance_daily")
@@ -66,7 +67,8 @@ class Warehouse:
 
     def read(self, model: str) -> DataFrame:
         """Return a stored model's own columns, without those that storing it added."""
-        return self.table(model).read().drop(PROMISED_WEEK, *AUDIT_COLUMNS)
+        added = (PROMISED_WEEK, DELIVERED_WEEK, REFRESHED_MONTH, *AUDIT_COLUMNS)
+        return self.table(model).read().drop(*added, *(NATURAL_KEYS if model == "fct_parcel_scan" else ()))
 
     def stored_models(self) -> list[str]:
         """List the models that have been written."""
@@ -74,18 +76,25 @@ class Warehouse:
 
     def source(self) -> Star:
         """Return the star computed from the lake's landing tables, which is what builds store."""
-        return Star(LandedTables(self.lake), self.lake.settings)
+        return Star(LandedTables(self.lake), self.lake.settings, run_day=self._run_day())
 
     def star(self, landing: Landing | None = None, **given: DataFrame) -> Star:
         """Return the star as it is stored now, beside the lake's or the given landing tables."""
-        return _StoredStar(self, landing or LandedTables(self.lake), **given)
+        if landing is None:
+            landing, given = LandedTables(self.lake), {"run_day": self._run_day()} | given
+        return _StoredStar(self, landing, **given)
+
+    def _run_day(self) -> DataFrame:
+        """The lake has this day on record, so it needs no scan and does not expire."""
+        run_day = F.lit(self.lake.scan_events.newest_day()).cast("date")
+        return self.lake.spark.range(1, numPartitions=1).select(run_day.alias("run_day"))
 
     def prepared(self, model: str, rows: DataFrame) -> DataFrame:
         """Return rows as they are stored: with partition and audit columns, descriptions and tags."""
         layout = LAYOUTS[model]
-        if layout.day == PROMISED_WEEK:
-            rows = with_promised_week(rows)
         stamped = rows.withColumn("loaded_at", F.lit(self.run_at))
+        if layout.day in _PARTITION_DAYS:
+            stamped = stamped.withColumn(layout.day, partition_day(layout.day))
         audited = with_audit(stamped, layout.layer, model, self.lake.settings.owner, self.invocation_id)
         return documented(audited, self.lake.settings.masking_tag)
 
@@ -102,9 +111,27 @@ class Warehouse:
         self.table(model).replace_keys(self.prepared(model, rows), stale_keys, days)
 
 
+_PARTITION_DAYS: dict[str, Callable[[], Column]] = {
+    PROMISED_WEEK: lambda: F.trunc(utc_date("promised_delivery_ts"), "week"),
+    DELIVERED_WEEK: lambda: F.trunc("delivered_date", "week"),
+    REFRESHED_MONTH: lambda: F.trunc(utc_date("loaded_at"), "month"),
+}
+
+
+def partition_day(name: str) -> Column:
+    """Return one of the columns that models are partitioned by, computed from their other columns."""
+    return _PARTITION_DAYS[name]().alias(name)
+
+
+def key_column(rows: DataFrame) -> str:
+    """Return the name of a model's own surrogate key."""
+    (key,) = (name for name in rows.columns if name.endswith("__sk"))
+    return key
+
+
 def with_promised_week(journeys: DataFrame) -> DataFrame:
     """Add the column that journeys are partitioned by."""
-    return journeys.withColumn(PROMISED_WEEK, F.trunc(utc_date("promised_delivery_ts"), "week"))
+    return journeys.select("*", partition_day(PROMISED_WEEK))
 
 
 def with_audit(rows: DataFrame, layer: str, model: str, owner: str, invocation_id: str) -> DataFrame:
@@ -138,6 +165,12 @@ class _StoredStar(Star):
         super().__init__(landing, warehouse.lake.settings, **given)
         self.warehouse = warehouse
 
+    @cached_property
+    def scans(self) -> DataFrame:
+        """The stored fact's scans, which outlive their raw rows."""
+        fact = self.warehouse.table("fct_parcel_scan").read()
+        return fact.select("event_id", "parcel_id", "event_ts", "event_date", "record_ts", *NATURAL_KEYS, "read_point")
+
     @cached_property
     def classified_scans(self) -> DataFrame:
         """The stored fact's scans whose step and site are listed."""

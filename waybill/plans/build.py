@@ -16,18 +16,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import day_range, utc_midnight
+from waybill.functions.clock import day_range, utc_date, utc_midnight
 from waybill.models.journeys import journey_fact
 from waybill.models.scorecard import daily_scorecard
 from waybill.models.star import Star
-from waybill.models.warehouse import DIMENSIONS, STAGING_VIEWS, Warehouse, staging_view
+from waybill.models.warehouse import DIMENSIONS, STAGING_VIEWS, Warehouse, key_column, staging_view
 from waybill.quality.business_checks import raw_coverage
-from waybill.session import concurrently
-from waybill.sources.table import SchemaChange
+from waybill.session import checkpointed, concurrently
+from waybill.sources.lake import Lake
+from waybill.sources.loads import Loads
+from waybill.sources.table import SchemaChange, distinct_days
 
 log = logging.getLogger(__name__)
 
 _COMPLETE_BUILD = "complete_build.json"
+# Their members come from raw data that expires, while the facts that point to them do not.
+LASTING_DIMENSIONS = ("dim_location", "dim_merchant", "dim_parcel")
 
 
 class BuildRefusedError(RuntimeError):
@@ -56,10 +60,14 @@ def expose_staging(warehouse: Warehouse, source: Star) -> None:
         rows.createOrReplaceTempView(f"{source.settings.environment}_{view}")
 
 
-def write_dimensions(warehouse: Warehouse, source: Star, *alongside: Callable[[], object]) -> None:
-    """Replace all dimensions, side by side with other jobs that do not read them."""
-    writes = [lambda model=model: warehouse.write(model, getattr(source, model)) for model in DIMENSIONS]
-    concurrently(source.spark, *alongside, *writes)
+def refresh_dimension(warehouse: Warehouse, source: Star, model: str) -> None:
+    """Bring a dimension up to date. A lasting one keeps the members that the source no longer has."""
+    rows = getattr(source, model)
+    if model in LASTING_DIMENSIONS:
+        rows = checkpointed(rows)
+        warehouse.merge(model, rows, stale_keys=rows.select(key_column(rows)))
+    else:
+        warehouse.write(model, rows)
 
 
 def write_journeys(warehouse: Warehouse) -> None:
@@ -69,15 +77,23 @@ def write_journeys(warehouse: Warehouse) -> None:
     warehouse.write("fct_parcel_journey", journeys)
 
 
-def write_scorecard(warehouse: Warehouse) -> None:
-    """Replace the scorecard from the stored journeys."""
-    stored = warehouse.star()
+def write_scorecard(warehouse: Warehouse, weeks: Collection[date] | None = None) -> None:
+    """Replace the scorecard from the stored journeys: all of it, or the weeks that start on these days."""
+    stored, model = warehouse.star(), "service_performance_daily"
     scorecard = daily_scorecard(stored.fct_parcel_journey, stored.dim_location, stored.settings.salt)
-    warehouse.write("service_performance_daily", scorecard)
-
-
-def _build_around(warehouse: Warehouse, source: Star, write_fact: Callable[[], object]) -> None:
-    write_dimensions(warehouse, source, write_fact, partial(expose_staging, warehouse, source))
+    if weeks is None:
+        warehouse.write(model, scorecard)
+    elif weeks:
+        # The range lets the scan skip the journeys' row groups.
+        in_span = F.col("delivered_date").between(min(weeks), max(weeks) + timedelta(days=6))
+        warehouse.write_days(model, scorecard.where(in_span), weeks)
+
+
+def _build_around(
+    warehouse: Warehouse, source: Star, write_fact: Callable[[], object], write_dimension: Callable[[str], None]
+) -> None:
+    dimensions = [partial(write_dimension, model) for model in DIMENSIONS]
+    concurrently(source.spark, write_fact, partial(expose_staging, warehouse, source), *dimensions)
     write_journeys(warehouse)
     write_scorecard(warehouse)
 
@@ -92,7 +108,7 @@ def within_span(scans: DataFrame, days: Collection[date]) -> DataFrame:
 
 def write_fact_days(warehouse: Warehouse, source: Star, days: Collection[date]) -> SchemaChange:
     """Replace these event days of the scan fact whole. One failed day can be retried on its own."""
-    change = warehouse.write_days("fct_parcel_scan", within_span(source.fct_parcel_scan, days), days)
+    change = warehouse.write_days("fct_parcel_scan", within_span(source.keyed_scans, days), days)
     if change.added or change.removed:
         log.warning("the scan fact gained %s and lost %s", list(change.added), list(change.removed))
     return change
@@ -106,12 +122,24 @@ def lookback_window(source: Star) -> list[date]:
     return day_range(run_day - timedelta(days=source.settings.lookback_days), run_day + timedelta(days=1))
 
 
+def touched_days(lake: Lake, loads: Loads) -> list[date]:
+    """List the modelled event days that gained a scan from these loads or lost one to a correction."""
+    new, old = lake.scan_events.landed_by(loads), lake.scan_events.superseded_by(loads)
+    days = new.select("event_time").union(old.select("event_time")).select(utc_date("event_time").alias("event_date"))
+    return distinct_days(days.where(F.col("event_date") >= lake.settings.history_floor), "event_date")
+
+
 def build_all(warehouse: Warehouse, source: Star) -> None:
     """Replace every model. Until that has succeeded, the warehouse counts as not built."""
     lake = warehouse.lake
     taken_in = lake.pending.loads()
     lake.state.write_json(_COMPLETE_BUILD, None)
-    _build_around(warehouse, source, lambda: warehouse.write("fct_parcel_scan", source.fct_parcel_scan))
+    _build_around(
+        warehouse,
+        source,
+        lambda: warehouse.write("fct_parcel_scan", source.keyed_scans),
+        lambda model: warehouse.write(model, getattr(source, model)),
+    )
     lake.state.write_json(_COMPLETE_BUILD, _salt_fingerprint(warehouse))
     lake.pending.settle(taken_in)
 
@@ -138,15 +166,19 @@ def routine_build(warehouse: Warehouse, source: Star) -> None:
     """Replace the lookback days of the scan fact and all other models; build in full the first time.
 
     A scan that lands after its day has left the lookback stays out of the fact. The coverage check
-    then fails and names it, and :func:`backfill` repairs it.
+    then fails and names it, and its load stays pending; :func:`backfill` or a catch-up repairs it.
     """
     if not is_built(warehouse):
         build_all(warehouse, source)
         return
     require_extendable(warehouse)
-    taken_in = warehouse.lake.pending.loads()
-    _build_around(warehouse, source, lambda: write_fact_days(warehouse, source, lookback_window(source)))
-    warehouse.lake.pending.settle(taken_in)
+    lake = warehouse.lake
+    pending, retained_from = lake.pending.loads(), lake.scan_events.retained_from() or date.min
+    days = [day for day in lookback_window(source) if day >= retained_from]
+    write_fact = partial(write_fact_days, warehouse, source, days)
+    _build_around(warehouse, source, write_fact, partial(refresh_dimension, warehouse, source))
+    if pending and set(touched_days(lake, pending)) <= set(days):
+        lake.pending.settle(pending)
 
 
 def backfill(warehouse: Warehouse, source: Star, start: date, end: date) -> None:

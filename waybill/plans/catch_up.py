@@ -1,14 +1,14 @@
 """Bringing the warehouse up to date with exactly what loads changed.
 
 A routine build replaces a fixed window of days and all journeys. Catching up instead rebuilds the
-event days and parcels that pending loads touched, however old, so it leaves no scan behind.
-What was touched is read from the landing tables, so an interrupted catch-up can be run again.
+event days, parcels and scorecard weeks that pending loads touched, however old, so it leaves no scan
+behind. What was touched is read from storage, so an interrupted catch-up can be run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +16,23 @@ from pyspark.sql import functions as F
 from waybill.functions.clock import utc_date
 from waybill.functions.columns import named
 from waybill.functions.keys import surrogate_key
-from waybill.ingest.masters import parcel_changes
 from waybill.models.journeys import journey_fact, milestones
-from waybill.models.staging import stage_scans
+from waybill.models.staging import stage_parcels, stage_scans
 from waybill.models.star import Star
-from waybill.models.warehouse import Warehouse
+from waybill.models.warehouse import DELIVERED_WEEK, DIMENSIONS, PROMISED_WEEK, STAR_MODELS, Warehouse, partition_day
 from waybill.operators.frames import union_all
 from waybill.operators.selective_join import likely_matches, selective_join
 from waybill.plans import build
-from waybill.session import checkpointed
+from waybill.session import checkpointed, concurrently
 from waybill.sources.lake import Lake, LandedTables
-from waybill.sources.loads import Load
+from waybill.sources.loads import Loads
 from waybill.sources.table import distinct_days
 
 _RECLASSIFY = "journeys_need_rebuild.json"
+_STALE_WEEKS = "stale_scorecard_weeks.json"
 
 
-def day_moves(lake: Lake, loads: Sequence[Load]) -> DataFrame:
+def day_moves(lake: Lake, loads: Loads) -> DataFrame:
     """Return each modelled ``event_date`` that the loads touched, with the scans that moved in and out."""
     new = lake.scan_events.landed_by(loads).select("event_id", utc_date("event_time").alias("new_day"))
     old = lake.scan_events.superseded_by(loads).select("event_id", utc_date("event_time").alias("old_day"))
@@ -46,7 +46,7 @@ def day_moves(lake: Lake, loads: Sequence[Load]) -> DataFrame:
     )
 
 
-def rebuild_touched_days(warehouse: Warehouse, loads: Sequence[Load]) -> list[date]:
+def rebuild_touched_days(warehouse: Warehouse, loads: Loads) -> list[date]:
     """Rewrite the fact's days that gained a scan from these loads or lost one to a correction.
 
     A day is made from its stored rows and the changes rather than from raw, so a very late scan
@@ -54,48 +54,51 @@ def rebuild_touched_days(warehouse: Warehouse, loads: Sequence[Load]) -> list[da
     """
     landing, settings = warehouse.lake.scan_events, warehouse.lake.settings
     new = landing.landed_by(loads)
-    changed = union_all(rows.select("event_id", "event_time") for rows in (new, landing.superseded_by(loads)))
-    touched = changed.select(utc_date("event_time").alias("event_date"))
-    days = distinct_days(touched.where(F.col("event_date") >= settings.history_floor), "event_date")
-
-    rows = Star(LandedTables(warehouse.lake), settings, staging_scans=stage_scans(new)).fct_parcel_scan
-    warehouse.merge("fct_parcel_scan", rows, stale_keys=changed.select("event_id"), days=days)
+    changed = union_all(rows.select("event_id") for rows in (new, landing.superseded_by(loads)))
+    days = build.touched_days(warehouse.lake, loads)
+    rows = Star(LandedTables(warehouse.lake), settings, staging_scans=stage_scans(new)).keyed_scans
+    warehouse.merge("fct_parcel_scan", rows, stale_keys=changed, days=days)
     return days
 
 
-def touched_parcels(lake: Lake, loads: Sequence[Load]) -> DataFrame:
+def touched_parcels(lake: Lake, loads: Loads) -> DataFrame:
     """Return the parcels that a new or replaced scan names, or whose master data is new or corrected."""
-    # A row that one of these loads stored and another replaced was never modelled.
-    modelled = lake.parcels.superseded_by(loads).where(~F.col("load_id").isin([load.load_id for load in loads]))
-    sources = (
-        lake.scan_events.landed_by(loads),
-        lake.scan_events.superseded_by(loads),
-        parcel_changes(lake.parcels.landed_by(loads), modelled),
-    )
+    sources = (lake.scan_events.landed_by(loads), lake.scan_events.superseded_by(loads), lake.parcels.changed_by(loads))
     return union_all(rows.select("parcel_id") for rows in sources).distinct()
 
 
 def merge_journeys(warehouse: Warehouse, source: Star, parcels: DataFrame) -> None:
     """Recompute the journeys of checkpointed ``parcels`` from their whole history and merge them in.
 
-    A parcel that no longer has a journey loses its row.
+    A parcel that no longer has a journey loses its row. The weeks in which the journeys were or are
+    now delivered go on record first, because after the merge a retry could no longer find the former.
     """
     salt, touched = source.settings.salt, parcels.count()
     history = likely_matches(source.classified_scans, parcels, ["parcel_id"], touched)
     listed = selective_join(source.dim_parcel, parcels, ["parcel_id"], "left_semi", touched)
     journeys = checkpointed(journey_fact(listed, milestones(history), salt))
     stale_keys = parcels.select(surrogate_key(salt, "parcel_id").alias("journey__sk"))
-    warehouse.merge("fct_parcel_journey", journeys, stale_keys)
+
+    leaving = selective_join(warehouse.read("fct_parcel_journey"), stale_keys, ["journey__sk"], "left_semi", touched)
+    both_weeks = [partition_day(PROMISED_WEEK), partition_day(DELIVERED_WEEK)]
+    weeks = leaving.select(*both_weeks).union(journeys.select(*both_weeks))
+    promised, delivered = weeks.agg(*map(F.collect_set, weeks.columns)).first()
+    state = warehouse.lake.state
+    state.write_json(_STALE_WEEKS, sorted({*state.read_json(_STALE_WEEKS, []), *map(str, delivered)}))
+    warehouse.merge("fct_parcel_journey", journeys, stale_keys, days=promised)
 
 
 def _classification_changed(stored: Star, source: Star) -> bool:
-    """Tell whether a site or step was added, removed or retyped, which can change any journey."""
+    """Tell whether a site or step was added or retyped, or a step removed, which can change any journey."""
+
+    def steps(star: Star) -> DataFrame:
+        return star.dim_biz_step.select("biz_step__sk", "step_category")
 
-    def traits(star: Star) -> DataFrame:
-        sites = star.dim_location.selectExpr("location__sk AS member", "cast(is_hub AS string) AS trait")
-        return sites.union(star.dim_biz_step.select("biz_step__sk", "step_category"))
+    def sites(star: Star) -> DataFrame:
+        return star.dim_location.selectExpr("location__sk", "cast(is_hub AS string)")
 
-    return not traits(stored).union(traits(source)).groupBy("member", "trait").count().where("count = 1").isEmpty()
+    gained = sites(source).union(steps(source)).subtract(sites(stored).union(steps(stored)))
+    return not gained.union(steps(stored).subtract(steps(source))).isEmpty()
 
 
 def catch_up(warehouse: Warehouse, source: Star) -> None:
@@ -107,16 +110,19 @@ def catch_up(warehouse: Warehouse, source: Star) -> None:
     lake = warehouse.lake
     loads = lake.pending.loads()
     # Stored before the dimensions are replaced, after which a retry could no longer see the change.
-    if not all(warehouse.table(model).exists() for model in ("dim_location", "dim_biz_step")) or (
-        _classification_changed(warehouse.star(), source)
-    ):
+    if not set(STAR_MODELS) <= set(warehouse.stored_models()) or _classification_changed(warehouse.star(), source):
         lake.state.write_json(_RECLASSIFY, True)
 
-    build.write_dimensions(warehouse, source, lambda: rebuild_touched_days(warehouse, loads))
-    if lake.state.read_json(_RECLASSIFY) or not warehouse.table("fct_parcel_journey").exists():
+    changed = Star(source.landing, source.settings, staging_parcels=stage_parcels(lake.parcels.changed_by(loads)))
+    sources = dict.fromkeys(DIMENSIONS, source) | {"dim_parcel": changed}
+    dimensions = [partial(build.refresh_dimension, warehouse, star, model) for model, star in sources.items()]
+    concurrently(lake.spark, partial(rebuild_touched_days, warehouse, loads), *dimensions)
+    if lake.state.read_json(_RECLASSIFY):
         build.write_journeys(warehouse)
+        build.write_scorecard(warehouse)
         lake.state.write_json(_RECLASSIFY, False)
     else:
         merge_journeys(warehouse, warehouse.star(), checkpointed(touched_parcels(lake, loads)))
-    build.write_scorecard(warehouse)
+        build.write_scorecard(warehouse, list(map(date.fromisoformat, lake.state.read_json(_STALE_WEEKS))))
+    lake.state.write_json(_STALE_WEEKS, [])
     lake.pending.settle(loads)

@@ -15,21 +15,24 @@ from waybill.ingest.loader import Feeds, load_feeds
 from waybill.models.scorecard import with_destination_gln
 from waybill.models.staging import stage_scans
 from waybill.models.star import Star
-from waybill.models.warehouse import STAR_MODELS, Warehouse
+from waybill.models.warehouse import STAR_MODELS, Warehouse, key_column
 from waybill.operators.frames import labels, union_all
 from waybill.operators.salted_join import salted_join
 from waybill.operators.sizing import broadcast_if_small
-from waybill.plans import build, catch_up, lateness
+from waybill.plans import build, catch_up, lateness, release
 from waybill.plans.scheduled_run import run_once
 from waybill.session import checkpointed, concurrently
+from waybill.settings import Settings
 from waybill.sources.folder import Folder
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake, LandedTables
+from waybill.sources.loads import Loads
 from waybill.sources.table import Table
 
 HOURLY_RUN_AT = datetime(2026, 10, 1, tzinfo=UTC)
 BACKFILL_START, BACKFILL_END = date(2026, 7, 1), date(2026, 8, 1)
 ROTATED_SALT = "salt-b"
+CANDIDATE = Settings(environment="test", history_floor=date(2026, 7, 1))
 
 
 def hourly_run(spark: SparkSession, data_dir: str, run_at: datetime = HOURLY_RUN_AT) -> DataFrame:
@@ -78,8 +81,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def keys_of(model: str) -> DataFrame:
         rows = warehouse.read(model)
-        (key,) = (name for name in rows.columns if name.endswith("__sk"))
-        return rows.selectExpr(f"'{model}' AS model", f"{key} AS key")
+        return rows.selectExpr(f"'{model}' AS model", f"{key_column(rows)} AS key")
 
     keys = union_all([*map(keys_of, STAR_MODELS), labels(spark, "model", STAR_MODELS)])
     per_key = keys.groupBy("model", "key").agg(*named(rows="count(key)"))
@@ -94,7 +96,7 @@ def scan_fact_routine_run(spark: SparkSession, data_dir: str, days_since_last_ru
     had_landed = utc_date("landed_at") <= source.run_day.scalar() - days_since_last_run
     earlier = Star(source.landing, staging_scans=stage_scans(source.landing.scan_events.where(had_landed)))
     lake = Lake.scratch(spark)
-    Warehouse(lake).write("fct_parcel_scan", earlier.fct_parcel_scan)
+    Warehouse(lake).write("fct_parcel_scan", earlier.keyed_scans)
 
     routine = Warehouse(lake)
     build.write_fact_days(routine, source, build.lookback_window(source))
@@ -166,14 +168,14 @@ def scan_fact_moved_events(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark,
         lambda: lake.adopt(inputs, ["scan_events", "scan_quarantine"]),
-        lambda: warehouse.write("fct_parcel_scan", Star(inputs).fct_parcel_scan),
+        lambda: warehouse.write("fct_parcel_scan", Star(inputs).keyed_scans),
     )
 
     def day_sizes(name: str) -> DataFrame:
         return warehouse.read("fct_parcel_scan").groupBy("event_date").agg(F.count("*").alias(name))
 
     before = checkpointed(day_sizes("scans_before"))
-    loads = [load_feeds(lake, Feeds(scans=inputs.scan_feed)).load]
+    loads = Loads.of(load_feeds(lake, Feeds(scans=inputs.scan_feed)).load)
     catch_up.rebuild_touched_days(Warehouse(lake), loads)
     return (
         catch_up.day_moves(lake, loads)
@@ -205,7 +207,7 @@ def journey_changed_key_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: lake.adopt(inputs, ["scan_events", "scan_quarantine", "parcels"]),
         lambda: Warehouse(lake).write("fct_parcel_journey", before.fct_parcel_journey),
     )
-    loads = [load_feeds(lake, Feeds(scans=inputs.scan_feed, parcels=inputs.parcel_feed)).load]
+    loads = Loads.of(load_feeds(lake, Feeds(scans=inputs.scan_feed, parcels=inputs.parcel_feed)).load)
 
     merge = Warehouse(lake)
     after = Star(LandedTables(lake), dim_location=before.dim_location, dim_biz_step=before.dim_biz_step)
@@ -246,3 +248,10 @@ def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(lake)
     catch_up.catch_up(warehouse, warehouse.source())
     return warehouse.read("service_performance_daily")
+
+
+def release_impact(spark: SparkSession, data_dir: str, candidate: Settings = CANDIDATE) -> DataFrame:
+    """Every row of a freshly built warehouse that a release with other settings would add, remove or change."""
+    inputs, production = InputTables(spark, data_dir), Warehouse(Lake.scratch(spark))
+    build.build_all(production, Star(inputs))
+    return release.try_release(production, inputs, candidate)
