@@ -12,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows, connect, files_under, rows_of
 from tests.made_up import HUB, SCHEMAS, arrow, at
 from waybill import plain_sql
+from waybill.models.star import Star
 from waybill.operators.frames import literal_rows
 from waybill.sources.inputs import InputTables
+from waybill.streaming.journeys import LiveScorecard
 from waybill.streaming.lanes import LANES
 from waybill.streaming.runner import StreamRunner, file_stream, replayed
 from waybill.streaming.scan_fact import LiveScanFact
@@ -94,6 +96,36 @@ def test_a_correction_moves_a_scan_and_rewrites_no_other_day(spark, lake, carrie
     assert rows_of(job.read(), "event_id", "event_date") == [("moves", at(50).date()), ("stays", at(3).date())]
     assert files_under(job.table.day_folder(at(3).date()).path) == untouched
 
+    first_day = files_under(job.table.day_folder(at(1).date()).path)
+    stream(moves=60, stays=3)
+    assert rows_of(job.read(), "event_id", "event_date") == [("moves", at(60).date()), ("stays", at(3).date())]
+    assert files_under(job.table.day_folder(at(1).date()).path) == first_day
+    assert files_under(job.table.day_folder(at(3).date()).path) == untouched
+
+
+def test_a_small_batch_opens_no_unrelated_day_of_the_live_scorecard(spark, lake, carrier, tmp_path):
+    carrier.ship_daily([0, 30, 60, 90])
+    job = LiveScorecard(StreamRunner(lake, fold_every=1), Star.over(spark, write_tables(tmp_path, **carrier.landed())))
+    (tmp_path / "scans").mkdir()
+
+    def stream(scans):
+        pq.write_table(arrow("scan_events", scans), tmp_path / "scans" / f"{scans[0]['event_id']}.parquet")
+        job.start(file_stream(spark, str(tmp_path / "scans"), SCHEMAS["scan_events"], 1)).awaitTermination()
+
+    stream(carrier.scans[:24])
+    stream(carrier.scans[24:])
+    unrelated = [Path(file) for file in files_under(job.runner.folder.path) if "=2026-06-0" in file]
+    assert len(unrelated) == 2
+    contents = [file.read_bytes() for file in unrelated]
+    for file in unrelated:
+        file.write_bytes(b"corrupted for this test, so that opening it fails")
+    carrier.scan("P30", "missed", HUB, at(31))
+    stream(carrier.scans[-1:])
+
+    for file, content in zip(unrelated, contents, strict=True):
+        file.write_bytes(content)
+    assert sorted(rows_of(job.read(), "parcels_delivered", "parcels_with_exception")) == [(1, 0)] * 3 + [(1, 1)]
+
 
 def test_the_clock_alone_raises_an_alert_and_late_scans_close_or_withdraw_it(spark, lake, carrier, tmp_path):
     job = SilentParcels(StreamRunner(lake), carrier.steps)

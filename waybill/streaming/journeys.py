@@ -35,7 +35,10 @@ def _running_milestones(scan_events: DataFrame, star: Star) -> DataFrame:
 
 
 def _journeys_of(changed_milestones: DataFrame, star: Star) -> DataFrame:
-    listed = selective_join(star.dim_parcel, changed_milestones, ["parcel_id"])
+    count, first, last = changed_milestones.agg(F.count("*"), F.min("parcel_id"), F.max("parcel_id")).first()
+    # Where tracking numbers are issued in order, the range lets the scan skip the files of long-finished parcels.
+    in_range = star.dim_parcel.where(F.col("parcel_id").between(first, last))
+    listed = selective_join(in_range, changed_milestones, ["parcel_id"], picked_rows=count)
     return with_promised_week(journey_rows(listed, star.settings.salt))
 
 
@@ -95,7 +98,7 @@ class LiveScorecard:
         # No later scan can undo a delivery, so parcels without one have never been counted.
         delivered = _journeys_of(changed_milestones.where("delivered_ts IS NOT NULL"), self.star)
         now = checkpointed(delivered.select("journey__sk", PROMISED_WEEK, *CELL, *outcome))
-        before = self._deliveries.before(batch_id, now, ["journey__sk"])
+        before = self._deliveries.before(batch_id, now, ["journey__sk", PROMISED_WEEK])
 
         taken_off = {name: f"-{count}" for name, count in SERVICE_COUNTS.items()}
         added = now.groupBy(*CELL).agg(*named(**SERVICE_COUNTS))

@@ -9,14 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill.ingest.scans import land_scans, parse_scans
 from waybill.operators.sizing import spread_if_small
+from waybill.sources.loads import Load
 from waybill.streaming.runner import StreamRunner
 
+_LAST_BATCH = "stream_ingest_load.json"
+
 
 @dataclass(frozen=True)
 class LiveLanding:
     """Keeps the scan and quarantine tables current.
 
     Only a higher offset replaces a row, so the order of batches and their repeats do not matter.
+    Each batch is one load, whose id it keeps when it is replayed.
     """
 
     runner: StreamRunner
@@ -34,5 +38,9 @@ class LiveLanding:
         rejected = parse_scans(lake.scan_quarantine.read().select("quarantine_key", "feed_offset", "payload"))
         return landed.union(rejected.selectExpr("'quarantined'", "quarantine_key", *shown, "violation"))
 
-    def _store(self, records: DataFrame, _batch_id: int) -> None:
-        land_scans(self.runner.lake, spread_if_small(records), self.runner.lake.begin_load())
+    def _store(self, records: DataFrame, batch_id: int) -> None:
+        lake = self.runner.lake
+        last = lake.state.read_json(_LAST_BATCH, {})
+        load = lake.begin_load(resumed=Load.from_json(last) if last.get("batch_id") == batch_id else None)
+        lake.state.write_json(_LAST_BATCH, {"batch_id": batch_id, **load.to_json()})
+        land_scans(lake, spread_if_small(records), load)

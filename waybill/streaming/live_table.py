@@ -8,8 +8,9 @@ Reads take each key's newest version.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,16 +63,27 @@ class LiveTable:
         """Return the rows, as they stood before a batch, that match checkpointed ``like`` in the ``on`` columns.
 
         The answer is the same however often the batch is attempted, so changes can be added to it.
+        If ``on`` includes the day column, no other day's files are opened.
         """
-        versions = self.versions_before(batch_id)
+        is_prunable = self.day in on and self._main.exists()
+        versions = self.versions_before(batch_id, distinct_days(like, self.day) if is_prunable else None)
         if versions is None:
             return like.limit(0)
         return self._newest(selective_join(versions, like.select(*on), on, "left_semi")).select(*like.columns)
 
-    def versions_before(self, batch_id: int) -> DataFrame | None:
-        """Return the rows stored before a batch, outdated ones among them; None if there was no batch before."""
+    def versions_before(self, batch_id: int, days: Collection[date] | None = None) -> DataFrame | None:
+        """Return the rows stored before a batch, outdated ones among them; None if there was no batch before.
+
+        With ``days``, the folded rows of all other days are left unread.
+        """
         recent = self._recent(without=batch_id)
-        return recent.unionByName(self._main.read()) if recent is not None and self._main.exists() else recent
+        if recent is None or not self._main.exists():
+            return recent
+        return recent.unionByName(self._main.read() if days is None else self._main.read_days(days))
+
+    def days(self) -> list[date]:
+        """List the days into which rows have been folded."""
+        return self._main.days()
 
     @property
     def _main(self) -> Table:

@@ -1,7 +1,8 @@
 """A live copy of the scan fact, straight from the feed.
 
 Spark's state store remembers each event's newest version and the days that its versions named, so a
-batch knows which days a correction leaves without searching the stored fact for them.
+batch looks for an event's stored row on those days alone. It rewrites only the days on which a row
+really comes, goes or changes; a redelivery or a replayed batch writes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from waybill.functions.clock import utc_date
 from waybill.ingest.scans import parse_scans
 from waybill.models.scan_fact import scan_fact
 from waybill.models.warehouse import Warehouse
+from waybill.operators.selective_join import selective_join
+from waybill.session import checkpointed
 from waybill.sources.table import Table, distinct_days
 from waybill.streaming.runner import StreamRunner
 
@@ -54,10 +57,14 @@ class LiveScanFact:
     def _store(self, changed_events: DataFrame, _batch_id: int) -> None:
         lake = self.runner.lake
         is_modelled = F.col("event_date") >= lake.settings.history_floor
-        touched = changed_events.select(F.explode("days").alias("event_date")).where(is_modelled)
-        rows = scan_fact(changed_events.select("event_id", "newest.*").where(is_modelled), lake.settings.salt)
-        self.table.replace_keys(
-            Warehouse(lake).prepared(_MODEL, rows),
-            stale_keys=changed_events.select("event_id"),
-            days=distinct_days(touched, "event_date"),
-        )
+        winners = changed_events.select("event_id", "newest.*").where(is_modelled)
+        rows = Warehouse(lake).prepared(_MODEL, scan_fact(winners, lake.settings.salt))
+        if not self.table.exists():
+            self.table.overwrite(rows)
+            return
+
+        event_ids = changed_events.select("event_id")
+        named_days = distinct_days(changed_events.select(F.explode("days").alias("day")), "day")
+        stored = selective_join(self.table.read_days(named_days), event_ids, ["event_id"], "left_semi")
+        versions = winners.union(stored.select(*winners.columns)).groupBy(*winners.columns).count()
+        self.table.replace_keys(rows, event_ids, distinct_days(versions.where("count = 1"), "event_date"))

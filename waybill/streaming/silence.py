@@ -9,7 +9,7 @@ parcels that it names and those whose pause it lets run out.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,8 +73,9 @@ class SilentParcels:
 
     def _store(self, scan_events: DataFrame, batch_id: int) -> None:
         revisited = heard = checkpointed(self._activity_in(scan_events))
-        earlier_clock, clock = self._advance_clock(heard, batch_id)
-        stored = self._spans.versions_before(batch_id)
+        before, after = self._advance_clock(heard, batch_id)
+        earlier_clock, clock = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (before, after))
+        stored = None if before is None else self._spans.versions_before(batch_id, self._spans_still_open(before))
         if stored is not None:
             runs_out = F.col("silent_since").between(*(later_by(at, -self._tolerated) for at in (earlier_clock, clock)))
             timed_out = stored.where(runs_out & F.isnull("resumed_at") & ~F.col("has_finished"))
@@ -103,14 +104,19 @@ class SilentParcels:
         )
         return _combined(scans)
 
-    def _advance_clock(self, heard: DataFrame, batch_id: int) -> tuple[Column, Column]:
-        """Return the newest acceptance time before and after a batch. Both are stored, for a replay to find."""
+    def _spans_still_open(self, clock_micros: int) -> list[date]:
+        """List the stored spans late enough to hold a scan whose pause had not run out at that time."""
+        today = date(1970, 1, 1) + timedelta(microseconds=clock_micros)
+        return [span for span in self._spans.days() if today - span <= 2 * self._tolerated]
+
+    def _advance_clock(self, heard: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """Return the newest acceptance time, in microseconds, before and after a batch. A replay finds both stored."""
         state = self.runner.lake.state
         before = state.read_json(_CLOCKS, {}).get(str(batch_id - 1))
         newest = F.greatest(F.unix_micros(F.max("silent_since")), F.lit(before))
         after = heard.agg(newest).first()[0]
         state.write_json(_CLOCKS, {batch_id - 1: before, batch_id: after})
-        return F.timestamp_micros(F.lit(before).cast("bigint")), F.timestamp_micros(F.lit(after).cast("bigint"))
+        return before, after
 
     def _judged(self, spans: DataFrame, clock: Column) -> DataFrame:
         """Decide for each span of some parcels' whole histories whether a silence follows it."""
