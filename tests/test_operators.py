@@ -11,14 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import all_pairs_by_brute_force, rows_of
-from waybill.operators import selective_join as selective
 from waybill.operators import sizing
 from waybill.operators.frames import literal_rows
 from waybill.operators.latest import first_per_key, latest_per_key, without_nearby_copies
-from waybill.operators.missing_rows import missing_rows
 from waybill.operators.ordered import with_previous, with_running_totals, with_sequence
 from waybill.operators.percentiles import lower_median, percentile, ranked_histogram
 from waybill.operators.salted_join import salted_join
+from waybill.operators.selective_join import selective_join
 from waybill.operators.shortest_paths import cheapest_routes
 from waybill.session import session_defaults
 
@@ -99,29 +98,13 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert rows_of(salted_join(skewed, one, "key", "id", how)) == rows_of(skewed.join(one, "key", how))
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("limits", [{}, {"WORDS_PER_BLOCK": 1, "MAX_FILTER_BLOCKS": 2}, {"MAX_FILTER_KEYS": 2}])
-def test_a_selective_join_is_exact_however_full_its_filter_is(skewed, monkeypatch, how, limits):
-    for name, limit in limits.items():
-        monkeypatch.setattr(selective, name, limit)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("broadcast_rows", [1, 1000])
+def test_a_selective_join_is_exact_on_either_side_of_its_limit(skewed, monkeypatch, how, broadcast_rows):
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", broadcast_rows)
     on = ["key", "value"]
     picked = skewed.where("id < 60").select(*on).distinct().checkpoint()
-    assert rows_of(selective.selective_join(skewed, picked, on, how)) == rows_of(skewed.join(picked, on, how))
-
-
-def test_screening_keeps_every_match_and_few_others(spark):
-    passed = selective.likely_matches(spark.range(100_000), spark.range(2_000), ["id"], picked_rows=2_000)
-    matches, others = passed.selectExpr("count_if(id < 2000)", "count_if(id >= 2000)").first()
-    assert matches == 2_000
-    assert others < 1_000
-
-
-def test_missing_rows_are_found_even_where_the_counts_agree(spark):
-    schema = "key string, bucket int"
-    expected = literal_rows(spark, [("same", 1), ("swapped", 2), ("moved", 3), ("lost", 4)], schema)
-    actual = literal_rows(spark, [("same", 1), ("stranger", 2), ("moved", 1)], schema)
-    assert rows_of(missing_rows(expected, actual, "key", ["bucket"])) == [("lost", 4), ("swapped", 2)]
-    assert missing_rows(expected, expected, "key", ["bucket"]).isEmpty()
+    assert rows_of(selective_join(skewed, picked, on, how)) == rows_of(skewed.join(picked, on, how))
 
 
 def test_cheapest_routes_survive_free_cycles_ties_and_long_chains(spark):

@@ -12,8 +12,13 @@ from waybill.ingest.scans import parse_scans
 from waybill.learning import queries as learning
 from waybill.models.star import Star
 from waybill.operators.selective_join import selective_join
+from waybill.operators.sizing import BROADCAST_ROWS
+from waybill.quality import business_checks, gate
 from waybill.quality import queries as quality
+from waybill.quality.business_checks import scan_count_gaps
+from waybill.quality.tallies import TableColumn, orphaned_values
 from waybill.session import session_defaults
+from waybill.sources.folder import Folder
 from waybill.sources.inputs import InputTables
 
 
@@ -48,14 +53,40 @@ def test_filtering_parsed_records_does_not_parse_them_again(spark, sample_dir, p
     assert plan_of(parsed.where("violation IS NULL")).count("from_json") == plan_of(parsed).count("from_json")
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
-def test_a_large_table_is_screened_before_it_is_shuffled(spark, sample_dir, plan_of, how):
+@pytest.mark.parametrize(("picked_rows", "is_broadcast"), [(BROADCAST_ROWS, True), (BROADCAST_ROWS + 1, False)])
+def test_a_selective_join_broadcasts_only_a_short_side(spark, sample_dir, plan_of, picked_rows, is_broadcast):
     inputs = InputTables(spark, sample_dir)
-    plan = plan_of(selective_join(inputs.scan_events, inputs.scan_quarantine.select("event_id"), ["event_id"], how))
+    picked = inputs.scan_quarantine.select("event_id")
+    plan = plan_of(selective_join(inputs.scan_events, picked, ["event_id"], "left_anti", picked_rows))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+    assert plan.count("scan_events.parquet") == 1
+
+
+def test_the_gate_shuffles_the_scans_per_parcel_once(spark, odd_dir, plan_of, monkeypatch):
+    plans = []
+
+    def recorded(journeys, fact):
+        gaps = scan_count_gaps(journeys, fact)
+        plans.append(gaps)
+        return gaps
+
+    for module in (gate, business_checks):
+        monkeypatch.setattr(module, "scan_count_gaps", recorded)
+    source = Star.over(spark, odd_dir)
+    star = Star(source.landing, fct_parcel_journey=source.fct_parcel_journey.checkpoint())
+    gate.run_business_checks(star, Folder.scratch(spark))
+    (gaps,) = plans
+    assert plan_of(gaps).count("partial_count") == 1
+
+
+def test_keys_into_small_dimensions_are_looked_up_without_multiplying_the_rows(spark, sample_dir, plan_of):
+    star = Star.over(spark, sample_dir)
+    children = {name: TableColumn(star.fct_parcel_scan, f"{name}__fk") for name in ("location", "biz_step")}
+    parents = {name: TableColumn(getattr(star, f"dim_{name}"), f"{name}__sk") for name in children}
+    plan = plan_of(orphaned_values(children, parents))
     steps = plan[plan.index("(1) Scan") :]
-    assert steps.index("BroadcastHashJoin") < steps.index("hashpartitioning(event_id")
-    assert "NestedLoopJoin" not in plan
+    assert steps.count("scan_events.parquet") == 1
+    assert steps.rindex("BroadcastHashJoin") < steps.index("partial_count") < steps.index("Generate")
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -1,10 +1,7 @@
 """Joining a large table to the comparatively few rows that a load or a batch touched.
 
-A short side is broadcast. A longer one is condensed into a Bloom filter of bounded size, which
-screens the table where it is read, so that only rows that may match are shuffled. A side too long
-even for that is joined the ordinary way. The join's result is exact in all three cases.
-
-The shorter side is read more than once, so it should be stored or checkpointed.
+Those rows are counted. If they are few they are broadcast, and the table is never shuffled; otherwise
+the join is left to Spark. They are read more than once, so they should be stored or checkpointed.
 """
 
 from __future__ import annotations
@@ -13,71 +10,26 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from waybill.functions.columns import named
 from waybill.operators import sizing
 
-# The filter is made of 64-bit words, in rows of one block each, and never exceeds 512 MiB. At 4 keys
-# a word, about one row in 200 passes by mistake; at 16, which is a billion keys, about one in six.
-WORDS_PER_BLOCK = 256
-MAX_FILTER_BLOCKS = 2**18
-KEYS_PER_WORD = 4
-MAX_FILTER_KEYS = 16 * WORDS_PER_BLOCK * MAX_FILTER_BLOCKS
-
-
-def _with_filter_bits(rows: DataFrame, on: Sequence[str], words: int) -> DataFrame:
-    """Add the ``_word`` of the filter that holds each row's key, and its four ``_bits`` in that word."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * draw}) & 63))" for draw in range(4))
-    hashed = rows.withColumn("_hash", F.xxhash64(*on))
-    return hashed.select(*rows.columns, *named(_word=f"shiftrightunsigned(_hash, 24) % {words}", _bits=bits))
-
-
-def _bloom_filter(picked: DataFrame, on: Sequence[str], words: int) -> DataFrame:
-    """Return each ``_block`` of the filter with the array of its ``_words``."""
-    blank = picked.sparkSession.range(words).selectExpr("id", "0L")
-    marks = _with_filter_bits(picked, on, words).select("_word", "_bits").union(blank)
-    return (
-        marks.groupBy("_word")
-        .agg(*named(_bits="bit_or(_bits)"))
-        .groupBy(*named(_block=f"_word DIV {WORDS_PER_BLOCK}"))
-        .agg(*named(_words="sort_array(collect_list(struct(_word, _bits)))._bits"))
-    )
-
-
-def _screen(table: DataFrame, picked: DataFrame, on: Sequence[str], picked_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Split a table into the rows that may have a partner in ``picked`` and those that cannot."""
-    # Equal values of different types would hash differently.
-    if picked_rows > MAX_FILTER_KEYS or table.select(*on).dtypes != picked.select(*on).dtypes:
-        return table, table.limit(0)
-    words = WORDS_PER_BLOCK * min(picked_rows // (KEYS_PER_WORD * WORDS_PER_BLOCK) + 1, MAX_FILTER_BLOCKS)
-    probing, bloom = _with_filter_bits(table, on, words), F.broadcast(_bloom_filter(picked, on, words))
-    is_marked = F.expr(f"_block = _word DIV {WORDS_PER_BLOCK} AND (_words[_word % {WORDS_PER_BLOCK}] & _bits) = _bits")
-    passed, stopped = (probing.join(bloom, is_marked, how).select(*table.columns) for how in ("left_semi", "left_anti"))
-    return passed, stopped
-
 
 def selective_join(
     table: DataFrame,
     picked: DataFrame,
     on: Sequence[str],
-    how: Literal["inner", "left_semi", "left_anti"] = "inner",
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     picked_rows: int | None = None,
 ) -> DataFrame:
     """Return ``table.join(picked, on, how)``. ``picked`` is narrow, and is counted unless its size is given."""
     picked_rows = picked.count() if picked_rows is None else picked_rows
-    if picked_rows <= sizing.BROADCAST_ROWS:
-        return table.join(F.broadcast(picked), list(on), how)
-    passed, unmatched = _screen(table, picked, on, picked_rows)
-    joined = passed.join(picked.hint("merge"), list(on), how)
-    return joined.unionByName(unmatched) if how == "left_anti" else joined
+    return table.join(sizing.broadcast_if_few(picked, picked_rows), list(on), how)
 
 
 def likely_matches(table: DataFrame, picked: DataFrame, on: Sequence[str], picked_rows: int) -> DataFrame:
-    """Return, without any shuffle of the table, all of its rows that match and perhaps some others.
+    """Return the rows that match if they can be found without a shuffle, and otherwise all rows.
 
-    This suits a caller that aggregates by the key next and can drop the others after that.
+    This suits a caller that aggregates by the key next, which tames hot keys, and drops the others after that.
     """
-    if picked_rows <= sizing.BROADCAST_ROWS:
-        return table.join(F.broadcast(picked), list(on), "left_semi")
-    return _screen(table, picked, on, picked_rows)[0]
+    is_few = picked_rows <= sizing.BROADCAST_ROWS
+    return selective_join(table, picked, on, "left_semi", picked_rows) if is_few else table

@@ -8,11 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import later_by, utc_date, utc_hour, utc_midnight
+from waybill.functions.clock import later_by, utc_date, utc_midnight
 from waybill.functions.columns import named
 from waybill.models.scorecard import SERVICE_RATES, with_destination_gln
 from waybill.models.star import Star
-from waybill.operators.missing_rows import missing_rows
 from waybill.session import checkpointed
 
 QUARANTINE_COUNTS = {
@@ -33,19 +32,21 @@ def lost_parcels(journeys: DataFrame, silence_days: int) -> DataFrame:
     return unfinished.where(is_silent).select("parcel_id", "last_scan_ts", "delivery_attempts")
 
 
-def _scans_per_parcel(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("parcel_id").agg(*named(fact_scan_count="count(*)"))
+def scan_count_gaps(journeys: DataFrame, fact: DataFrame) -> DataFrame:
+    """Return the parcels whose scans in the fact and in their journey differ in number; the latter may be null."""
+    in_fact = fact.groupBy("parcel_id").agg(*named(fact_scan_count="count(*)"))
+    counted = journeys.selectExpr("parcel_id", "scan_count AS journey_scan_count")
+    return in_fact.join(counted, "parcel_id", "left").where("fact_scan_count IS DISTINCT FROM journey_scan_count")
 
 
-def miscounted_journeys(journeys: DataFrame, fact: DataFrame) -> DataFrame:
+def miscounted_journeys(gaps: DataFrame) -> DataFrame:
     """Find journeys that lack some of their parcel's scans, as an unlisted step or site causes."""
-    counted = journeys.selectExpr("parcel_id", "scan_count AS journey_scan_count")
-    return _scans_per_parcel(fact).join(counted, "parcel_id").where("fact_scan_count != journey_scan_count")
+    return gaps.where("journey_scan_count IS NOT NULL")
 
 
-def parcels_without_journey(dim_parcel: DataFrame, journeys: DataFrame, fact: DataFrame) -> DataFrame:
+def parcels_without_journey(gaps: DataFrame, dim_parcel: DataFrame) -> DataFrame:
     """Find listed parcels that were scanned, but none of whose scans counts towards a journey."""
-    return _scans_per_parcel(fact).join(journeys, "parcel_id", "left_anti").join(dim_parcel, "parcel_id", "left_semi")
+    return gaps.where("journey_scan_count IS NULL").drop("journey_scan_count").join(dim_parcel, "parcel_id", "semi")
 
 
 def disordered_journeys(journeys: DataFrame) -> DataFrame:
@@ -107,10 +108,8 @@ def unmodelled_scans(scan_events: DataFrame, fact: DataFrame, history_floor: dat
         "event_id",
         utc_date("event_time").alias("event_date"),
         utc_date("landed_at").alias("landing_date"),
-        utc_hour("record_time").alias("record_hour"),
     )
-    modelled = fact.withColumn("record_hour", utc_hour("record_ts"))
-    return missing_rows(due, modelled, "event_id", buckets=["event_date", "record_hour"]).drop("record_hour")
+    return due.join(fact, "event_id", "left_anti")
 
 
 def impossible_scorecard_rows(scorecard: DataFrame) -> DataFrame:
@@ -137,12 +136,20 @@ def located_scorecard_faults(star: Star) -> DataFrame:
     )
 
 
+# The checks that start from the scan count gaps, which the gate computes once for all of them.
+GAP_CHECKS: dict[str, Callable[[Star, DataFrame], DataFrame]] = {
+    "check_journey_scan_counts": lambda _, gaps: miscounted_journeys(gaps),
+    "check_scanned_parcels_have_journeys": lambda star, gaps: parcels_without_journey(gaps, star.dim_parcel),
+}
+
+
+def _on_its_own(check: str) -> Callable[[Star], DataFrame]:
+    return lambda star: GAP_CHECKS[check](star, scan_count_gaps(star.fct_parcel_journey, star.fct_parcel_scan))
+
+
 BUSINESS_CHECKS: dict[str, Callable[[Star], DataFrame]] = {
     "check_lost_parcels": lambda star: lost_parcels(star.fct_parcel_journey, star.settings.silence_days),
-    "check_journey_scan_counts": lambda star: miscounted_journeys(star.fct_parcel_journey, star.fct_parcel_scan),
-    "check_scanned_parcels_have_journeys": lambda star: parcels_without_journey(
-        star.dim_parcel, star.fct_parcel_journey, star.fct_parcel_scan
-    ),
+    **{check: _on_its_own(check) for check in GAP_CHECKS},
     "check_milestone_order": lambda star: disordered_journeys(star.fct_parcel_journey),
     "check_id_not_recoverable": lambda star: identifier_leaks(star.fct_parcel_scan),
     "check_quarantine_rate": lambda star: quarantine_rates(

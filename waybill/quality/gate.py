@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
 from waybill.operators.frames import literal_rows, union_all
-from waybill.quality.business_checks import BUSINESS_CHECKS
+from waybill.quality.business_checks import BUSINESS_CHECKS, GAP_CHECKS, scan_count_gaps
 from waybill.quality.schema_checks import SCHEMA_CHECK_KINDS, offending_values, schema_check_names
-from waybill.session import concurrently
+from waybill.session import checkpointed, concurrently
 from waybill.sources.folder import Folder
 from waybill.sources.table import Table
 
@@ -51,12 +51,21 @@ def evidence_folder(warehouse: Warehouse) -> Folder:
     return warehouse.lake.folder / "audit" / warehouse.invocation_id
 
 
-def _inspect_business_rule(star: Star, evidence: Folder, check: str) -> DataFrame:
+def _kept(evidence: Folder, check: str, offending: DataFrame) -> DataFrame:
     found = Table(evidence / check)
-    found.overwrite(BUSINESS_CHECKS[check](star))
+    found.overwrite(offending)
     return found.read().select(F.lit(check).alias("check_name"), F.lit(1).alias("row_count"))
 
 
+def _inspect_business_rule(star: Star, evidence: Folder, check: str) -> DataFrame:
+    return _kept(evidence, check, BUSINESS_CHECKS[check](star))
+
+
+def _inspect_scan_counts(star: Star, evidence: Folder) -> DataFrame:
+    gaps = checkpointed(scan_count_gaps(star.fct_parcel_journey, star.fct_parcel_scan))
+    return union_all(_kept(evidence, check, find(star, gaps)) for check, find in GAP_CHECKS.items())
+
+
 def _inspect_schema(star: Star, evidence: Folder, kind: str) -> DataFrame:
     found = Table(evidence / kind)
     found.overwrite(offending_values(star, kind))
@@ -64,7 +73,9 @@ def _inspect_schema(star: Star, evidence: Folder, kind: str) -> DataFrame:
 
 
 def _business_inspections(star: Star, evidence: Folder, **other_stars: Star) -> list[Inspection]:
-    return [partial(_inspect_business_rule, other_stars.get(check, star), evidence, check) for check in BUSINESS_CHECKS]
+    alone = {check: other_stars.get(check, star) for check in BUSINESS_CHECKS if check not in GAP_CHECKS}
+    inspections = [partial(_inspect_business_rule, own_star, evidence, check) for check, own_star in alone.items()]
+    return [partial(_inspect_scan_counts, star, evidence), *inspections]
 
 
 def _schema_inspections(star: Star, evidence: Folder) -> list[Inspection]:

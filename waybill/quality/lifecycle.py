@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from waybill.functions.columns import named
 from waybill.operators.ordered import with_previous
 from waybill.operators.sizing import broadcast_if_small
+from waybill.session import checkpointed
 
 # The lifecycle: the states that may follow each state.
 NEXT_STATES = {
@@ -33,7 +34,7 @@ def lifecycle_transitions(scans: DataFrame, dim_biz_step: DataFrame) -> DataFram
         for successor in successors
     )
     return (
-        with_previous(states, ["parcel_id"], order)
+        with_previous(checkpointed(states), ["parcel_id"], order)
         .groupBy(*named(from_state="coalesce(previous.state, 'start')", to_state="state"))
         .agg(*named(transitions="count(*)", parcel_count="count(DISTINCT parcel_id)"))
         .select("*", *named(is_allowed=is_allowed))

@@ -83,7 +83,7 @@ def _summarised(tally: DataFrame, check_names: Iterable[str], **figures: str) ->
 def _with_stored_routine_fact(star: Star) -> Star:
     """Store which scans the fact holds after daily routine runs, and return a star that reads that."""
     fact = Table(Folder.scratch(star.spark) / "fct_parcel_scan")
-    fact.overwrite(after_routine_runs(star).fct_parcel_scan.select("event_id", "event_date", "record_ts"))
+    fact.overwrite(after_routine_runs(star).fct_parcel_scan.select("event_id", "event_date"))
     return Star(star.landing, star.settings, fct_parcel_scan=fact.read())
 
 

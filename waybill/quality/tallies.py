@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from waybill.functions.columns import named
 from waybill.operators.frames import union_all
 from waybill.operators.selective_join import likely_matches
+from waybill.operators.sizing import is_small
 from waybill.session import checkpointed
 
 
@@ -87,6 +88,37 @@ def repeated_values(columns: Mapping[str, TableColumn]) -> DataFrame:
 
 def orphaned_values(children: Mapping[str, TableColumn], parents: Mapping[str, TableColumn]) -> DataFrame:
     """Tally the foreign keys that the parent column lacks, and under a null value the rows that pass."""
+    looked_up: dict[DataFrame, dict[str, str]] = defaultdict(dict)
+    shuffled = {}
+    for check, child in children.items():
+        if is_small(parents[check].rows):
+            looked_up[child.rows][check] = child.name
+        else:
+            shuffled[check] = child
+    tallies = [_orphans_by_lookup(rows, columns, parents) for rows, columns in looked_up.items()]
+    return union_all([*tallies, _orphans_by_shuffle(shuffled, parents)] if shuffled else tallies)
+
+
+def _orphans_by_lookup(rows: DataFrame, columns: Mapping[str, str], parents: Mapping[str, TableColumn]) -> DataFrame:
+    """Test all of a table's keys into small parents in one pass, in which its sound rows reduce to one."""
+    judged = rows.select(*[F.col(name).cast("string").alias(f"key_{n}") for n, name in enumerate(columns.values())])
+    findings = []
+    for n, check in enumerate(columns):
+        members = parents[check].rows.select(F.col(parents[check].name).cast("string").alias(f"member_{n}")).distinct()
+        judged = judged.join(F.broadcast(members), F.expr(f"key_{n} = member_{n}"), "left")
+        findings += [f"key_{n} IS NOT NULL AS is_set_{n}", f"if(member_{n} IS NULL, key_{n}, NULL) AS orphan_{n}"]
+    each_check = ", ".join(f"'{check}', is_set_{n}, orphan_{n}" for n, check in enumerate(columns))
+    return (
+        judged.groupBy(*map(F.expr, findings))
+        .count()
+        .selectExpr("count", f"stack({len(columns)}, {each_check}) AS (check_name, is_set, offending_value)")
+        .where("is_set")
+        .groupBy("check_name", "offending_value")
+        .agg(*named(row_count="sum(count)"))
+    )
+
+
+def _orphans_by_shuffle(children: Mapping[str, TableColumn], parents: Mapping[str, TableColumn]) -> DataFrame:
     members = _values({check: parents[check] for check in children})
     both = _values(children).withColumn("is_parent", F.lit(False)).union(members.withColumn("is_parent", F.lit(True)))
     per_value = both.groupBy("check_no", "value").agg(
