@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm import licence_templates as wording
 from waybill.llm.expressions import constant, let, or_empty
-from waybill.llm.storage import stored
+from waybill.llm.storage import stored, thinned
 
 # A paragraph ends at a blank line, or at a line break after a sentence. Other line breaks only wrap it.
 _PARAGRAPH_BREAK = r"\n(?:[ \t\r]*\n|(?<=[.!?]\r?\n))"
@@ -115,15 +115,17 @@ def fit_licence_model(documents: DataFrame, max_corpus_examples: int = 1500, see
     """
     spark, paragraph = documents.sparkSession, F.col("col")
     drawn = (
-        documents.select(F.explode(paragraphs("text")))
+        thinned(documents, "text", max_corpus_examples)
+        .select(F.explode(paragraphs("text")))
         .where(F.octet_length(paragraph) <= _LONGEST_EXAMPLE)
+        .distinct()
         .withColumn("draw", F.xxhash64(F.lit(seed), paragraph))
         .orderBy("draw")
         .limit(max_corpus_examples)
         .where(~paragraph.rlike(_DOUBTFUL))
     )
     classes = [wording.UNKNOWN, *wording.templates()]
-    listed = list(_examples(classes, sorted({row["col"] for row in drawn.collect()}), Random(seed)))
+    listed = list(_examples(classes, sorted(row["col"] for row in drawn.collect()), Random(seed)))
     schema = "ARRAY<STRUCT<label INT, held_out BOOLEAN, core STRING, text STRING>>"
     examples = spark.range(1, numPartitions=1).select(F.inline(constant(listed, schema)))
     examples = stored(examples.withColumns({name: let(words(F.col(name)), _ngrams) for name in ("core", "text")}))

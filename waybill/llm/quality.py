@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.batches import binary_column, flat_values, map_batches, ship_library, text_chunks
 from waybill.llm.boosted_trees import Boosting, Forest, fit_forest
+from waybill.llm.storage import stored, thinned
 from waybill.llm.text_statistics import text_statistics
 from waybill.operators import sizing
 
@@ -26,14 +27,13 @@ def fit_quality_model(
     only their statistics come to the Spark driver. Labels other than 0 and 1 are ignored, and of
     repeated labels the lowest counts. Without any usable label, every text scores 0.5.
     """
-    drawn = (
+    usable = stored(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("quality"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
     )
+    drawn = thinned(usable, "doc_id", 2 * max_training_rows).orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
     labelled = documents.select("doc_id", "text").join(sizing.broadcast_if_few(drawn, max_training_rows), "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.session import session_defaults
 from waybill.sources.folder import Folder
@@ -28,6 +29,14 @@ def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def thinned(rows: DataFrame, column: str, about: int) -> DataFrame:
+    """Keep about so many rows, or all if there are fewer, by a hash of one column, so that reruns agree.
+
+    Ahead of a sort and a limit, this keeps every task from sending its own full share to a single one.
+    """
+    return rows.where(F.pmod(F.xxhash64(column), F.lit(max(rows.count(), 1))) < about)
+
+
 def task_count(spark: SparkSession, load: int, load_per_task: int) -> int:
     """Return enough tasks to keep all cores busy and to give none more than ``load_per_task``."""
     return max(spark.sparkContext.defaultParallelism, -(-load // load_per_task))
