@@ -58,7 +58,7 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
 def test_no_link_is_lost_or_counted_twice_when_groups_are_cut_into_tiles(spark, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
-    monkeypatch.setattr(shared_shingles, "COMMON_SHINGLES", 60)
+    monkeypatch.setattr(shared_shingles, "COMMON_SHINGLES", 150)
     random = Random(3)
     template, passage, long = prose(random, 90), prose(random, 40), prose(random, 20_000)
     chain = [prose(random, 70)]
@@ -77,6 +77,17 @@ def test_no_link_is_lost_or_counted_twice_when_groups_are_cut_into_tiles(spark,
     assert rows_of(similarity_classes(corpus(spark, texts), width, percent)) == by_brute_force(texts, width, percent)
 
 
+def test_filled_in_templates_meet_as_one_set(spark, monkeypatch):
+    joined, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets, least: joined.append(sets.count()) or tiles(sets, least))
+    form = prose(Random(18), 60)
+    # The first three link with all the rest, but are too unlike to link with each other.
+    texts = [f"{form} {' '.join(f'{letter}{number}' for letter in 'abcdefghij')}" for number in range(3)]
+    texts += [*(f"{form} serial{number}" for number in range(200)), form]
+    assert rows_of(similarity_classes(corpus(spark, texts))) == by_brute_force(texts, 5, 80)
+    assert joined == [3]
+
+
 def test_whole_rows_stay_and_repeated_ids_are_one_document(spark):
     documents = corpus(spark, ["a b", "A  b", "A  b", "a b", "0", "a\tb", None, None], ids=[1, 2, 2, None, 3, 3, 4, 5])
     assert rows_of(drop_near_copies(documents)) == rows_of(documents.where("doc_id IS NULL OR doc_id IN (1, 4, 5)"))

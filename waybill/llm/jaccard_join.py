@@ -2,6 +2,8 @@
 
 1. Documents with equal sets are represented by one of them.
 2. Shingles that occur once are sieved out, and with them every set that has too few left to link.
+   Sets of one size that differed only in such shingles, as filled-in templates do, are twins: they overlap
+   all others alike, so one of them stands for the rest.
 3. Two linked sets share a shingle among the rarest few of each, their prefixes. Each prefix shingle is
    owned by the smallest id that has it, its leader, and every set goes once to each of its leaders. A group
    of near copies thus meets under a few leaders, not once per shingle.
@@ -24,6 +26,7 @@ from waybill.llm.skip_join import Threshold, Tile
 from waybill.llm.storage import stored, task_count
 from waybill.operators import sizing
 from waybill.operators.salted_join import salted_join
+from waybill.operators.selective_join import selective_join
 
 # What a block holds on average, at most.
 BLOCK_SETS = 1024
@@ -54,12 +57,8 @@ def similarity_classes(documents: DataFrame, width: int = 5, percent: int = 80)
     equal_sets = summary.where("size > 0").groupBy("digest", "size")
     distinct = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     sets = stored(_linkable_sets(stored(shared_shingles(texts, summary, width)), distinct, Threshold(percent)))
-    linked = stored(_join_tiles(_tiles(sets, Threshold(percent)), Threshold(percent)))
-
-    components = smallest_reachable(linked.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     classes = (
-        distinct.join(components, "doc_id", "left")
-        .join(linked.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
+        distinct.join(_linked_sets(sets, Threshold(percent)), "doc_id", "left")
         .selectExpr("digest", "coalesce(component, doc_id) AS component", "coalesce(links, 0) + copies - 1 AS links")
         .where("links > 0")
     )
@@ -86,6 +85,32 @@ def _linkable_sets(shared: DataFrame, distinct: DataFrame, threshold: Threshold)
     return kept.groupBy("doc_id", "size", "copies").agg(in_order["shingle"].alias("shingles"))
 
 
+def _linked_sets(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Return ``doc_id, component, links`` for the sets that link with a different one."""
+    profile = F.struct("size", *[F.xxhash64(F.lit(half), "shingles").alias(half) for half in ("high", "low")])
+    profiled = stored(sets.select("doc_id", "copies", profile.alias("profile"), F.size("shingles").alias("shared")))
+    twins = profiled.groupBy("profile", "shared").agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"))
+    twins = stored(twins)
+    firsts = stored(selective_join(sets.drop("copies"), twins.select("doc_id", "copies"), ["doc_id"]))
+    linked = stored(_join_tiles(_tiles(firsts, threshold), threshold))
+
+    # Two twins have just their shared shingles in common.
+    link_each_other = threshold.can_be_found(F.col("profile.size"), F.col("profile.size") - F.col("shared"))
+    outcomes = (
+        twins.join(smallest_reachable(linked.select("doc_id", "root")).toDF("doc_id", "component"), "doc_id", "left")
+        .join(linked.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
+        .select(
+            "profile",
+            F.coalesce("component", "doc_id").alias("component"),
+            F.coalesce("links", F.lit(0)).alias("outside"),
+            F.when(link_each_other, F.col("copies")).alias("inside"),
+        )
+    )
+    answered = salted_join(profiled, stored(outcomes), "profile", "doc_id")
+    links = F.col("outside") + F.coalesce(F.col("inside") - F.col("copies"), F.lit(0))
+    return answered.select("doc_id", "component", links.alias("links")).where("links > 0")
+
+
 def _tiles(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Return each set once for each tile that it takes part in, with the prefix shingles that the tile owns."""
     size, position = F.col("size"), F.col("position")

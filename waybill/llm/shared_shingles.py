@@ -60,8 +60,10 @@ class _CommonShingles:
 
     def __init__(self, summary: DataFrame) -> None:
         reported = summary.selectExpr("inline(arrays_zip(repeated, repeats))")
+        # Each has more than one part in COMMON_SHINGLES of all repeats, which bounds their number.
+        least = (reported.agg(F.sum("repeats")).first()[0] or 0) // COMMON_SHINGLES
         counted = reported.groupBy("repeated").agg(F.sum("repeats").alias("repeats"))
-        top = counted.orderBy(F.desc("repeats"), "repeated").limit(COMMON_SHINGLES).toArrow().sort_by("repeated")
+        top = counted.where(F.col("repeats") > least).toArrow().sort_by("repeated")
         self._shingles, self._counts = top["repeated"].to_numpy(), top["repeats"].to_numpy()
 
     def counts(self, shingles: np.ndarray) -> np.ndarray:
