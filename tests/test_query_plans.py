@@ -67,7 +67,7 @@ def test_the_gate_shuffles_the_scans_per_parcel_once(spark, odd_dir, plan_of, mo
 
     def recorded(journeys, fact):
         gaps = scan_count_gaps(journeys, fact)
-        plans.append(gaps)
+        plans.append(plan_of(gaps))
         return gaps
 
     for module in (gate, business_checks):
@@ -75,8 +75,7 @@ def test_the_gate_shuffles_the_scans_per_parcel_once(spark, odd_dir, plan_of, mo
     source = Star.over(spark, odd_dir)
     star = Star(source.landing, fct_parcel_journey=source.fct_parcel_journey.checkpoint())
     gate.run_business_checks(star, Folder.scratch(spark))
-    (gaps,) = plans
-    assert plan_of(gaps).count("partial_count") == 1
+    assert [plan.count("partial_count") for plan in plans] == [1]
 
 
 def test_keys_into_small_dimensions_are_looked_up_without_multiplying_the_rows(spark, sample_dir, plan_of):

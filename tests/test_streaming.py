@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, connect, files_under, rows_of
-from tests.made_up import HUB, SCHEMAS, arrow, at
+from tests.made_up import HUB, SCHEMAS, arrow, at, write_tables
 from waybill import plain_sql
 from waybill.models.star import Star
 from waybill.operators.frames import literal_rows
