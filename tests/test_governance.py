@@ -11,7 +11,7 @@ from waybill.governance import export, masking, queries
 from waybill.governance.erasure import RecipientDirectory
 from waybill.governance.retention import expire_raw
 from waybill.models.star import Star
-from waybill.models.warehouse import STAR_MODELS, Warehouse
+from waybill.models.warehouse import STAR_MODELS, Warehouse, with_promised_week
 from waybill.operators.frames import literal_rows
 from waybill.settings import PUBLIC_SALT, Settings, UnsafeSettingsError
 from waybill.sources.folder import Folder
@@ -67,7 +67,7 @@ def test_the_stored_tag_decides_what_analysts_see(lake, star):
 
 def test_raw_tables_untagged_models_and_strangers_are_refused(lake, star):
     warehouse = Warehouse(lake)
-    warehouse.table("dim_parcel").overwrite(star.dim_parcel)
+    warehouse.table("dim_parcel").overwrite(with_promised_week(star.dim_parcel))
     for model in ("dim_parcel", "scan_events"):
         with pytest.raises(PermissionError):
             masking.serve(warehouse, model, masking.ANALYST)

@@ -113,11 +113,12 @@ def catch_up(warehouse: Warehouse, source: Star) -> None:
     if not set(STAR_MODELS) <= set(warehouse.stored_models()) or _classification_changed(warehouse.star(), source):
         lake.state.write_json(_RECLASSIFY, True)
 
+    rebuilds_all = lake.state.read_json(_RECLASSIFY)
     changed = Star(source.landing, source.settings, staging_parcels=stage_parcels(lake.parcels.changed_by(loads)))
-    sources = dict.fromkeys(DIMENSIONS, source) | {"dim_parcel": changed}
+    sources = dict.fromkeys(DIMENSIONS, source) | ({} if rebuilds_all else {"dim_parcel": changed})
     dimensions = [partial(build.refresh_dimension, warehouse, star, model) for model, star in sources.items()]
     concurrently(lake.spark, partial(rebuild_touched_days, warehouse, loads), *dimensions)
-    if lake.state.read_json(_RECLASSIFY):
+    if rebuilds_all:
         build.write_journeys(warehouse)
         build.write_scorecard(warehouse)
         lake.state.write_json(_RECLASSIFY, False)
