@@ -32,7 +32,7 @@ class BloomLevel:
 
     @classmethod
     def of(cls, keys: DataFrame, key_count: int, error_rate: float, seed: int) -> BloomLevel:
-        """Encode the column ``key``. Only the words of the filter come to the Spark driver."""
+        """Encode the column ``key``. Only the words of the filter are collected."""
         probes = math.ceil(-math.log2(error_rate))
         word_count = math.ceil(key_count * probes / math.log(2) / 64)
         bit = _bit(F.col("key"), seed, F.col("probe"), word_count)

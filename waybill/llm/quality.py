@@ -24,7 +24,7 @@ def fit_quality_model(
     """Learn the column ``quality`` of ``labels`` from the texts of the documents with the same ``doc_id``.
 
     The trees are fitted on at most ``max_training_rows`` labelled rows, drawn by a hash of their ids;
-    only their statistics come to the Spark driver. Labels other than 0 and 1 are ignored, and of
+    only their statistics are collected. Labels other than 0 and 1 are ignored, and of
     repeated labels the lowest counts. Without any usable label, every text scores 0.5.
     """
     usable = stored(
