@@ -26,7 +26,6 @@ from waybill.plans import build
 from waybill.session import checkpointed, concurrently
 from waybill.sources.lake import Lake, LandedTables
 from waybill.sources.loads import Loads
-from waybill.sources.table import distinct_days
 
 _RECLASSIFY = "journeys_need_rebuild.json"
 _STALE_WEEKS = "stale_scorecard_weeks.json"

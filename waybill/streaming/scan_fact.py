@@ -18,7 +18,6 @@ from waybill.ingest.scans import parse_scans
 from waybill.models.scan_fact import scan_fact
 from waybill.models.warehouse import Warehouse
 from waybill.operators.selective_join import selective_join
-from waybill.session import checkpointed
 from waybill.sources.table import Table, distinct_days
 from waybill.streaming.runner import StreamRunner
 
