@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import binary_column, flat_values, map_batches, run_offsets, runs, text_chunks
+from waybill.llm.batches import binary_column, flat_values, map_batches, runs, text_chunks
 from waybill.llm.storage import task_count
 from waybill.llm.words import shingle_sets
 
