@@ -44,8 +44,15 @@ def ship_library(context: SparkContext) -> None:
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """Run a function of this library over the Arrow batches of each partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # A worker outlives its task, and would hold on to its peak through later jobs that need the memory.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ from waybill.llm.segments import ID, Encoder, SegmentEncoder, byte_pairs_in, cut
 # hundred bytes per token for all that it encodes in one call.
 _SEGMENTS_PER_STRING = 32
 _BYTES_PER_CALL = 2**16
+_MEMORY_BYTES = 128 * 2**20
 # The first bytes of all characters that Unicode counts as white space.
 _WHITE_SPACE_LEADS = [*string.whitespace.encode(), 0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -40,7 +41,7 @@ def text_encoder(tokenizer: bytes) -> Encoder:
     if not is_plain or settings["normalizer"] or looks_around or any(" " in token["content"] for token in added):
         return partial(_encode_each, library)
     words = _ByteLevelWords(library, {token["id"]: token["content"] for token in added})
-    return SegmentEncoder(words.find_cuts, words.encode)
+    return SegmentEncoder(words.find_cuts, words.encode, _MEMORY_BYTES)
 
 
 def _encode_each(library: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,8 @@ from waybill.operators import sizing
 
 # The format's stand-in for a space.
 SPACE = "▁"
+# Merging a segment costs little more than looking it up, so only the commonest are worth a worker's memory.
+_MEMORY_BYTES = 8 * 2**20
 # What Python's surrogateescape makes of bytes that are not UTF-8.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -42,7 +44,7 @@ class PieceCodec:
         # No merge crosses two bytes that no piece has side by side. A character's own bytes stay together.
         cuts = ~byte_pairs_in(list(ids))
         cuts[:, 0x80:0xC0] = False
-        self._encode = SegmentEncoder(partial(cuts_between, cuts), vocabulary.encode)
+        self._encode = SegmentEncoder(partial(cuts_between, cuts), vocabulary.encode, _MEMORY_BYTES)
 
         spellings = [piece.replace(SPACE, " ").encode() if piece in ids else b"" for piece in pieces]
         spellings[library.unk_id()] = library.decode([library.unk_id()]).encode()

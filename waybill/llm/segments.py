@@ -21,8 +21,7 @@ ID = "<u4"
 # Returns the ids of all given strings, one string after the other, and how many each has. Null has none.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-# Bounds a worker's memory of segments: their bytes, their ids, and what Python spends on an entry.
-MEMORY_BYTES = 128 * 2**20
+# What Python spends on remembering a segment, besides its bytes and its ids.
 _ENTRY_BYTES = 130
 
 
@@ -52,13 +51,13 @@ class SegmentEncoder:
     """Encodes texts segment by segment and remembers the results.
 
     ``find_cuts`` marks the places at which some bytes may be cut. ``encode_new`` encodes the segments
-    that are not remembered, each on its own.
+    that are not remembered, each on its own. What is remembered takes about ``memory_bytes`` at most.
     """
 
-    def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_new: Encoder) -> None:
+    def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_new: Encoder, memory_bytes: int) -> None:
         self._find_cuts, self._encode_new = find_cuts, encode_new
         self._known: dict[bytes, bytes] = {}
-        self._spare_bytes = MEMORY_BYTES
+        self._spare_bytes = memory_bytes
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, sizes = flat_values(texts)
