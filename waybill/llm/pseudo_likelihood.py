@@ -70,7 +70,7 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
 
     Reruns over the same partitions agree. A corpus without words gives an untrained, uniform model.
     """
-    texts = sizing.spread_if_small(documents.select("text"))
+    texts = _for_all_cores(documents.select("text"))
     vocabulary = Vocabulary.of(texts, training.vocabulary_size)
     network = WindowNetwork(vocabulary.counts, training.shape)
     model = MaskedModel(vocabulary, network, network.initial_weights(training.seed))
@@ -97,11 +97,17 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
             words, sums = shared.value.score(chunk["text"])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": words, "log_likelihood": sums})
 
-    texts = sizing.spread_if_small(documents.selectExpr("CAST(doc_id AS LONG)", "text"))
+    texts = _for_all_cores(documents.selectExpr("CAST(doc_id AS LONG)", "text"))
     scored = map_batches(texts, score, "doc_id LONG, n_tokens LONG, log_likelihood DOUBLE")
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
+def _for_all_cores(texts: DataFrame) -> DataFrame:
+    """Deal texts out only if their own files would leave cores idle, since every pass would repeat that shuffle."""
+    has_enough_files = len(texts.inputFiles()) >= texts.sparkSession.sparkContext.defaultParallelism
+    return texts if has_enough_files else sizing.spread_if_small(texts)
+
+
 def _train_round(model: MaskedModel, texts: DataFrame, training: Training) -> MaskedModel:
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
