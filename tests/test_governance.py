@@ -114,6 +114,20 @@ def test_an_erased_recipient_is_gone_from_storage_and_stays_gone(spark, lake):
     assert rows_of(directory.erasures.read(), "recipient_id") == [("r1",), ("unknown",)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_recipient_of_most_parcels_is_erased_and_other_days_are_left_alone(spark, lake):
+    people = [(f"P{number}", "returns", at(number % 2).date()) for number in range(300)]
+    people += [("Q0", "r1", at(0).date()), ("Q1", None, at(0).date()), ("Q9", "r2", at(9).date())]
+    directory = RecipientDirectory(lake)
+    directory.register(literal_rows(spark, people, "parcel_id string, recipient_id string, registered_on date"))
+    other_day = directory.entries.day_folder(at(9).date()).path
+    untouched = files_under(other_day)
+
+    assert directory.erase(literal_rows(spark, [["returns"], ["unknown"]], "recipient_id string"), at(40)) == 300
+    assert rows_of(directory.entries.read(), "parcel_id") == [("Q0",), ("Q1",), ("Q9",)]
+    assert files_under(other_day) == untouched
+
+
 def test_exports_round_trip_and_never_reuse_a_version(lake, star):
     scorecard = star.service_performance_daily.withColumn("destination_location_name", F.lit(' "Süd", depot\n'))
     assert export.export_scorecard(lake, scorecard) == 1

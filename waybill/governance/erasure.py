@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.latest import latest_per_key
+from waybill.operators.salted_join import salted_join
 from waybill.session import checkpointed
 from waybill.sources.lake import Lake
 from waybill.sources.table import Table
@@ -46,14 +47,16 @@ class RecipientDirectory:
         The requests are logged first, and all logged ones are then applied, so the next call also
         finishes an erasure that was interrupted.
         """
-        fresh = self._not_erased(requests.select("recipient_id").dropna().distinct())
+        fresh = self._not_erased(requests.select("recipient_id").dropna().distinct(), spread_by="recipient_id")
         self.erasures.append(checkpointed(fresh.withColumn("erased_at", F.lit(at))))
         if not self.entries.exists():
             return 0
-        erased, stored = self.erasures.read().select("recipient_id"), self.entries.read()
-        affected = stored.join(erased, "recipient_id", "left_semi").count()
-        self.entries.replace_keys(stored.limit(0), stale_keys=erased)
-        return affected
+        erased = self.erasures.read().select("recipient_id")
+        affected = salted_join(self.entries.read(), erased, "recipient_id", "parcel_id")
+        per_day = dict(affected.groupBy("registered_on").count().collect())
+        if per_day:
+            self.entries.replace_days(self._not_erased(self.entries.read_days(per_day)), per_day)
+        return sum(per_day.values())
 
     def beside_parcels(self, dim_parcel: DataFrame) -> DataFrame:
         """Return every parcel by its pseudonymous key, with whatever is still held on its recipient."""
@@ -63,7 +66,10 @@ class RecipientDirectory:
         addressed = dim_parcel.join(entries, "parcel_id", "left")
         return addressed.select("parcel__sk", "service_level", has_recipient, *details)
 
-    def _not_erased(self, rows: DataFrame) -> DataFrame:
+    def _not_erased(self, rows: DataFrame, spread_by: str = "parcel_id") -> DataFrame:
+        """One recipient, such as a returns centre, may get much of all traffic, so the lookup is salted."""
         if not self.erasures.exists():
             return rows
-        return rows.join(self.erasures.read(), "recipient_id", "left_anti").select(*rows.columns)
+        erased = self.erasures.read().selectExpr("recipient_id", "true AS _erased")
+        marked = salted_join(rows, erased, "recipient_id", spread_by, "left")
+        return marked.where("_erased IS NULL").select(*rows.columns)
