@@ -19,6 +19,7 @@ from waybill.ingest.masters import rejected_records
 from waybill.ingest.product_events import land_product_events
 from waybill.ingest.queries import landed_row_lineage
 from waybill.quality.business_checks import quarantine_rates
+from waybill.sources import json_feeds
 from waybill.sources.json_feeds import JsonFeeds
 from waybill.sources.lake import Lake
 from waybill.sources.loads import Load, Loads
@@ -242,3 +243,13 @@ def test_json_lines_lists_and_api_pages_are_all_loaded(spark, lake, carrier, tmp
     assert rows_of(lake.scan_quarantine.read(), "event_id", "violation") == [("unplaced", "missing_feed_offset")]
     assert load_feeds(lake, Feeds(scans=feeds.scans)).landed == {"scans": Landed(0, 0)}
     assert lake.cursor() == 8
+
+
+def test_a_list_too_large_for_one_task_is_refused_but_lines_of_any_size_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_feeds, "MAX_LIST_BYTES", 100)
+    records = [{"gln": str(number)} for number in range(50)]
+    (tmp_path / "location_feed.json").write_text(json.dumps(records))
+    with pytest.raises(ValueError, match="in pages or as JSON Lines"):
+        JsonFeeds(spark, str(tmp_path)).location_feed.count()
+    (tmp_path / "location_feed.jsonl").write_text("\n".join(map(json.dumps, records)))
+    assert JsonFeeds(spark, str(tmp_path)).location_feed.count() == 50

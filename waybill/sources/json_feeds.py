@@ -2,7 +2,8 @@
 
 A feed is a file, or a directory of files, named ``<feed>.jsonl`` or ``<feed>.json``. The first kind
 has one record per line and may be of any size. In the second kind each file is a list of records,
-or a page of the tracking API that holds such a list; one task reads it, so it should stay small.
+or a page of the tracking API that holds such a list; one task reads it, so an oversized
+one is refused before anything is loaded.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from waybill.functions.payload import parse_whole, plain_text, tagged
 from waybill.sources import schemas
 from waybill.sources.folder import Folder
 
+# Parsing a list takes several times its size in one task's memory.
+MAX_LIST_BYTES = 128 * 2**20
+
 
 class JsonFeeds:
     """The three feeds in a folder, with the columns that the loader expects."""
@@ -47,7 +51,7 @@ class JsonFeeds:
         if lines.exists():
             records = self.spark.read.text(lines.path).where("trim(value) != ''").withColumn("payload", F.col("value"))
         else:
-            documents = self.spark.read.text((self.folder / f"{feed}.json").path, wholetext=True)
+            documents = self._whole_files(self.folder / f"{feed}.json")
             page = parse_whole(tagged("value"), f"struct<`:{page_key}` array<string>>")
             listed = F.coalesce(parse_whole(tagged("value"), "array<string>"), page[f":{page_key}"])
             listed = F.coalesce(F.transform(listed, plain_text), F.array("value"))
@@ -55,6 +59,13 @@ class JsonFeeds:
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         return records.select("payload", place.alias("place"))
 
+    def _whole_files(self, files: Folder) -> DataFrame:
+        """Return each file as one row, once its size in the folder's listing shows that a task can hold it."""
+        listing = self.spark.read.format("binaryFile").load(files.path).select("path", "length")
+        if oversized := listing.where(F.col("length") > MAX_LIST_BYTES).first():
+            raise ValueError(f"{oversized.path} is over {MAX_LIST_BYTES} bytes; deliver it in pages or as JSON Lines")
+        return self.spark.read.text(files.path, wholetext=True)
+
 
 def _master_records(records: DataFrame, schema: str) -> DataFrame:
     """Type master records. Where they bear no ``record_no``, the later one in the files is the newer."""
