@@ -77,6 +77,14 @@ def test_no_link_is_lost_or_counted_twice_when_groups_are_cut_into_tiles(spark,
     assert rows_of(similarity_classes(corpus(spark, texts), width, percent)) == by_brute_force(texts, width, percent)
 
 
+def test_a_block_that_stays_empty_adds_no_links(spark, monkeypatch):
+    # As many blocks as sets, so hashing leaves some empty and puts several sets into others.
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 1)
+    words = [f"word{number}" for number in range(160)]
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 60, 2)]
+    assert rows_of(similarity_classes(corpus(spark, texts))) == by_brute_force(texts, 5, 80)
+
+
 def test_filled_in_templates_meet_as_one_set(spark, monkeypatch):
     joined, tiles = [], jaccard_join._tiles
     monkeypatch.setattr(jaccard_join, "_tiles", lambda sets, least: joined.append(sets.count()) or tiles(sets, least))
@@ -106,7 +114,7 @@ def test_tiles_that_divide_the_tokens_find_each_link_once(sets, percent):
     found = []
     for owner in range(3):
         is_owned = np.arange(tokens.max() + 1) % 3 == owner
-        tile = Tile(sizes, sizes, tokens, is_owned, np.zeros_like(sizes), Threshold(percent))
+        tile = Tile(sizes, sizes, tokens, is_owned, np.arange(len(sets)), Threshold(percent))
         found += [(partner, member) for member, partners in tile.links() for partner in partners]
     assert sorted(found) == linked_pairs(sets, percent)
 

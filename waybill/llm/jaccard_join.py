@@ -136,6 +136,8 @@ def _tiles(sets: DataFrame, threshold: Threshold) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
+        # Within one block every two sets meet; between two blocks, only sets of different ones.
+        .withColumn("side", F.expr("IF(block = other, doc_id, block)"))
         .repartition(task_count(sets.sparkSession, load, 4 * BLOCK_SHINGLES), "leader", "tile")
     )
 
@@ -145,7 +147,7 @@ def _join_tiles(tiles: DataFrame, threshold: Threshold) -> DataFrame:
 
     def join(sets: pa.Table) -> pa.Table:
         sets = sets.sort_by([("size", "ascending"), ("doc_id", "ascending")])
-        doc_ids, sizes, copies, sides = (sets[name].to_numpy() for name in ("doc_id", "size", "copies", "block"))
+        doc_ids, sizes, copies, sides = (sets[name].to_numpy() for name in ("doc_id", "size", "copies", "side"))
         shingles = sets["shingles"].combine_chunks()
         numbered = shingles.flatten().dictionary_encode()
         is_owned = np.array(pc.is_in(numbered.dictionary, sets["owned"].combine_chunks().flatten()))

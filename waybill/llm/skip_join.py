@@ -73,8 +73,8 @@ class Tile:
     """Some sets in ascending order of size, and the pairs among them that this task answers for.
 
     ``tokens`` lists the sets one after the other, ``lengths[i]`` for set ``i``, as small numbers. A pair
-    belongs here if its first common token is marked in ``is_owned`` and, where ``sides`` has two
-    values, if it has a set on either side. So each pair is answered in exactly one tile.
+    belongs here if its first common token is marked in ``is_owned`` and its sets differ in ``sides``.
+    So each pair is answered in exactly one tile.
     """
 
     def __init__(
@@ -88,7 +88,7 @@ class Tile:
     ) -> None:
         self._sizes, self._lengths, self._offsets = sizes, lengths, run_offsets(lengths)
         self._tokens, self._is_owned, self._threshold = tokens, is_owned, threshold
-        self._sides = sides if sides.min() < sides.max() else np.arange(len(sides))
+        self._sides = sides
         self._is_marked = np.zeros(len(is_owned), bool)
 
         members = np.repeat(np.arange(len(sizes), dtype=np.int32), lengths)
