@@ -86,8 +86,8 @@ def test_a_block_that_stays_empty_adds_no_links(spark, monkeypatch):
 
 
 def test_filled_in_templates_meet_as_one_set(spark, monkeypatch):
-    joined, tiles = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets, least: joined.append(sets.count()) or tiles(sets, least))
+    joined, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda sets, least: joined.append(sets.count()) or links(sets, least))
     form = prose(Random(18), 60)
     # The first three link with all the rest, but are too unlike to link with each other.
     texts = [f"{form} {' '.join(f'{letter}{number}' for letter in 'abcdefghij')}" for number in range(3)]
@@ -96,6 +96,34 @@ def test_filled_in_templates_meet_as_one_set(spark, monkeypatch):
     assert joined == [3]
 
 
+def test_a_crowd_of_close_copies_costs_work_in_proportion_to_its_size(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    sent, join = [], jaccard_join._join_tiles
+
+    def counting(tiles, threshold):
+        sent.extend(row["count"] for row in tiles.groupBy("leader", "doc_id").count().collect())
+        return join(tiles, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counting)
+    random = Random(21)
+    original = prose(random, 200)
+    texts = [*(edited(random, original, 1) for _ in range(600)), *(edited(random, original, 4) for _ in range(5))]
+    assert rows_of(similarity_classes(corpus(spark, texts))) == by_brute_force(texts, 5, 80)
+    # If all blocks met, each set would go to dozens of its leader's tiles.
+    assert 0 < sum(sent) < 3 * len(sent)
+
+
+@pytest.mark.parametrize("percent", [30, 55, 80, 100])
+def test_any_two_sets_that_are_close_to_one_centre_link(percent):
+    changes = [(lost, gained) for lost in range(20) for gained in range(50)]
+    is_close = Threshold(percent).is_close
+    changes = [(lost, gained) for lost, gained in changes if is_close(40 - lost + gained, 40, 40 - lost)]
+    # The two sets lose and gain different tokens, which is the worst case.
+    ones = [set(range(lost, 40 + gained)) for lost, gained in changes]
+    others = [set(range(-gained, 40 - lost)) for lost, gained in changes]
+    assert ones and all(100 * len(a & b) >= percent * len(a | b) for a in ones for b in others)
+
+
 def test_whole_rows_stay_and_repeated_ids_are_one_document(spark):
     documents = corpus(spark, ["a b", "A  b", "A  b", "a b", "0", "a\tb", None, None], ids=[1, 2, 2, None, 3, 3, 4, 5])
     assert rows_of(drop_near_copies(documents)) == rows_of(documents.where("doc_id IS NULL OR doc_id IN (1, 4, 5)"))

@@ -7,9 +7,11 @@
 3. Two linked sets share a shingle among the rarest few of each, their prefixes. Each prefix shingle is
    owned by the smallest id that has it, its leader, and every set goes once to each of its leaders. A group
    of near copies thus meets under a few leaders, not once per shingle.
-4. A leader's sets are joined by :mod:`waybill.llm.skip_join`. Many sets are dealt into blocks, with a
-   tile for each two blocks, so no task holds a whole group.
-5. A tile returns a row per linked set, with its number of links and one edge of a spanning forest.
+4. Where a leader draws a crowd, :mod:`waybill.llm.cliques` derives the links among its close copies
+   from their distance to its centre, in linear time.
+5. All other pairs under a leader are joined by :mod:`waybill.llm.skip_join`. Many sets are dealt into
+   blocks, with a tile for each two blocks, so no task holds a whole group.
+6. A tile returns a row per linked set, with its number of links and one edge of a spanning forest.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.cliques import find_cliques
 from waybill.llm.components import smallest_reachable
 from waybill.llm.shared_shingles import shared_shingles, summarise_sets
 from waybill.llm.skip_join import Threshold, Tile
@@ -92,7 +95,7 @@ def _linked_sets(sets: DataFrame, threshold: Threshold) -> DataFrame:
     twins = profiled.groupBy("profile", "shared").agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"))
     twins = stored(twins)
     firsts = stored(selective_join(sets.drop("copies"), twins.select("doc_id", "copies"), ["doc_id"]))
-    linked = stored(_join_tiles(_tiles(firsts, threshold), threshold))
+    linked = stored(_links(firsts, threshold))
 
     # Two twins have just their shared shingles in common.
     link_each_other = threshold.can_be_found(F.col("profile.size"), F.col("profile.size") - F.col("shared"))
@@ -111,8 +114,19 @@ def _linked_sets(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return answered.select("doc_id", "component", links.alias("links")).where("links > 0")
 
 
-def _tiles(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Return each set once for each tile that it takes part in, with the prefix shingles that the tile owns."""
+def _links(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Return ``doc_id, root, links`` for each clique or tile in which a set has links."""
+    members = stored(_under_leaders(sets, threshold))
+    crowds = stored(_crowds(members))
+    if crowds.isEmpty():
+        return _join_tiles(_tiles(sets, members.withColumn("clique", F.lit(None).cast("long"))), threshold)
+    cliques = stored(find_cliques(sets, crowds, threshold))
+    tiles = _tiles(sets, selective_join(members, cliques.drop("links"), ["doc_id"], "left"))
+    return _join_tiles(tiles, threshold).unionByName(cliques.withColumnRenamed("clique", "root"))
+
+
+def _under_leaders(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Return ``doc_id, size`` once for each ``leader`` of a set, with the prefix shingles ``owned`` by it."""
     size, position = F.col("size"), F.col("position")
     prefix_length = F.size("shingles") - F.floor(size * threshold.percent / 100) + 1
     prefixes = (
@@ -124,37 +138,71 @@ def _tiles(sets: DataFrame, threshold: Threshold) -> DataFrame:
     is_useful = (F.count("*") > 1) & F.bool_or(threshold.can_be_found(size, position))
     lists = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("leader"), is_useful.alias("is_useful"))
     led = salted_join(prefixes, stored(lists.where("is_useful").drop("is_useful")), "shingle", "doc_id")
-    members = stored(led.groupBy("doc_id", "size", "leader").agg(F.collect_list("shingle").alias("owned")))
+    return led.groupBy("doc_id", "size", "leader").agg(F.collect_list("shingle").alias("owned"))
+
+
+def _blocks(set_count: Column, load: Column) -> Column:
+    return F.least(F.ceil(F.greatest(set_count / BLOCK_SETS, load / BLOCK_SHINGLES)), set_count)
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """Return ``doc_id, crowd``: the fullest of a set's leaders, if that fills more than one block."""
+    leaders = members.groupBy("leader").agg(F.count("*").alias("sets"), F.sum("size").alias("load"))
+    crowded = stored(leaders.where(_blocks(F.col("sets"), F.col("load")) > 1))
+    choices = salted_join(members.select("doc_id", "leader"), crowded, "leader", "doc_id")
+    return choices.groupBy("doc_id").agg(F.max_by("leader", F.struct("sets", "leader")).alias("crowd"))
 
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
-    leaders = members.groupBy("leader").agg(F.least(blocks, F.count("*")).alias("blocks"), F.sum("size").alias("load"))
-    leaders = stored(leaders)
-    load = leaders.agg(F.sum(F.col("blocks") * F.col("load"))).first()[0] or 0
+
+def _tiles(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Return each set once for each tile that it takes part in, with the prefix shingles that the tile owns.
+
+    A leader's largest clique is its core. The core's blocks follow the loose ones, and meet only those.
+    """
+    parts = members.groupBy("leader", "clique").agg(F.count("*").alias("sets"), F.sum("size").alias("load"))
+    core = F.max(F.when(F.isnotnull("clique"), F.struct("sets", "load", "clique"))).alias("core")
+    core_sets, core_load = (F.zeroifnull(F.col("core")[name]) for name in ("sets", "load"))
+    leaders = stored(
+        parts.groupBy("leader")
+        .agg(core, F.sum("sets").alias("sets"), F.sum("load").alias("load"))
+        .withColumn("loose", _blocks(F.col("sets") - core_sets, F.col("load") - core_load))
+        .withColumn("blocks", F.col("loose") + _blocks(core_sets, core_load))
+        .withColumn("sent", F.col("blocks") * (F.col("load") - core_load) + F.col("loose") * core_load)
+        .where("loose > 0")
+        .selectExpr("leader", "core.clique AS core", "loose", "blocks", "sent")
+    )
+    load = leaders.agg(F.sum("sent")).first()[0] or 0
     return (
-        salted_join(members.drop("size"), leaders.drop("load"), "leader", "doc_id")
+        salted_join(members.drop("size"), leaders.drop("sent"), "leader", "doc_id")
         .join(sets, "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("draw", F.xxhash64("doc_id"))
+        .withColumn("block", F.expr("IF(clique = core, loose + pmod(draw, blocks - loose), pmod(draw, loose))"))
+        .withColumn("other", F.explode(F.expr("sequence(0, IF(clique = core, loose, blocks) - 1)")))
+        .withColumn("clique", F.coalesce("clique", "doc_id"))
         .withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
         # Within one block every two sets meet; between two blocks, only sets of different ones.
         .withColumn("side", F.expr("IF(block = other, doc_id, block)"))
+        .select("leader", "tile", "doc_id", "size", "copies", "side", "clique", "owned", "shingles")
         .repartition(task_count(sets.sparkSession, load, 4 * BLOCK_SHINGLES), "leader", "tile")
     )
 
 
 def _join_tiles(tiles: DataFrame, threshold: Threshold) -> DataFrame:
-    """Return ``doc_id``, its ``links`` within a tile and ``root``, the smallest id that they lead to there."""
+    """Return ``doc_id``, its ``links`` within a tile and ``root``, the smallest id that they lead to there.
+
+    Links within a clique are already counted, and are left out.
+    """
 
     def join(sets: pa.Table) -> pa.Table:
         sets = sets.sort_by([("size", "ascending"), ("doc_id", "ascending")])
         doc_ids, sizes, copies, sides = (sets[name].to_numpy() for name in ("doc_id", "size", "copies", "side"))
-        shingles = sets["shingles"].combine_chunks()
+        cliques, shingles = sets["clique"].to_numpy(), sets["shingles"].combine_chunks()
         numbered = shingles.flatten().dictionary_encode()
         is_owned = np.array(pc.is_in(numbered.dictionary, sets["owned"].combine_chunks().flatten()))
         lengths, tokens = shingles.value_lengths().to_numpy(), numbered.indices.to_numpy()
 
         links, roots = np.zeros_like(copies), doc_ids.copy()
         for member, partners in Tile(sizes, lengths, tokens, is_owned, sides, threshold).links():
+            partners = partners[cliques[partners] != cliques[member]]
             links[member] += copies[partners].sum()
             links[partners] += copies[member]
             met = roots[np.append(partners, member)]

@@ -37,6 +37,15 @@ class Threshold:
         """Tell whether a token can be the first that its set shares with a partner that is no smaller."""
         return (100 + self.percent) * (size - position) >= 2 * self.percent * size
 
+    def is_close(self, size, centre_size, overlap):
+        """Tell whether a set is so like a centre that it links with every other set for which this holds.
+
+        At worst, what either set lost leaves their intersection and what either gained swells their union.
+        Each may therefore use up half of the slack that the threshold leaves.
+        """
+        lost, gained = centre_size - overlap, size - overlap
+        return 2 * (100 * lost + self.percent * gained) <= (100 - self.percent) * centre_size
+
     def needed_overlap(self, size: int, other_sizes: np.ndarray) -> np.ndarray:
         """Return how many tokens sets of these sizes must share to link."""
         return -(-self.percent * (size + other_sizes) // (100 + self.percent))
