@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, connect, rows_of
-from tests.llm.made_up_texts import ODD_TEXTS, corpus, prose
+from tests.llm.made_up_texts import ODD_TEXTS, corpus, plan_of, prose
 from waybill.llm import exact_dedup, queries
 from waybill.llm.exact_dedup import Directory, HashIndex, drop_copies, find_copies
 from waybill.sources.folder import Folder
@@ -74,5 +74,15 @@ def test_repeated_rows_and_null_ids_are_copies_of_which_one_whole_row_stays(spar
     assert rows_of(drop_copies(documents)) == rows_of(documents.where("doc_id = 1 OR text = 'c'").distinct())
 
 
+def test_the_rows_that_stay_come_from_the_index_unchanged_and_ties_are_settled_by_content(spark):
+    long = "boilerplate " * 50_000
+    documents = corpus(spark, ["", None, *[long] * 4, "tie", "tie"], ids=[1, 2, 3, 4, 6, 5, 7, 7]).coalesce(1)
+    documents = documents.withColumn("payload", F.create_map(F.lit("row"), F.monotonically_increasing_id()))
+    kept = drop_copies(documents)
+    assert kept.dtypes == documents.dtypes and "Exchange" not in plan_of(kept)
+    found = sorted((row.doc_id, row.text, row.payload["row"]) for row in kept.collect())
+    assert found == [(2, None, 1), (6, long, 4), (7, "tie", 7)]
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert rows_of(find_copies(corpus(spark, []))) == []

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from waybill.llm.expressions import constant, or_empty
 from waybill.llm.storage import stored, task_count
 from waybill.operators import sizing
+from waybill.operators.frames import union_all
 from waybill.operators.salted_join import salted_join
 from waybill.sources.folder import Folder
 
@@ -94,12 +95,17 @@ class HashIndex:
         """Return one row per distinct text. ``link`` is its place in the chain of its key."""
         if self._generation is None:
             return self.folder.spark.range(0).select(F.inline(constant([], f"ARRAY<STRUCT<{_ENTRIES}>>")))
-        return self.folder.spark.read.schema(_ENTRIES).parquet((self.folder / self._generation).path)
+        return self.folder.spark.read.parquet((self.folder / self._generation).path)
 
-    def add(self, documents: DataFrame) -> None:
-        """Enter documents, splitting the buckets that they overfill, and commit the result as a new generation."""
-        arrivals = self._keyed(documents).selectExpr("key", "text", "doc_id AS keep_id", "1L AS group_size")
-        records = arrivals.unionByName(self.entries().select(*arrivals.columns))
+    def add(self, documents: DataFrame, payload: Column | None = None) -> None:
+        """Enter documents, splitting the buckets that they overfill, and commit the result as a new generation.
+
+        ``payload`` is a struct over their columns. Each entry then keeps its value in the row that stays.
+        """
+        carried = [] if payload is None else [payload.alias("payload")]
+        arrivals = self._keyed(documents, *carried).selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
+        known = self.entries().drop("bucket", "link", "chain_length", "text_sha256")
+        records = union_all([known, arrivals.drop("doc_id")])
         weight = F.octet_length("text").cast("long") + _ENTRY_BYTES
         loads = stored(records.groupBy("key").agg(F.max(weight).alias("held"), F.sum(weight).alias("sent")))
         sent_bytes = loads.agg(F.sum("sent")).first()[0] or 0
@@ -136,10 +142,10 @@ class HashIndex:
             found = found.unionByName(colliding.join(chains, ["key", "text"]).select("doc_id", *answer))
         return found.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
 
-    def _keyed(self, documents: DataFrame) -> DataFrame:
+    def _keyed(self, documents: DataFrame, *carried: Column) -> DataFrame:
         text = or_empty("text")
         key = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - self.hash_bits), KEY_BITS - self.hash_bits)
-        return documents.select(F.col("doc_id").cast("long"), text.alias("text"), key.alias("key"))
+        return documents.select(F.col("doc_id").cast("long"), text.alias("text"), key.alias("key"), *carried)
 
     def _cell_loads(self, loads: DataFrame, total_bytes: int) -> list[int]:
         """Sum the loads over ranges of keys that are a few times finer than the buckets will be."""
@@ -162,24 +168,23 @@ def _leading_bits(count: int) -> Column:
 
 
 def _folded(records: DataFrame, *within: str) -> DataFrame:
-    same_bytes = records.groupBy(*within, "key", "text")
-    return same_bytes.agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    kept = [F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")]
+    if "payload" in records.columns:
+        # As JSON, payloads of any type can settle a tie between equal ids.
+        kept.append(F.max_by("payload", F.struct("keep_id", F.to_json("payload"))).alias("payload"))
+    return records.groupBy(*within, "key", "text").agg(*kept)
 
 
 def _chained(routed: DataFrame) -> DataFrame:
     """Do an owner's work, which needs no further shuffle and leaves its file sorted by bucket and key."""
     chain = Window.partitionBy("owner", "bucket", "key").orderBy("text")
     whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return _folded(routed, "owner", "bucket").select(
-        "bucket",
-        "key",
-        F.row_number().over(chain).alias("link"),
-        F.count("*").over(whole_chain).alias("chain_length"),
-        "keep_id",
-        "group_size",
-        F.sha2("text", 256).alias("text_sha256"),
-        "text",
-    )
+    derived = {
+        "link": F.row_number().over(chain),
+        "chain_length": F.count("*").over(whole_chain),
+        "text_sha256": F.sha2("text", 256),
+    }
+    return _folded(routed, "owner", "bucket").withColumns(derived).drop("owner")
 
 
 def find_copies(documents: DataFrame) -> DataFrame:
@@ -195,11 +200,13 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """Keep exactly one whole row for each distinct text, even where the row that stays is itself repeated."""
+    """Keep exactly one whole row for each distinct text: the one that :func:`find_copies` marks as kept.
+
+    Of rows with the same text and id, the greatest as JSON stays. The rows are read from the index, to
+    which their other columns travel with the texts, so nothing is joined or shuffled a second time.
+    """
     index = HashIndex(Folder.scratch(documents.sparkSession))
-    index.add(documents)
-    keepers = index.entries().selectExpr("struct(keep_id AS doc_id, text_sha256) AS identity")
-    digest = F.sha2(or_empty("text"), 256).alias("text_sha256")
-    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest)
-    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.join(keepers, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    # The entry has the text already, but cannot tell a null one from an empty one.
+    index.add(documents, payload=F.struct("*").withField("text", F.isnotnull("text")))
+    row = F.col("payload").withField("text", F.when(F.col("payload.text"), F.col("text")))
+    return index.entries().select(row.alias("row")).select("row.*")
