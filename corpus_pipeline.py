@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.llm.exact_dedup import drop_copies
 from waybill.llm.jaccard_join import drop_near_copies
-from waybill.llm.mixing import apply_mix, plan_mix
+from waybill.llm.mixing import mix_documents
 from waybill.llm.piece_codec import encode_pieces
 from waybill.llm.quality import drop_low_quality
 from waybill.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, quality_model
@@ -35,7 +35,7 @@ def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources meet their weights. Texts without words go."""
-    return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
+    return mix_documents(docs, SOURCE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tests.llm.made_up_texts import with_clashing_columns
+from tests.llm.made_up_texts import plan_of, with_clashing_columns
 from waybill.llm import queries
-from waybill.llm.mixing import apply_mix, plan_mix
+from waybill.llm.mixing import mix_documents, plan_mix
 from waybill.llm.storage import stored
 from waybill.llm.subset_sum import closest_sum, fit_budget
 from waybill.operators.frames import literal_rows
@@ -89,10 +89,37 @@ def test_caps_cascade_and_the_mix_does_not_depend_on_the_order_of_rows(spark):
 
 def test_the_mix_repeats_whole_rows_even_repeated_ones_and_those_without_an_id(spark):
     documents = sized(spark, [(1, "a", 10), (1, "a", 10), (None, None, 10), (2, "unweighted", 50_000), (3, "a", None)])
-    mix = apply_mix(documents, plan_mix(documents, {"a": 5, None: 2}, share=70 / 50_030, seed=7))
+    mix = mix_documents(documents, {"a": 5, None: 2}, share=70 / 50_030, seed=7)
     assert mix.columns == documents.columns
     assert Counter(rows_of(mix, "doc_id", "copies")) == {(1, "extra"): 5, (None, "extra"): 2}
 
 
+def copies_by_plan(documents):
+    plan = plan_mix(documents, (1, 2, 3)).select("doc_id", "source", "size", "copies")
+    return Counter(row[:3] for row in plan.collect() for _ in range(row.copies))
+
+
+def copies_in(mix):
+    return Counter((row.doc_id, row.source, row.text.count("word")) for row in mix.collect())
+
+
+def test_the_mix_follows_the_plan_without_shuffling_a_text(spark):
+    random = Random(6)
+    rows = [(doc_id, random.choice(["a", "a", "b", None]), random.randrange(9)) for doc_id in range(300)]
+    documents = stored(sized(spark, rows))
+    mix = mix_documents(documents, (1, 2, 3))
+    assert "Exchange hashpartitioning" not in plan_of(mix)
+    assert copies_in(mix) == copies_by_plan(documents)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_cut_off_may_fall_among_many_equal_rows_or_rows_without_an_id(spark):
+    rows = [(None, "a", 3)] * 150 + [(1, "b", 2)] * 150 + [(doc_id, None, doc_id % 7) for doc_id in range(2, 90)]
+    documents = stored(sized(spark, rows))
+    found = copies_in(mix_documents(documents, (1, 2, 3)))
+    assert found == copies_by_plan(documents)
+    assert 0 < found[None, "a", 3] < 150 < found[1, "b", 2] < 300
+
+
 def test_no_documents_give_no_plan(spark):
     assert rows_of(plan_mix(sized(spark, []), (1, 2, 3))) == []

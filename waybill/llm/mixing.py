@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import ship_library
@@ -38,31 +38,68 @@ def plan_mix(
     never taken. Repeated rows and null ids count as documents like any other. The result depends on
     the rows and the seed alone. No rows give no rows, and other columns are ignored.
     """
-    sized = stored(documents.select("doc_id", "source", word_count("text").alias("size")))
+    copies = F.expr("IF(size = 0, 0, passes + INT(is_chosen))")
+    taken = (copies * F.col("size")).alias("taken")
+    planned = _planned(documents, weights, share, max_repeats, seed)
+    return planned.select("draw.doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
+
+
+def mix_documents(
+    documents: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
+    """Return each row of ``documents``, with all its columns, as often as :func:`plan_mix` takes it.
+
+    The plan comes down to one cut-off for each source and length: the last draw that is taken once more.
+    Rows are held against these, so no text is shuffled while the cut-offs are few enough to broadcast.
+    Rows of one id, source and length, which no draw tells apart, divide their copies among them.
+    """
+    planned = _planned(documents, weights, share, max_repeats, seed).where("size > 0")
+    counts = [F.count_if("is_chosen").alias("chosen"), F.count("*").alias("tied")]
+    last = F.max(F.when(F.col("chosen") > 0, F.struct("draw", "chosen", "tied"))).alias("last")
+    cut_offs = stored(planned.groupBy("cell", "passes", "draw").agg(*counts).groupBy("cell", "passes").agg(last))
+
+    rows = documents.select(
+        F.struct("source", word_count("text").alias("size")).alias("cell"),
+        _draw(seed),
+        # Where a row is read spreads even rows that are equal in every column.
+        F.xxhash64("doc_id", F.spark_partition_id()).alias("spread"),
+        F.struct("*").alias("row"),
+    )
+    judged = salted_join(rows, cut_offs, "cell", "spread")
+    is_contested = F.expr("(draw = last.draw AND last.chosen < last.tied) IS TRUE")
+    mixed = judged.where(~is_contested).selectExpr("row", "passes", "(draw <= last.draw) IS TRUE AS is_chosen")
+    if not cut_offs.where("last.chosen < last.tied").isEmpty():
+        contested = judged.where(is_contested).withColumn("draw", F.xxhash64(F.to_json("row")))
+        settled = _ranked(_with_serials(contested), ["cell"]).selectExpr("row", "passes", "rank <= last.chosen")
+        mixed = mixed.union(settled)
+    return mixed.selectExpr("row", "explode(array_repeat(0, INT(passes) + INT(is_chosen)))").select("row.*")
+
+
+def _planned(documents: DataFrame, weights: Weights, share: float, max_repeats: int, seed: int) -> DataFrame:
+    """Return each row's ``draw``, its source's whole ``passes``, and whether it ``is_chosen`` to be taken once more."""
+    sized = _with_serials(documents.select(_draw(seed), "source", word_count("text").alias("size")))
     # Joins are on structs, in which null sources are equal.
     lengths = stored(sized.groupBy(F.struct("source").alias("origin"), "size").count())
     sources = stored(lengths.groupBy("origin").agg(F.sum(F.col("size") * F.col("count")).alias("source_size")))
     targets = stored(_with_targets(stored(_with_weights(sources, weights)), share, max_repeats))
     quotas = stored(_quotas(salted_join(lengths, targets, "origin", "size"), seed))
+    ranked = _ranked(sized, ["source", "size"]).withColumn("cell", F.struct("source", "size"))
+    return salted_join(ranked, quotas, "cell", "serial").withColumn("is_chosen", F.col("rank") <= F.col("quota"))
 
-    drawn = sized.withColumns({"draw": F.xxhash64(F.lit(seed), "doc_id"), "place": F.lit(1)})
-    ranked = with_running_totals(drawn, ["source", "size"], ["draw", "doc_id"], ["place"])
-    planned = salted_join(ranked.withColumn("cell", F.struct("source", "size")), quotas, "cell", "draw")
-    copies = F.expr("IF(size = 0, 0, passes + IF(place_running <= quota, 1, 0))")
-    taken = (copies * F.col("size")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
-
-
-def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Return each row of ``documents``, with all its columns, as often as their plan takes it."""
-    identity = F.struct("doc_id", "source", "size").alias("identity")
-    wanted = plan.groupBy(identity).agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
-    identity = F.struct("doc_id", "source", word_count("text").alias("size")).alias("identity")
-    rows = documents.select(identity, F.struct("*").alias("row"))
-    # Rows that the plan cannot tell apart divide their copies among them.
-    numbered = rows.withColumn("twin", F.row_number().over(Window.partitionBy("identity").orderBy("row.text")))
-    copies = F.expr("CAST((copies + twins - twin) DIV twins AS INT)")
-    return numbered.join(wanted, "identity").select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
+def _draw(seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("hash"), "doc_id").alias("draw")
+
+
+def _with_serials(rows: DataFrame) -> DataFrame:
+    """Store rows, each with a ``serial`` of its own, by which any number of equal ones can be cut into slices."""
+    return stored(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` by ``draw`` within its group, from 1 and without ties."""
+    counted = with_running_totals(rows.withColumn("one", F.lit(1)), keys, ["draw", "serial"], ["one"])
+    return counted.select(*rows.columns, F.col("one_running").alias("rank"))
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
