@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from itertools import combinations
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,6 +79,26 @@ def test_no_link_is_lost_or_counted_twice_when_groups_are_cut_into_tiles(spark,
     assert rows_of(similarity_classes(corpus(spark, texts), width, percent)) == by_brute_force(texts, width, percent)
 
 
+def test_a_frequent_shingle_that_missed_the_common_list_streams_through_its_shard(monkeypatch):
+    monkeypatch.setattr(shared_shingles, "SHINGLES_PER_SHARD", 10)
+    monkeypatch.setattr(shared_shingles, "MAX_FREQUENCY", 8)
+    frequent, common, twice, once = -7, 5, 1, 2
+    entries = np.array([(0, twice), (0, once), (0, common), *((at, frequent) for at in range(1000)), (1, twice)])
+    found, waiting = [], []
+
+    def batches():
+        for start in range(0, len(entries), 5):
+            waiting.append(start - len(found))
+            doc_ids, shingles = entries[start : start + 5].T
+            yield pa.record_batch({"doc_ids": [doc_ids.tobytes()], "shingles": [shingles.tobytes()]})
+
+    listed = SimpleNamespace(counts=lambda shingles: np.where(shingles == common, 3, 0))
+    for batch in shared_shingles._Sieve(listed).run(batches()):
+        found += [tuple(row.values()) for row in batch.to_pylist()]
+    expected = [(0, twice, 2), (1, twice, 2), (0, common, 3), *((at, frequent, 8) for at in range(1000))]
+    assert sorted(found) == sorted(expected) and max(waiting) < 30
+
+
 def test_a_block_that_stays_empty_adds_no_links(spark, monkeypatch):
     # As many blocks as sets, so hashing leaves some empty and puts several sets into others.
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 1)

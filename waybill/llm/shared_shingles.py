@@ -24,6 +24,8 @@ SHINGLES_PER_SHARD = 1_500_000
 COMMON_SHINGLES = 2**17
 # A chunk reports a shingle as possibly common if this many of its documents have it.
 _COMMON_IN_CHUNK = 4
+# Frequencies only put shingles in order, so a shard stops counting here and need not hold a frequent one's documents.
+MAX_FREQUENCY = 2**17
 
 
 def summarise_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -105,16 +107,46 @@ def shared_shingles(texts: DataFrame, summary: DataFrame, width: int) -> DataFra
                 }
             )
 
-    def sieve(shard: pa.Table) -> pa.Table:
-        shingles, doc_ids = (flat_values(shard[name].combine_chunks(), np.int64)[0] for name in ("shingles", "doc_ids"))
-        order = np.argsort(shingles)
-        starts, counts = runs(shingles[order])
-        known = common.value.counts(shingles[order[starts]])
-        frequencies = np.where(known > 0, known, counts)
-        is_shared = frequencies > 1
-        kept = order[np.repeat(is_shared, counts)]
-        frequency = np.repeat(frequencies[is_shared], counts[is_shared])
-        return pa.table({"doc_id": doc_ids[kept], "shingle": shingles[kept], "frequency": frequency})
-
     dealt = map_batches(texts, deal, "shard INT, doc_ids BINARY, shingles BINARY").repartitionById(shards, "shard")
-    return dealt.groupBy("shard").applyInArrow(sieve, "doc_id LONG, shingle LONG, frequency LONG")
+    schema = "doc_id LONG, shingle LONG, frequency LONG"
+    return map_batches(dealt, lambda shard: _Sieve(common.value).run(shard), schema)
+
+
+class _Sieve:
+    """Counts the shingles of one shard. However many documents share one, only a bounded number is ever held."""
+
+    def __init__(self, common: _CommonShingles) -> None:
+        self._common = common
+        self._saturated = np.zeros(0, np.int64)
+        # Pairs of rows: the ids above, the shingles below.
+        self._held = [np.zeros((2, 0), np.int64)]
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield ``doc_id, shingle, frequency`` for the shingles that are common or come more than once."""
+        arrived = 0
+        for batch in batches:
+            self._held.append(np.stack([flat_values(batch[name], np.int64)[0] for name in ("doc_ids", "shingles")]))
+            arrived += self._held[-1].shape[1]
+            if arrived > 2 * SHINGLES_PER_SHARD:
+                yield self._release(MAX_FREQUENCY)
+                arrived = 0
+        yield self._release(2)
+
+    def _release(self, least_frequency: int) -> pa.RecordBatch:
+        held = np.concatenate(self._held, axis=1)
+        self._held.clear()
+        doc_ids, shingles = held = held.take(np.argsort(held[1]), axis=1)
+        starts, counts = runs(shingles)
+        frequencies = self._frequencies(shingles[starts], counts)
+        is_frequent = frequencies >= least_frequency
+        leaves = np.repeat(is_frequent, counts)
+        self._held.append(held.compress(~leaves, axis=1))
+        frequency = np.repeat(frequencies[is_frequent], counts[is_frequent])
+        return pa.record_batch({"doc_id": doc_ids[leaves], "shingle": shingles[leaves], "frequency": frequency})
+
+    def _frequencies(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        self._saturated = np.union1d(self._saturated, shingles[counts >= MAX_FREQUENCY])
+        frequencies = self._common.counts(shingles)
+        np.copyto(frequencies, MAX_FREQUENCY, where=(frequencies == 0) & np.isin(shingles, self._saturated))
+        np.copyto(frequencies, counts, where=frequencies == 0)
+        return frequencies
