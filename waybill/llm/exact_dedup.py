@@ -33,8 +33,8 @@ MAX_DEPTH = 20
 OWNER_BYTES = 32 * 2**20
 # What an entry weighs besides its text.
 _ENTRY_BYTES = 100
-_ENTRIES = """bucket INT, key LONG, link INT, chain_length LONG,
-    keep_id LONG, group_size LONG, text_sha256 STRING, text STRING"""
+_ENTRIES = """bucket INT, key LONG, text STRING, keep_id LONG, group_size LONG,
+    link INT, chain_length LONG, text_sha256 STRING"""
 
 
 @dataclass(frozen=True)
