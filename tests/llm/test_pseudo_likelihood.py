@@ -35,7 +35,7 @@ def phrases(random, count):
 def model(spark):
     random = Random(13)
     documents = corpus(spark, [*(phrases(random, 40) for _ in range(600)), "rare rarer odd", None])
-    return fit_masked_model(documents, Training(vocabulary_size=24, words_per_step=128))
+    return fit_masked_model(documents, Training(min_vocabulary_size=24, words_per_step=128))
 
 
 def test_probabilities_sum_to_one_over_the_vocabulary(network, weights):
@@ -68,6 +68,35 @@ def test_every_word_of_the_corpus_is_counted(model):
     assert model.vocabulary.counts.sum() == 600 * 80 + 3
 
 
+def test_an_untrained_network_gives_each_token_its_share(network):
+    probabilities = np.exp(network.log_probabilities(network.initial_weights(0), np.zeros((9, 4), int), np.arange(9)))
+    assert probabilities == pytest.approx(np.array([901, 51, 41, 10, 6, 3, 2, 2, 1]) / 1017, rel=1e-5)
+
+
+def test_the_vocabulary_grows_with_the_corpus_and_rare_words_keep_their_counts(spark):
+    common = " ".join(f"w{number}" for number in range(9000))
+    fitted = fit_masked_model(corpus(spark, [*[common] * 20, "aaa " * 12 + "bbb " * 3 + "ccc"]))
+    scored = score_documents(corpus(spark, ["aaa", "bbb", "ccc"], ids=[None, 1, 1]), fitted)
+    probabilities = np.exp(sorted(likelihood for (likelihood,) in rows_of(scored, "log_likelihood")))
+    assert probabilities / probabilities[0] == pytest.approx([1, 3, 12], rel=1e-4)
+    assert len(set(fitted.vocabulary.encode(pa.array([common])).tokens)) == 9000
+
+    unseen = ["?" * length for length in range(1, 33)]
+    _, sums = fitted.score(pa.array([*common.split(), "aaa", "bbb", "ccc", *unseen]))
+    assert np.exp(sums).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_neighbours_of_one_length_are_told_apart(spark):
+    # Each of these made-up words stays below the minimum count and gives away the word after it.
+    fitting, swapped = ([f"r{number:02} side{(number + shift) % 2}" for number in range(40)] for shift in (0, 1))
+    random = Random(16)
+    documents = corpus(spark, [" ".join(random.choices(fitting, k=40)) for _ in range(600)])
+    fitted = fit_masked_model(documents, Training(min_count=1000, min_vocabulary_size=2, words_per_step=128))
+    assert len(fitted.vocabulary.word_hashes) == 2
+    _, sums = fitted.score(pa.array(fitting + swapped))
+    assert (sums[:40] - sums[40:]).mean() > 0.1
+
+
 def test_unseen_texts_are_predicted_from_both_sides(model):
     random = Random(14)
     fluent = phrases(random, 200)

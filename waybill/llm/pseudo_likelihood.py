@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood, under a model that is trained on the whole corpus.
 
 Each word in turn is masked and predicted from the words on both sides of it. A document's score is the
-sum of these conditional log-probabilities.
+sum of these conditional log-probabilities. The network predicts a token; a rare word takes the share of
+its token that its own count gives it. Those counts stay in a table, which is joined and never collected whole.
 
 Training goes in rounds. In a round every task starts from the shared weights and descends the gradient
 over its own texts, and Spark averages the results. The rounds of an epoch take growing, disjoint
@@ -20,13 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import binary_column, flat_values, map_batches, run_sums, text_chunks
+from waybill.llm.batches import flat_values, map_batches, run_offsets, run_sums, text_chunks
+from waybill.llm.storage import stored
 from waybill.llm.window_network import NetworkShape, WindowNetwork
-from waybill.llm.word_vocabulary import Vocabulary
+from waybill.llm.word_vocabulary import Vocabulary, count_words
 from waybill.operators import sizing
 
-# Weights are averaged in slices, and each slice from at most this many tasks or averages at a time.
-_SLICES = 16
+# Weights are averaged in slices of this many, and each slice from at most this many tasks or averages at a time.
+_SLICE_WEIGHTS = 2**16
 FAN_IN = 256
 _SLICE_SCHEMA = "slice LONG, origin LONG, words LONG, weights BINARY"
 _WORDS_PER_SCORING_STEP = 8192
@@ -34,9 +36,14 @@ _WORDS_PER_SCORING_STEP = 8192
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is trained. ``round_shares`` are the relative numbers of texts in the rounds of an epoch."""
+    """How a model is trained. ``round_shares`` are the relative numbers of texts in the rounds of an epoch.
 
-    vocabulary_size: int = 8192
+    Every word that occurs ``min_count`` times gets a token, however many there are. In a small corpus
+    rarer words get one as well, until the vocabulary has ``min_vocabulary_size`` of them.
+    """
+
+    min_count: int = 20
+    min_vocabulary_size: int = 8192
     shape: NetworkShape = NetworkShape()
     epochs: int = 1
     round_shares: tuple[int, ...] = (1, 4, 11)
@@ -47,22 +54,40 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and a trained network over it. Its size depends on the settings and not on the corpus."""
+    """A vocabulary, a trained network over it, and the table of ``word, count`` for the rare words.
+
+    A rare word that the table does not list was seen once, or never, and counts as seen once.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
+    # None in the copy that tasks get.
+    rare_counts: DataFrame | None
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return each text's number of words and their summed log-probabilities."""
-        tokens, per_text = self.vocabulary.encode(texts)
-        neighbours = self.network.neighbours(tokens, per_text)
-        # The words that share a token share its probability evenly.
-        logarithms = -np.log(self.vocabulary.spellings).take(tokens)
+        """Return each text's number of words and their summed log-probabilities. This runs a Spark job."""
+        per_text, sums, rare = self.score_as_seen_once(texts)
+        hashes, places = np.unique(rare.flatten().to_numpy(), return_inverse=True)
+        counts = np.ones(len(hashes))
+        if len(hashes):
+            wanted = self.rare_counts.sparkSession.createDataFrame(pa.table({"word": hashes}))
+            found = self.rare_counts.join(wanted, "word", "left_semi").toArrow()
+            counts[np.searchsorted(hashes, found["word"].to_numpy())] = found["count"].to_numpy()
+        return per_text, sums + run_sums(np.log(counts)[places], rare.value_lengths().to_numpy(), np.float64)
+
+    def score_as_seen_once(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Score texts as if each rare word had a count of one, and also list each text's rare words."""
+        tokens, embeddings, hashes, per_text = self.vocabulary.encode(texts)
+        neighbours, is_rare = self.network.neighbours(embeddings, per_text), embeddings != tokens
+        logarithms = np.zeros(len(tokens))
+        # A rare-word token keeps room for one word that was never seen.
+        logarithms[is_rare] = -np.log1p(self.vocabulary.counts[tokens[is_rare]])
         for start in range(0, len(tokens), _WORDS_PER_SCORING_STEP):
             step = slice(start, start + _WORDS_PER_SCORING_STEP)
             logarithms[step] += self.network.log_probabilities(self.weights, neighbours[step], tokens[step])
-        return per_text, run_sums(logarithms, per_text, np.float64)
+        rare = pa.ListArray.from_arrays(pa.array(run_offsets(run_sums(is_rare, per_text)), pa.int32()), hashes[is_rare])
+        return per_text, run_sums(logarithms, per_text, np.float64), rare
 
 
 def fit_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
@@ -71,9 +96,11 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
     Reruns over the same partitions agree. A corpus without words gives an untrained, uniform model.
     """
     texts = _for_all_cores(documents.select("text"))
-    vocabulary = Vocabulary.of(texts, training.vocabulary_size)
-    network = WindowNetwork(vocabulary.counts, training.shape)
-    model = MaskedModel(vocabulary, network, network.initial_weights(training.seed))
+    words = count_words(texts)
+    vocabulary = Vocabulary.of(words, training.min_count, training.min_vocabulary_size)
+    network = WindowNetwork(vocabulary.counts, training.shape, vocabulary.variant_tokens())
+    rare_counts = words.where(F.col("count").between(2, training.min_count - 1)).select("word", "count")
+    model = MaskedModel(vocabulary, network, network.initial_weights(training.seed), rare_counts)
     bounds = list(accumulate(training.round_shares, initial=0))
     rounds = [(epoch, *share) for epoch in range(training.epochs) for share in pairwise(bounds)]
     for number, (epoch, first, end) in enumerate(rounds, start=1):
@@ -90,15 +117,22 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     the training corpus. A null text or one without words has a likelihood of 0 and no perplexity. Equal
     texts score alike, null and repeated ids pass through, no rows give no rows, and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, rare_counts=None))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words, sums = shared.value.score(chunk["text"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": words, "log_likelihood": sums})
+            words, sums, rare = shared.value.score_as_seen_once(chunk["text"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": words, "as_seen_once": sums, "rare": rare})
 
     texts = _for_all_cores(documents.selectExpr("CAST(doc_id AS LONG)", "text"))
-    scored = map_batches(texts, score, "doc_id LONG, n_tokens LONG, log_likelihood DOUBLE")
+    predicted = map_batches(texts, score, "doc_id LONG, n_tokens LONG, as_seen_once DOUBLE, rare ARRAY<LONG>")
+    # Ids may be null or repeated, so rows get numbers, which storing makes the same for both reads.
+    predicted = stored(predicted.withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()
+    counted = predicted.select("row", F.explode("rare").alias("word")).join(model.rare_counts, "word")
+    gains = counted.groupBy("row").agg(F.sum(F.log("count")).alias("gain"))
+    likelihood = (F.col("as_seen_once") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+    scored = predicted.join(gains, "row", "left").select("doc_id", "n_tokens", likelihood)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -109,24 +143,28 @@ def _for_all_cores(texts: DataFrame) -> DataFrame:
 
 
 def _train_round(model: MaskedModel, texts: DataFrame, training: Training) -> MaskedModel:
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast(replace(model, rare_counts=None))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         weights, words = _descend(shared.value, batches, training, np.random.default_rng([training.seed, partition]))
         if words:
-            lengths = np.array([len(part) for part in np.array_split(weights, _SLICES)])
-            same = {"origin": [partition] * _SLICES, "words": [words] * _SLICES}
-            yield pa.record_batch({"slice": range(_SLICES), **same, "weights": binary_column(weights, lengths)})
+            # Only the changes travel: a weight that the task never used is then a zero, which compresses away.
+            weights -= shared.value.weights
+            for start in range(0, len(weights), _SLICE_WEIGHTS):
+                part = weights[start : start + _SLICE_WEIGHTS].tobytes()
+                yield pa.record_batch({"slice": [start], "origin": [partition], "words": [words], "weights": [part]})
 
     slices = map_batches(texts, descend, _SLICE_SCHEMA)
     # Three levels take the results of sixteen million tasks.
     for origin in (f"origin DIV {FAN_IN}", f"origin DIV {FAN_IN}", "0L"):
         gathered = slices.withColumn("origin", F.expr(origin)).groupBy("slice", "origin")
         slices = gathered.applyInArrow(_average, _SLICE_SCHEMA)
-    averaged = slices.toArrow().sort_by("slice")["weights"].combine_chunks()
+    averaged, weights = stored(slices.select("slice", "weights")), model.weights.copy()
     shared.destroy()
-    return replace(model, weights=flat_values(averaged, np.float32)[0].copy()) if len(averaged) else model
+    for start, change in averaged.toLocalIterator():
+        weights[start : start + _SLICE_WEIGHTS] += np.frombuffer(change, np.float32)
+    return replace(model, weights=weights)
 
 
 def _descend(
@@ -134,15 +172,13 @@ def _descend(
 ) -> tuple[np.ndarray, int]:
     """Run Adagrad over all words of the batches; return the new weights and the number of words."""
     weights, words = model.weights.copy(), 0
-    squares = np.ones_like(weights)
+    squares = model.network.initial_squares()
     for chunk in text_chunks(batches):
-        tokens, per_text = model.vocabulary.encode(chunk["text"])
-        neighbours, order = model.network.neighbours(tokens, per_text), random.permutation(len(tokens))
+        tokens, embeddings, _, per_text = model.vocabulary.encode(chunk["text"])
+        neighbours, order = model.network.neighbours(embeddings, per_text), random.permutation(len(tokens))
         for start in range(0, len(tokens), training.words_per_step):
             step = order[start : start + training.words_per_step]
-            gradient = model.network.gradient(weights, neighbours.take(step, axis=0), tokens.take(step))
-            squares += gradient * gradient
-            weights -= training.learning_rate * gradient / np.sqrt(squares)
+            model.network.step(weights, squares, neighbours.take(step, axis=0), tokens[step], training.learning_rate)
         words += len(tokens)
     return weights, words
 

@@ -1,13 +1,14 @@
 """A small network that predicts a masked token from its neighbours on both sides, in numpy.
 
-The neighbours' embeddings are laid side by side and pass through one tanh layer. The softmax has two
-steps, first a class of tokens and then the token within it. Frequent tokens have small classes, so an
-exact, normalised probability costs a few dozen outputs instead of the whole vocabulary.
+The neighbours' embeddings are laid side by side and pass through one tanh layer. A softmax picks a class
+of tokens, and a path of binary forks leads to the token within it. Frequent tokens have small classes, so an
+exact, normalised probability costs a few dozen outputs however large the vocabulary is, and a step of
+training touches only the embeddings and forks that its words use.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,26 +33,30 @@ class _Layers(NamedTuple):
     mixing_bias: np.ndarray
     class_vectors: np.ndarray
     class_bias: np.ndarray
-    token_vectors: np.ndarray
-    token_bias: np.ndarray
+    fork_vectors: np.ndarray
+    fork_bias: np.ndarray
 
 
 class WindowNetwork:
     """The layout of a network over tokens that are numbered by falling count.
 
     Its weights are one flat vector, so that they can be sent and averaged as a whole. One more token,
-    ``blank``, stands for the places beyond either end of a text.
+    ``blank``, stands for the places beyond either end of a text. After its embedding come those of the
+    variants, which tell apart neighbours that share a token; ``variant_tokens`` names the token of each.
     """
 
-    def __init__(self, token_counts: np.ndarray, shape: NetworkShape) -> None:
+    def __init__(self, token_counts: np.ndarray, shape: NetworkShape, variant_tokens: Sequence[int] = ()) -> None:
         self.shape, self.blank = shape, len(token_counts)
-        self._counts = token_counts + 1.0
+        self._counts, self._variant_tokens = token_counts + 1.0, np.asarray(variant_tokens, np.int32)
         roots = np.sqrt(self._counts)
         starts, sizes = runs(((np.cumsum(roots) - roots) * shape.classes / roots.sum()).astype(int))
         self._class_bounds = np.append(starts, self.blank)
         self._class_of = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+        # Each class is a binary heap: place 1 is its root, fork n leads to 2n and 2n + 1, and its tokens come last.
+        self._leaves = (np.arange(self.blank) + np.repeat(sizes - starts, sizes)).astype(np.int32)
+        self._depths = (np.frexp(self._leaves)[1] - 1).astype(np.int8)
         self._layer_shapes = [
-            (self.blank + 1, shape.embedding),
+            (self.blank + 1 + len(variant_tokens), shape.embedding),
             (shape.hidden, 2 * shape.reach * shape.embedding),
             (shape.hidden,),
             (len(sizes), shape.hidden),
@@ -65,11 +70,20 @@ class WindowNetwork:
         """Return weights with which the network gives each token its share of the corpus, whatever the neighbours."""
         random, weights = np.random.default_rng(seed), np.zeros(self._layer_ends[-1], np.float32)
         layers = self._layers(weights)
-        layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
+        own, variants = np.split(layers.embeddings, [self.blank + 1])
+        own[:] = random.normal(0, 0.3, own.shape)
+        # Variants start near their token. If they started equal, their slopes would be too flat to part them.
+        random.standard_normal(dtype=np.float32, out=variants)
+        variants *= 0.1
+        variants += own[self._variant_tokens]
         layers.mixing[:] = random.normal(0, layers.mixing.shape[1] ** -0.5, layers.mixing.shape)
         class_counts = np.add.reduceat(self._counts, self._class_bounds[:-1])
         layers.class_bias[:] = np.log(class_counts / class_counts.sum())
-        layers.token_bias[:] = np.log(self._counts / class_counts[self._class_of])
+        below, tokens = np.zeros((self.blank, 2)), self._deepest_first(np.arange(self.blank))
+        for rows, forks, turns in self._paths(tokens):
+            np.add.at(below, (forks, turns), self._counts[tokens[rows]])
+        is_fork = below[:, 0] > 0
+        layers.fork_bias[is_fork] = np.log(below[is_fork, 1] / below[is_fork, 0])
         return weights
 
     def neighbours(self, tokens: np.ndarray, per_text: np.ndarray) -> np.ndarray:
@@ -82,35 +96,74 @@ class WindowNetwork:
 
     def log_probabilities(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Return the natural logarithm of each token's probability given its neighbours."""
-        layers, order = self._layers(weights), np.argsort(self._class_of[tokens], kind="stable")
-        _, hidden = self._forward(layers, neighbours.take(order, axis=0))
-        logarithms = np.zeros(len(tokens))
-        for rows, targets, (vectors, bias) in self._softmaxes(tokens[order], layers):
-            probabilities = _softmax(vectors, bias, hidden[rows])[targets, np.arange(len(targets))]
-            logarithms[order[rows]] += np.log(np.maximum(probabilities, np.finfo(np.float32).tiny))
+        layers, order = self._layers(weights), self._deepest_first(tokens)
+        tokens, (_, hidden) = tokens[order], self._forward(layers, neighbours.take(order, axis=0))
+        of_classes = _softmax(layers.class_vectors, layers.class_bias, hidden)
+        of_class = of_classes[self._class_of[tokens], np.arange(len(tokens))]
+        sums = np.log(np.maximum(of_class, np.finfo(np.float32).tiny)).astype(np.float64)
+        for rows, forks, turns in self._paths(tokens):
+            against = _fork_scores(layers, forks, hidden[rows])[1] * (1 - 2 * turns)
+            sums[rows] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+        logarithms = np.empty_like(sums)
+        logarithms[order] = sums
         return logarithms
 
     def gradient(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Return the gradient of the tokens' summed negative log-probabilities."""
-        order = np.argsort(self._class_of[tokens], kind="stable")
-        gradient, neighbours = np.zeros_like(weights), neighbours.take(order, axis=0)
-        layers, slopes = self._layers(weights), self._layers(gradient)
+        gradient = np.zeros_like(weights)
+        for layer, (rows, slope) in zip(self._layers(gradient), self._slopes(weights, neighbours, tokens), strict=True):
+            layer[rows] = slope
+        return gradient
+
+    def initial_squares(self) -> list[np.ndarray]:
+        """Return Adagrad's sums of squared slopes before the first step, one for each row of each layer."""
+        return [np.ones(layer[0], np.float32) for layer in self._layer_shapes]
+
+    def step(
+        self, weights: np.ndarray, squares: list[np.ndarray], neighbours: np.ndarray, tokens: np.ndarray, rate: float
+    ) -> None:
+        """Take one step of row-wise Adagrad, changing ``weights`` and ``squares`` in place."""
+        slopes = self._slopes(weights, neighbours, tokens)
+        for layer, sums, (rows, slope) in zip(self._layers(weights), squares, slopes, strict=True):
+            layer = layer.reshape(len(layer), -1)
+            slope = slope.reshape(-1, layer.shape[1])
+            sums[rows] = updated = sums.take(rows) + np.einsum("ij,ij->i", slope, slope) / layer.shape[1]
+            slope *= (-rate / np.sqrt(updated))[:, None]
+            slope += layer.take(rows, axis=0)
+            layer[rows] = slope
+
+    def _slopes(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> list[tuple]:
+        """Return for each layer the rows that these tokens use, and the gradient at those rows."""
+        layers, order = self._layers(weights), self._deepest_first(tokens)
+        tokens, neighbours = tokens[order], neighbours.take(order, axis=0)
         inputs, hidden = self._forward(layers, neighbours)
+        at_classes = _softmax(layers.class_vectors, layers.class_bias, hidden)
+        at_classes[self._class_of[tokens], np.arange(len(tokens))] -= 1
+        at_hidden = at_classes.T @ layers.class_vectors
+
+        (visitors, visited), done = np.empty((2, self._depths[tokens].sum()), np.intp), 0
+        errors = np.empty(len(visited), hidden.dtype)
+        for rows, forks, turns in self._paths(tokens):
+            visits = slice(done, done := done + len(forks))
+            vectors, scores = _fork_scores(layers, forks, hidden[rows])
+            visitors[visits], visited[visits] = np.arange(len(forks)), forks
+            errors[visits] = (1 + np.tanh(scores / 2)) / 2 - turns
+            vectors *= errors[visits, None]
+            at_hidden[rows] += vectors
+        forks, places = _distinct(visited, self.blank)
+        at_forks = _sums(places, (values.take(visitors) * errors for values in np.ascontiguousarray(hidden.T)))
 
-        at_hidden = np.zeros_like(hidden)
-        for rows, targets, (vectors, bias), (at_vectors, at_bias) in self._softmaxes(tokens[order], layers, slopes):
-            errors = _softmax(vectors, bias, hidden[rows])
-            errors[targets, np.arange(len(targets))] -= 1
-            at_vectors[:], at_bias[:] = errors @ hidden[rows], errors.sum(axis=1)
-            at_hidden[rows] += errors.T @ vectors
         at_hidden *= 1 - hidden * hidden
-        slopes.mixing[:], slopes.mixing_bias[:] = at_hidden.T @ inputs, at_hidden.sum(axis=0)
-
-        at_inputs, used = layers.mixing.T @ at_hidden.T, neighbours.T.astype(np.intp).ravel()
-        for dimension in range(self.shape.embedding):
-            at_dimension = at_inputs[dimension :: self.shape.embedding].ravel()
-            slopes.embeddings[:, dimension] = np.bincount(used, at_dimension, self.blank + 1)
-        return gradient
+        by_dimension = layers.mixing.T.reshape(-1, self.shape.embedding, self.shape.hidden).swapaxes(0, 1)
+        at_inputs = (by_dimension.reshape(-1, self.shape.hidden) @ at_hidden.T).reshape(self.shape.embedding, -1)
+        whole = (at_hidden.T @ inputs, at_hidden.sum(axis=0), at_classes @ hidden, at_classes.sum(axis=1))
+        embeddings, uses = _distinct(neighbours.T.ravel(), len(layers.embeddings))
+        return [
+            (embeddings, _sums(uses, at_inputs)),
+            *[(np.arange(len(slope)), slope) for slope in whole],
+            (forks, at_forks),
+            (forks, _sums(places, [errors]).ravel()),
+        ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
         return _Layers(*map(np.reshape, np.split(weights, self._layer_ends[:-1]), self._layer_shapes))
@@ -122,15 +175,35 @@ class WindowNetwork:
         hidden += layers.mixing_bias
         return inputs, np.tanh(hidden, out=hidden)
 
-    def _softmaxes(self, tokens: np.ndarray, *networks: _Layers) -> Iterator[tuple]:
-        """Yield the rows, their targets and each network's vectors and bias, for tokens in order of class."""
-        classes = self._class_of[tokens]
-        yield slice(None), classes, *[(layers.class_vectors, layers.class_bias) for layers in networks]
-        for start, count in zip(*runs(classes), strict=True):
-            rows, (first, end) = slice(start, start + count), self._class_bounds[classes[start] :][:2]
-            if end - first > 1:
-                outputs = [(layers.token_vectors[first:end], layers.token_bias[first:end]) for layers in networks]
-                yield rows, tokens[rows] - first, *outputs
+    def _deepest_first(self, tokens: np.ndarray) -> np.ndarray:
+        return np.argsort(-self._depths[tokens], kind="stable")
+
+    def _paths(self, tokens: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Climb from tokens in order of falling depth; yield the rows still on their way, their forks and turns."""
+        places, firsts = self._leaves[tokens], self._class_bounds[self._class_of[tokens]]
+        while count := np.count_nonzero(places > 1):
+            places, turns = places[:count] >> 1, (places[:count] & 1).astype(np.int8)
+            yield slice(count), firsts[:count] + places, turns
+
+
+def _fork_scores(layers: _Layers, forks: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the vector of each example's fork, and the log-odds of its turn 1."""
+    vectors = layers.fork_vectors.take(forks, axis=0)
+    return vectors, np.einsum("ij,ij->i", vectors, hidden) + layers.fork_bias.take(forks)
+
+
+def _distinct(rows: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return, without sorting, the distinct ones of some rows below ``height`` and each row's place among them."""
+    is_used, places = np.zeros(height, bool), np.empty(height, np.int32)
+    is_used[rows] = True
+    used = np.flatnonzero(is_used)
+    places[used] = np.arange(len(used))
+    return used, places.take(rows).astype(np.intp)
+
+
+def _sums(places: np.ndarray, dimensions: Iterable[np.ndarray]) -> np.ndarray:
+    """Return a row for each place, with the sum of its values in each dimension."""
+    return np.array([np.bincount(places, values).astype(values.dtype) for values in dimensions]).T.copy()
 
 
 def _softmax(vectors: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:

@@ -1,10 +1,15 @@
-"""A vocabulary of the commonest words of a corpus, in which no word is left without a token."""
+"""The counts of all words of a corpus, and a vocabulary that grows with it.
+
+A common word has a token and an embedding of its own. A rare one is predicted through the token for its
+length, of which it takes the share that its own count gives it, and as a neighbour it has a hashed embedding.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +17,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import map_batches, text_chunks
+from waybill.llm.batches import map_batches, run_starts, text_chunks
 from waybill.llm.storage import stored
 from waybill.llm.words import split_words
 
 # Rare words share one token for each length in bytes, up to this one.
 _LONGEST = 32
+# The rare words of one length are hashed to at least this many embeddings.
+_FEWEST_VARIANTS = 256
 # The counts of this many chunks are added up before they leave the Python worker.
 _CHUNKS_PER_COUNT = 8
 
 
+class Encoded(NamedTuple):
+    """The token, the embedding and the hash of every word, one text after the other, and each text's length."""
+
+    tokens: np.ndarray
+    embeddings: np.ndarray
+    hashes: np.ndarray
+    per_text: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens numbered by falling count: one for each common word, and one for the rare words of each length."""
@@ -30,34 +46,49 @@ class Vocabulary:
     word_tokens: np.ndarray
     length_tokens: np.ndarray
     counts: np.ndarray
-    # How many distinct words each token stands for. A rare-word token keeps room for one that was never seen.
-    spellings: np.ndarray
+    # How many hashed embeddings the rare words of each length have. They are numbered after the tokens and the blank.
+    length_variants: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, size: int) -> Vocabulary:
-        """Count every word of every text. Only the ``size`` commonest and a total per length leave the cluster."""
-        partial_counts = map_batches(texts, _count_words, "word LONG, length INT, count LONG")
-        words = stored(partial_counts.groupBy("word", "length").agg(F.sum("count").alias("count")))
-        common = words.orderBy(F.desc("count"), "word").limit(size).toArrow()
-        hashes, lengths, counts = (column.to_numpy() for column in common.columns)
-
-        rare_counts, rare_spellings = np.zeros((2, _LONGEST + 1))
-        for length, count, spellings in words.groupBy("length").agg(F.sum("count"), F.count("*")).collect():
+    def of(cls, words: DataFrame, min_count: int, min_size: int) -> Vocabulary:
+        """Give a token to every word that reaches ``min_count``; if too few do, to the ``min_size`` commonest."""
+        common = words.where(F.col("count") >= min_count).toArrow()
+        if len(common) < min_size:
+            common = words.orderBy(F.desc("count"), "word").limit(min_size).toArrow()
+        hashes, lengths, counts = (column.to_numpy() for column in common.sort_by("word").columns)
+
+        rare_counts = np.zeros(_LONGEST + 1, np.int64)
+        for length, count in words.groupBy("length").agg(F.sum("count")).collect():
             rare_counts[length] = count - counts[lengths == length].sum()
-            rare_spellings[length] = spellings - (lengths == length).sum()
         all_counts = np.concatenate([counts, rare_counts])
-        spellings = np.concatenate([np.ones(len(counts)), rare_spellings + 1])
         order = np.argsort(-all_counts, kind="stable")
         tokens = np.argsort(order).astype(np.int32)
-        return cls(hashes, tokens[: len(hashes)], tokens[len(hashes) :], all_counts[order], spellings[order])
+        # A hashed embedding has about as many occurrences to learn from as that of the rarest common word.
+        variants = np.maximum(rare_counts // min_count, _FEWEST_VARIANTS)
+        return cls(hashes, tokens[: len(hashes)], tokens[len(hashes) :], all_counts[order], variants)
+
+    def variant_tokens(self) -> np.ndarray:
+        """Return the token that each hashed embedding belongs to."""
+        return np.repeat(self.length_tokens, self.length_variants)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the token of every word, one text after the other, and how many words each text has."""
+    def encode(self, texts: pa.Array) -> Encoded:
+        """Look up every word of some texts. Only a rare word's embedding has another number than its token."""
         words = split_words(texts)
-        found = pc.index_in(words.distinct_hashes().view(np.int64), pa.array(self.word_hashes))
-        tokens = self.length_tokens[_lengths(words.distinct)]
-        tokens[np.array(found.is_valid(), bool)] = self.word_tokens[found.drop_null().to_numpy()]
-        return tokens.take(words.places), words.per_text
+        hashes, lengths = words.distinct_hashes().view(np.int64), _lengths(words.distinct)
+        tokens = self.length_tokens[lengths]
+        first_variants = len(self.counts) + 1 + run_starts(self.length_variants)
+        embeddings = (first_variants[lengths] + hashes % self.length_variants[lengths]).astype(np.int32)
+        if len(self.word_hashes):
+            found = np.searchsorted(self.word_hashes[:-1], hashes)
+            is_common = self.word_hashes[found] == hashes
+            tokens[is_common] = embeddings[is_common] = self.word_tokens[found[is_common]]
+        return Encoded(*(column.take(words.places) for column in (tokens, embeddings, hashes)), words.per_text)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Store and return ``word, length, count`` for every distinct word of the texts; ``word`` is its hash."""
+    partial_counts = map_batches(texts, _count_words, "word LONG, length INT, count LONG")
+    return stored(partial_counts.groupBy("word", "length").agg(F.sum("count").alias("count")))
 
 
 def _lengths(words: pa.Array) -> np.ndarray:
