@@ -97,6 +97,18 @@ def test_rare_neighbours_of_one_length_are_told_apart(spark):
     assert (sums[:40] - sums[40:]).mean() > 0.1
 
 
+def test_the_same_rows_give_the_same_weights_in_any_layout(spark, tmp_path):
+    random = Random(18)
+    texts = [prose(random, 60) for _ in range(150)]
+    documents = corpus(spark, [*texts, *texts[:30], None], ids=[*range(170), *[None] * 11])
+    documents.coalesce(1).write.parquet(str(tmp_path / "one.parquet"))
+    documents.repartition(9).sortWithinPartitions("text").write.parquet(str(tmp_path / "many.parquet"))
+    training = Training(min_vocabulary_size=24, words_per_step=128)
+    one, many = (fit_masked_model(read_table(spark, tmp_path, name), training) for name in ("one", "many"))
+    assert np.array_equal(one.weights, many.weights)
+    assert not np.array_equal(one.weights, one.network.initial_weights(training.seed))
+
+
 def test_unseen_texts_are_predicted_from_both_sides(model):
     random = Random(14)
     fluent = phrases(random, 200)

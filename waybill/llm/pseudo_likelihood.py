@@ -4,9 +4,10 @@ Each word in turn is masked and predicted from the words on both sides of it. A
 sum of these conditional log-probabilities. The network predicts a token; a rare word takes the share of
 its token that its own count gives it. Those counts stay in a table, which is joined and never collected whole.
 
-Training goes in rounds. In a round every task starts from the shared weights and descends the gradient
-over its own texts, and Spark averages the results. The rounds of an epoch take growing, disjoint
-shares of the texts: the early ones bring the tasks into step, and together they cover every word once.
+Training goes in rounds. In a round the texts are dealt to shards by a hash of the row. Every shard starts
+from the shared weights and descends the gradient over its own texts in a fixed order, and Spark averages the
+results. The rounds of an epoch take growing, disjoint shares of the texts: the early ones bring the shards
+into step, and together they cover every word once.
 """
 
 from __future__ import annotations
@@ -21,17 +22,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import flat_values, map_batches, run_offsets, run_sums, text_chunks
+from waybill.llm.batches import CHUNK_BYTES, flat_values, map_batches, run_offsets, run_sums, text_chunks
 from waybill.llm.storage import stored
 from waybill.llm.window_network import NetworkShape, WindowNetwork
 from waybill.llm.word_vocabulary import Vocabulary, count_words
 from waybill.operators import sizing
+from waybill.session import session_defaults
 
 # Weights are averaged in slices of this many, and each slice from at most this many tasks or averages at a time.
 _SLICE_WEIGHTS = 2**16
 FAN_IN = 256
 _SLICE_SCHEMA = "slice LONG, origin LONG, words LONG, weights BINARY"
 _WORDS_PER_SCORING_STEP = 8192
+# A shard is streamed in small batches, since its task has to hold the weights as well.
+_SHARD_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,8 @@ class Training:
     """How a model is trained. ``round_shares`` are the relative numbers of texts in the rounds of an epoch.
 
     Every word that occurs ``min_count`` times gets a token, however many there are. In a small corpus
-    rarer words get one as well, until the vocabulary has ``min_vocabulary_size`` of them.
+    rarer words get one as well, until the vocabulary has ``min_vocabulary_size`` of them. A round has
+    enough shards for about ``words_per_shard`` words in each, and ``min_shards`` at least.
     """
 
     min_count: int = 20
@@ -47,6 +52,8 @@ class Training:
     shape: NetworkShape = NetworkShape()
     epochs: int = 1
     round_shares: tuple[int, ...] = (1, 4, 11)
+    min_shards: int = 6
+    words_per_shard: int = 2**24
     words_per_step: int = 8192
     learning_rate: float = 0.1
     seed: int = 0
@@ -93,10 +100,10 @@ class MaskedModel:
 def fit_masked_model(documents: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count the words of all texts and train on all of them, repeated rows included.
 
-    Reruns over the same partitions agree. A corpus without words gives an untrained, uniform model.
+    The same rows of ``doc_id, text`` give the same model, whatever their order, their files and the number
+    of cores. A corpus without words gives an untrained, uniform model.
     """
-    texts = _for_all_cores(documents.select("text"))
-    words = count_words(texts)
+    words = count_words(_for_all_cores(documents.select("text")))
     vocabulary = Vocabulary.of(words, training.min_count, training.min_vocabulary_size)
     network = WindowNetwork(vocabulary.counts, training.shape, vocabulary.variant_tokens())
     rare_counts = words.where(F.col("count").between(2, training.min_count - 1)).select("word", "count")
@@ -106,7 +113,9 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
     for number, (epoch, first, end) in enumerate(rounds, start=1):
         lot = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "text"), F.lit(bounds[-1]))
         slowed = replace(training, learning_rate=training.learning_rate / number**0.5)
-        model = _train_round(model, texts.where(lot.isin(*range(first, end))), slowed)
+        expected_words = int(vocabulary.counts.sum()) * (end - first) // bounds[-1]
+        shards = max(training.min_shards, -(-expected_words // training.words_per_shard))
+        model = _train_round(model, _sharded(documents.where(lot.isin(*range(first, end))), shards), slowed)
     return model
 
 
@@ -137,31 +146,40 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
 
 def _for_all_cores(texts: DataFrame) -> DataFrame:
-    """Deal texts out only if their own files would leave cores idle, since every pass would repeat that shuffle."""
+    """Deal texts out only if their own files would leave cores idle. Only for work that ignores partitions."""
     has_enough_files = len(texts.inputFiles()) >= texts.sparkSession.sparkContext.defaultParallelism
     return texts if has_enough_files else sizing.spread_if_small(texts)
 
 
+def _sharded(documents: DataFrame, shards: int) -> DataFrame:
+    """Return the texts with shard n as partition n, in a fixed order. Their ids spread the copies of one text."""
+    drawn = documents.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("draw"), "text")
+    dealt = drawn.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+    return dealt.sortWithinPartitions("draw", "text").select("text")
+
+
 def _train_round(model: MaskedModel, texts: DataFrame, training: Training) -> MaskedModel:
     shared = texts.sparkSession.sparkContext.broadcast(replace(model, rare_counts=None))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        weights, words = _descend(shared.value, batches, training, np.random.default_rng([training.seed, partition]))
+        shard = TaskContext.get().partitionId()
+        weights, words = _descend(shared.value, batches, training, np.random.default_rng([training.seed, shard]))
         if words:
             # Only the changes travel: a weight that the task never used is then a zero, which compresses away.
             weights -= shared.value.weights
             for start in range(0, len(weights), _SLICE_WEIGHTS):
                 part = weights[start : start + _SLICE_WEIGHTS].tobytes()
-                yield pa.record_batch({"slice": [start], "origin": [partition], "words": [words], "weights": [part]})
+                yield pa.record_batch({"slice": [start], "origin": [shard], "words": [words], "weights": [part]})
 
     slices = map_batches(texts, descend, _SLICE_SCHEMA)
     # Three levels take the results of sixteen million tasks.
     for origin in (f"origin DIV {FAN_IN}", f"origin DIV {FAN_IN}", "0L"):
         gathered = slices.withColumn("origin", F.expr(origin)).groupBy("slice", "origin")
         slices = gathered.applyInArrow(_average, _SLICE_SCHEMA)
-    averaged, weights = stored(slices.select("slice", "weights")), model.weights.copy()
+    with session_defaults(texts.sparkSession, _SHARD_DEFAULTS):
+        averaged = stored(slices.select("slice", "weights"))
     shared.destroy()
+    weights = model.weights.copy()
     for start, change in averaged.toLocalIterator():
         weights[start : start + _SLICE_WEIGHTS] += np.frombuffer(change, np.float32)
     return replace(model, weights=weights)
