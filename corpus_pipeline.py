@@ -7,6 +7,7 @@ All but the last return whole rows of those documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.llm.exact_dedup import drop_copies
 from waybill.llm.jaccard_join import drop_near_copies
@@ -39,8 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id, n_tokens, ids`` for every row of the mix; ``ids`` packs its SentencePiece ids."""
-    return encode_pieces(docs, vocabulary_file(PIECE_MODEL))
+    """Return ``doc_id, n_tokens, ids, decoded_sha256`` for every row of the mix.
+
+    ``ids`` packs its SentencePiece ids, and the digest is of the text that they decode to.
+    """
+    encoded = encode_pieces(docs, vocabulary_file(PIECE_MODEL), and_decode=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import sha256
 from random import Random
 
+from sentencepiece import SentencePieceProcessor
+
 import corpus_pipeline
 from tests.comparison import rows_of
-from tests.llm.made_up_texts import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.made_up_texts import ODD_TEXTS, corpus, prose, with_clashing_columns
+from waybill.llm.queries import PIECE_MODEL
+from waybill.llm.segments import vocabulary_file
 from waybill.llm.storage import read_table, stored
 from waybill.operators.frames import literal_rows
 
@@ -49,5 +54,13 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     assert Counter(doc_id for (doc_id,) in rows_of(encoded, "doc_id")) == Counter([*range(4, len(ODD_TEXTS)), None])
 
 
+def test_the_last_stage_decodes_what_it_encoded(spark, tmp_path):
+    library = SentencePieceProcessor(model_proto=vocabulary_file(PIECE_MODEL))
+    encoded = corpus_pipeline.encode(spark, corpus(spark, ODD_TEXTS), str(tmp_path))
+    digests = [sha256(library.decode(library.encode(text or "")).encode()).hexdigest() for text in ODD_TEXTS]
+    assert encoded.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"]
+    assert sorted(rows_of(encoded, "doc_id", "decoded_sha256")) == list(enumerate(digests))
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
