@@ -11,9 +11,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import files_under, rows_of
+from tests.made_up import HUB, at, write_tables
+from waybill.models.star import Star
+from waybill.models.warehouse import Warehouse
 from waybill.operators import sizing
 from waybill.session import session_defaults
 from waybill.sources.folder import Folder
+from waybill.sources.inputs import InputTables
 from waybill.sources.table import Table
 
 DAYS = [date(2026, 6, day) for day in (1, 2, 3, 4)]
@@ -84,3 +88,21 @@ def test_a_day_can_lose_more_keys_than_a_broadcast_holds(spark, tmp_path):
     table.overwrite(rows)
     table.replace_keys(rows.where("id = 12"), rows.where("id < 22").select("id"))
     assert rows_of(table.read()) == rows_of(rows.where("id = 12 OR id >= 22"))
+
+
+def scanned(carrier, count, days):
+    """Serve so many scans of one parcel, dealt over so many days, and return their ids."""
+    return [carrier.scan("P1", "arrived", HUB, at(number % days)) for number in range(count)]
+
+
+@pytest.mark.parametrize(("days", "is_shuffled"), [(2, False), (10, True)])
+def test_scans_are_shuffled_for_storage_only_if_they_lie_scattered(lake, carrier, tmp_path, plans, days, is_shuffled):
+    scanned(carrier, 20, days)
+    inputs = InputTables(lake.spark, write_tables(tmp_path, **carrier.landed()))
+    plans.clear()
+    lake.scan_events.adopt(inputs.scan_events.withColumn("landed_at", F.col("event_time")))
+    Warehouse(lake).write("fct_parcel_scan", Star(inputs).keyed_scans)
+
+    assert ["event_id" in shuffled([plan]) for plan in plans] == [is_shuffled] * 2
+    assert rows_of(lake.scan_events.read(), "event_id") == rows_of(inputs.scan_events, "event_id")
+    assert rows_of(Warehouse(lake).read("fct_parcel_scan")) == rows_of(Star(inputs).fct_parcel_scan)
