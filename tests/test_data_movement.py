@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import files_under, rows_of
 from tests.made_up import HUB, at, write_tables
+from waybill.ingest import scans
+from waybill.ingest.contract import latest_records
+from waybill.ingest.queries import landed_row_lineage
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
 from waybill.operators import sizing
@@ -106,3 +109,21 @@ def test_scans_are_shuffled_for_storage_only_if_they_lie_scattered(lake, carrier
     assert ["event_id" in shuffled([plan]) for plan in plans] == [is_shuffled] * 2
     assert rows_of(lake.scan_events.read(), "event_id") == rows_of(inputs.scan_events, "event_id")
     assert rows_of(Warehouse(lake).read("fct_parcel_scan")) == rows_of(Star(inputs).fct_parcel_scan)
+
+
+def test_lineage_sorts_by_row_key_and_shuffles_only_rejected_payloads(spark, carrier, tmp_path, plans, monkeypatch):
+    payloads = []
+
+    def recorded(records, order):
+        payloads.append(rows_of(records.where("payload IS NOT NULL"), "event_id"))
+        return latest_records(records, order)
+
+    monkeypatch.setattr(scans, "latest_records", recorded)
+    scanned(carrier, 2, days=1)
+    landed = carrier.landed()
+    added, broken = (carrier.scan("P1", "departed", HUB, at(1), **fault) for fault in ({}, {"bizStep": None}))
+    traced = landed_row_lineage(spark, write_tables(tmp_path, **landed, scan_feed=carrier.scan_feed))
+
+    assert payloads == [[(broken,)]] * 2
+    assert "hashpartitioning(row_key" in plan_of(traced)
+    assert rows_of(traced.where("is_new"), "row_key") == [(added,), (broken,)]

@@ -9,8 +9,10 @@ from waybill.operators.frames import union_all
 from waybill.operators.ordered import with_sequence
 from waybill.operators.salted_join import salted_join
 from waybill.session import checkpointed
+from waybill.sources.folder import Folder
 from waybill.sources.lake import TRACKING_TABLES, Lake
 from waybill.sources.loads import Load
+from waybill.sources.table import Table
 
 
 def row_ids(lake: Lake) -> DataFrame:
@@ -21,12 +23,20 @@ def row_ids(lake: Lake) -> DataFrame:
     )
 
 
+def snapshot(lake: Lake) -> DataFrame:
+    """Return the present :func:`row_ids` from a compressed copy, which later loads do not change."""
+    copy = Table(Folder.scratch(lake.spark) / "row_ids")
+    copy.create(row_ids(lake))
+    return copy.read()
+
+
 def traced(after: DataFrame, before: DataFrame, load: Load) -> DataFrame:
-    """Set checkpointed :func:`row_ids` from after a load against those from before, and number the loads from 1."""
+    """Set :func:`row_ids` from after a load against a :func:`snapshot` from before, and number the loads from 1."""
     loads = with_sequence(checkpointed(after.select("load_id").distinct()), ["load_id"])
     numbered = salted_join(after, checkpointed(loads), "load_id", spread_by="row_id")
     earlier = before.selectExpr("table_name", "row_key", "row_id AS previous_row_id")
-    return numbered.join(earlier, ["table_name", "row_key"], "left").select(
+    # The row key leads, because a sort is fast only where the first bytes of its first column tell rows apart.
+    return numbered.join(earlier, ["row_key", "table_name"], "left").select(
         "table_name",
         "row_key",
         "row_id",

@@ -11,7 +11,6 @@ from waybill.ingest.masters import current_records, parcel_changes, validate_par
 from waybill.ingest.product_events import land_product_events
 from waybill.ingest.scans import parse_scans
 from waybill.operators.frames import literal_rows, union_all
-from waybill.session import checkpointed
 from waybill.sources.folder import Folder
 from waybill.sources.inputs import InputTables
 from waybill.sources.lake import Lake, highest_offset
@@ -128,13 +127,13 @@ def landed_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row's id and load, after a load that stopped between its two scan merges and was retried."""
     inputs = InputTables(spark, data_dir)
     faulty = Lake.scratch_copy(inputs)
-    before = checkpointed(lineage.row_ids(faulty))
+    before = lineage.snapshot(faulty)
     faulty.scan_quarantine = _UnreachableTable(**vars(faulty.scan_quarantine))
     try:
         load = load_feeds(faulty, Feeds.of(inputs)).load
     except InterruptedError:
         load = load_feeds(Lake(faulty.root), Feeds.of(inputs)).load
-    return lineage.traced(checkpointed(lineage.row_ids(Lake(faulty.root))), before, load)
+    return lineage.traced(lineage.row_ids(Lake(faulty.root)), before, load)
 
 
 def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:

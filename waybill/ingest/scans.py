@@ -104,7 +104,8 @@ def land_scans(lake: Lake, feed: DataFrame, load: Load) -> Landed:
 
     Neither lateness nor the order of calls matters, and the cursor is left alone.
     """
-    latest = latest_records(parse_scans(feed), ["feed_offset"])
-    # Only now, so that no copy and no rejected record is parsed a second time.
-    latest = SCAN_CONTRACT.with_extras(latest, F.when(F.col("is_valid"), F.col("payload")))
+    is_valid, payload = F.isnull("violation"), F.col("payload")
+    records = SCAN_CONTRACT.with_extras(parse_scans(feed), F.when(is_valid, payload))
+    # Only the quarantine keeps payloads, so those of valid records are not sorted, shuffled or checkpointed.
+    latest = latest_records(records.withColumn("payload", F.when(~is_valid, payload)), ["feed_offset"])
     return land_or_quarantine(latest, lake.scan_events, lake.scan_quarantine, load)
