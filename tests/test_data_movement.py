@@ -14,6 +14,7 @@ from tests.comparison import files_under, rows_of
 from tests.made_up import HUB, at, write_tables
 from waybill.ingest import scans
 from waybill.ingest.contract import latest_records
+from waybill.ingest.loader import Feeds, load_feeds
 from waybill.ingest.queries import landed_row_lineage
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
@@ -127,3 +128,19 @@ def test_lineage_sorts_by_row_key_and_shuffles_only_rejected_payloads(spark, car
     assert payloads == [[(broken,)]] * 2
     assert "hashpartitioning(row_key" in plan_of(traced)
     assert rows_of(traced.where("is_new"), "row_key") == [(added,), (broken,)]
+
+
+@pytest.mark.usefixtures("any_hash")
+def test_a_large_load_shuffles_no_stored_row_and_does_not_deal_out_a_split_feed(lake, carrier, plans):
+    stored = scanned(carrier, 12, days=1)
+    load_feeds(lake, Feeds(scans=carrier.feeds.scans), at(0))
+    corrected = [carrier.scan("P2", "arrived", HUB, at(1), event_id=event_id) for event_id in stored[:6]]
+    others = stored[6:] + scanned(carrier, 8, days=1)
+    feed = carrier.feeds.scans.repartition(4).checkpoint()
+    plans.clear()
+    load_feeds(lake, Feeds(scans=feed), at(1))
+
+    assert shuffled(plan for plan in plans if "Scan parquet" in plan) == {"_hash", "event_id", "offered"}
+    assert not any(re.search("Arguments: RoundRobinPartitioning", plan) for plan in plans)
+    expected = [(event_id, "P2") for event_id in corrected] + [(event_id, "P1") for event_id in others]
+    assert rows_of(lake.scan_events.read(), "event_id", "parcel_id") == sorted(expected, key=repr)

@@ -13,6 +13,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.ingest.contract import Landed
@@ -69,12 +70,15 @@ def land_feeds(lake: Lake, feeds: Feeds, landed_at: datetime | None = None) -> L
         read = named(
             records="count(DISTINCT feed_offset) + count_if(feed_offset IS NULL)",
             highest=f"coalesce(max(feed_offset), {cursor})",
+            tasks="approx_count_distinct(task)",
         )
-        records_read, highest_read = records.agg(*read).first()
+        records_read, highest_read, tasks = records.withColumn("task", F.spark_partition_id()).agg(*read).first()
+        if 2 * tasks <= lake.spark.sparkContext.defaultParallelism:
+            records = spread_if_few(records, records_read)
         if not resumed:
             lake.hold_open(load, highest_read)
         if records_read:
-            merges["scans"] = partial(land_scans, lake, spread_if_few(records, records_read), load)
+            merges["scans"] = partial(land_scans, lake, records, load)
     if feeds.parcels is not None:
         merges["parcels"] = partial(land_master, lake, lake.parcels, validate_parcels(feeds.parcels), load)
     if feeds.locations is not None:
