@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import files_under, rows_of
 from tests.made_up import HUB, at, write_tables
+from waybill.governance import archive
 from waybill.ingest import scans
 from waybill.ingest.contract import latest_records
 from waybill.ingest.loader import Feeds, load_feeds
@@ -144,3 +145,19 @@ def test_a_large_load_shuffles_no_stored_row_and_does_not_deal_out_a_split_feed(
     assert not any(re.search("Arguments: RoundRobinPartitioning", plan) for plan in plans)
     expected = [(event_id, "P2") for event_id in corrected] + [(event_id, "P1") for event_id in others]
     assert rows_of(lake.scan_events.read(), "event_id", "parcel_id") == sorted(expected, key=repr)
+
+
+@pytest.mark.usefixtures("any_hash")
+def test_archiving_shuffles_nothing_and_only_repeated_keys_are_ranked(lake, carrier, plans):
+    lake.biz_steps.overwrite(carrier.steps)
+    corrected, *others = scanned(carrier, 12, days=1)
+    load_feeds(lake, Feeds(scans=carrier.feeds.scans), at(0))
+    plans.clear()
+    archive.archive_and_expire(lake, at(100).date())
+    assert plans and not shuffled(plans)
+
+    carrier.scan("P2", "arrived", HUB, at(1), event_id=corrected)
+    load_feeds(lake, Feeds(scans=carrier.feeds.scans), at(100))
+    history = rows_of(archive.WholeHistory(lake).scan_events, "event_id", "from_archive")
+    assert history == sorted([(corrected, False), *((event_id, True) for event_id in others)], key=repr)
+    assert ["BroadcastHashJoin LeftSemi" in plan for plan in plans if "row_number" in plan] == [True]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from waybill.governance.retention import expire_raw, first_retained_day
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
-from waybill.operators.selective_join import selective_join
+from waybill.operators.selective_join import key_hash, likely_matches, selective_join
 from waybill.plans.build import full_refresh
 from waybill.quality.business_checks import raw_coverage
 from waybill.session import checkpointed, concurrently
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def archive_of(lake: Lake, table: LandingTable) -> Table:
     """Return the archive of a landing table, which is stored by landing day as well."""
-    return Table(lake.folder / "archive" / table.name, LANDING_DATE, table.cluster_by)
+    return Table(lake.folder / "archive" / table.name, LANDING_DATE, table.cluster_by, probes_layout=True)
 
 
 def archive_and_expire(lake: Lake, as_of: date) -> list[str]:
@@ -56,14 +56,20 @@ class WholeHistory:
 
 
 def _with_archive(lake: Lake, table: LandingTable) -> DataFrame:
-    """Return each key's retained row or, lacking one, its last archived row. Only keys are shuffled to decide."""
+    """Return each key's retained row or, lacking one, its last archived row.
+
+    Hashes show which keys may have several rows, and only keys are shuffled to decide among those.
+    """
     retained, archive = table.read().withColumn("from_archive", F.lit(False)), archive_of(lake, table)
     if not archive.exists():
         return retained
     archived = archive.read().withColumn("from_archive", F.lit(True))
+    versions = retained.unionByName(archived).select("*", key_hash([table.key]))
+    repeated = checkpointed(versions.groupBy("_hash").count().where("count > 1").select("_hash"))
+    contested = likely_matches(versions, repeated, ["_hash"], repeated.count())
     # A key has at most one row on each archived day, so the calendar bounds its window.
     by_recency = Window.partitionBy(table.key).orderBy("from_archive", F.desc(LANDING_DATE))
-    ranked = retained.unionByName(archived).withColumn("rank", F.row_number().over(by_recency))
+    ranked = contested.withColumn("rank", F.row_number().over(by_recency))
     outdated = checkpointed(ranked.where("rank > 1").select(table.key, LANDING_DATE))
     return retained.unionByName(selective_join(archived, outdated, outdated.columns, "left_anti"))
 
