@@ -20,6 +20,7 @@ from waybill.ingest.queries import landed_row_lineage
 from waybill.models.star import Star
 from waybill.models.warehouse import Warehouse
 from waybill.operators import sizing
+from waybill.plans.release import row_changes
 from waybill.session import session_defaults
 from waybill.sources.folder import Folder
 from waybill.sources.inputs import InputTables
@@ -161,3 +162,14 @@ def test_archiving_shuffles_nothing_and_only_repeated_keys_are_ranked(lake, carr
     history = rows_of(archive.WholeHistory(lake).scan_events, "event_id", "from_archive")
     assert history == sorted([(corrected, False), *((event_id, True) for event_id in others)], key=repr)
     assert ["BroadcastHashJoin LeftSemi" in plan for plan in plans if "row_number" in plan] == [True]
+
+
+def test_only_rows_that_differ_are_compared_by_column_and_a_microsecond_counts(spark, plans):
+    def version(ids, shift):
+        instant = f"timestamp_micros(if(id = 7, {shift}, 0)) AS seen_ts"
+        return spark.range(*ids).selectExpr("string(id) AS a__sk", instant, "repeat('x', int(id)) AS text")
+
+    changes = row_changes(version((0, 30), 0), version((1, 31), 1))
+    assert shuffled(plans) == {"a__sk", "old", "new"}
+    assert plan_of(changes).count("BroadcastHashJoin LeftSemi") == 2
+    assert rows_of(changes) == [("0", "removed", None), ("30", "added", None), ("7", "changed", "seen_ts")]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from waybill.models.star import Landing, Star
 from waybill.models.warehouse import DIMENSIONS, STAR_MODELS, Warehouse, key_column
 from waybill.operators.frames import literal_rows, union_all
+from waybill.operators.selective_join import selective_join
 from waybill.plans.build import BuildRefusedError, is_built
-from waybill.session import concurrently
+from waybill.session import checkpointed, concurrently
 from waybill.settings import Settings
 from waybill.sources.lake import Lake
 
@@ -49,9 +50,29 @@ def try_release(production: Warehouse, landing: Landing, settings: Settings) ->
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Compare two versions of a model by its key. Null equals only null, and NaN equals NaN."""
+    """Compare two versions of a model by its key. Null equals only null, and NaN equals NaN.
+
+    Each row is shuffled as its key and SHA-256. Only those whose digests differ are read again, column by column.
+    """
     key = key_column(old)
+    paired = _digests(old, key, "old").join(_digests(new.select(*old.columns), key, "new"), key, "full")
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    unequal = checkpointed(paired.where("old IS DISTINCT FROM new").select(key, change.alias("change")))
+
+    in_doubt = unequal.where("change = 'changed'").select(key)
+    count = in_doubt.count()
+    changed = _changed_columns(*[selective_join(rows, in_doubt, [key], "left_semi", count) for rows in (old, new)], key)
+    return union_all([unequal.where("change != 'changed'"), changed]).withColumnRenamed(key, "row_key")
 
+
+def _digests(rows: DataFrame, key: str, name: str) -> DataFrame:
+    # JSON would cut instants to milliseconds.
+    exact = rows.withColumns({column: F.unix_micros(column) for column, kind in rows.dtypes if kind == "timestamp"})
+    content = F.to_json(F.struct(*exact.drop(key).columns))
+    return exact.select(key, F.unhex(F.sha2(content, 256)).alias(name))
+
+
+def _changed_columns(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     def name_if_different(name: str, data_type: str) -> Column:
         before, after = F.col("old")[name], F.col("new")[name]
         is_same = before.eqNullSafe(after)
@@ -61,8 +82,7 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     compared = sorted(column for column in old.dtypes if column[0] != key)
     content = F.struct(*[name for name, _ in compared])
-    paired = old.select(key, content.alias("old")).join(new.select(key, content.alias("new")), key, "full")
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    differing = F.when(change == "changed", F.concat_ws(",", *[name_if_different(*column) for column in compared]))
-    changes = paired.select(F.col(key).alias("row_key"), change.alias("change"), differing.alias("changed_columns"))
-    return changes.where("changed_columns IS DISTINCT FROM ''")
+    paired = old.select(key, content.alias("old")).join(new.select(key, content.alias("new")), key)
+    differing = F.concat_ws(",", *[name_if_different(*column) for column in compared])
+    changes = paired.select(key, F.lit("changed").alias("change"), differing.alias("changed_columns"))
+    return changes.where("changed_columns != ''")
