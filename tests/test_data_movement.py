@@ -173,3 +173,17 @@ def test_only_rows_that_differ_are_compared_by_column_and_a_microsecond_counts(s
     assert shuffled(plans) == {"a__sk", "old", "new"}
     assert plan_of(changes).count("BroadcastHashJoin LeftSemi") == 2
     assert rows_of(changes) == [("0", "removed", None), ("30", "added", None), ("7", "changed", "seen_ts")]
+
+
+@pytest.mark.parametrize("model", ["dim_parcel", "fct_parcel_scan", "fct_parcel_journey"])
+def test_a_model_gets_its_derived_and_audit_columns_after_the_shuffle(lake, carrier, tmp_path, plans, model):
+    carrier.ship("P1", day=0)
+    scanned(carrier, 6, days=6)
+    source, warehouse = Star.over(lake.spark, write_tables(tmp_path, **carrier.landed())), Warehouse(lake)
+    plans.clear()
+    warehouse.write(model, source.keyed_scans if model == "fct_parcel_scan" else getattr(source, model))
+
+    late = {"parcel__sk", "journey__sk", "location__fk", "biz_step__fk", "hub_dwell_hours", "invocation_id"}
+    assert "parcel_id" in shuffled(plans) and not late & shuffled(plans)
+    assert rows_of(warehouse.read(model)) == rows_of(getattr(source, model))
+    assert set(rows_of(warehouse.table(model).read(), "invocation_id")) == {(warehouse.invocation_id,)}
