@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.llm.made_up_texts import ODD_TEXTS, corpus, prose
-from waybill.llm import queries
+from waybill.llm import queries, window_network
 from waybill.llm.pseudo_likelihood import Training, fit_masked_model, score_documents
 from waybill.llm.storage import read_table
 from waybill.llm.window_network import NetworkShape, WindowNetwork
@@ -54,6 +54,25 @@ def test_the_gradient_matches_finite_differences(network, weights):
     assert network.gradient(weights, neighbours, tokens) == pytest.approx(estimated, abs=1e-6)
 
 
+@pytest.mark.parametrize("top_levels", [0, 3])
+def test_shared_forks_give_what_looking_up_every_fork_gives(monkeypatch, top_levels):
+    network, random = WindowNetwork(50_000 // np.arange(1, 901), NetworkShape(classes=5)), np.random.default_rng(2)
+    start = random.normal(0, 0.2, len(network.initial_weights(0)))
+    tokens, direction = random.integers(0, 900, 3000), random.normal(0, 1e-6, len(start))
+    neighbours = network.neighbours(tokens, np.array([3000]))
+
+    def scores_after_a_step():
+        weights = start.copy()
+        network.step(weights, network.initial_squares(), neighbours, tokens, 0.1)
+        return network.log_probabilities(weights, neighbours, tokens)
+
+    behind, ahead = (network.log_probabilities(start + side * direction, neighbours, tokens).sum() for side in (-1, 1))
+    assert network.gradient(start, neighbours, tokens) @ direction == pytest.approx((behind - ahead) / 2, rel=1e-5)
+    shared = scores_after_a_step()
+    monkeypatch.setattr(window_network, "_TOP_LEVELS", top_levels)
+    assert shared == pytest.approx(scores_after_a_step())
+
+
 def test_a_token_sees_both_sides_but_neither_itself_nor_another_text(network):
     blank = network.blank
     assert network.neighbours(np.array([1, 2, 3, 4]), np.array([3, 0, 1])).tolist() == [

@@ -4,11 +4,14 @@ The neighbours' embeddings are laid side by side and pass through one tanh layer
 of tokens, and a path of binary forks leads to the token within it. Frequent tokens have small classes, so an
 exact, normalised probability costs a few dozen outputs however large the vocabulary is, and a step of
 training touches only the embeddings and forks that its words use.
+
+Many words share the first forks of a class, which are therefore scored by one matrix product for the class.
+Only the deeper forks are looked up word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +19,11 @@ import numpy as np
 
 from waybill.llm.batches import runs
 
+# These decide only how the arithmetic is laid out, not what it gives.
+_TOP_LEVELS = 5
+_TOP_FORKS = 2**_TOP_LEVELS
+_WORDS_PER_BLOCK = 8192
+
 
 @dataclass(frozen=True)
 class NetworkShape:
@@ -55,6 +63,10 @@ class WindowNetwork:
         # Each class is a binary heap: place 1 is its root, fork n leads to 2n and 2n + 1, and its tokens come last.
         self._leaves = (np.arange(self.blank) + np.repeat(sizes - starts, sizes)).astype(np.int32)
         self._depths = (np.frexp(self._leaves)[1] - 1).astype(np.int8)
+        ranks = np.unique(self._class_of - len(sizes) * self._depths.astype(np.int64), return_inverse=True)[1]
+        self._ranks = ranks.astype(np.min_scalar_type(ranks.max()))
+        self._is_top_fork = np.arange(_TOP_FORKS) < sizes[:, None]
+        self._top_forks = (starts[:, None] + np.arange(_TOP_FORKS))[self._is_top_fork]
         self._layer_shapes = [
             (self.blank + 1 + len(variant_tokens), shape.embedding),
             (shape.hidden, 2 * shape.reach * shape.embedding),
@@ -97,22 +109,17 @@ class WindowNetwork:
     def log_probabilities(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Return the natural logarithm of each token's probability given its neighbours."""
         layers, order = self._layers(weights), self._deepest_first(tokens)
-        tokens, (_, hidden) = tokens[order], self._forward(layers, neighbours.take(order, axis=0))
-        of_classes = _softmax(layers.class_vectors, layers.class_bias, hidden)
-        of_class = of_classes[self._class_of[tokens], np.arange(len(tokens))]
-        sums = np.log(np.maximum(of_class, np.finfo(np.float32).tiny)).astype(np.float64)
-        for rows, forks, turns in self._paths(tokens):
-            against = _fork_scores(layers, forks, hidden[rows])[1] * (1 - 2 * turns)
-            sums[rows] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-        logarithms = np.empty_like(sums)
-        logarithms[order] = sums
+        logarithms = np.empty(len(tokens))
+        for start in range(0, len(tokens), _WORDS_PER_BLOCK):
+            block = order[start : start + _WORDS_PER_BLOCK]
+            logarithms[block] = self._sorted_log_probabilities(layers, neighbours.take(block, axis=0), tokens[block])
         return logarithms
 
     def gradient(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Return the gradient of the tokens' summed negative log-probabilities."""
         gradient = np.zeros_like(weights)
-        for layer, (rows, slope) in zip(self._layers(gradient), self._slopes(weights, neighbours, tokens), strict=True):
-            layer[rows] = slope
+        for number, rows, slope in self._slopes(weights, neighbours, tokens):
+            self._layers(gradient)[number][rows] = slope
         return gradient
 
     def initial_squares(self) -> list[np.ndarray]:
@@ -123,46 +130,87 @@ class WindowNetwork:
         self, weights: np.ndarray, squares: list[np.ndarray], neighbours: np.ndarray, tokens: np.ndarray, rate: float
     ) -> None:
         """Take one step of row-wise Adagrad, changing ``weights`` and ``squares`` in place."""
-        slopes = self._slopes(weights, neighbours, tokens)
-        for layer, sums, (rows, slope) in zip(self._layers(weights), squares, slopes, strict=True):
-            layer = layer.reshape(len(layer), -1)
+        layers = self._layers(weights)
+        for number, rows, slope in self._slopes(weights, neighbours, tokens):
+            layer, sums = layers[number].reshape(len(layers[number]), -1), squares[number]
             slope = slope.reshape(-1, layer.shape[1])
             sums[rows] = updated = sums.take(rows) + np.einsum("ij,ij->i", slope, slope) / layer.shape[1]
             slope *= (-rate / np.sqrt(updated))[:, None]
             slope += layer.take(rows, axis=0)
-            layer[rows] = slope
+            # As one item, a row is copied in one move.
+            whole_row = np.dtype((np.void, layer[0].nbytes))
+            layer.view(whole_row).put(rows, slope.view(whole_row))
+
+    def _sorted_log_probabilities(self, layers: _Layers, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        _, hidden = self._forward(layers, neighbours)
+        odds = _class_odds(layers, hidden)
+        of_class = odds[self._class_of[tokens], np.arange(len(tokens))] / odds.sum(axis=0)
+        sums = np.log(np.maximum(of_class, np.finfo(np.float32).tiny)).astype(np.float64)
+        top_scores, cells = self._top_scores(layers, tokens, hidden)
+        for level, (rows, forks, turns) in enumerate(self._paths(tokens)):
+            if level < _TOP_LEVELS:
+                scores = top_scores.take(cells[rows] + forks)
+            else:
+                scores = np.einsum("ij,ij->i", layers.fork_vectors.take(forks, axis=0), hidden[rows])
+            against = (scores + layers.fork_bias.take(forks)) * (1 - 2 * turns)
+            sums[rows] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+        return sums
 
     def _slopes(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> list[tuple]:
-        """Return for each layer the rows that these tokens use, and the gradient at those rows."""
+        """Return the gradient in disjoint parts: a layer's number, some of its rows, and the slope at those."""
         layers, order = self._layers(weights), self._deepest_first(tokens)
         tokens, neighbours = tokens[order], neighbours.take(order, axis=0)
         inputs, hidden = self._forward(layers, neighbours)
-        at_classes = _softmax(layers.class_vectors, layers.class_bias, hidden)
+        at_classes = _class_odds(layers, hidden)
+        at_classes /= at_classes.sum(axis=0)
         at_classes[self._class_of[tokens], np.arange(len(tokens))] -= 1
         at_hidden = at_classes.T @ layers.class_vectors
+        at_forks = self._fork_slopes(layers, tokens, hidden, at_hidden)
 
-        (visitors, visited), done = np.empty((2, self._depths[tokens].sum()), np.intp), 0
-        errors = np.empty(len(visited), hidden.dtype)
-        for rows, forks, turns in self._paths(tokens):
-            visits = slice(done, done := done + len(forks))
-            vectors, scores = _fork_scores(layers, forks, hidden[rows])
+        at_hidden *= 1 - hidden * hidden
+        ones = np.ones(len(tokens), hidden.dtype)
+        whole = (at_hidden.T @ inputs, ones @ at_hidden, at_classes @ hidden, at_classes @ ones)
+        at_inputs = np.matmul(at_hidden, layers.mixing, out=inputs).reshape(-1, self.shape.embedding)
+        embeddings, uses, repeats = _distinct(neighbours.ravel(), len(layers.embeddings))
+        return [
+            (0, embeddings, _sums(at_inputs.take(uses, axis=0), repeats)),
+            *[(number, np.arange(len(slope)), slope) for number, slope in enumerate(whole, start=1)],
+            *[(number, forks, slope) for forks, *slopes in at_forks for number, slope in enumerate(slopes, start=5)],
+        ]
+
+    def _fork_slopes(self, layers: _Layers, tokens: np.ndarray, hidden: np.ndarray, at_hidden: np.ndarray) -> list:
+        """Return the top and the deeper forks with the slopes at their vectors and biases, and add to ``at_hidden``."""
+        top_scores, cells = self._top_scores(layers, tokens, hidden)
+        top_errors = np.zeros_like(top_scores)
+        deep_visits = np.maximum(self._depths[tokens] - _TOP_LEVELS, 0).sum()
+        (visitors, visited), done = np.empty((2, deep_visits), np.intp), 0
+        errors = np.empty(deep_visits, hidden.dtype)
+        for level, (rows, forks, turns) in enumerate(self._paths(tokens)):
+            bias = layers.fork_bias.take(forks)
+            if level < _TOP_LEVELS:
+                own = cells[rows] + forks
+                top_errors.put(own, _turn_errors(top_scores.take(own) + bias, turns))
+                continue
+            visits, vectors = slice(done, done := done + len(forks)), layers.fork_vectors.take(forks, axis=0)
             visitors[visits], visited[visits] = np.arange(len(forks)), forks
-            errors[visits] = (1 + np.tanh(scores / 2)) / 2 - turns
+            errors[visits] = _turn_errors(np.einsum("ij,ij->i", vectors, hidden[rows]) + bias, turns)
             vectors *= errors[visits, None]
             at_hidden[rows] += vectors
-        forks, places = _distinct(visited, self.blank)
-        at_forks = _sums(places, (values.take(visitors) * errors for values in np.ascontiguousarray(hidden.T)))
 
-        at_hidden *= 1 - hidden * hidden
-        by_dimension = layers.mixing.T.reshape(-1, self.shape.embedding, self.shape.hidden).swapaxes(0, 1)
-        at_inputs = (by_dimension.reshape(-1, self.shape.hidden) @ at_hidden.T).reshape(self.shape.embedding, -1)
-        whole = (at_hidden.T @ inputs, at_hidden.sum(axis=0), at_classes @ hidden, at_classes.sum(axis=1))
-        embeddings, uses = _distinct(neighbours.T.ravel(), len(layers.embeddings))
+        at_top = np.zeros((*self._is_top_fork.shape, self.shape.hidden), hidden.dtype)
+        at_top_bias, ones = np.zeros(self._is_top_fork.shape, hidden.dtype), np.ones(len(tokens), hidden.dtype)
+        for number, rows, vectors in self._class_runs(layers, tokens):
+            of_run = top_errors[rows, : len(vectors)]
+            at_hidden[rows] += of_run @ vectors
+            at_top[number, : len(vectors)] += of_run.T @ hidden[rows]
+            at_top_bias[number, : len(vectors)] += ones[rows] @ of_run
+
+        forks, order, repeats = _distinct(visited, self.blank)
+        errors, at_deep = errors.take(order)[:, None], hidden.take(visitors.take(order), axis=0)
+        at_deep *= errors
         return [
-            (embeddings, _sums(uses, at_inputs)),
-            *[(np.arange(len(slope)), slope) for slope in whole],
-            (forks, at_forks),
-            (forks, _sums(places, [errors]).ravel()),
+            (self._top_forks, at_top[self._is_top_fork], at_top_bias[self._is_top_fork]),
+            (forks, _sums(at_deep, repeats), _sums(errors, repeats).ravel()),
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
@@ -176,41 +224,67 @@ class WindowNetwork:
         return inputs, np.tanh(hidden, out=hidden)
 
     def _deepest_first(self, tokens: np.ndarray) -> np.ndarray:
-        return np.argsort(-self._depths[tokens], kind="stable")
+        """Return the order by falling depth, and within one depth by class."""
+        return np.argsort(self._ranks.take(tokens), kind="stable")
 
     def _paths(self, tokens: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Climb from tokens in order of falling depth; yield the rows still on their way, their forks and turns."""
-        places, firsts = self._leaves[tokens], self._class_bounds[self._class_of[tokens]]
-        while count := np.count_nonzero(places > 1):
-            places, turns = places[:count] >> 1, (places[:count] & 1).astype(np.int8)
-            yield slice(count), firsts[:count] + places, turns
-
-
-def _fork_scores(layers: _Layers, forks: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the vector of each example's fork, and the log-odds of its turn 1."""
-    vectors = layers.fork_vectors.take(forks, axis=0)
-    return vectors, np.einsum("ij,ij->i", vectors, hidden) + layers.fork_bias.take(forks)
-
-
-def _distinct(rows: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return, without sorting, the distinct ones of some rows below ``height`` and each row's place among them."""
-    is_used, places = np.zeros(height, bool), np.empty(height, np.int32)
-    is_used[rows] = True
-    used = np.flatnonzero(is_used)
-    places[used] = np.arange(len(used))
-    return used, places.take(rows).astype(np.intp)
-
-
-def _sums(places: np.ndarray, dimensions: Iterable[np.ndarray]) -> np.ndarray:
-    """Return a row for each place, with the sum of its values in each dimension."""
-    return np.array([np.bincount(places, values).astype(values.dtype) for values in dimensions]).T.copy()
-
-
-def _softmax(vectors: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """Return probabilities with one column per example, the layout in which numpy reduces fastest."""
-    scores = vectors @ hidden.T
-    scores += bias[:, None]
+        """Descend to tokens in order of falling depth; yield the rows still on their way, their forks and turns."""
+        leaves, depths = self._leaves[tokens].astype(np.intp), self._depths[tokens].astype(np.intp)
+        firsts = self._class_bounds[self._class_of[tokens]]
+        for level in range(1, depths.max(initial=0) + 1):
+            rows = slice(np.count_nonzero(depths >= level))
+            places = leaves[rows] >> (depths[rows] - level)
+            yield rows, firsts[rows] + (places >> 1), (places & 1).astype(np.int8)
+
+    def _class_runs(self, layers: _Layers, tokens: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """Yield the class, the rows and the vectors of the top forks for each run of tokens of one class."""
+        classes, bounds = self._class_of[tokens], self._class_bounds.tolist()
+        starts, counts = runs(classes)
+        for number, start, count in zip(classes[starts].tolist(), starts.tolist(), counts.tolist(), strict=True):
+            vectors = layers.fork_vectors[bounds[number] : bounds[number + 1]]
+            yield number, slice(start, start + count), vectors[:_TOP_FORKS]
+
+    def _top_scores(self, layers: _Layers, tokens: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each example's products with its top forks, and what to add to a fork to find its product."""
+        scores = np.empty((len(tokens), _TOP_FORKS), hidden.dtype)
+        for _, rows, vectors in self._class_runs(layers, tokens):
+            np.matmul(hidden[rows], vectors.T, out=scores[rows, : len(vectors)])
+        return scores, np.arange(len(tokens)) * _TOP_FORKS - self._class_bounds[self._class_of[tokens]]
+
+
+def _turn_errors(log_odds: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2 - turns
+
+
+def _distinct(rows: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find, without sorting, the distinct ones of some rows below ``height``.
+
+    Returns them, an order that begins with one use of each, and for every later use its row's place among them.
+    """
+    rows, uses = rows.astype(np.intp, copy=False), np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
+    places = np.empty(height, uses.dtype)
+    places[rows] = uses
+    is_chosen = places.take(rows) == uses
+    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
+    used = rows.take(chosen)
+    places[used] = uses[: len(used)]
+    return used, np.concatenate([chosen, others]), places.take(rows.take(others)).astype(np.intp)
+
+
+def _sums(values: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Add the last rows of ``values`` in place to the rows that ``repeats`` names, and return the rows before them."""
+    count = len(values) - len(repeats)
+    # Two neighbouring values make one complex number, which halves the number of scattered additions.
+    items = values if values.shape[1] % 2 else values.view(np.result_type(values, np.complex64))
+    width = items.shape[1]
+    cells = (repeats * width)[:, None] + np.arange(width)
+    np.add.at(items[:count].ravel(), cells.ravel(), items[count:].ravel())
+    return values[:count]
+
+
+def _class_odds(layers: _Layers, hidden: np.ndarray) -> np.ndarray:
+    """Return unnormalised probabilities with one column per example, the layout in which numpy reduces fastest."""
+    scores = layers.class_vectors @ hidden.T
+    scores += layers.class_bias[:, None]
     scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=0)
-    return scores
+    return np.exp(scores, out=scores)
