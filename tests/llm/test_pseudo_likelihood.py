@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -73,6 +74,44 @@ def test_shared_forks_give_what_looking_up_every_fork_gives(monkeypatch, top_lev
     assert shared == pytest.approx(scores_after_a_step())
 
 
+def test_a_step_does_not_copy_a_vector_for_each_word_at_each_fork():
+    network, random = WindowNetwork(10**7 // np.arange(1, 200_001), NetworkShape()), np.random.default_rng(3)
+    weights, squares = network.initial_weights(0), network.initial_squares()
+    tokens = random.choice(random.integers(0, 200_000, 500), 8192)
+    neighbours = network.neighbours(tokens, np.array([8192]))
+    tracemalloc.start()
+    try:
+        network.step(weights, squares, neighbours, tokens, 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # These paths have about twelve forks of 128 bytes.
+    assert peak < len(tokens) * 12 * 128
+
+
+@pytest.mark.parametrize(("vocabulary", "words"), [(1, 5), (33, 129), (3000, 1), (3000, 1024), (3000, 2100)])
+def test_words_taken_together_give_what_each_gives_alone(vocabulary, words):
+    shape, random = NetworkShape(embedding=2, hidden=4, classes=24), np.random.default_rng(4)
+    network = WindowNetwork(10**7 // np.arange(1, vocabulary + 1) ** 2, shape)
+    start = random.normal(0, 0.5, len(network.initial_weights(0)))
+    tokens = (vocabulary * random.random(words) ** 4).astype(int)
+    neighbours = network.neighbours(tokens, np.array([words]))
+    alone = list(zip(neighbours[:, None], tokens[:, None], strict=True))
+    scores = np.concatenate([network.log_probabilities(start, *word) for word in alone])
+    assert network.log_probabilities(start, neighbours, tokens) == pytest.approx(scores)
+
+    # With such large sums of squares, a step of Adagrad is the plain gradient.
+    stepped, squares = start.copy(), [1e16 * sums for sums in network.initial_squares()]
+    network.step(stepped, squares, neighbours, tokens, 1e8)
+    assert start - stepped == pytest.approx(sum(network.gradient(start, *word) for word in alone), rel=1e-5, abs=1e-9)
+
+
+def test_very_large_scores_do_not_overflow(network, weights):
+    neighbours = np.tile([network.blank, 3, 0, 8], (9, 1))
+    scores = network.log_probabilities((300 * weights).astype(np.float32), neighbours, np.arange(9))
+    assert np.isfinite(scores).all() and np.exp(scores).sum() == pytest.approx(1)
+
+
 def test_a_token_sees_both_sides_but_neither_itself_nor_another_text(network):
     blank = network.blank
     assert network.neighbours(np.array([1, 2, 3, 4]), np.array([3, 0, 1])).tolist() == [

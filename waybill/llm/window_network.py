@@ -5,24 +5,36 @@ of tokens, and a path of binary forks leads to the token within it. Frequent tok
 exact, normalised probability costs a few dozen outputs however large the vocabulary is, and a step of
 training touches only the embeddings and forks that its words use.
 
-Many words share the first forks of a class, which are therefore scored by one matrix product for the class.
-Only the deeper forks are looked up word by word.
+Words are sorted by their paths and cut into small tiles. The words of a tile share most of their forks, so
+each fork is looked up once for the tile, and one matrix product scores all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import e, log2
 from typing import NamedTuple
 
 import numpy as np
 
-from waybill.llm.batches import runs
+from waybill.llm.batches import ranges, run_offsets, run_starts, runs
 
-# These decide only how the arithmetic is laid out, not what it gives.
-_TOP_LEVELS = 5
-_TOP_FORKS = 2**_TOP_LEVELS
-_WORDS_PER_BLOCK = 8192
+# These decide only how the arithmetic is laid out, not what it gives. Paths are worked out for a span of words at
+# once, and the arithmetic goes block by block, so that its intermediate results stay in the processor's cache.
+_WORDS_PER_SPAN = 8192
+_WORDS_PER_SCORED_BLOCK = 4096
+_WORDS_PER_BLOCK = 1024
+_WORDS_PER_PRODUCT = 128
+_CELLS_PER_TILE = 2048
+_ROWS_PER_UPDATE = 2048
+_CACHE_LINE_BYTES = 64
+# A tile shares the forks of this many levels; any deeper ones are looked up word by word.
+_TOP_LEVELS = 24
+
+_BITS_PER_NAT = log2(e)
+# Two to this power, its inverse and their ratio are all within the range of float32.
+_SAFE_BITS = 60
 
 
 @dataclass(frozen=True)
@@ -45,6 +57,22 @@ class _Layers(NamedTuple):
     fork_bias: np.ndarray
 
 
+class _Block(NamedTuple):
+    """The paths of some words, in tiles of ``tile`` words. ``forks`` has a row of slots for each tile.
+
+    ``slots`` and ``signs`` have a row for each level and a column for each word: the slot of its fork, and 1 for
+    a left turn, -1 for a right one and 0 past the end. ``private`` are the slots whose fork is in no other slot.
+    """
+
+    words: slice
+    tile: int
+    forks: np.ndarray
+    slots: np.ndarray
+    signs: np.ndarray
+    private: np.ndarray
+    repeated: np.ndarray
+
+
 class WindowNetwork:
     """The layout of a network over tokens that are numbered by falling count.
 
@@ -61,12 +89,12 @@ class WindowNetwork:
         self._class_bounds = np.append(starts, self.blank)
         self._class_of = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
         # Each class is a binary heap: place 1 is its root, fork n leads to 2n and 2n + 1, and its tokens come last.
-        self._leaves = (np.arange(self.blank) + np.repeat(sizes - starts, sizes)).astype(np.int32)
-        self._depths = (np.frexp(self._leaves)[1] - 1).astype(np.int8)
-        ranks = np.unique(self._class_of - len(sizes) * self._depths.astype(np.int64), return_inverse=True)[1]
-        self._ranks = ranks.astype(np.min_scalar_type(ranks.max()))
-        self._is_top_fork = np.arange(_TOP_FORKS) < sizes[:, None]
-        self._top_forks = (starts[:, None] + np.arange(_TOP_FORKS))[self._is_top_fork]
+        leaves = np.arange(self.blank) + np.repeat(sizes - starts, sizes)
+        self._depths = (np.frexp(leaves)[1] - 1).astype(np.int8)
+        self._levels = int(self._depths.max())
+        # A path is a token's place, shifted so that the turns of one level are the same bit in all paths.
+        self._paths = (leaves << (self._levels - self._depths)).astype(np.int32)
+        self._ranks = np.argsort(np.lexsort((self._paths, self._class_of))).astype(np.int32)
         self._layer_shapes = [
             (self.blank + 1 + len(variant_tokens), shape.embedding),
             (shape.hidden, 2 * shape.reach * shape.embedding),
@@ -91,9 +119,11 @@ class WindowNetwork:
         layers.mixing[:] = random.normal(0, layers.mixing.shape[1] ** -0.5, layers.mixing.shape)
         class_counts = np.add.reduceat(self._counts, self._class_bounds[:-1])
         layers.class_bias[:] = np.log(class_counts / class_counts.sum())
-        below, tokens = np.zeros((self.blank, 2)), self._deepest_first(np.arange(self.blank))
-        for rows, forks, turns in self._paths(tokens):
-            np.add.at(below, (forks, turns), self._counts[tokens[rows]])
+        below = np.zeros((self.blank, 2))
+        for level in range(self._levels):
+            tokens = np.flatnonzero(self._depths > level)
+            places, turns = np.divmod(self._paths[tokens] >> (self._levels - level - 1), 2)
+            np.add.at(below, (self._class_bounds[self._class_of[tokens]] + places, turns), self._counts[tokens])
         is_fork = below[:, 0] > 0
         layers.fork_bias[is_fork] = np.log(below[is_fork, 1] / below[is_fork, 0])
         return weights
@@ -108,17 +138,17 @@ class WindowNetwork:
 
     def log_probabilities(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Return the natural logarithm of each token's probability given its neighbours."""
-        layers, order = self._layers(weights), self._deepest_first(tokens)
+        layers, order = self._layers(weights), self._by_path(tokens)
         logarithms = np.empty(len(tokens))
-        for start in range(0, len(tokens), _WORDS_PER_BLOCK):
-            block = order[start : start + _WORDS_PER_BLOCK]
-            logarithms[block] = self._sorted_log_probabilities(layers, neighbours.take(block, axis=0), tokens[block])
+        for start in range(0, len(tokens), _WORDS_PER_SPAN):
+            span = order[start : start + _WORDS_PER_SPAN]
+            logarithms[span] = self._sorted_log_probabilities(layers, neighbours.take(span, axis=0), tokens[span])
         return logarithms
 
     def gradient(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Return the gradient of the tokens' summed negative log-probabilities."""
         gradient = np.zeros_like(weights)
-        for number, rows, slope in self._slopes(weights, neighbours, tokens):
+        for number, rows, slope in self._slopes(self._layers(weights), neighbours, tokens):
             self._layers(gradient)[number][rows] = slope
         return gradient
 
@@ -131,129 +161,194 @@ class WindowNetwork:
     ) -> None:
         """Take one step of row-wise Adagrad, changing ``weights`` and ``squares`` in place."""
         layers = self._layers(weights)
-        for number, rows, slope in self._slopes(weights, neighbours, tokens):
-            layer, sums = layers[number].reshape(len(layers[number]), -1), squares[number]
-            slope = slope.reshape(-1, layer.shape[1])
-            sums[rows] = updated = sums.take(rows) + np.einsum("ij,ij->i", slope, slope) / layer.shape[1]
-            slope *= (-rate / np.sqrt(updated))[:, None]
-            slope += layer.take(rows, axis=0)
-            # As one item, a row is copied in one move.
-            whole_row = np.dtype((np.void, layer[0].nbytes))
-            layer.view(whole_row).put(rows, slope.view(whole_row))
+        for number, rows, slope in self._slopes(layers, neighbours, tokens):
+            _adagrad(layers[number], squares[number], rows, slope, rate)
 
     def _sorted_log_probabilities(self, layers: _Layers, neighbours: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        _, hidden = self._forward(layers, neighbours)
-        odds = _class_odds(layers, hidden)
-        of_class = odds[self._class_of[tokens], np.arange(len(tokens))] / odds.sum(axis=0)
-        sums = np.log(np.maximum(of_class, np.finfo(np.float32).tiny)).astype(np.float64)
-        top_scores, cells = self._top_scores(layers, tokens, hidden)
-        for level, (rows, forks, turns) in enumerate(self._paths(tokens)):
-            if level < _TOP_LEVELS:
-                scores = top_scores.take(cells[rows] + forks)
-            else:
-                scores = np.einsum("ij,ij->i", layers.fork_vectors.take(forks, axis=0), hidden[rows])
-            against = (scores + layers.fork_bias.take(forks)) * (1 - 2 * turns)
-            sums[rows] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+        dense, classes, sums = _DenseLayers(layers), self._class_of[tokens].astype(np.intp), np.empty(len(tokens))
+        for block in self._blocks(tokens, _WORDS_PER_SCORED_BLOCK):
+            _, _, columns, odds = dense.forward(neighbours[block.words])
+            of_class = odds.take(_class_cells(classes[block.words])) / odds.sum(axis=0)
+            _, _, against = _fork_scores(layers, block, columns)
+            against *= block.signs
+            # No factor is above 2, so a path needs only one logarithm.
+            factors = 1 + np.exp2(-_BITS_PER_NAT * np.abs(against)) * np.abs(block.signs)
+            sums[block.words] = np.log(np.maximum(of_class, np.finfo(np.float32).tiny))
+            sums[block.words] -= np.log(factors.prod(axis=0)) + np.maximum(against, 0).sum(axis=0)
         return sums
 
-    def _slopes(self, weights: np.ndarray, neighbours: np.ndarray, tokens: np.ndarray) -> list[tuple]:
-        """Return the gradient in disjoint parts: a layer's number, some of its rows, and the slope at those."""
-        layers, order = self._layers(weights), self._deepest_first(tokens)
-        tokens, neighbours = tokens[order], neighbours.take(order, axis=0)
-        inputs, hidden = self._forward(layers, neighbours)
-        at_classes = _class_odds(layers, hidden)
-        at_classes /= at_classes.sum(axis=0)
-        at_classes[self._class_of[tokens], np.arange(len(tokens))] -= 1
-        at_hidden = at_classes.T @ layers.class_vectors
-        at_forks = self._fork_slopes(layers, tokens, hidden, at_hidden)
-
-        at_hidden *= 1 - hidden * hidden
-        ones = np.ones(len(tokens), hidden.dtype)
-        whole = (at_hidden.T @ inputs, ones @ at_hidden, at_classes @ hidden, at_classes @ ones)
-        at_inputs = np.matmul(at_hidden, layers.mixing, out=inputs).reshape(-1, self.shape.embedding)
+    def _slopes(self, layers: _Layers, neighbours: np.ndarray, tokens: np.ndarray) -> Iterator[tuple]:
+        """Yield the gradient in disjoint parts: a layer's number, some of its rows, and the slope at those.
+
+        Rows that have been yielded are not read again, so they may be changed while they are still in the cache.
+        """
+        if not (count := len(tokens)):
+            return
+        order = self._by_path(tokens)
+        tokens, neighbours = tokens[order], neighbours.take(order, axis=0).astype(np.intp)
+        dense, classes = _DenseLayers(layers), self._class_of[tokens].astype(np.intp)
+        at_inputs = np.empty((len(tokens), layers.mixing.shape[1]), layers.mixing.dtype)
+        whole, private, repeated = [], [], []
+        for block in self._blocks(tokens, _WORDS_PER_BLOCK):
+            inputs, hidden, columns, at_classes = dense.forward(neighbours[block.words])
+            ones, fillers = np.ones(len(hidden), hidden.dtype), slice(count - block.words.start, None)
+            at_classes *= 1 / at_classes.sum(axis=0)
+            at_classes.ravel()[_class_cells(classes[block.words])] -= 1
+            at_classes[:, fillers] = 0
+            at_hidden = (_stacked(at_classes.T) @ layers.class_vectors).reshape(hidden.shape)
+            at_class_layers = _summed_product(at_classes.T, hidden), at_classes @ ones
+
+            at_vectors, at_bias = _fork_slopes(layers, block, fillers, hidden, columns, at_hidden)
+            forks = block.forks.take(block.private)
+            yield 5, forks, at_vectors.take(block.private, axis=0)
+            private.append((forks, at_bias.take(block.private)))
+            repeated.append([part.take(block.repeated, axis=0) for part in (block.forks.ravel(), at_vectors, at_bias)])
+
+            hidden *= hidden
+            at_hidden *= np.subtract(1, hidden, out=hidden)
+            whole.append((_summed_product(at_hidden, inputs), ones @ at_hidden, *at_class_layers))
+            np.matmul(_stacked(at_hidden), layers.mixing, out=_stacked(at_inputs[block.words]))
+
+        for number, parts in enumerate(zip(*whole, strict=True), start=1):
+            yield number, np.arange(len(layers[number])), sum(parts)
+        yield 6, *map(np.concatenate, zip(*private, strict=True))
+        forks, at_vectors, at_bias = map(np.concatenate, zip(*repeated, strict=True))
+        forks, uses, repeats = _distinct(forks, self.blank)
+        yield 5, forks, _sums(at_vectors, uses, repeats)
+        yield 6, forks, _sums(at_bias[:, None], uses, repeats).ravel()
         embeddings, uses, repeats = _distinct(neighbours.ravel(), len(layers.embeddings))
-        return [
-            (0, embeddings, _sums(at_inputs.take(uses, axis=0), repeats)),
-            *[(number, np.arange(len(slope)), slope) for number, slope in enumerate(whole, start=1)],
-            *[(number, forks, slope) for forks, *slopes in at_forks for number, slope in enumerate(slopes, start=5)],
-        ]
-
-    def _fork_slopes(self, layers: _Layers, tokens: np.ndarray, hidden: np.ndarray, at_hidden: np.ndarray) -> list:
-        """Return the top and the deeper forks with the slopes at their vectors and biases, and add to ``at_hidden``."""
-        top_scores, cells = self._top_scores(layers, tokens, hidden)
-        top_errors = np.zeros_like(top_scores)
-        deep_visits = np.maximum(self._depths[tokens] - _TOP_LEVELS, 0).sum()
-        (visitors, visited), done = np.empty((2, deep_visits), np.intp), 0
-        errors = np.empty(deep_visits, hidden.dtype)
-        for level, (rows, forks, turns) in enumerate(self._paths(tokens)):
-            bias = layers.fork_bias.take(forks)
-            if level < _TOP_LEVELS:
-                own = cells[rows] + forks
-                top_errors.put(own, _turn_errors(top_scores.take(own) + bias, turns))
-                continue
-            visits, vectors = slice(done, done := done + len(forks)), layers.fork_vectors.take(forks, axis=0)
-            visitors[visits], visited[visits] = np.arange(len(forks)), forks
-            errors[visits] = _turn_errors(np.einsum("ij,ij->i", vectors, hidden[rows]) + bias, turns)
-            vectors *= errors[visits, None]
-            at_hidden[rows] += vectors
-
-        at_top = np.zeros((*self._is_top_fork.shape, self.shape.hidden), hidden.dtype)
-        at_top_bias, ones = np.zeros(self._is_top_fork.shape, hidden.dtype), np.ones(len(tokens), hidden.dtype)
-        for number, rows, vectors in self._class_runs(layers, tokens):
-            of_run = top_errors[rows, : len(vectors)]
-            at_hidden[rows] += of_run @ vectors
-            at_top[number, : len(vectors)] += of_run.T @ hidden[rows]
-            at_top_bias[number, : len(vectors)] += ones[rows] @ of_run
-
-        forks, order, repeats = _distinct(visited, self.blank)
-        errors, at_deep = errors.take(order)[:, None], hidden.take(visitors.take(order), axis=0)
-        at_deep *= errors
-        return [
-            (self._top_forks, at_top[self._is_top_fork], at_top_bias[self._is_top_fork]),
-            (forks, _sums(at_deep, repeats), _sums(errors, repeats).ravel()),
-        ]
+        yield 0, embeddings, _sums(at_inputs.reshape(-1, self.shape.embedding), uses, repeats)
 
     def _layers(self, weights: np.ndarray) -> _Layers:
         return _Layers(*map(np.reshape, np.split(weights, self._layer_ends[:-1]), self._layer_shapes))
 
-    @staticmethod
-    def _forward(layers: _Layers, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = layers.embeddings.take(neighbours.ravel(), axis=0).reshape(len(neighbours), -1)
-        hidden = inputs @ layers.mixing.T
-        hidden += layers.mixing_bias
-        return inputs, np.tanh(hidden, out=hidden)
-
-    def _deepest_first(self, tokens: np.ndarray) -> np.ndarray:
-        """Return the order by falling depth, and within one depth by class."""
-        return np.argsort(self._ranks.take(tokens), kind="stable")
-
-    def _paths(self, tokens: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Descend to tokens in order of falling depth; yield the rows still on their way, their forks and turns."""
-        leaves, depths = self._leaves[tokens].astype(np.intp), self._depths[tokens].astype(np.intp)
-        firsts = self._class_bounds[self._class_of[tokens]]
-        for level in range(1, depths.max(initial=0) + 1):
-            rows = slice(np.count_nonzero(depths >= level))
-            places = leaves[rows] >> (depths[rows] - level)
-            yield rows, firsts[rows] + (places >> 1), (places & 1).astype(np.int8)
-
-    def _class_runs(self, layers: _Layers, tokens: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
-        """Yield the class, the rows and the vectors of the top forks for each run of tokens of one class."""
-        classes, bounds = self._class_of[tokens], self._class_bounds.tolist()
-        starts, counts = runs(classes)
-        for number, start, count in zip(classes[starts].tolist(), starts.tolist(), counts.tolist(), strict=True):
-            vectors = layers.fork_vectors[bounds[number] : bounds[number + 1]]
-            yield number, slice(start, start + count), vectors[:_TOP_FORKS]
-
-    def _top_scores(self, layers: _Layers, tokens: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return each example's products with its top forks, and what to add to a fork to find its product."""
-        scores = np.empty((len(tokens), _TOP_FORKS), hidden.dtype)
-        for _, rows, vectors in self._class_runs(layers, tokens):
-            np.matmul(hidden[rows], vectors.T, out=scores[rows, : len(vectors)])
-        return scores, np.arange(len(tokens)) * _TOP_FORKS - self._class_bounds[self._class_of[tokens]]
-
-
-def _turn_errors(log_odds: np.ndarray, turns: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2 - turns
+    def _by_path(self, tokens: np.ndarray) -> np.ndarray:
+        """Return the order by class and then from left to right. Repeats of its last word fill the last product."""
+        order = np.sort(self._ranks.take(tokens).astype(np.int64) << 32 | np.arange(len(tokens))) & 0xFFFFFFFF
+        return np.concatenate([order, order[-1:].repeat(-len(order) % _WORDS_PER_PRODUCT)])
+
+    def _blocks(self, tokens: np.ndarray, size: int) -> Iterator[_Block]:
+        """Cut sorted tokens into blocks. A fork gets a slot unless the word before, in the same tile, passes it too."""
+        paths, depths = self._paths.take(tokens), self._depths.take(tokens)
+        firsts, shared = self._class_bounds.take(self._class_of.take(tokens)), np.zeros_like(depths)
+        # Two paths of one class share their forks down to the highest bit in which they differ.
+        shared[1:] = (self._levels + 1 - np.frexp(paths[1:] ^ paths[:-1])[1]) * (firsts[1:] == firsts[:-1])
+        own = np.maximum(depths - np.minimum(shared, _TOP_LEVELS), 0).astype(np.intp)
+
+        # The less the words of a block share, the smaller its tiles, or most of a product would go unused.
+        starts = np.arange(0, len(tokens), size)
+        lengths = np.minimum(len(tokens) - starts, size)
+        fitting = np.sqrt(_CELLS_PER_TILE * lengths / (np.add.reduceat(own, starts) + 1))
+        tile_sizes = np.minimum(2 ** np.log2(fitting).astype(int), _WORDS_PER_PRODUCT)
+        tile_counts = lengths // tile_sizes
+        per_tile = tile_sizes.repeat(tile_counts)
+        heads = run_starts(per_tile)
+        own[heads] = depths[heads]
+
+        # A tile's first slot stays empty, to take the levels past the end of a path. Place 0 is no fork.
+        needed = np.add.reduceat(own, heads)
+        widths = np.maximum.reduceat(needed, run_starts(tile_counts)) + 1
+        bounds, filled = run_offsets(widths * tile_counts), ranges(run_starts(widths.repeat(tile_counts)) + 1, needed)
+        words, own_levels = np.arange(len(tokens)).repeat(own), ranges(depths - own, own)
+        forks = np.zeros(bounds[-1], np.intp)
+        forks[filled] = firsts.take(words) + (paths.take(words) >> (self._levels - own_levels))
+
+        # Where a word has no slot of its own, it takes that of the word before.
+        levels = np.arange(depths.max(), dtype=np.int8)[:, None]
+        slots = np.zeros((len(levels), len(tokens)), np.int32)
+        cells = own_levels * len(tokens) + words
+        slots.ravel()[cells] = filled
+        np.maximum.accumulate(slots, axis=1, out=slots)
+        again, is_repeated = np.flatnonzero(own_levels < shared.take(words)), np.zeros(len(forks), bool)
+        is_repeated[filled[again]] = is_repeated[slots.take(cells[again] - 1)] = True
+        is_private, is_on_path = (forks > 0) & ~is_repeated, levels < depths
+        slots -= bounds[:-1].astype(np.int32).repeat(lengths)
+        slots *= is_on_path
+        turns = (paths & (1 << (self._levels - 1 - levels.astype(np.int32)))) != 0
+        signs = is_on_path.view(np.int8) - 2 * turns.view(np.int8)
+
+        layout = np.stack([starts, tile_sizes, widths, bounds[:-1], bounds[1:], np.maximum.reduceat(depths, starts)])
+        for start, tile, width, first, end, depth in layout.T.tolist():
+            some = slice(start, start + size)
+            on_paths = slots[:depth, some].astype(np.intp), signs[:depth, some].astype(np.float32)
+            kinds = is_private[first:end].nonzero()[0], is_repeated[first:end].nonzero()[0]
+            yield _Block(some, tile, forks[first:end].reshape(-1, width), *on_paths, *kinds)
+
+
+def aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """Copy weights to the start of a cache line, so that looking up a row touches as few lines as possible."""
+    memory = np.empty(weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][: weights.nbytes].view(weights.dtype)
+    copy[:] = weights
+    return copy
+
+
+class _DenseLayers:
+    """The layers that every word passes, in the layouts that numpy multiplies and adds fastest."""
+
+    def __init__(self, layers: _Layers) -> None:
+        self._embeddings, self._mixing = layers.embeddings, layers.mixing.T.copy()
+        self._mixing_bias = layers.mixing_bias[None].repeat(_WORDS_PER_PRODUCT, axis=0)
+        self._classes = _BITS_PER_NAT * np.column_stack([layers.class_vectors, layers.class_bias])
+        # Hidden values lie between -1 and 1, which bounds the scores.
+        self._may_overflow = np.abs(self._classes).sum(axis=1).max() > _SAFE_BITS
+
+    def forward(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Return inputs and hidden values with a row for each word, then hidden values and class odds with a column."""
+        inputs = self._embeddings.take(neighbours.ravel(), axis=0).reshape(len(neighbours), -1)
+        hidden = _stacked(inputs) @ self._mixing
+        hidden += self._mixing_bias
+        hidden = np.tanh(hidden, out=hidden).reshape(len(inputs), -1)
+        scores, columns = (np.empty((height, len(inputs)), inputs.dtype) for height in self._classes.shape)
+        columns[:-1], columns[-1] = hidden.T, 1
+        np.matmul(self._classes, _side_by_side(columns), out=_side_by_side(scores))
+        if self._may_overflow:
+            scores -= scores.max(axis=0)
+        return inputs, hidden, columns[:-1], np.exp2(scores, out=scores)
+
+
+def _class_cells(classes: np.ndarray) -> np.ndarray:
+    return classes * len(classes) + np.arange(len(classes))
+
+
+def _fork_scores(layers: _Layers, block: _Block, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the slots' vectors, and for each level and word its cell in the products and its log-odds to go right."""
+    vectors = layers.fork_vectors.take(block.forks, axis=0)
+    cells = block.slots * block.tile
+    cells += np.arange(columns.shape[1]) & (block.tile - 1)
+    log_odds = (vectors @ _side_by_side(columns, block.tile)).ravel()[cells]
+    log_odds += layers.fork_bias[block.forks.ravel()][block.slots]
+    return vectors, cells, log_odds
+
+
+def _fork_slopes(
+    layers: _Layers, block: _Block, fillers: slice, hidden: np.ndarray, columns: np.ndarray, at_hidden: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the slopes at the vector and the bias in each slot, and add to ``at_hidden``."""
+    vectors, cells, log_odds = _fork_scores(layers, block, columns)
+    on_paths = (np.tanh(log_odds * 0.5) + block.signs) * 0.5
+    on_paths[:, fillers] = 0
+    errors = np.zeros((*block.forks.shape, block.tile), hidden.dtype)
+    errors.ravel()[cells.ravel()] = on_paths.ravel()
+    errors[0, 0] = 0
+    at_hidden += (errors.swapaxes(1, 2) @ vectors).reshape(hidden.shape)
+    at_vectors = np.matmul(errors, _stacked(hidden, block.tile), out=vectors)
+    return at_vectors.reshape(-1, hidden.shape[1]), errors.reshape(-1, block.tile) @ np.ones(block.tile, hidden.dtype)
+
+
+def _stacked(rows: np.ndarray, height: int = _WORDS_PER_PRODUCT) -> np.ndarray:
+    """View a tall matrix as a stack of short ones, which are multiplied without being copied first."""
+    return rows.reshape(-1, height, rows.shape[1])
+
+
+def _side_by_side(columns: np.ndarray, width: int = _WORDS_PER_PRODUCT) -> np.ndarray:
+    """View a wide matrix as a stack of narrow ones."""
+    return columns.reshape(len(columns), -1, width).swapaxes(0, 1)
+
+
+def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return ``left.T @ right``."""
+    return (_side_by_side(left.T) @ _stacked(right)).sum(axis=0)
 
 
 def _distinct(rows: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -271,20 +366,32 @@ def _distinct(rows: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray, np
     return used, np.concatenate([chosen, others]), places.take(rows.take(others)).astype(np.intp)
 
 
-def _sums(values: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-    """Add the last rows of ``values`` in place to the rows that ``repeats`` names, and return the rows before them."""
-    count = len(values) - len(repeats)
+def _sums(values: np.ndarray, uses: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Add up the values of all uses of each distinct row, given the order and the repeats from ``_distinct``."""
+    first_uses, later_uses = uses[: len(uses) - len(repeats)], uses[len(uses) - len(repeats) :]
     # Two neighbouring values make one complex number, which halves the number of scattered additions.
     items = values if values.shape[1] % 2 else values.view(np.result_type(values, np.complex64))
-    width = items.shape[1]
-    cells = (repeats * width)[:, None] + np.arange(width)
-    np.add.at(items[:count].ravel(), cells.ravel(), items[count:].ravel())
-    return values[:count]
-
-
-def _class_odds(layers: _Layers, hidden: np.ndarray) -> np.ndarray:
-    """Return unnormalised probabilities with one column per example, the layout in which numpy reduces fastest."""
-    scores = layers.class_vectors @ hidden.T
-    scores += layers.class_bias[:, None]
-    scores -= scores.max(axis=0)
-    return np.exp(scores, out=scores)
+    sums, width = items.take(first_uses, axis=0), items.shape[1]
+    offsets = np.arange(width)[None].repeat(min(len(repeats), _ROWS_PER_UPDATE), axis=0).ravel()
+    for start in range(0, len(repeats), _ROWS_PER_UPDATE):
+        some = slice(start, start + _ROWS_PER_UPDATE)
+        cells = (repeats[some] * width).repeat(width)
+        cells += offsets[: len(cells)]
+        np.add.at(sums.ravel(), cells, items.take(later_uses[some], axis=0).ravel())
+    return sums.view(values.dtype)
+
+
+def _adagrad(layer: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    """Move distinct rows of a layer against their slopes, a few at a time so that they stay in the cache."""
+    if layer.ndim == 1:
+        squares[rows] = updated = squares.take(rows) + slopes * slopes
+        layer[rows] -= slopes * (rate / np.sqrt(updated))
+        return
+    # As one item, a row is copied in one move.
+    whole_rows = layer.view(np.dtype((np.void, layer[0].nbytes))).ravel()
+    for start in range(0, len(rows), _ROWS_PER_UPDATE):
+        some, slope = rows[start : start + _ROWS_PER_UPDATE], slopes[start : start + _ROWS_PER_UPDATE]
+        squares[some] = updated = squares.take(some) + np.einsum("ij,ij->i", slope, slope) / layer.shape[1]
+        slope *= (-rate / np.sqrt(updated)).repeat(layer.shape[1]).reshape(slope.shape)
+        slope += layer.take(some, axis=0)
+        whole_rows[some] = slope.view(whole_rows.dtype).ravel()

@@ -79,7 +79,9 @@ class Vocabulary:
         first_variants = len(self.counts) + 1 + run_starts(self.length_variants)
         embeddings = (first_variants[lengths] + hashes % self.length_variants[lengths]).astype(np.int32)
         if len(self.word_hashes):
-            found = np.searchsorted(self.word_hashes[:-1], hashes)
+            # Searches in rising order follow each other through the cache.
+            order, found = np.argsort(hashes), np.empty(len(hashes), np.intp)
+            found[order] = np.searchsorted(self.word_hashes[:-1], hashes[order])
             is_common = self.word_hashes[found] == hashes
             tokens[is_common] = embeddings[is_common] = self.word_tokens[found[is_common]]
         return Encoded(*(column.take(words.places) for column in (tokens, embeddings, hashes)), words.per_text)
